@@ -53,10 +53,10 @@ def width_bucket(column: ColumnOrName, low: float, high: float, buckets: int) ->
 
 
 def round_half_away(column: ColumnOrName, places: int) -> Column:
-    """Round in double precision, halves away from zero."""
+    """Round in double precision, halves away from zero. A value too large to shift stays."""
     value = as_column(column)
     shifted = F.abs(value) * 10.0**places + 0.5
-    magnitude = (shifted - shifted % 1) / 10.0**places
+    magnitude = F.nanvl((shifted - shifted % 1) / 10.0**places, F.abs(value))
     return F.when(value < 0, 0.0 - magnitude).otherwise(magnitude)
 
 

@@ -94,11 +94,12 @@ def _inner_edges(summaries: pa.Table, outer: pa.Table) -> pa.Table:
     edges = outer.to_pylist()[0]
     forward, backward, path = _solve(_summary_steps(summaries), edges)
     before = [edges["before"], *(forward - forward.max(0)).T[:-1].tolist()]
+    after = [*backward.T[:-1].tolist(), edges["after"]]
     return pa.table(
         {
             BLOCK: summaries[POSITION],
             "before": pa.array(before, pa.list_(pa.float64())),
-            "after": to_arrow(backward.T),
+            "after": pa.array(after, pa.list_(pa.float64())),
             "enters": pa.array([edges["enters"], *path[:-1].tolist()], pa.int32()),
             "leaves": path.astype(np.int32),
         }

@@ -21,7 +21,6 @@ FORMAT_OPTIONS = {
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",
-        "lineSep": "\n",
         "escape": '"',
         "quoteAll": "true",
         "ignoreLeadingWhiteSpace": "false",
