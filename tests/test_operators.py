@@ -102,7 +102,7 @@ def test_generate_series(spark):
 
 def test_repeating_rows_in_chunks(frame):
     rows = frame("times int", [(7,), (3,), (0,), (-1,), (None,)])
-    repeated = spines.repeat_rows(rows, F.col("times"), "copy", chunk_rows=3)
+    repeated = spines.repeat_rows(rows, ["times"], F.col("times"), "copy", chunk_rows=3)
     assert_rows(repeated, [(times, copy) for times in (7, 3) for copy in range(times)])
 
 

@@ -16,7 +16,8 @@ FAR_APART = {"means": [[0.0], [60.0]], "covars": [[[1.0]], [[1.0]]]}
 
 
 def _fit(params, rows, firsts=(0,), rules=FitRules()):
-    return gaussian.fit(Sample(rows, firsts).expect, Hmm.stack([Hmm.from_params(params)]), rules)
+    sample = gaussian.prepare(rows) if len(firsts) == 1 else Sample(rows, firsts)
+    return gaussian.fit(sample.expect, Hmm.stack([Hmm.from_params(params)]), rules)
 
 
 def _assert_follows_textbook(params, sequences, max_updates=1000):
@@ -91,6 +92,15 @@ def test_fitting_never_takes_a_forbidden_move_however_well_it_would_pay():
     assert fits.models.trans[0, 1, 0] == 0 and fits.models.start_prob[0, 1] == 0
 
 
+def test_fitting_keeps_its_digits_far_from_zero():
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(90, 2)) + [3e7, 0]
+    rows[30:60, 1] += 5
+    params = random_params(rng, 2, 2) | {"means": [[0, 0], [0, 4]], "covars": [np.eye(2)] * 2}
+    _, likelihoods = textbook.baum_welch(params, [rows])
+    assert_allclose(_fit(params, rows).log_likelihood, likelihoods[-1], rtol=1e-7)
+
+
 def test_an_unvisited_state_keeps_its_parameters():
     params = {"start_prob": [0.5, 0.5], "trans": [[0.5, 0.5], [0.3, 0.7]]} | FAR_APART
     fitted = _assert_follows_textbook(params, [np.array([[0.1], [-0.4], [0.6]])]).models.pick(0)

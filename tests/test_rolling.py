@@ -87,8 +87,13 @@ def test_forward_fill_reaches_back_any_distance(frame, order_type, place):
 
 @pytest.mark.parametrize(("order_type", "place"), ORDERS)
 def test_warm_up_counts_rows_with_nulls(frame, order_type, place):
-    kept = [(k, place(3 * i), v) for k, own in _sequences().items() for i, v in enumerate(own[3:], 3)]
-    assert_rows(rolling.drop_warm_up(_table(frame, order_type, place), ["key"], "place", 3), kept)
+    expected = [
+        (key, place(3 * index), value, index >= 3)
+        for key, values in _sequences().items()
+        for index, value in enumerate(values)
+    ]
+    table, features = _table(frame, order_type, place), {"warm": rolling.warmed_up(3)}
+    assert_rows(rolling.with_rolling(table, ["key"], "place", features, block_rows=5), expected)
 
 
 def test_numbering_has_no_gaps_across_partitions(spark, configure):

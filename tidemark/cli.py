@@ -63,9 +63,14 @@ def _ingest(warehouse: Warehouse, options: Options) -> None:
     _show("Runs logged", audit.groupBy("status").agg(*totals))
 
 
-def _backfill(warehouse: Warehouse, _options: Options) -> None:
+def _backfill(warehouse: Warehouse, options: Options) -> None:
     """Replace the stored history of the two spreads with the pulls in archive_pulls."""
-    _show("Series coverage", backfill(warehouse, warehouse.read("archive_pulls")))
+    archive = warehouse.read("archive_pulls")
+    if options.rescore:
+        _show("Days", refresh.backfill_and_rescore(warehouse, archive).groupBy("change").count())
+    else:
+        backfill(warehouse, archive)
+    _show("Series coverage", warehouse.read("series_coverage"))
 
 
 def _build(warehouse: Warehouse, _options: Options) -> None:
@@ -153,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, landing, search, rescoring)
     run.add_argument("--mode", choices=["daily", "retrain"], default="daily")
     command("ingest", _ingest, landing)
-    command("backfill", _backfill)
+    command("backfill", _backfill).add_argument(
+        "--rescore", action="store_true", help="then rebuild the mart and all predictions"
+    )
     command("build", _build)
     command("train", _train, search)
     command("score", _score).add_argument(

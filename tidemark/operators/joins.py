@@ -16,6 +16,8 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inn
     gives that side a shuffle of its own, which is cheap at one row per key. Whether it is small
     enough to broadcast instead is left to Spark's size check.
     """
+    if not keys:
+        return many.withColumns({name: one.select(name).scalar() for name in one.columns})
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return many.join(one.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

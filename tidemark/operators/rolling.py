@@ -6,24 +6,26 @@ takes a place in it but is left out of the statistics. Deviations are sample sta
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.functions.arithmetic import precise_mean
+from tidemark.functions.arithmetic import precise_mean, zero_if_null
 from tidemark.operators import ordered
+from tidemark.operators.ordered import BLOCK, POSITION
 
 # Spark sums a sliding frame anew for every row, which is cheapest only up to this length.
 _LONGEST_SLIDING_FRAME = 32
 
 
 class Rolling(NamedTuple):
-    """A trailing statistic of one column; made by the four functions below."""
+    """A trailing statistic of one column; made by the functions below."""
 
     statistic: str
-    column: str
+    column: str | None
     length: int
 
 
@@ -47,6 +49,11 @@ def zscore(column: str, length: int) -> Rolling:
     return Rolling("zscore", column, length)
 
 
+def warmed_up(length: int) -> Rolling:
+    """Whether at least `length` rows come before this one."""
+    return Rolling("warmed_up", None, length)
+
+
 def with_rolling(
     rows: DataFrame,
     keys: Sequence[str],
@@ -67,11 +74,6 @@ def with_rolling(
     )
 
 
-def _source(feature: Rolling) -> str:
-    """The column whose window a feature summarises."""
-    return f"_change_{feature.column}" if feature.statistic == "volatility" else feature.column
-
-
 def _add_features(
     rows: DataFrame, partition: list[str], ordering: Column, features: Mapping[str, Rolling]
 ) -> DataFrame:
@@ -80,95 +82,99 @@ def _add_features(
     def change(column: str, length: int) -> Column:
         return F.col(column) - F.lag(column, length).over(sequence)
 
-    lagged = {"_row": F.row_number().over(sequence)}
+    offsets = {"_row": F.row_number().over(sequence)}
+    by_length: dict[int, dict[str, Rolling]] = {}
     for name, feature in features.items():
-        if feature.statistic == "momentum":
-            lagged[name] = change(feature.column, feature.length)
-        elif feature.statistic == "volatility":
-            lagged[_source(feature)] = change(feature.column, 1)
-
-    summarised = {name: f for name, f in features.items() if f.statistic != "momentum"}
-    windows = sorted({(feature.length, _source(feature)) for feature in summarised.values()})
-    summaries, moments = _window_moments(rows.withColumns(lagged), partition, sequence, windows)
-
-    results = {name: F.col(name) for name in features}
-    for name, feature in summarised.items():
-        average, deviation = moments[feature.length, _source(feature)]
-        if feature.statistic == "zscore":
-            results[name] = F.try_divide(F.col(feature.column) - average, deviation)
+        if feature.statistic == "warmed_up":
+            offsets[name] = offsets["_row"] > feature.length
+        elif feature.statistic == "momentum":
+            offsets[name] = change(feature.column, feature.length)
         else:
-            results[name] = average if feature.statistic == "mean" else deviation
-    return summaries.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
+            if feature.statistic == "volatility":
+                offsets[f"_change_{feature.column}"] = change(feature.column, 1)
+                feature = feature._replace(column=f"_change_{feature.column}")
+            by_length.setdefault(feature.length, {})[name] = feature
+
+    widened = rows.withColumns(offsets)
+    for length, windowed in sorted(by_length.items()):
+        columns = list(dict.fromkeys(feature.column for feature in windowed.values()))
+        if length <= _LONGEST_SLIDING_FRAME:
+            frame = sequence.rowsBetween(1 - length, 0)
+            moments = {c: (precise_mean(c, frame), F.stddev_samp(c).over(frame)) for c in columns}
+        else:
+            widened = _with_tile_summaries(widened, partition, columns, length)
+            moments = {c: _merged(f"_head_{c}", f"_tail_{c}") for c in columns}
+        widened = widened.withColumns(
+            {name: _from_moments(each, *moments[each.column]) for name, each in windowed.items()}
+        )
+    return widened.select(*rows.columns, *features)
+
+
+def _from_moments(feature: Rolling, average: Column, deviation: Column) -> Column:
+    if feature.statistic == "zscore":
+        return F.try_divide(F.col(feature.column) - average, deviation)
+    return average if feature.statistic == "mean" else deviation
+
+
+def _with_tile_summaries(
+    rows: DataFrame, partition: list[str], columns: list[str], length: int
+) -> DataFrame:
+    """Summarise each column's long window in two parts, `_head_<column>` and `_tail_<column>`.
+
+    The sequence is cut into tiles as long as the window. Every window is then the head of its own
+    tile plus the tail of the tile before, and both are running aggregates, so a row costs the same
+    for any length. Nothing is ever subtracted from a running total, so a spike is gone when it
+    leaves the window, and equal values have a deviation of exactly zero.
+    """
+    tile = Window.partitionBy(*partition, "_tile")
+    later = tile.orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = tile.orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    across_tiles = Window.partitionBy(*partition).orderBy("_tile", "_row")
+    return (
+        rows.withColumn("_tile", F.expr(f"(_row - 1) div {length}"))
+        .withColumns({f"_later_{c}": _summary(c, later) for c in columns})
+        .withColumns(
+            {f"_tail_{c}": F.lag(f"_later_{c}", length).over(across_tiles) for c in columns}
+            | {f"_head_{c}": _summary(c, so_far) for c in columns}
+        )
+    )
 
 
 def _summary(column: str, frame: WindowSpec) -> Column:
+    """The count, mean and variance of a frame; all 0 if it has no values."""
     return F.struct(
         F.count(column).over(frame).cast("double").alias("n"),
-        precise_mean(column, frame).alias("mean"),
-        F.var_pop(column).over(frame).alias("variance"),
+        zero_if_null(precise_mean(column, frame)).alias("mean"),
+        zero_if_null(F.var_pop(column).over(frame)).alias("variance"),
     )
 
 
 def _merged(head: str, tail: str) -> tuple[Column, Column]:
     """Mean and deviation of two summaries together (Chan, Golub and LeVeque, 1983)."""
-    n = f"({head}.n + coalesce({tail}.n, 0))"
-    gap = f"({tail}.mean - {head}.mean)"
-    within = f"coalesce({head}.n * {head}.variance, 0) + coalesce({tail}.n * {tail}.variance, 0)"
-    between = f"coalesce(try_divide({gap} * {gap} * {head}.n * {tail}.n, {n}), 0)"
-    both = f"{head}.mean + try_divide({gap} * {tail}.n, {n})"
-    return (
-        F.expr(f"coalesce({both}, {head}.mean, {tail}.mean)"),
-        F.expr(f"case when {n} > 1 then sqrt(({within} + {between}) / ({n} - 1)) end"),
-    )
-
-
-def _window_moments(
-    rows: DataFrame, partition: list[str], sequence: WindowSpec, windows: list[tuple[int, str]]
-) -> tuple[DataFrame, dict[tuple[int, str], tuple[Column, Column]]]:
-    """Add helper columns from which each (length, column) window's mean and deviation follow.
-
-    For a long window, the sequence is cut into tiles of that length. Every window is then the head
-    of its own tile plus the tail of the tile before, and both are running aggregates, so a row
-    costs the same for any length. Nothing is ever subtracted from a running total, so a spike is
-    gone when it leaves the window, and equal values have a deviation of exactly zero.
-    """
-    moments, sliding = {}, {}
-    for length, column in windows:
-        if length <= _LONGEST_SLIDING_FRAME:
-            frame = sequence.rowsBetween(1 - length, 0)
-            average, deviation = f"_mean_{length}_{column}", f"_deviation_{length}_{column}"
-            sliding[average] = precise_mean(column, frame)
-            sliding[deviation] = F.stddev_samp(column).over(frame)
-            moments[length, column] = F.col(average), F.col(deviation)
-    rows = rows.withColumns(sliding)
-
-    for length in sorted({length for length, _ in windows if length > _LONGEST_SLIDING_FRAME}):
-        columns = [column for other, column in windows if other == length]
-        heads = {f"_head_{length}_{column}": column for column in columns}
-        tails = {f"_tail_{length}_{column}": column for column in columns}
-        tile = Window.partitionBy(*partition, "_tile")
-        later = tile.orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, -1)
-        so_far = tile.orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-        across_tiles = Window.partitionBy(*partition).orderBy("_tile", "_row")
-        rows = (
-            rows.withColumn("_tile", F.expr(f"(_row - 1) div {length}"))
-            .withColumns({name: _summary(column, later) for name, column in tails.items()})
-            .withColumns({name: _summary(column, so_far) for name, column in heads.items()})
-            .withColumns({name: F.lag(name, length).over(across_tiles) for name in tails})
-        )
-        for column, head, tail in zip(columns, heads, tails):
-            moments[length, column] = _merged(head, tail)
-    return rows, moments
+    tail_n, tail_mean, tail_variance = (f"ifnull({tail}.{f}, 0)" for f in ("n", "mean", "variance"))
+    n = f"({head}.n + {tail_n})"
+    gap = f"({tail_mean} - {head}.mean)"
+    pull = f"({gap} * try_divide({tail_n}, {n}))"
+    squares = f"{head}.n * ({head}.variance + {gap} * {pull}) + {tail_n} * {tail_variance}"
+    return F.expr(f"{head}.mean + {pull}"), F.expr(f"sqrt(try_divide({squares}, {n} - 1))")
 
 
-def drop_warm_up(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """Drop each key's first `count` rows, whose trailing windows are not yet full."""
+def _last_known(partition: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.last("_known", ignorenulls=True).over(so_far)
 
-    def warmed(part: DataFrame, partition: list[str], ordering: Column) -> DataFrame:
-        row = F.row_number().over(Window.partitionBy(*partition).orderBy(ordering))
-        return part.withColumn("_row", row).where(F.col("_row") > count).drop("_row")
 
-    return ordered.along_sequences(rows, keys, [order], warmed, behind=count)
+def _carry_through_blocks(rows: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """Fill `_known` along a whole numbered table; what a block inherits is filled the same way."""
+    blocks = rows.withColumn(BLOCK, ordered.block_of(block_rows))
+    filled = _last_known([BLOCK], POSITION)
+    if count > block_rows:
+        last = F.max_by("_known", F.when(F.col("_known").isNotNull(), F.col(POSITION)))
+        ends = blocks.groupBy(BLOCK).agg(last).toDF(POSITION, "_known")
+        carried = _carry_through_blocks(ends, math.ceil(count / block_rows), block_rows)
+        inherited = carried.select(F.col(POSITION) + 1, "_known").toDF(BLOCK, "_inherited")
+        blocks, filled = blocks.join(inherited, BLOCK, "left"), F.coalesce(filled, "_inherited")
+    return blocks.withColumn("_known", filled)
 
 
 def forward_fill(
@@ -180,27 +186,13 @@ def forward_fill(
     source: str = "filled_from",
     block_rows: int = ordered.BLOCK_ROWS,
 ) -> DataFrame:
-    """Add each key's last non-null value so far, however old, and the `order` value it came from."""
-    known = F.when(F.col(column).isNotNull(), F.struct(order, column))
-
-    def last_known(value: Column, partition: Sequence[str], by: str, through: int) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(by)
-        return F.last(value, True).over(frame.rowsBetween(Window.unboundedPreceding, through))
-
+    """Add each key's last non-null value so far, however old, and the `order` that it is from."""
+    known = F.col("_known")
+    marked = rows.withColumn("_known", F.when(F.isnotnull(column), F.struct(*keys, order, column)))
     if ordered.is_daily(rows, [order]):
-        carried = rows.withColumn("_last", last_known(known, keys, order, 0))
+        carried = marked.withColumn("_known", _last_known(keys, order))
     else:
-        piece = ["_key", ordered.BLOCK]
-        blocks = ordered.number_rows(rows, [*keys, order]).rows.withColumns(
-            {"_key": F.struct(F.lit(0), *keys), ordered.BLOCK: ordered.block_of(block_rows)}
-        )
-        inherited = (
-            blocks.groupBy(piece)
-            .agg(F.max(known).alias("_end"))
-            .select(*piece, last_known(F.col("_end"), ["_key"], ordered.BLOCK, -1).alias("_last"))
-        )
-        carried = blocks.join(inherited, piece).withColumn(
-            "_last", F.coalesce(last_known(known, piece, ordered.POSITION, 0), "_last")
-        )
-    last = F.col("_last")
-    return carried.select(*rows.columns, last[column].alias(filled), last[order].alias(source))
+        carried = _carry_through_blocks(*ordered.number_rows(marked, [*keys, order]), block_rows)
+        for key in keys:
+            carried = carried.withColumn("_known", F.when(known[key].eqNullSafe(F.col(key)), known))
+    return carried.select(*rows.columns, known[column].alias(filled), known[order].alias(source))

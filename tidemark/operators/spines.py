@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,19 +22,23 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 
 def repeat_rows(
-    rows: DataFrame, times: Column, index_column: str, chunk_rows: int = CHUNK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    times: Column,
+    index_column: str,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Each row `times` times over, its copies numbered from 0.
 
-    Copies are made in chunks that are first spread over the cluster, so one row may stand for
-    billions without making a huge array or a slow task.
+    Copies are made in chunks that are first spread over the cluster, by `keys` and their own
+    number, so one row may stand for billions without making a huge array or a slow task.
     """
     last = F.col("_times") - 1
     return (
         rows.withColumn("_times", times.cast("bigint"))
         .where(last >= 0)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_rows))))
-        .repartition(task_count(rows.sparkSession))
+        .repartition(task_count(rows.sparkSession), *keys, "_first")
         .withColumn(
             index_column,
             F.explode(F.sequence("_first", F.least(F.col("_first") + (chunk_rows - 1), last))),
@@ -42,8 +47,10 @@ def repeat_rows(
     )
 
 
-def spine_per_row(spans: DataFrame, start: str, end: str, units: list[str]) -> DataFrame:
-    """For each row and unit, the periods from `start` up to but not including that of `end`.
+def spine_per_key(
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, units: Sequence[str]
+) -> DataFrame:
+    """For each key and unit, the periods from `start` up to but not including that of `end`.
 
     Adds `date_part`, `period_no` (from 0) and `period_start`, which always counts from `start`.
     """
@@ -51,7 +58,8 @@ def spine_per_row(spans: DataFrame, start: str, end: str, units: list[str]) -> D
         F.struct(F.lit(unit).alias("date_part"), boundaries_between(start, end, unit).alias("_n"))
         for unit in units
     ]
-    periods = repeat_rows(spans.select("*", F.inline(F.array(*lengths))), F.col("_n"), "period_no")
+    per_unit = spans.select("*", F.inline(F.array(*lengths)))
+    periods = repeat_rows(per_unit, keys, F.col("_n"), "period_no")
     starts = [
         F.when(F.col("date_part") == unit, add_periods(start, unit, F.col("period_no")))
         for unit in units
@@ -61,6 +69,6 @@ def spine_per_row(spans: DataFrame, start: str, end: str, units: list[str]) -> D
 
 def date_spine(spark: SparkSession, unit: str, start: date, end: date) -> DataFrame:
     """The periods between two fixed moments, the end's own left out, as `date_<unit>`."""
-    span = spark.range(1).select(moment_literal(start).alias("start"), moment_literal(end).alias("end"))
-    periods = spine_per_row(span, "start", "end", [unit])
+    span = spark.range(1).withColumns({"start": moment_literal(start), "end": moment_literal(end)})
+    periods = spine_per_key(span, [], "start", "end", [unit])
     return periods.select(F.col("period_start").alias(f"date_{unit}"))

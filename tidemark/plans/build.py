@@ -21,17 +21,18 @@ class Build:
     failing_markets: DataFrame
 
 
-def _write_mart(warehouse: Warehouse, layers: dict[str, DataFrame]) -> DataFrame:
+def _offer_layers(aligned: DataFrame) -> dict[str, DataFrame]:
+    layers = features.layers(aligned)
     for name, layer in layers.items():
         layer.createOrReplaceTempView(name)
-    vectors = features.complete_vectors(layers["cross_asset_features"])
-    return warehouse.table("regime_feature_mart").overwrite(vectors, "build")
+    return layers
 
 
 def build_mart(warehouse: Warehouse) -> DataFrame:
     """Rewrite the mart in full, and offer the layers beneath it as views of the session."""
-    aligned = staging.aligned_series(warehouse.read("series_history"))
-    return _write_mart(warehouse, features.layers(aligned))
+    history = warehouse.read("series_history")
+    _offer_layers(staging.aligned_series(history))
+    return warehouse.table("regime_feature_mart").overwrite(features.feature_mart(history), "build")
 
 
 def build_and_check(warehouse: Warehouse) -> Build:
@@ -43,8 +44,9 @@ def build_and_check(warehouse: Warehouse) -> Build:
     history = warehouse.read("series_history")
     aligned = staging.aligned_series(history).repartition("market_id").persist()
     try:
-        layers = features.layers(aligned)
-        mart = _write_mart(warehouse, layers)
+        layers = _offer_layers(aligned)
+        vectors = features.complete_vectors(aligned)
+        mart = warehouse.table("regime_feature_mart").overwrite(vectors, "build")
         relations = {"series_history": history, **layers, "regime_feature_mart": mart}
         graded = report.run_checks(relations, FEATURE_CHECKS, features.MARKET)
         results = warehouse.table("check_results").overwrite(graded, "build")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import zero_if_null
 from tidemark.plans import reports
-from tidemark.plans.build import build_and_check
-from tidemark.plans.ingest import ingest
+from tidemark.plans.build import build_and_check, build_mart
+from tidemark.plans.ingest import backfill, ingest
 from tidemark.plans.score import score
 from tidemark.plans.train import train, untrained_markets
+from tidemark.regimes import diagnostics, inference, registry, sequences
 from tidemark.regimes.training import TrainingRules
-from tidemark.series import runs
+from tidemark.series import features, history, runs, staging
+from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
 RETRAINED = "retrained"
@@ -73,6 +75,25 @@ def daily_refresh(warehouse: Warehouse, lines: DataFrame) -> DailyRefresh:
     return DailyRefresh(scored, alerts, prepared.stopped_markets)
 
 
+def backfill_and_rescore(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Carry a backfill through the mart and the predictions, whatever the checks would say.
+
+    Returns the new predictions beside the labels that the same models give without the backfill,
+    for which only the markets that it touches are scored a second time.
+    """
+    old_history = warehouse.read("series_history")
+    backfill(warehouse, archive)
+    after = score(warehouse, build_mart(warehouse), full_refresh=True).drop("scored_at")
+
+    pulls = history.backfill_pulls(archive, warehouse.read("series_catalog"))
+    touched = materialize(pulls.select("market_id").distinct(), "backfilled-markets")
+    old_series = staging.aligned_series(old_history).join(touched, "market_id", "left_semi")
+    models = registry.scoring_models(warehouse.read("model_artifacts"))
+    before = inference.predict(sequences.pack(features.complete_vectors(old_series)), models)
+    unchanged = after.join(touched, "market_id", "left_anti")
+    return diagnostics.label_changes(after, before.unionByName(unchanged))
+
+
 def retrain(
     warehouse: Warehouse,
     mart: DataFrame,

@@ -51,5 +51,5 @@ def register_candidates(warehouse: Warehouse, mart: DataFrame, candidates: DataF
     packed = sequences.pack(mart)
     summaries = mart.groupBy("market_id").agg(*sequences.summary_aggregates())
     choices = selection.select_candidates(packed, candidates).join(summaries, "market_id")
-    chosen = lookup(candidates, choices, [*selection.MODEL_SIZE, "restart_no"])
+    chosen = lookup(candidates, choices, selection.CANDIDATE)
     return _register(warehouse, chosen.withColumn("converged", F.lit(False)), "register")

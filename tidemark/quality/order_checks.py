@@ -30,7 +30,7 @@ def _offending_copies(
     )
     paired = distinct.select("*", F.inline(pairings)).withColumn(neighbour, F.col("_seen"))
     offenders = paired.where(offends).drop("_copies", "_seen")
-    return repeat_rows(offenders, F.col("_n"), "_copy").drop("_n", "_copy")
+    return repeat_rows(offenders, offenders.columns, F.col("_n"), "_copy").drop("_n", "_copy")
 
 
 def sequential_values(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,11 @@ NOT_NULL, NON_NEGATIVE, UNIQUE = "not_null", "non_negative", "unique"
 _CONDITIONS = {NOT_NULL: row_checks.is_null, NON_NEGATIVE: row_checks.is_negative}
 
 
+def _status(failures: Column, warn_above: Column | int, error_above: Column | int | None) -> Column:
+    graded = F.when(failures > error_above, ERROR).when(failures > warn_above, WARN)
+    return graded.otherwise(PASS)
+
+
 @dataclass(frozen=True)
 class Grading:
     """How a failure count becomes a status. At severity `warn` nothing is ever an error."""
@@ -31,11 +37,12 @@ class Grading:
         if self.severity not in (WARN, ERROR):
             raise ValueError(f"severity must be {WARN!r} or {ERROR!r}, not {self.severity!r}")
 
+    def thresholds(self) -> dict[str, int | None]:
+        error_above = self.error_above if self.severity == ERROR else None
+        return {"warn_above": self.warn_above, "error_above": error_above}
+
     def status(self, failures: Column) -> Column:
-        milder = F.when(failures > self.warn_above, WARN).otherwise(PASS)
-        if self.severity == WARN:
-            return milder
-        return F.when(failures > self.error_above, ERROR).otherwise(milder)
+        return _status(failures, **self.thresholds())
 
 
 @dataclass(frozen=True)
@@ -66,51 +73,76 @@ class Check:
         return counted if self.where is None else as_condition(self.where) & counted
 
 
-def _failures(rows: DataFrame, checks: Mapping[str, Check], by: Sequence[str]) -> list[DataFrame]:
-    """Partial failure counts of one relation, with a column for each check.
-
-    Row checks ride along with the grouping of the first unique column, if there is one.
-    """
-    unique_columns = list(dict.fromkeys(c.column for c in checks.values() if c.name == UNIQUE))
-    if not unique_columns:
-        flags = [check.counted_rows().cast("bigint").alias(slot) for slot, check in checks.items()]
-        return [rows.select(*by, *flags).groupBy(*by).agg(*(F.sum(s).alias(s) for s in checks))]
-    parts = []
-    for column in unique_columns:
-        counts = {}
-        for slot, check in checks.items():
-            if check.name == UNIQUE and check.column == column:
-                counts[slot] = (F.count_if(check.counted_rows()) > 1).cast("bigint")
-            elif check.name != UNIQUE and column == unique_columns[0]:
-                counts[slot] = F.count_if(check.counted_rows())
-        per_value = rows.groupBy(*by, F.col(column).alias("_value")).agg(
-            *(count.alias(slot) for slot, count in counts.items())
+def _passes(checks: Sequence[Check]) -> list[list[Check]]:
+    """Group the checks that one pass can count: those of a relation and one of its unique columns."""
+    unique_columns = {check.relation: check.column for check in checks if check.name == UNIQUE}
+    passes: dict[tuple, list[Check]] = {}
+    for check in checks:
+        column = check.column if check.name == UNIQUE else unique_columns.get(check.relation)
+        passes.setdefault((check.relation, column), []).append(check)
+    return list(passes.values())
+
+
+def _count_failures(rows: DataFrame, checks: list[Check], by: Sequence[str]) -> DataFrame:
+    """Per group, the array `_failures` with one count for each check of a pass."""
+    counts = [F.count_if(check.counted_rows()) for check in checks]
+    unique_column = next((check.column for check in checks if check.name == UNIQUE), None)
+    if unique_column:
+        per_value = {
+            f"_count_{index}": (count > 1).cast("bigint") if check.name == UNIQUE else count
+            for index, (check, count) in enumerate(zip(checks, counts))
+        }
+        rows = rows.groupBy(*by, F.col(unique_column).alias("_value")).agg(
+            *(count.alias(name) for name, count in per_value.items())
         )
-        parts.append(per_value.groupBy(*by).agg(*(F.sum(slot).alias(slot) for slot in counts)))
-    return parts
+        counts = [F.sum(name) for name in per_value]
+    return rows.groupBy(*by).agg(F.array(*counts).alias("_failures"))
+
+
+def _descriptions(passes: list[list[Check]]) -> Column:
+    """A constant array that names each check, says how to grade it and where its count is."""
+    described = [
+        {
+            "relation_name": check.relation,
+            "column_name": check.column,
+            "check_name": check.name,
+            "_pass": number,
+            "_slot": slot,
+            **check.grading.thresholds(),
+        }
+        for number, checks in enumerate(passes)
+        for slot, check in enumerate(checks)
+    ]
+    schema = """array<struct<relation_name string, column_name string, check_name string,
+        _pass int, _slot int, warn_above bigint, error_above bigint>>"""
+    return F.from_json(F.lit(json.dumps(described)), schema)
 
 
 def run_checks(
     relations: Mapping[str, DataFrame], checks: Sequence[Check], by: Sequence[str] = ()
 ) -> DataFrame:
     """`failures` and `status` of every check, for every group that occurs in any relation."""
-    slots = {f"_failures_{index}": check for index, check in enumerate(checks)}
-    parts = []
-    for relation in dict.fromkeys(check.relation for check in checks):
-        own = {slot: check for slot, check in slots.items() if check.relation == relation}
-        parts += _failures(relations[relation], own, by)
-    totals = union_all(parts).groupBy(*by).agg(*(zero_if_null(F.sum(s)).alias(s) for s in slots))
-    results = [
-        F.struct(
-            F.lit(check.relation).alias("relation_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.col(slot).alias("failures"),
-            check.grading.status(F.col(slot)).alias("status"),
-        )
-        for slot, check in slots.items()
+    passes = _passes(checks)
+    counted = [
+        _count_failures(relations[own[0].relation], own, by).withColumn("_pass", F.lit(number))
+        for number, own in enumerate(passes)
     ]
-    return totals.select(*by, F.inline(F.array(*results)))
+    by_pass = F.map_from_entries(F.collect_list(F.struct("_pass", "_failures")))
+    failures = zero_if_null(F.try_element_at("_by_pass", "_pass")[F.col("_slot")])
+    return (
+        union_all(counted)
+        .groupBy(*by)
+        .agg(by_pass.alias("_by_pass"))
+        .select("*", F.inline(_descriptions(passes)))
+        .select(
+            *by,
+            "relation_name",
+            "column_name",
+            "check_name",
+            failures.alias("failures"),
+            _status(failures, F.col("warn_above"), F.col("error_above")).alias("status"),
+        )
+    )
 
 
 def groups_with_errors(results: DataFrame, by: Sequence[str]) -> DataFrame:

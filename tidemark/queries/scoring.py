@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import refresh
 from tidemark.plans.build import build_mart
-from tidemark.plans.ingest import backfill
 from tidemark.plans.score import score
 from tidemark.queries.features import mart_rows
 from tidemark.regimes import diagnostics, inference, registry
@@ -51,10 +50,7 @@ def model_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill, rebuild and rescore; show which days are new and which change their regime."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    backfill(warehouse, warehouse.read("archive_pulls"))
-    after = score(warehouse, build_mart(warehouse), full_refresh=True).drop("scored_at")
-    before = inference.predict(*_sequences_and_models(spark, data_dir))
-    return diagnostics.label_changes(after, before)
+    return refresh.backfill_and_rescore(warehouse, warehouse.read("archive_pulls"))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

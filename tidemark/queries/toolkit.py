@@ -26,7 +26,7 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = history.groupBy("market_id").agg(
         F.min("obs_date").alias("start"), F.max("obs_date").alias("end")
     )
-    periods = spines.spine_per_row(spans, "start", "end", ["day", "month", "year"])
+    periods = spines.spine_per_key(spans, ["market_id"], "start", "end", ["day", "month", "year"])
     return periods.select("market_id", "date_part", F.col("period_no").cast("int"), "period_start")
 
 

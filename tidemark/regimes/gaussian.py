@@ -19,6 +19,9 @@ _MOVE_FLOOR = 1e-40
 _EMISSION_FLOOR = 1e-105
 _MAX_LEAK = 1e-20
 
+# Standardised rows stay within this; under a scaler from other data they need not.
+_NEAR_ZERO = 100.0
+
 
 @dataclass(frozen=True)
 class FitRules:
@@ -58,12 +61,13 @@ class Hmm(NamedTuple):
 
 
 class Counts(NamedTuple):
-    """Expected counts for a stack of models. Those of separate sequences add up."""
+    """Expected counts for a stack of models. Those of separate `Sample`s add up."""
 
     log_likelihood: np.ndarray
     starts: np.ndarray
     moves: np.ndarray
     moments: np.ndarray
+    origins: np.ndarray
 
 
 def _cholesky(covars: np.ndarray) -> np.ndarray:
@@ -84,10 +88,10 @@ def _whitening(covars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def log_densities(model: Hmm, rows: np.ndarray) -> np.ndarray:
-    """K x T log density of each of the T x d rows under each state of one model."""
+    """K x T log density of each of the T x d rows under each state, per model."""
     whiten, log_peak = _whitening(model.covars)
-    deviations = whiten @ (rows.T - model.means[:, :, None])
-    return log_peak[:, None] - 0.5 * np.square(deviations).sum(1)
+    deviations = whiten @ (rows.T - model.means[..., None])
+    return log_peak[..., None] - 0.5 * np.square(deviations).sum(-2)
 
 
 def log_steps(model: Hmm, rows: np.ndarray, firsts=(0,)) -> np.ndarray:
@@ -108,15 +112,19 @@ class Sample:
 
     def __init__(self, rows: np.ndarray, firsts=(0,)):
         self.order = chain.pairing_order(len(rows))
-        padded = np.column_stack([rows[self.order], np.ones(len(rows))])
-        self.width = padded.shape[1]
-        self.products = (padded[:, :, None] * padded[:, None]).reshape(len(rows), -1)
+        self.padded = np.column_stack([rows[self.order], np.ones(len(rows))])
+        self.width = self.padded.shape[1]
+        self.products = (self.padded[:, :, None] * self.padded[:, None]).reshape(len(rows), -1)
         self.firsts = self.order.argsort()[np.asarray(firsts)]
 
-    def moments(self, weights: np.ndarray) -> np.ndarray:
-        """Weighted sums of the outer products; weights are states x models x rows."""
+    def moments(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weighted sums of the outer products, and the origins from which they measure the rows.
+
+        The weights are states x models x rows.
+        """
         sums = weights.reshape(-1, weights.shape[-1]) @ self.products
-        return sums.reshape(*weights.shape[:2], self.width, self.width).swapaxes(0, 1)
+        sums = sums.reshape(*weights.shape[:2], self.width, self.width).swapaxes(0, 1)
+        return sums, np.zeros((*sums.shape[:2], self.width - 1))
 
     def expect(self, models: Hmm) -> Counts:
         """The expectation step for a stack of models."""
@@ -159,7 +167,7 @@ class Sample:
             (np.log(forward.sum(0)) + peak).sum(-1),
             models.start_prob * start_pull,
             models.trans * move_pull,
-            self.moments(forward * after),
+            *self.moments(forward * after),
         )
         leak = ((start - models.start_prob) * start_pull).sum(1)
         return counts, leak + ((trans - models.trans) * move_pull).sum((1, 2))
@@ -176,8 +184,28 @@ class Sample:
         joint = np.exp(joint - chain.log_sum(joint, (0, 1)))
         visits = joint.sum(0)
         joint[..., self.firsts] = 0.0
-        moves = joint.sum(-1).transpose(2, 0, 1)
-        return Counts(log_likelihood, visits[..., self.firsts].sum(-1).T, moves, self.moments(visits))
+        starts, moves = visits[..., self.firsts].sum(-1).T, joint.sum(-1).transpose(2, 0, 1)
+        return Counts(log_likelihood, starts, moves, *self.moments(visits))
+
+
+class FarSample(Sample):
+    """A slower `Sample` for rows so far from zero that their squares would drown their spread."""
+
+    def moments(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = weights.swapaxes(0, 1)
+        sums = weights @ self.padded
+        origins = sums / np.maximum(sums[..., -1:], MIN_EXPECTED_COUNT)
+        origins[..., -1] = 0.0
+        gaps = self.padded - origins[..., None, :]
+        return gaps.swapaxes(-1, -2) @ (weights[..., None] * gaps), origins[..., :-1]
+
+    def _log_densities(self, models: Hmm) -> np.ndarray:
+        return log_densities(models, self.padded[:, :-1]).swapaxes(0, 1)
+
+
+def prepare(rows: np.ndarray) -> Sample:
+    """The fastest kind of sample that keeps the digits of one sequence."""
+    return Sample(rows) if np.abs(rows).max() <= _NEAR_ZERO else FarSample(rows)
 
 
 def update(models: Hmm, counts: Counts, ridge: float) -> Hmm:
@@ -189,13 +217,13 @@ def update(models: Hmm, counts: Counts, ridge: float) -> Hmm:
     averages = counts.moments / np.maximum(visits, MIN_EXPECTED_COUNT)
     means = averages[..., -1, :-1]
     covars = averages[..., :-1, :-1] - means[..., :, None] * means[..., None, :]
-    covars += ridge * np.eye(means.shape[-1])
+    covars = (covars + covars.swapaxes(-1, -2)) / 2 + ridge * np.eye(means.shape[-1])
 
     unused = visits < MIN_EXPECTED_COUNT
     return Hmm(
         counts.starts / counts.starts.sum(-1, keepdims=True),
         np.where(leaving < MIN_EXPECTED_COUNT, models.trans, trans),
-        np.where(unused[..., 0], models.means, means),
+        np.where(unused[..., 0], models.means, counts.origins + means),
         np.where(unused, models.covars, covars),
     )
 

@@ -6,15 +6,17 @@ rows are consecutive steps, whatever the gaps between their dates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import lookup
 from tidemark.regimes import chain, gaussian
 from tidemark.regimes.predictions import REPORTED_REGIMES
-from tidemark.regimes.sequences import map_sequences, scaled_rows
+from tidemark.regimes.sequences import bundle_with_sequences, map_sequences, scaled_rows
 
 _MODEL_INPUTS = ("params", "feature_cols")
 _DECODED = """obs_date date, hy_oas double, stress_composite double,
@@ -27,9 +29,16 @@ def _steps(days: pa.StructArray, params: dict, feature_cols: list[str]) -> np.nd
     return gaussian.log_steps(gaussian.Hmm.from_params(params), rows)
 
 
-def _likelihood(days: pa.StructArray, **model) -> list:
-    total = chain.log_sum(chain.collapse(_steps(days, **model))[:1], 1)
-    return [np.array([len(days)]), total]
+def _likelihoods(days: pa.StructArray, number: str, models: list[dict]) -> list:
+    def total(model: dict) -> float:
+        collapsed = chain.collapse(_steps(days, model["params"], model["feature_cols"]))
+        return float(chain.log_sum(collapsed[0], 0))
+
+    return [
+        np.array([model[number] for model in models]),
+        np.full(len(models), len(days)),
+        pa.array([total(model) if model["params"] else None for model in models], pa.float64()),
+    ]
 
 
 def _decode(days: pa.StructArray, **model) -> list:
@@ -75,10 +84,16 @@ def prediction_columns() -> list[Column | str]:
     ]
 
 
-def log_likelihoods(sequences: DataFrame, models: DataFrame) -> DataFrame:
-    """`n_obs` and the total `log_likelihood` for each model, however many a market has."""
-    paired = lookup(models, sequences.select("market_id", "days"), ["market_id"])
-    return map_sequences(paired, _likelihood, _MODEL_INPUTS, "n_obs bigint, log_likelihood double")
+def log_likelihoods(sequences: DataFrame, models: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`n_obs` and the total `log_likelihood` of each model, however many a market has.
+
+    `key` identifies a model; it begins with the market and ends with a version or restart number.
+    A model with null `params` gets a null likelihood.
+    """
+    *group, number = key
+    bundles = bundle_with_sequences(models, sequences, group, number, *_MODEL_INPUTS)
+    outputs = f"{number} {dict(models.dtypes)[number]}, n_obs bigint, log_likelihood double"
+    return map_sequences(bundles, partial(_likelihoods, number=number), ["models"], outputs)
 
 
 def decode(sequences: DataFrame, models: DataFrame) -> DataFrame:

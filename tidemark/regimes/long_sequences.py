@@ -13,6 +13,7 @@ No task ever holds more than one block, and each level is `block_rows` times sma
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -122,7 +123,7 @@ def _edges(summaries: DataFrame, count: int, block_rows: int) -> DataFrame:
         return summaries.sparkSession.range(1, numPartitions=1).select(F.col("id").alias(BLOCK), *ends)
     blocks = summaries.withColumn(BLOCK, block_of(block_rows))
     coarser = blocks.groupBy(BLOCK).applyInArrow(_collapse_summaries, _SUMMARY)
-    outer = _edges(coarser, -(-count // block_rows), block_rows)
+    outer = _edges(coarser, math.ceil(count / block_rows), block_rows)
     return _by_block(blocks, outer, _inner_edges, _EDGES)
 
 
@@ -148,7 +149,7 @@ def decode_long(
         (F.max(BLOCK) - F.min(BLOCK) + 1).alias("n_blocks"),
         *scaler_aggregates(columns),
     )
-    keys_by_block = repeat_rows(spans.drop(*keys), F.col("n_blocks"), "nth").select(
+    keys_by_block = repeat_rows(spans, ["start"], F.col("n_blocks"), "nth").select(
         (F.col("first_block") + F.col("nth")).alias(BLOCK), "start", "scaler_mean", "scaler_scale"
     )
     steps_of = partial(_row_steps, model=model, columns=list(columns))
@@ -168,6 +169,6 @@ def decode_long(
 
     observed = blocks.select(BLOCK, POSITION, *columns)
     summaries = _by_block(observed, keys_by_block, collapse, _SUMMARY)
-    edges = _edges(summaries, -(-count // block_rows), block_rows)
+    edges = _edges(summaries, math.ceil(count / block_rows), block_rows)
     added = StructType.fromDDL("regime_state int, state_probs array<double>")
     return _by_block(blocks, keys_by_block.join(edges, BLOCK), decode, StructType([*rows.schema, *added]))

@@ -1,7 +1,7 @@
 """One model for all markets together, fitted with a Spark job per Baum-Welch update.
 
 Expected counts add up over sequences. Tasks count within their cached blocks, Spark sums the counts,
-and only that sum, some 160 numbers for three states, is collected to make the next model.
+and only that sum, under 200 numbers for three states, is collected to make the next model.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tidemark.regimes.gaussian import Counts, FitRules, Hmm
 from tidemark.regimes.sequences import pack, scaled_rows, to_arrow
 from tidemark.schemas import MODEL_PARAMS
 from tidemark.series.features import MODEL_FEATURES
+from tidemark.sources.scratch import materialize
 
 BLOCK_ROWS = 16_384
 
@@ -78,7 +79,8 @@ def _expect(blocks: DataFrame, partitions: int, models: Hmm) -> Counts:
         sums = partial_counts.select(F.posexplode("counts")).groupBy("pos").sum("col").collect()
         total = np.array([value for _, value in sorted(sums)])
     stack, states, features = models.means.shape
-    shapes = [(stack,), (stack, states), models.trans.shape, (stack, states, *[features + 1] * 2)]
+    moments = stack, states, features + 1, features + 1
+    shapes = [(stack,), models.start_prob.shape, models.trans.shape, moments, models.means.shape]
     fields = np.split(total, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
     return Counts(*(field.reshape(shape) for field, shape in zip(fields, shapes)))
 
@@ -91,7 +93,8 @@ def fit_pooled(mart: DataFrame, start: Hmm | None = None, rules: FitRules = FitR
     """
     spark = mart.sparkSession
     sequences = pack(mart, *scaler_aggregates(MODEL_FEATURES))
-    blocks = sequences.mapInArrow(_to_blocks, "rows binary, lengths array<bigint>").persist()
+    blocks = sequences.mapInArrow(_to_blocks, "rows binary, lengths array<bigint>")
+    blocks = materialize(blocks, "pooled-blocks").persist()
     try:
         n_sequences, partitions = (
             blocks.select(F.size("lengths").alias("n"), F.spark_partition_id().alias("partition"))

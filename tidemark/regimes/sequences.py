@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.functions.columns import ColumnOrName, without
+from tidemark.operators.joins import lookup
 from tidemark.series.features import MODEL_FEATURES
+from tidemark.session import task_count
 
 # What a sequence holds for each day.
 DAY_FIELDS = ("obs_date", "hy_oas", *MODEL_FEATURES)
 
+_MODELS_PER_BUNDLE = 16
+_TASKS_PER_CORE = 3
+
 
 def summary_aggregates() -> list[Column]:
     """The first date, last date and length of a market's sequence."""
@@ -36,6 +42,29 @@ def pack(mart: DataFrame, *aggregates: Column) -> DataFrame:
     return mart.groupBy("market_id").agg(days.alias("days"), *aggregates)
 
 
+def spread(bundles: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Spread bundles of work over many tasks. They are small in bytes, so Spark wouldn't by itself.
+
+    Hashing exact keys sends a bundle to the same task again if its executor is lost. Round robin
+    need not, once a recomputed mean differs in its last bit.
+    """
+    return bundles.repartition(task_count(bundles.sparkSession, _TASKS_PER_CORE), *keys)
+
+
+def bundle_with_sequences(
+    models: DataFrame, sequences: DataFrame, keys: Sequence[ColumnOrName], number: str, *fields: str
+) -> DataFrame:
+    """Spread `models`, a few to a row and each row with its market's `days`, over the cluster.
+
+    Models must be unique in `keys` and `number`, which bounds a bundle. A market with a great many
+    models becomes a great many bundles.
+    """
+    grouped = models.groupBy(*keys, F.floor(F.col(number) / _MODELS_PER_BUNDLE).alias("_bundle"))
+    bundles = grouped.agg(F.sort_array(F.collect_list(F.struct(number, *fields))).alias("models"))
+    paired = lookup(bundles, sequences.select("market_id", "days"), ["market_id"])
+    return spread(paired, *without(bundles.columns, ["models"])).drop("_bundle")
+
+
 def scaled_rows(
     days: pa.StructArray, scaler: Mapping[str, list], features: Sequence[str] = MODEL_FEATURES
 ) -> np.ndarray:

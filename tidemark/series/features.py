@@ -7,10 +7,13 @@ shuffle by market, and a market has at most one row per date by then.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import positive_ratio
+from tidemark.functions.columns import without
 from tidemark.operators import rolling
 from tidemark.series import staging
 
@@ -64,42 +67,48 @@ _CROSS_ASSET_WINDOWS = {
 }
 
 _SPREAD_COLUMNS = (*MARKET, "obs_date", "hy_oas", "ig_oas", "hy_ig_spread_ratio", *_SPREAD_WINDOWS)
+_OTHER_SERIES = ("vix", "yield_curve", "ted_spread")
+_CROSS_ASSET_COLUMNS = (*_SPREAD_COLUMNS, *_OTHER_SERIES, *_CROSS_ASSET_WINDOWS, "stress_composite")
+
+_WINDOWS = {**_SPREAD_WINDOWS, **_CROSS_ASSET_WINDOWS, "warmed_up": rolling.warmed_up(WARM_UP_ROWS)}
 
 
-def _along_spine(aligned: DataFrame, windows: dict[str, rolling.Rolling]) -> DataFrame:
+def _along_spine(aligned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named levels and features for each spine row; no other window is computed."""
+    derived = {
+        "hy_ig_spread_ratio": positive_ratio("hy_oas", "ig_oas"),
+        "stress_composite": (F.col("hy_oas_zscore_252d") + F.col("vix_zscore_252d")) / 2,
+    }
+    windows = {name: window for name, window in _WINDOWS.items() if name in columns}
     spine = aligned.where(F.col("hy_oas").isNotNull())
-    return rolling.with_rolling(spine, MARKET, "obs_date", windows).withColumn(
-        "hy_ig_spread_ratio", positive_ratio("hy_oas", "ig_oas")
+    return rolling.with_rolling(spine, MARKET, "obs_date", windows).select(
+        [derived[name].alias(name) if name in derived else name for name in columns]
     )
 
 
 def spread_features(aligned: DataFrame) -> DataFrame:
     """The two spreads with their ratio, momentum, z-scores, volatility and trailing means."""
-    return _along_spine(aligned, _SPREAD_WINDOWS).select(*_SPREAD_COLUMNS)
+    return _along_spine(aligned, _SPREAD_COLUMNS)
 
 
 def cross_asset_features(aligned: DataFrame) -> DataFrame:
     """`spread_features` with the other three series, their momentum and a stress index."""
-    stress = (F.col("hy_oas_zscore_252d") + F.col("vix_zscore_252d")) / 2
-    return _along_spine(aligned, _SPREAD_WINDOWS | _CROSS_ASSET_WINDOWS).select(
-        *_SPREAD_COLUMNS,
-        "vix",
-        "yield_curve",
-        "ted_spread",
-        *_CROSS_ASSET_WINDOWS,
-        stress.alias("stress_composite"),
-    )
+    return _along_spine(aligned, _CROSS_ASSET_COLUMNS)
 
 
-def complete_vectors(cross_asset: DataFrame, warm_up_rows: int = WARM_UP_ROWS) -> DataFrame:
+def complete_vectors(aligned: DataFrame) -> DataFrame:
     """The rows after the warm-up, which incomplete rows count towards, that the model can read."""
-    warmed = rolling.drop_warm_up(cross_asset, MARKET, "obs_date", warm_up_rows)
-    return warmed.select(*MART_COLUMNS).dropna(subset=[*_MART_LEVELS, *MODEL_FEATURES])
+    rows = _along_spine(aligned, [*MART_COLUMNS, "warmed_up"]).where("warmed_up")
+    complete = " and ".join(f"{name} is not null" for name in (*_MART_LEVELS, *MODEL_FEATURES))
+    # A plain filter would get its own copy of each feature's formula, and so grow into a method too
+    # large for the JVM to compile. Generating the vector once or not at all drops the same rows.
+    vector = F.inline(F.when(F.expr(complete), F.array(F.struct(*MODEL_FEATURES))))
+    return rows.select(*without(MART_COLUMNS, MODEL_FEATURES), vector).select(*MART_COLUMNS)
 
 
 def feature_mart(history: DataFrame) -> DataFrame:
     """One complete, warmed-up feature vector per market and day, straight from the history."""
-    return complete_vectors(cross_asset_features(staging.aligned_series(history)))
+    return complete_vectors(staging.aligned_series(history, _MART_LEVELS))
 
 
 def layers(aligned: DataFrame) -> dict[str, DataFrame]:

@@ -21,7 +21,7 @@ def latest_quotes(deliveries: DataFrame) -> DataFrame:
     """The last delivered version of each quote; among equals the greatest value, null losing."""
     return deduplicate(
         deliveries.withColumn("quote_value", null_if_nan("quote_value")),
-        ["series_id", "quoted_at"],
+        ["quoted_at", "series_id"],
         [F.desc("received_at"), F.desc_nulls_last("quote_value")],
     )
 

@@ -68,19 +68,26 @@ def _advance(memory: _Memory, model: dict, days: dict) -> tuple[np.ndarray, np.n
     return tuple(weight - weight.max(0) for weight in weights)
 
 
+def _read_days(chunks: Iterator[pd.DataFrame]) -> tuple[dict, dict[str, np.ndarray]]:
+    """A market's model and its arriving days in order. Copies of a day are dropped as they come."""
+    days = {name: np.empty(0, np.int32) for name in DAY_FIELDS}
+    for chunk in chunks:
+        days = {name: np.concatenate([days[name], *chunk[name]]) for name in DAY_FIELDS}
+        distinct = np.unique(days["obs_date"], return_index=True)[1]
+        days = {name: values[distinct] for name, values in days.items()}
+    return json.loads(chunk["model"].iloc[0]), days
+
+
 def _score_market(
     key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrived = pd.concat(chunks)
-    model = json.loads(arrived["model"].iloc[0])
+    model, days = _read_days(chunks)
     memory = _Memory(*state.get) if state.exists else _Memory(model["model_version"])
     if memory.model_version != model["model_version"]:
         raise RuntimeError(f"Market {key[0]} has been retrained; start with a new checkpoint")
 
-    days = {name: np.concatenate(arrived[name].to_list()) for name in DAY_FIELDS}
-    dates, first_rows = np.unique(days["obs_date"], return_index=True)
-    unseen = first_rows[dates > memory.last_day]
-    if not len(unseen):
+    unseen = days["obs_date"] > memory.last_day
+    if not unseen.any():
         return
     days = {name: values[unseen] for name, values in days.items()}
     dates = days["obs_date"]

@@ -75,7 +75,7 @@ def maintain_feature_mart(
             return rows.join(touched, "market_id").where(F.col("obs_date") >= F.col("since"))
 
         aligned = staging.aligned_series(stored.read()).join(touched, "market_id", "left_semi")
-        rebuilt = features.complete_vectors(features.cross_asset_features(aligned))
+        rebuilt = features.complete_vectors(aligned)
         mart.replace(affected(rebuilt), scope=affected(mart.read()), label=label)
 
     return for_each_batch(observations, update, schedule)
