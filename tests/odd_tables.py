@@ -82,9 +82,9 @@ def _landed(rng: np.random.Generator) -> list[tuple]:
     lines += [("unknown", first, str(day(175)), "1"), ("unknown", first, "never", "1")]
     lines += [(series_id(3, "hy_oas"), at(51), str(day(190)), "-0.5")]
     lines += [(series_id(7, "vix"), at(8), str(day(n)), "") for n in range(1, 4)]
-    bad_values = ["N/A", "3,14", "1e999", ".5", "5.", "nan", "1\n", "\t1", "١", '<a b="c">\r\n,</a>']
+    bad_values = ["N/A", "3,14", "1e999", ".5", "5.", "nan", "1\n", "\t1", "١", '<a b="c">\r\n,']
     lines += [(series_id(2, "vix"), at(1.5), str(day(174)), text) for text in bad_values]
-    bad_dates = ["2024-02-30", "2024-6-1", "20240601", "0000-01-01", "2024-06-01T00", "2024-06-01\n"]
+    bad_dates = ["2024-02-30", "2024-6-1", "20240601", "0000-01-01", "2024-06-01T", "2024-06-01\n"]
     return lines + [(series_id(2, "vix"), at(1.5), text, "1") for text in bad_dates]
 
 
@@ -185,8 +185,8 @@ def _predictions(rng: np.random.Generator) -> list[tuple]:
 def _log() -> list[tuple]:
     spans = [(1, 5), (1, 5), (1, 7), (7, 7), (9, 8), (10, 12), (13, 13), (14, None), (None, 20)]
     rows = [
-        (1, f"run-{index // 2}", at(-index - 9), 5, 3, *(n and day(n) for n in span), "success", None)
-        for index, span in enumerate(spans)
+        (1, f"run-{run // 2}", at(-run - 9), 5, 3, *(n and day(n) for n in span), "success", None)
+        for run, span in enumerate(spans)
     ]
     messages = ["", "  ", "\t", "délai dépassé"]
     return rows + [(2, "run-0", at(-9), 5, 0, None, None, "failed", text) for text in messages]

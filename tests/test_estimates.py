@@ -23,6 +23,12 @@ def test_quantiles_hold_their_rank(spark, data_dir):
             assert np.abs(positions - share * count).min() <= 0.001 * count + 1
 
 
+def test_quantiles_of_more_values_than_a_sketch_keeps(spark):
+    rows = spark.range(2_000_003).selectExpr("id * 7919 % 2000003 as value")
+    count, low, high = profiling.approx_quantiles(rows, [], "value", {"a": 0.01, "b": 0.7}).first()
+    assert [low, high] == pytest.approx([0.01 * count, 0.7 * count], abs=0.001 * count)
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     sql = """select series_name, count(*), count(*) - count(obs_value), count(distinct market_id),
         count(distinct (market_id, obs_date)), count(distinct obs_value)
@@ -51,8 +57,8 @@ def test_dominant_series_are_found(spark, data_dir):
 
 def test_frequent_values_stand_out_of_more_values_than_the_sketch_tracks(spark):
     slot = F.col("id") % 10_000
-    value = F.when(slot < 3333, -1).when(slot < 3433, -2).when(slot < 3522, -3).otherwise(F.col("id"))
-    rows = spark.range(500_000).select(value.alias("value"))
+    common = F.when(slot < 3333, -1).when(slot < 3433, -2).when(slot < 3522, -3)
+    rows = spark.range(500_000).select(F.coalesce(common, "id").alias("value"))
     found = profiling.frequent_values(rows, "value", share=0.01, error=0.001).collect()
     assert {row.value for row in found} == {-1, -2}
     _assert_frequent(found, dict(rows.groupBy("value").count().toPandas().values))

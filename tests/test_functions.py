@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -24,7 +24,7 @@ def test_sums_and_differences_count_nulls_as_zero(frame):
 
 def test_quotients_never_fail(frame):
     rows = frame("a int, b int", [(6, 4), (6, 0), (6, -2), (None, 2), (6, None)])
-    results = rows.select("b", arithmetic.safe_divide("a", "b"), arithmetic.positive_ratio("a", "b"))
+    results = rows.select("b", arithmetic.safe_divide(*"ab"), arithmetic.positive_ratio(*"ab"))
     expected = [(4, 1.5, 1.5), (0, None, None), (-2, -3.0, None), (2, None, None), (None,) * 3]
     assert_rows(results.toDF("b", "quotient", "ratio"), expected)
 

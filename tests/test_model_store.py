@@ -53,7 +53,8 @@ def store(frame):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_every_flaw_makes_params_unusable(frame, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    sound = [SOUND, SOUND | {"start_prob": [0.0, 1.0000005], "covars": [[[1e-12, 0], [0, 1e9]]] * 2}]
+    barely = {"start_prob": [0.0, 1.0000005], "covars": [[[1e-12, 0], [0, 1e9]]] * 2}
+    sound = [SOUND, SOUND | barely]
     flawed = [None, *(SOUND | {name: flaw} for name, flaws in FLAWS.items() for flaw in flaws)]
     assert all(map(textbook.is_usable, sound)) and not any(map(textbook.is_usable, flawed))
     rows = frame(f"id int, params {MODEL_PARAMS}", list(enumerate(sound + flawed)))
@@ -96,7 +97,8 @@ def test_fields_of_another_type_read_as_null(store):
     }
     unscored = {"regime_labels": {"1": "x"}, "n_components": 2, "bic_scores": {"2": "low", "3": 1}}
     rows = metadata.state_rows(store([json.dumps(mistyped), json.dumps(unscored), "{}"]))
-    assert_rows(rows, [(1, "hmm", 0, 0, " Calm", *[None] * 7), (1, "hmm", 1, 1, "x", 2, *[None] * 6)])
+    nulls = [None] * 6
+    assert_rows(rows, [(1, "hmm", 0, 0, " Calm", None, *nulls), (1, "hmm", 1, 1, "x", 2, *nulls)])
 
 
 def test_a_store_that_does_not_exist_has_no_models(spark, tmp_path):

@@ -27,8 +27,8 @@ def shard_schemas(spark):
 
 
 def test_deduplicate_keeps_whole_rows_with_nulls(frame):
-    rows = frame("id int, version int, note string", [(1, 1, "a"), (1, 2, None), (None, 1, "b")] * 2)
-    kept = ranking.deduplicate(rows, ["id"], [F.desc("version")])
+    rows = frame("id int, version int, note string", [(1, 1, "a"), (1, 2, None), (None, 1, "b")])
+    kept = ranking.deduplicate(rows.union(rows), ["id"], [F.desc("version")])
     assert_rows(kept, [(1, 2, None), (None, 1, "b")])
 
 

@@ -74,7 +74,7 @@ def test_copies_of_a_row_collapse_before_the_first_shuffle(spark, given_data, pl
         quality.dq_exclusive_ranges,
     ],
 )
-def test_nothing_is_broadcast_unasked_or_sent_to_one_task(spark, given_data, configure, plan_of, query):
+def test_no_broadcast_or_single_task_is_forced(spark, given_data, configure, plan_of, query):
     configure(NO_BROADCASTS)
     plan = plan_of(query(spark, given_data))
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)

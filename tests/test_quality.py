@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, day
+from tests.building import at
 from tests.comparing import assert_rows
 from tidemark.quality import comparisons, group_checks, order_checks, report, row_checks
 from tidemark.quality.feature_checks import FEATURE_CHECKS

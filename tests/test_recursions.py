@@ -74,7 +74,8 @@ def test_pairing_order_is_a_permutation_that_keeps_both_ends(length):
 
 def test_tied_paths_are_never_mixed():
     twins = Hmm(np.full(2, 0.5), np.array([[0.0, 1], [1, 0]]), np.zeros((2, 1)), np.ones((2, 1, 1)))
-    path = chain.best_path(gaussian.log_steps(twins, np.random.default_rng(0).normal(size=(101, 1))))
+    rows = np.random.default_rng(0).normal(size=(101, 1))
+    path = chain.best_path(gaussian.log_steps(twins, rows))
     assert (np.abs(np.diff(path)) == 1).all()
 
 

@@ -1,4 +1,4 @@
-"""Ordered operators against plain loops, on daily sequences and on ones that are cut into blocks."""
+"""Ordered operators against plain loops, on daily sequences and on ones cut into blocks."""
 
 import statistics
 

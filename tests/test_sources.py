@@ -77,17 +77,18 @@ def test_piled_up_replacements_are_folded(table, rows, monkeypatch):
 @pytest.mark.parametrize("file_format", landing.FORMAT_OPTIONS)
 def test_awkward_text_survives_a_landing_folder(spark, frame, tmp_path, file_format):
     # Made-up damage of the kinds that a provider's error pages and locales cause.
-    texts = [" 1 ", "3,14", '"', 'a""b', "x\ny", "x\r\ny", "\r", "\\", '\\"', "#1", "null", "−é", None]
-    lines = [("#id", at(1.000001), " d ", text) for text in [*texts, "long " * 4000, " 1 "]]
+    texts = [" 1 ", "3,14", '"', 'a""b', "x\ny", "x\r\ny", "\r", "\\", '\\"', "#1", "null", "−é"]
+    lines = [("#id", at(1.000001), " d ", text) for text in [*texts, "long " * 4000, " 1 ", None]]
     folders = {file_format: str(tmp_path / "landed")}
     assert landing.read_landed(spark, folders).isEmpty()
-    landing.write_landed(frame(columns_of("landed_observations"), lines), *folders.values(), file_format)
+    rows = frame(columns_of("landed_observations"), lines)
+    landing.write_landed(rows, folders[file_format], file_format)
     assert_rows(landing.read_landed(spark, folders), [(*line, file_format) for line in lines])
 
 
 def test_csv_from_elsewhere_is_read_or_refused(spark, tmp_path):
     header = "series_id,pulled_at,date_text,value_text"
-    (tmp_path / "a.csv").write_bytes(f"{header}\r\nid,2024-07-01T00:00:00,2024-06-28,4.5\r\n".encode())
+    (tmp_path / "a.csv").write_text(f"{header}\r\nid,2024-07-01T00:00:00,2024-06-28,4.5\r\n")
     read = landing.read_landed(spark, {"csv": str(tmp_path)})
     assert_rows(read, [("id", at(0), "2024-06-28", "4.5", "csv")])
     (tmp_path / "b.csv").write_text(f"{header}\nid,yesterday,2024-06-28,4.5\n")

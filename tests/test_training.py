@@ -33,8 +33,8 @@ def _planted(market: int, length: int) -> list[tuple]:
 def test_planted_regimes_are_recognised_on_held_out_days(frame, empty_warehouse):
     mart = frame(SCHEMA, _planted(1, 480) + _planted(2, 480))
     seen = F.col("obs_date") < day(240)
-    trained = train(empty_warehouse, mart.where(seen))
-    assert_rows(trained.select("market_id", "model_version", "n_components"), [(1, 1, 3), (2, 1, 3)])
+    models = train(empty_warehouse, mart.where(seen))
+    assert_rows(models.select("market_id", "model_version", "n_components"), [(1, 1, 3), (2, 1, 3)])
 
     store = empty_warehouse.read("model_artifacts")
     held_out = inference.predict(pack(mart.where(~seen)), registry.scoring_models(store)).collect()

@@ -171,13 +171,14 @@ def by_market(mart: pd.DataFrame) -> dict[int, pd.DataFrame]:
 
 def on_history(sql: str, history_sql: str) -> str:
     """A query with another table in place of the stored history."""
-    return f"with changed as ({history_sql}) from (with series_history as (from changed) from ({sql}))"
+    return f"with other as ({history_sql}) from (with series_history as (from other) from ({sql}))"
 
 
 @cache
 def marts(data_dir: str, history_sql: str = "from series_history") -> dict:
     """Each market's mart rows in date order, from the stored history or from a changed one."""
-    return by_market(run_sql(on_history(REGIME_FEATURE_MART_SQL, history_sql), data_dir).to_pandas())
+    mart = run_sql(on_history(REGIME_FEATURE_MART_SQL, history_sql), data_dir)
+    return by_market(mart.to_pandas())
 
 
 def versions(store: list[dict]) -> dict[int, list[StoredModel]]:
@@ -188,8 +189,8 @@ def versions(store: list[dict]) -> dict[int, list[StoredModel]]:
 
 
 def scorable(store: list[dict], mart: dict) -> list[tuple[StoredModel, pd.DataFrame]]:
-    newest = [own[0] for own in versions(store).values()]
-    return [(model, mart[model.market]) for model in newest if model.usable and model.market in mart]
+    newest = [own[0] for market, own in versions(store).items() if market in mart]
+    return [(model, mart[model.market]) for model in newest if model.usable]
 
 
 def predictions(store: list[dict], mart: dict, hindsight: bool = True) -> list[tuple]:

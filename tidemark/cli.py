@@ -131,12 +131,13 @@ def _compact(warehouse: Warehouse, options: Options) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Credit-market regime detection.")
     parser.add_argument("--warehouse", required=True, help="folder or URI that holds the tables")
-    parser.add_argument("--base", help="folder of <table>.parquet data to start from, never changed")
+    parser.add_argument("--base", help="read-only folder of <table>.parquet data to start from")
     parser.add_argument("--strict", action="store_true", help="exit with 1 if a market is left out")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
+        purpose = job.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(job=job)
         return added
 

@@ -1,24 +1,29 @@
 """What a column holds: its commonest values exactly, and cheap estimates from mergeable sketches.
 
-A sketch has a fixed size, so the estimates shuffle a few kilobytes per group and input partition
-however large or lopsided the groups are.
+Each input partition makes one sketch of a fixed size per group, however large the group is. A
+million partitions still make too many for one task, so sketches are merged in two steps.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import ColumnOrName, ColumnOrSql, as_column, as_condition
+from tidemark.functions.columns import ColumnOrSql, as_condition
 from tidemark.operators import ordered
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
+# How many sketches per group are left for the second merge.
+_MERGE_FAN_IN = 512
+
 
 def column_values(
     spark: SparkSession,
@@ -59,6 +64,10 @@ def _first_in_order(rows: DataFrame, order: list[Column], count: int | None) ->
     return first.withColumn(ordered.POSITION, F.monotonically_increasing_id())
 
 
+def _first_merge(rows: DataFrame, groups: Sequence[str]) -> GroupedData:
+    return rows.groupBy(*groups, (F.spark_partition_id() % _MERGE_FAN_IN).alias("_share"))
+
+
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """The values that fill at least `share` of the rows, with `approx_rows` and `total_rows`.
 
@@ -66,43 +75,64 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     """
     if not 0 < error < share <= 1:
         raise ValueError("frequent_values needs 0 < error < share <= 1")
-    threshold = share - error / 2
     # The sketch is off by at most 3.5 / tracked of all rows; this keeps that under error / 2.
-    tracked = math.ceil(8 / error)
-    leaders = F.call_function(
-        "approx_top_k", F.col(column), F.lit(math.ceil(1 / (share - error))), F.lit(tracked)
-    )
+    tracked, listed = math.ceil(8 / error), math.ceil(1 / (share - error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    partial = [sketch.alias("_sketch"), F.count("*").alias("_n")]
+    sketches = _first_merge(rows, []).agg(*partial).drop("_share")
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {listed})"
+    # Spark can't combine in a partition without sketches, so they all meet an empty one in one.
     return (
-        rows.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders").alias(column, "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= threshold * F.col("total_rows"))
+        sketches.union(rows.limit(0).agg(*partial))
+        .repartition(1)
+        .agg(F.expr(leaders).alias("_leaders"), F.sum("_n").alias("total_rows"))
+        .select(F.inline("_leaders").alias(column, "approx_rows"), "total_rows")
+        .where(F.col("approx_rows") >= (share - error / 2) * F.col("total_rows"))
     )
 
 
-def approx_distinct(first: ColumnOrName, *others: ColumnOrName) -> Column:
-    """An aggregate that estimates how many different combinations without a null a group has."""
-    complete = as_column(first).isNotNull()
-    for column in others:
-        complete &= as_column(column).isNotNull()
-    sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(first, *others)), _DISTINCT_SKETCH_BITS)
-    return F.hll_sketch_estimate(sketch)
+def approx_distinct(
+    rows: DataFrame,
+    groups: Sequence[str],
+    combinations: Mapping[str, Sequence[str]],
+    exact_counts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per group, an estimate of the distinct values, without a null, of each list of columns.
+
+    `exact_counts` are conditions whose rows are counted in the same pass.
+    """
+    partial, merged = [], []
+    for name, condition in (exact_counts or {}).items():
+        partial.append(F.count_if(condition).alias(name))
+        merged.append(F.sum(name).alias(name))
+    for name, columns in combinations.items():
+        complete = reduce(operator.and_, map(F.isnotnull, columns))
+        digest = F.when(complete, F.xxhash64(*columns))
+        partial.append(F.hll_sketch_agg(digest, _DISTINCT_SKETCH_BITS).alias(name))
+        merged.append(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name))
+    return _first_merge(rows, groups).agg(*partial).groupBy(*groups).agg(*merged)
 
 
 def approx_quantiles(
     rows: DataFrame,
-    groups: Sequence[ColumnOrName],
+    groups: Sequence[str],
     column: str,
-    quantiles: dict[str, float],
+    quantiles: Mapping[str, float],
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Per group with values, their count `n_values` and one of its values near each quantile."""
-    accuracy = math.ceil(4 / rank_error)
-    estimates = F.percentile_approx(column, list(quantiles.values()), accuracy)
+    # A KLL sketch of this size is within a third of the rank error 99 times out of 100.
+    size = math.ceil(9 / rank_error)
+    sketch = F.kll_sketch_agg_double(F.col(column).cast("double"), size)
+    estimates = F.kll_sketch_get_quantile_double(
+        F.kll_merge_agg_double("_sketch", size), F.lit(list(quantiles.values()))
+    )
     return (
-        rows.where(F.col(column).isNotNull())
+        _first_merge(rows.where(F.isnotnull(column)), groups)
+        .agg(sketch.alias("_sketch"), F.count("*").alias("_n"))
         .groupBy(*groups)
         .agg(
-            F.count("*").alias("n_values"),
+            F.sum("_n").alias("n_values"),
             *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
         )
     )

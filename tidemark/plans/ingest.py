@@ -26,25 +26,35 @@ class Load:
     outcomes: DataFrame
 
 
-def ingest(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    rules: PullRules = PullRules(),
-    marks: DataFrame | None = None,
-) -> Load:
+def refresh_marks(warehouse: Warehouse) -> DataFrame:
+    """Bring `series_marks` up to the history's current version, with which it is then labelled.
+
+    Only the rows appended since the last refresh are read, so a daily load doesn't scan the whole
+    history. That happens just the first time, and after a backfill or compaction.
+    """
+    stored, marks = warehouse.table("series_history"), warehouse.table("series_marks")
+    refreshes = [int(commit.label) for commit in marks.commits() if commit.label.isdigit()]
+    appended = stored.appended_since(refreshes[-1]) if refreshes else None
+    if appended is None:
+        reached = stored.read()
+    else:
+        earlier = marks.read().withColumnRenamed("loaded_through", "obs_date")
+        reached = earlier.unionByName(appended.select(earlier.columns))
+    return marks.overwrite(history.high_water_marks(reached), label=str(stored.version()))
+
+
+def ingest(warehouse: Warehouse, lines: DataFrame, rules: PullRules = PullRules()) -> Load:
     """Validate landed runs, append their new observations and log each run.
 
-    The series' marks keep a rerun from repeating an observation; a caller that tracks them can
-    pass them in to spare a scan of the history. Appended rows carry the label of the log write
-    that is still to come, so a load that stopped between the two is logged in full by the next.
-    A run that is logged already, and now adds nothing, isn't logged again.
+    The series' marks keep a rerun from repeating an observation. Appended rows carry the label of
+    the log write that is still to come, so a load that stopped between the two is logged in full
+    by the next. A run that is logged already, and now adds nothing, isn't logged again.
     """
     stored = warehouse.table("series_history").create()
     log = warehouse.table("ingestion_log").create()
     catalog = warehouse.read("series_catalog")
     label = log.next_label("load")
-    if marks is None:
-        marks = history.high_water_marks(stored.read())
+    marks = refresh_marks(warehouse)
 
     reports.report_rejected(warehouse, lines)
     days = materialize(pulls.pulled_days(lines, catalog, rules), "pulled-days")

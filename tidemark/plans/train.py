@@ -16,8 +16,9 @@ from tidemark.sources.warehouse import Warehouse
 
 def untrained_markets(mart: DataFrame, trained: DataFrame, rules: TrainingRules) -> DataFrame:
     """The mart's markets that training gave no model, each with the `reason`."""
-    reason = F.when(F.count("*") < rules.min_rows, reports.TOO_SHORT)
-    reasons = mart.groupBy("market_id").agg(reason.otherwise(reports.TRAINING_FAILED).alias("reason"))
+    too_short = F.count("*") < rules.min_rows
+    reason = F.when(too_short, reports.TOO_SHORT).otherwise(reports.TRAINING_FAILED)
+    reasons = mart.groupBy("market_id").agg(reason.alias("reason"))
     return reasons.join(trained, "market_id", "left_anti")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType, FractionalType
 
 from tidemark.functions.arithmetic import round_as_decimal, zero_if_null
 from tidemark.functions.columns import ColumnOrSql, as_condition, named, only, without
+from tidemark.operators.joins import lookup
 
 
 def relationships_where(
@@ -21,9 +22,9 @@ def relationships_where(
     parent_condition: ColumnOrSql | None = None,
 ) -> DataFrame:
     """The children whose non-null key no parent has, both sides being filtered first."""
-    keys = parents.where(as_condition(parent_condition)).select(F.col(parent_column).alias("_key"))
+    keys = parents.where(as_condition(parent_condition)).select(F.col(parent_column).alias(column))
     checked = children.where(as_condition(child_condition) & F.col(column).isNotNull())
-    return checked.join(keys, F.col(column) == F.col("_key"), "left_anti")
+    return lookup(checked, keys.distinct(), [column], "left_anti")
 
 
 def _count_sides(a: DataFrame, b: DataFrame, groups: Sequence[str]) -> DataFrame:

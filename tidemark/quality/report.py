@@ -74,7 +74,7 @@ class Check:
 
 
 def _passes(checks: Sequence[Check]) -> list[list[Check]]:
-    """Group the checks that one pass can count: those of a relation and one of its unique columns."""
+    """Group the checks by pass: one per relation, and one more for each further unique column."""
     unique_columns = {check.relation: check.column for check in checks if check.name == UNIQUE}
     passes: dict[tuple, list[Check]] = {}
     for check in checks:

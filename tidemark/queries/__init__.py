@@ -1,5 +1,5 @@
 """Ready-made queries, each a function of a session and a folder of `<table>.parquet` tables.
 
 A query that writes works on a copy, so the folder is never changed. Where plain SQL can state a
-result, a `*_SQL` constant in DuckDB's dialect stands beside the query, and the tests compare the two.
+result, a `*_SQL` constant in DuckDB's dialect stands beside the query, for the tests to compare.
 """

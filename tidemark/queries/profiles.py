@@ -1,4 +1,4 @@
-"""Profiles of the stored series and the quote feed, to set bounds for checks and to spot trouble."""
+"""Profiles of the stored series and the quote feed, to set bounds for checks and spot trouble."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import profiling
-from tidemark.operators.profiling import approx_distinct
 from tidemark.sources.warehouse import read_table
 
 
@@ -27,23 +26,26 @@ from series_history where obs_value is not null group by series_id qualify value
 
 def approx_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tails and median of each kind of series per year, to within 0.1% in rank."""
+    history = read_table(spark, data_dir, "series_history")
     return profiling.approx_quantiles(
-        read_table(spark, data_dir, "series_history"),
-        ["series_name", F.year("obs_date").alias("obs_year")],
+        history.withColumn("obs_year", F.year("obs_date")),
+        ["series_name", "obs_year"],
         "obs_value",
         {"p01": 0.01, "p50": 0.5, "p99": 0.99},
     )
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct markets, days and values per kind of series: a screen for reloads and stuck feeds."""
-    history = read_table(spark, data_dir, "series_history")
-    return history.groupBy("series_name").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("obs_value")).alias("n_nulls"),
-        approx_distinct("market_id").alias("approx_markets"),
-        approx_distinct("market_id", "obs_date").alias("approx_market_days"),
-        approx_distinct("obs_value").alias("approx_values"),
+    """Distinct markets, days and values per kind of series, to spot reloads and stuck feeds."""
+    return profiling.approx_distinct(
+        read_table(spark, data_dir, "series_history"),
+        ["series_name"],
+        {
+            "approx_markets": ["market_id"],
+            "approx_market_days": ["market_id", "obs_date"],
+            "approx_values": ["obs_value"],
+        },
+        exact_counts={"n_rows": F.lit(True), "n_nulls": F.isnull("obs_value")},
     )
 
 

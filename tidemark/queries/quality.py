@@ -185,7 +185,8 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_checks.unique(read_table(spark, data_dir, "ingestion_log"), "run_id")
 
 
-DQ_UNIQUE_SQL = "select run_id, count(*) as n_rows from ingestion_log group by all having n_rows > 1"
+DQ_UNIQUE_SQL = """
+select run_id, count(*) as n_rows from ingestion_log group by all having n_rows > 1"""
 
 
 def dq_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +226,8 @@ def dq_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DQ_NOT_NULL_PROPORTION_SQL = """
-select market_id, series_name, count(*) as n_rows, count(obs_value) / count(*) as not_null_proportion
+select market_id, series_name, count(*) as n_rows,
+    count(obs_value) / count(*) as not_null_proportion
 from series_history group by all having 20 * count(obs_value) < 19 * count(*)"""
 
 
@@ -372,6 +374,6 @@ def dq_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DQ_FEWER_ROWS_THAN_SQL = f"""
-select *, case when count_a > count_b then count_a - count_b when count_a = count_b then 1 else 0 end
-    as row_count_delta
+select *, case when count_a > count_b then count_a - count_b
+    when count_a = count_b then 1 else 0 end as row_count_delta
 from ({ROW_COUNTS_SQL})"""

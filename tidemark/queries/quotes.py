@@ -64,10 +64,12 @@ select series_id, quoted_at, quote_value,
         then (quote_value - favg(quote_value) over long) / stddev_samp(quote_value) over long
     end as zscore_252
 from (
-    select *, quote_value - lag(quote_value) over (partition by series_id order by quoted_at) as step
+    select *,
+        quote_value - lag(quote_value) over (partition by series_id order by quoted_at) as step
     from ({LATEST_QUOTES_SQL}) where quote_value is not null
 )
-window by_time as (partition by series_id order by quoted_at), long as (by_time rows 251 preceding)"""
+window by_time as (partition by series_id order by quoted_at),
+    long as (by_time rows 251 preceding)"""
 
 
 def hmm_long_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

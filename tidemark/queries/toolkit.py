@@ -36,7 +36,8 @@ with spans as (
         unnest(['day', 'month', 'year']) as date_part
     from series_history group by market_id
 ), periods as (
-    select *, unnest(range(date_diff(date_part, first_date, last_date)))::int as period_no from spans
+    select *, unnest(range(date_diff(date_part, first_date, last_date)))::int as period_no
+    from spans
 )
 select market_id, date_part, period_no,
     (first_date + (period_no || ' ' || date_part)::interval)::date as period_start

@@ -119,8 +119,9 @@ def _by_block(
 def _edges(summaries: DataFrame, count: int, block_rows: int) -> DataFrame:
     """The edges of `count` consecutive blocks, from their collapsed steps."""
     if count <= 1:
-        ends = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(_EDGES)[1:]]
-        return summaries.sparkSession.range(1, numPartitions=1).select(F.col("id").alias(BLOCK), *ends)
+        ends = {edge.name: F.lit(None).cast(edge.dataType) for edge in StructType.fromDDL(_EDGES)}
+        only_block = summaries.sparkSession.range(1, numPartitions=1)
+        return only_block.withColumns(ends | {BLOCK: F.col("id")}).drop("id")
     blocks = summaries.withColumn(BLOCK, block_of(block_rows))
     coarser = blocks.groupBy(BLOCK).applyInArrow(_collapse_summaries, _SUMMARY)
     outer = _edges(coarser, math.ceil(count / block_rows), block_rows)
@@ -171,4 +172,5 @@ def decode_long(
     summaries = _by_block(observed, keys_by_block, collapse, _SUMMARY)
     edges = _edges(summaries, math.ceil(count / block_rows), block_rows)
     added = StructType.fromDDL("regime_state int, state_probs array<double>")
-    return _by_block(blocks, keys_by_block.join(edges, BLOCK), decode, StructType([*rows.schema, *added]))
+    schema = StructType([*rows.schema, *added])
+    return _by_block(blocks, keys_by_block.join(edges, BLOCK), decode, schema)

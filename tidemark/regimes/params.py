@@ -53,9 +53,12 @@ def is_usable() -> Column:
             and {_is_point("params.scaler_mean")}
             and {_is_point("params.scaler_scale")} and array_min(params.scaler_scale) > 0
             and {_is_distribution("params.start_prob")}
-            and size(params.trans) = {_STATES} and forall(params.trans, t -> {_is_distribution("t")})
-            and size(params.means) = {_STATES} and forall(params.means, p -> {_is_point("p")})
-            and size(params.covars) = {_STATES} and forall(params.covars, c -> {_is_covariance("c")}),
+            and size(params.trans) = {_STATES}
+            and forall(params.trans, t -> {_is_distribution("t")})
+            and size(params.means) = {_STATES}
+            and forall(params.means, p -> {_is_point("p")})
+            and size(params.covars) = {_STATES}
+            and forall(params.covars, c -> {_is_covariance("c")}),
             false)"""
     )
 

@@ -1,6 +1,6 @@
 """One model for all markets together, fitted with a Spark job per Baum-Welch update.
 
-Expected counts add up over sequences. Tasks count within their cached blocks, Spark sums the counts,
+Expected counts add up over sequences. Tasks count within their cached blocks, the counts are added,
 and only that sum, under 200 numbers for three states, is collected to make the next model.
 """
 
@@ -44,7 +44,8 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block(sequences: list[np.ndarray]) -> pa.RecordBatch:
         lengths = [len(rows) for rows in sequences]
-        return pa.record_batch({"rows": [np.concatenate(sequences).tobytes()], "lengths": [lengths]})
+        joined = np.concatenate(sequences).tobytes()
+        return pa.record_batch({"rows": [joined], "lengths": [lengths]})
 
     waiting, waiting_rows = [], 0
     for batch in batches:
@@ -85,7 +86,9 @@ def _expect(blocks: DataFrame, partitions: int, models: Hmm) -> Counts:
     return Counts(*(field.reshape(shape) for field, shape in zip(fields, shapes)))
 
 
-def fit_pooled(mart: DataFrame, start: Hmm | None = None, rules: FitRules = FitRules()) -> DataFrame:
+def fit_pooled(
+    mart: DataFrame, start: Hmm | None = None, rules: FitRules = FitRules()
+) -> DataFrame:
     """Fit one model to all markets' standardised sequences; one row, or none for an empty mart.
 
     `rules.min_gain` applies per sequence. Each market keeps its own scaler, so the one in the

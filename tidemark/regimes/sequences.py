@@ -45,8 +45,8 @@ def pack(mart: DataFrame, *aggregates: Column) -> DataFrame:
 def spread(bundles: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Spread bundles of work over many tasks. They are small in bytes, so Spark wouldn't by itself.
 
-    Hashing exact keys sends a bundle to the same task again if its executor is lost. Round robin
-    need not, once a recomputed mean differs in its last bit.
+    Hashing exact keys sends a bundle to the same task again if its executor is lost. Dealing them
+    out in turn need not, once a recomputed mean differs in its last bit.
     """
     return bundles.repartition(task_count(bundles.sparkSession, _TASKS_PER_CORE), *keys)
 

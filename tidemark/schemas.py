@@ -56,6 +56,9 @@ _RESULTS = {
         series_id string not null, obs_value double, ingested_at timestamp_ntz not null""",
         ("market_id", "series_name"),
     ),
+    "series_marks": TableSpec(
+        "market_id bigint not null, series_name string not null, loaded_through date not null"
+    ),
     "ingestion_log": TableSpec(
         """market_id bigint not null, run_id string not null, run_at timestamp_ntz not null,
         series_pulled int not null, rows_inserted int not null, min_date date, max_date date,
@@ -116,6 +119,10 @@ _STREAMED = {
         obs_value double not null""",
         ("market_id", "series_name", "obs_date"),
     ),
+    "streamed_revisions": TableSpec(
+        """market_id bigint not null, series_name string not null, obs_date date not null,
+        obs_value double, ingested_at timestamp_ntz not null, supersedes boolean not null"""
+    ),
     "streamed_quotes": TableSpec(f"{_INPUTS['intraday_quotes'].columns}, obs_date date not null"),
     "daily_quotes": TableSpec(
         """series_id string not null, obs_date date not null, obs_value double,

@@ -17,9 +17,9 @@ from tidemark.series.history import SERIES
 SERIES_NAMES = ("hy_oas", "ig_oas", "vix", "yield_curve", "ted_spread")
 
 
-def _revision() -> Column:
+def _revision(*tie_breaks: str) -> Column:
     """A load of one value. The greatest wins, and reloads collapse before any shuffle."""
-    return F.struct("ingested_at", "obs_value")
+    return F.struct("ingested_at", "obs_value", *tie_breaks)
 
 
 def _sort_hint() -> Column:
@@ -31,7 +31,7 @@ def _sort_hint() -> Column:
 
 
 def latest_revisions(history: DataFrame, names: Sequence[str] = SERIES_NAMES) -> DataFrame:
-    """The winning load of each date, null values included. Works on a stream too."""
+    """The winning load of each date, null values included."""
     return (
         history.where(F.col("series_name").isin(*names))
         .groupBy(_sort_hint(), *SERIES, "obs_date")
@@ -40,6 +40,25 @@ def latest_revisions(history: DataFrame, names: Sequence[str] = SERIES_NAMES) ->
     )
 
 
+def new_winners(arriving: DataFrame, known: DataFrame) -> DataFrame:
+    """The `latest_revisions` among arriving rows that beat every `known` load of their date.
+
+    `supersedes` tells whether there was such a load.
+    """
+    key = [*SERIES, "obs_date"]
+    old, new = (
+        rows.select(*key, "obs_value", "ingested_at", F.lit(rows is known).alias("known"))
+        for rows in (known, arriving.where(F.col("series_name").isin(*SERIES_NAMES)))
+    )
+    return (
+        old.union(new)
+        .groupBy(_sort_hint(), *key)
+        .agg(F.max(_revision("known")).alias("winner"), F.max("known").alias("supersedes"))
+        .where(~F.col("winner.known"))
+        .select(*key, "winner.obs_value", "winner.ingested_at", "supersedes")
+    )
+
+
 def observed(revisions: DataFrame) -> DataFrame:
     """The `latest_revisions` that have a value. No calendar applies, and nothing is filled."""
     return revisions.where(F.col("obs_value").isNotNull()).drop("ingested_at")

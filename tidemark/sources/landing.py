@@ -39,7 +39,7 @@ def format_options(file_format: str) -> dict[str, str]:
 
 def write_landed(lines: DataFrame, folder: str, file_format: str) -> None:
     """Add lines to a landing folder in the form that `read_landed` expects."""
-    lines.write.format(file_format).options(**format_options(file_format)).mode("append").save(folder)
+    lines.write.options(**format_options(file_format)).save(folder, file_format, "append")
 
 
 def read_landed(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:

@@ -82,6 +82,17 @@ class Table:
         commits = [commit for commit in self.commits() if label in (None, commit.label)]
         return self._scan("rows", commits).drop("commit")
 
+    def version(self) -> int:
+        """The number of the last completed write, or 0."""
+        return max((commit.number for commit in self.commits()), default=0)
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after a version, or None if a later write may also have removed some."""
+        later = [commit for commit in self.commits() if commit.number > version]
+        if any(commit.kind != APPEND for commit in later):
+            return None
+        return self._scan("rows", later).drop("commit")
+
     def append(self, rows: DataFrame, label: str = "unnamed") -> DataFrame:
         """Add rows, and return them as read back."""
         return self._write(APPEND, label, rows)
@@ -143,13 +154,15 @@ class Table:
     ) -> DataFrame:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label holds letters, digits, '_' and '-' only, not {label!r}")
-        started = [int(name.split("=")[1]) for name in files.names_in(self.spark, f"{self.path}/rows")]
-        commit = Commit(max(started, default=0) + 1, kind, label)
+        # Writes that never completed have used up their numbers too.
+        folders = " ".join(files.names_in(self.spark, f"{self.path}/rows"))
+        used = [self.version(), *map(int, re.findall(r"commit=([0-9]+)", folders))]
+        commit = Commit(max(used) + 1, kind, label)
 
         self._conform(rows).write.parquet(f"{self.path}/rows/commit={commit.number}")
         added = self._scan("rows", [commit]).drop("commit")
         if kind == REPLACE:
-            keys = (added if scope is None else scope).select(self.replace_key).distinct()
+            keys = added.select(self.replace_key).distinct() if scope is None else scope
             typed = [F.col(name).cast(self.schema[name].dataType) for name in self.replace_key]
             keys.select(typed).write.parquet(f"{self.path}/keys/commit={commit.number}")
         files.make_marker(self.spark, f"{self.path}/commits/{commit.number}.{kind}.{label}")

@@ -38,10 +38,7 @@ def read_arrivals(
 
 
 def for_each_batch(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, str], object],
-    schedule: Schedule,
-    output_mode: str = "append",
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], schedule: Schedule
 ) -> StreamingQuery:
     """Start calling `apply(batch, label)`.
 
@@ -56,7 +53,6 @@ def for_each_batch(
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", schedule.checkpoint)
         .trigger(**trigger)
         .start()

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.dates import moment_literal, utc_now
+from tidemark.operators.unions import union_all
 from tidemark.regimes import chain, gaussian, predictions, registry
 from tidemark.regimes.sequences import DAY_FIELDS
 from tidemark.sources.scratch import materialize
@@ -127,14 +128,16 @@ def score_days(feature_rows: DataFrame, models: DataFrame, stored: DataFrame) ->
         F.col("regime_label").alias("stored_label"),
     )
     known = models.join(newest, "market_id", "left")
-    known = materialize(known.select("market_id", F.to_json(F.struct("*")).alias("model")), "models")
+    known = materialize(known.selectExpr("market_id", "to_json(struct(*)) as model"), "models")
     return (
         feature_rows.select("market_id", *DAY_FIELDS)
         .withColumn("obs_date", F.unix_date("obs_date"))
         .mapInArrow(_gather, f"market_id bigint, {_DAY_ARRAYS}")
         .join(known, "market_id")
         .groupBy("market_id")
-        .applyInPandasWithState(_score_market, _SCORED, _MEMORY, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            _score_market, _SCORED, _MEMORY, "append", GroupStateTimeout.NoTimeout
+        )
         .withColumn("obs_date", F.date_from_unix_date("obs_date"))
         .withColumn("is_shift", predictions.is_shift())
     )
@@ -150,7 +153,7 @@ def score_arriving_days(
     """
     table = warehouse.table("streamed_predictions").create()
     models = registry.scoring_models(warehouse.read("model_artifacts"))
-    stored = warehouse.read("prediction_history").unionByName(table.read(), allowMissingColumns=True)
+    stored = union_all([warehouse.read("prediction_history"), table.read()])
 
     def append(batch: DataFrame, label: str) -> None:
         if table.has_label(label):

@@ -1,56 +1,91 @@
-"""Streams that keep the observation history, and the tables derived from it, up to date."""
+"""Streams that keep the observation history, and the tables derived from it, up to date.
+
+Where no row is too late, what a stream must remember grows with the data. It is kept in a table
+sorted by date, of which a batch reads only its own dates, rather than in a state store.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.joins import lookup
 from tidemark.plans.ingest import ingest
-from tidemark.series import features, history, quotes, staging
+from tidemark.series import features, quotes, staging
 from tidemark.series.pulls import PullRules
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.batches import Schedule, for_each_batch
 
+# Dates at most this many days apart are read as one range, which spans weekends and holidays.
+_LONGEST_BRIDGED_GAP = 7
+
 
 def ingest_pulls(
     warehouse: Warehouse, lines: DataFrame, schedule: Schedule, rules: PullRules = PullRules()
 ) -> StreamingQuery:
-    """Validate, append and log landed runs. All lines of a run must arrive in one batch.
-
-    The history is scanned for its marks once per start; from then on they follow the appends.
-    """
-    reached = warehouse.read("series_history")
+    """Validate, append and log landed runs. All lines of a run must arrive in one batch."""
 
     def load(batch: DataFrame, _label: str) -> None:
-        nonlocal reached
-        marks = materialize(history.high_water_marks(reached), "marks")
-        appended = ingest(warehouse, batch, rules, marks).appended
-        earlier = marks.withColumnRenamed("loaded_through", "obs_date")
-        reached = earlier.unionByName(appended.select(earlier.columns))
+        ingest(warehouse, batch, rules)
 
     return for_each_batch(lines, load, schedule)
 
 
+def _near_dates_of(rows: DataFrame) -> Column:
+    """A few date ranges around the rows' dates, by which a Parquet scan can skip all the others."""
+    ranges: list[list[int]] = []
+    for (day,) in sorted(rows.select(F.unix_date("obs_date")).distinct().collect()):
+        if ranges and day - ranges[-1][1] <= _LONGEST_BRIDGED_GAP:
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    within = "obs_date between date_from_unix_date({}) and date_from_unix_date({})"
+    return F.expr(" or ".join(within.format(*bounds) for bounds in ranges) or "false")
+
+
 def maintain_staged_series(
     warehouse: Warehouse, observations: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
     """Keep `staged_series` current while loads and revisions arrive in any order.
 
-    The state store remembers each date's winning load, a null one too, so that an older load can't
-    bring an erased date back. A batch reads and writes only the dates that it touches.
+    Winning loads are remembered, null ones too, so that an older load can't bring an erased date
+    back. A batch writes only the dates whose winner it changes.
     """
-    table = warehouse.table("staged_series").create()
+    winners = warehouse.table("streamed_revisions").create()
+    staged = warehouse.table("staged_series").create()
 
-    def upsert(winners: DataFrame, label: str) -> None:
-        # Even a batch that is written already must be computed, or its state would be missing.
-        winners = materialize(winners, "winners")
-        if not table.has_label(label):
-            table.replace(staging.observed(winners), scope=winners, label=label)
+    def update(batch: DataFrame, label: str) -> None:
+        if staged.has_label(label):
+            return
+        changes = staging.new_winners(batch, winners.read().where(_near_dates_of(batch)))
+        changes = winners.append_once(changes.sortWithinPartitions("obs_date"), label)
+        staged.replace(staging.observed(changes), changes.where("supersedes"), label)
 
-    return for_each_batch(staging.latest_revisions(observations), upsert, schedule, "update")
+    return for_each_batch(observations, update, schedule)
+
+
+def maintain_daily_means(
+    warehouse: Warehouse, deliveries: DataFrame, schedule: Schedule
+) -> StreamingQuery:
+    """Keep `daily_quotes` current under late, repeated and corrected quotes.
+
+    A batch averages again the days that it touches, from all the quotes remembered for them.
+    """
+    stored = warehouse.table("streamed_quotes").create()
+    daily = warehouse.table("daily_quotes").create()
+
+    def update(batch: DataFrame, label: str) -> None:
+        if daily.has_label(label):
+            return
+        latest = quotes.latest_quotes(batch).select("*", quotes.quote_day())
+        arrived = stored.append_once(latest.sortWithinPartitions("obs_date"), label)
+        nearby = stored.read().where(_near_dates_of(arrived))
+        touched = arrived.select(daily.replace_key).distinct()
+        daily.replace(quotes.daily_means(lookup(nearby, touched, daily.replace_key)), label=label)
+
+    return for_each_batch(deliveries, update, schedule)
 
 
 def maintain_feature_mart(
@@ -79,27 +114,3 @@ def maintain_feature_mart(
         mart.replace(affected(rebuilt), scope=affected(mart.read()), label=label)
 
     return for_each_batch(observations, update, schedule)
-
-
-def maintain_daily_means(
-    warehouse: Warehouse, deliveries: DataFrame, schedule: Schedule
-) -> StreamingQuery:
-    """Keep `daily_quotes` current under late, repeated and corrected quotes.
-
-    The quotes are kept in a table, not in state, since one day of one series may hold any number
-    of them. A batch averages again the days that it touches, and reads no other dates.
-    """
-    stored = warehouse.table("streamed_quotes").create()
-    daily = warehouse.table("daily_quotes").create()
-
-    def update(batch: DataFrame, label: str) -> None:
-        if daily.has_label(label):
-            return
-        latest = quotes.latest_quotes(batch).select("*", quotes.quote_day())
-        arrived = stored.append_once(latest.sortWithinPartitions("obs_date"), label)
-        first, last = arrived.agg(F.min("obs_date"), F.max("obs_date")).first()
-        nearby = stored.read().where(F.col("obs_date").between(first, last))
-        touched = arrived.select(daily.replace_key).distinct()
-        daily.replace(quotes.daily_means(lookup(nearby, touched, daily.replace_key)), label=label)
-
-    return for_each_batch(deliveries, update, schedule)
