@@ -1,6 +1,7 @@
 """The options and edges of the data checks."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,27 +121,30 @@ def test_a_report_grades_every_check_for_every_group(frame):
     checks = [
         Check("t", "a", "unique"),
         Check("t", "b", "unique", where="b > 0"),
-        Check("t", "a", "not_null", Grading(warn_above=1, error_above=2)),
+        Check("t", "a", "not_null", Grading(warn_if="> 1", error_if="> 2")),
         Check("t", "b", "non_negative", Grading("warn")),
         Check("u", "c", "small", condition=lambda name: row_checks.is_out_of_range(name, high=8)),
+        Check("t", "b", "varies", violations=partial(group_checks.not_constant, groups=["g"])),
     ]
     results = report.run_checks(relations, checks, ["g"])
-    assert results.count() == 15
+    assert results.count() == 18
     assert_rows(
         results.where("failures > 0 or status <> 'pass'"),
         [
             (1, "t", "a", "unique", 1, "error"),
             (1, "t", "a", "not_null", 2, "warn"),
             (1, "t", "b", "non_negative", 2, "warn"),
+            (2, "t", "b", "varies", 1, "error"),
             (3, "u", "c", "small", 1, "error"),
         ],
     )
-    assert_rows(report.groups_with_errors(results, ["g"]), [(1,), (3,)])
+    others = results.where("check_name <> 'unique'")
+    assert_rows(report.groups_with_errors(others, ["g"]), [(2,), (3,)])
     assert_rows(report.run_checks(relations, checks[:1]), [("t", "a", "unique", 1, "error")])
 
 
 def test_malformed_checks_are_refused():
-    with pytest.raises(ValueError, match="needs a condition"):
+    with pytest.raises(ValueError, match="have a condition"):
         Check("t", "a", "tidy")
     with pytest.raises(ValueError, match="severity"):
         Grading("fatal")

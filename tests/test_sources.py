@@ -1,5 +1,6 @@
 """Tables, landed files and scratch space."""
 
+import logging
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from tests.comparing import assert_rows
 from tidemark.schemas import TableSpec
 from tidemark.sources import landing, scratch, tables
 from tidemark.sources.tables import Table
+from tidemark.sources.warehouse import Warehouse
 
 SPEC = TableSpec("key bigint not null, value double", ("key",))
 
@@ -74,12 +76,29 @@ def test_piled_up_replacements_are_folded(table, rows, monkeypatch):
     assert_rows(table.read(), [(1, 2.0), (2, None), (3, 3.0)])
 
 
+def test_writes_are_logged(table, rows, caplog):
+    with caplog.at_level(logging.INFO, "tidemark"):
+        table.append(rows((5, 5), (6, 6)))
+    assert caplog.messages == [f"{table.path}: write 1, append of 2 rows"]
+
+
+def test_a_warehouse_keeps_its_first_base(spark, odd_data, tmp_path):
+    based, plain = str(tmp_path / "based"), str(tmp_path / "plain")
+    Warehouse.open(spark, based, odd_data)
+    assert Warehouse.open(spark, based) == Warehouse.open(spark, based, f"{odd_data}/")
+    assert Warehouse.open(spark, based).read("markets").count() == 5
+    assert Warehouse.open(spark, plain) == Warehouse.open(spark, plain) == Warehouse(spark, plain)
+    for root in (based, plain):
+        with pytest.raises(ValueError, match="already has the base"):
+            Warehouse.open(spark, root, str(tmp_path))
+
+
 @pytest.mark.parametrize("file_format", landing.FORMAT_OPTIONS)
 def test_awkward_text_survives_a_landing_folder(spark, frame, tmp_path, file_format):
     # Made-up damage of the kinds that a provider's error pages and locales cause.
     texts = [" 1 ", "3,14", '"', 'a""b', "x\ny", "x\r\ny", "\r", "\\", '\\"', "#1", "null", "−é"]
     lines = [("#id", at(1.000001), " d ", text) for text in [*texts, "long " * 4000, " 1 ", None]]
-    folders = {file_format: str(tmp_path / "landed")}
+    folders = {file_format: str(tmp_path)}
     assert landing.read_landed(spark, folders).isEmpty()
     rows = frame(columns_of("landed_observations"), lines)
     landing.write_landed(rows, folders[file_format], file_format)
@@ -94,6 +113,8 @@ def test_csv_from_elsewhere_is_read_or_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"{header}\nid,yesterday,2024-06-28,4.5\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         landing.read_landed(spark, {"csv": str(tmp_path)}).collect()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        landing.read_landed(spark, {"csv": str(tmp_path / "mistyped")})
     with pytest.raises(ValueError, match="file_format"):
         landing.read_landed(spark, {"xml": str(tmp_path)})
 

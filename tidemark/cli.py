@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -133,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder or URI that holds the tables")
     parser.add_argument("--base", help="read-only folder of <table>.parquet data to start from")
     parser.add_argument("--strict", action="store_true", help="exit with 1 if a market is left out")
+    parser.add_argument("--quiet", action="store_true", help="don't log every write")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *parents: argparse.ArgumentParser):
@@ -184,7 +186,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(create_session(), options.warehouse, options.base)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tidemark").setLevel(logging.WARNING if options.quiet else logging.INFO)
+    warehouse = Warehouse.open(create_session(), options.warehouse, options.base)
     started = moment_literal(utc_now())
     options.job(warehouse, options)
 

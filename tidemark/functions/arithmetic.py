@@ -72,7 +72,7 @@ def precise_mean(column: ColumnOrName, window: WindowSpec | None = None) -> Colu
     A plain average drifts as it adds, which shows once it is subtracted from nearly equal values
     and divided by their tiny deviation. The leading and trailing bits, apart, add without drift.
     """
-    value = as_column(column)
+    value = as_column(column).cast("double")
     leading = F.when(F.abs(value) < _LARGEST_FLOAT, value.cast("float")).otherwise(value)
     halves = [F.avg(leading), F.avg(value - leading)]
     return operator.add(*(half if window is None else half.over(window) for half in halves))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tidemark.operators import scaling
 from tidemark.quality import report
 from tidemark.quality.feature_checks import FEATURE_CHECKS
 from tidemark.series import features, staging
@@ -53,3 +54,15 @@ def build_and_check(warehouse: Warehouse) -> Build:
     finally:
         aligned.unpersist()
     return Build(mart, results, report.groups_with_errors(results, features.MARKET))
+
+
+def standardize_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
+    """Each market's model features at zero mean and unit variance.
+
+    The statistics go to `feature_scalers`, to scale other rows alike or to undo the scaling.
+    """
+    columns = features.MODEL_FEATURES
+    fitted = scaling.fit_scalers(mart, features.MARKET, columns)
+    scalers = warehouse.table("feature_scalers").overwrite(fitted, "build")
+    vectors = mart.select(*features.MARKET, "obs_date", *columns)
+    return scaling.scale(vectors, scalers, features.MARKET, columns)

@@ -90,7 +90,7 @@ def cardinality_equality(
 
 def _comparable(rows: DataFrame, columns: Sequence[str], precision: int | None) -> DataFrame:
     chosen = rows.select([named(name).alias(name) for name in columns])
-    if precision is None:
+    if not precision:
         return chosen
     rounded = {}
     for field in chosen.schema:
@@ -109,7 +109,7 @@ def equality(
 ) -> DataFrame:
     """The distinct rows that only one table has; `which_diff` is `a_minus_b` or `b_minus_a`.
 
-    With a `precision`, fractional numbers are first rounded to that many decimal places.
+    With a `precision` other than 0, fractional numbers are first rounded to that many places.
     """
     if compare and exclude:
         raise ValueError("Give either columns to compare or columns to exclude, not both")

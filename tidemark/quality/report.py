@@ -20,37 +20,36 @@ NOT_NULL, NON_NEGATIVE, UNIQUE = "not_null", "non_negative", "unique"
 _CONDITIONS = {NOT_NULL: row_checks.is_null, NON_NEGATIVE: row_checks.is_negative}
 
 
-def _status(failures: Column, warn_above: Column | int, error_above: Column | int | None) -> Column:
-    graded = F.when(failures > error_above, ERROR).when(failures > warn_above, WARN)
-    return graded.otherwise(PASS)
-
-
 @dataclass(frozen=True)
 class Grading:
-    """How a failure count becomes a status. At severity `warn` nothing is ever an error."""
+    """How a failure count becomes a status, by two SQL comparisons such as "> 20".
+
+    At severity `warn` nothing is ever an error.
+    """
 
     severity: str = ERROR
-    warn_above: int = 0
-    error_above: int = 0
+    warn_if: str = "> 0"
+    error_if: str = "> 0"
 
     def __post_init__(self) -> None:
         if self.severity not in (WARN, ERROR):
             raise ValueError(f"severity must be {WARN!r} or {ERROR!r}, not {self.severity!r}")
 
-    def thresholds(self) -> dict[str, int | None]:
-        error_above = self.error_above if self.severity == ERROR else None
-        return {"warn_above": self.warn_above, "error_above": error_above}
-
-    def status(self, failures: Column) -> Column:
-        return _status(failures, **self.thresholds())
+    def status(self, failures: str = "failures") -> Column:
+        """The status that the count in the named column earns."""
+        milder = F.when(F.expr(f"{failures} {self.warn_if}"), WARN).otherwise(PASS)
+        if self.severity == WARN:
+            return milder
+        return F.when(F.expr(f"{failures} {self.error_if}"), ERROR).otherwise(milder)
 
 
 @dataclass(frozen=True)
 class Check:
     """A check of one column of a relation, over the rows that pass `where`.
 
-    `not_null` and `non_negative` count offending rows and `unique` counts repeated values. A check
-    of any other name brings its own `condition`, from the column's name to the offending rows.
+    `not_null` and `non_negative` count offending rows, and `unique` counts repeated values. Any
+    other check brings its own function of the column's name: a `condition` like those in
+    `row_checks`, or `violations`, which takes the rows too and returns what offends.
     """
 
     relation: str
@@ -59,10 +58,12 @@ class Check:
     grading: Grading = Grading()
     where: ColumnOrSql | None = None
     condition: Callable[[str], Column] | None = None
+    violations: Callable[[DataFrame, str], DataFrame] | None = None
 
     def __post_init__(self) -> None:
-        if self.condition is None and self.name not in (*_CONDITIONS, UNIQUE):
-            raise ValueError(f"The check {self.name!r} isn't built in and needs a condition")
+        built_in = self.name in (*_CONDITIONS, UNIQUE)
+        if built_in + bool(self.condition) + bool(self.violations) != 1:
+            raise ValueError(f"{self.name!r} must be built in, or have a condition or violations")
 
     def counted_rows(self) -> Column:
         """The offending rows or, for `unique`, the rows whose values must not repeat."""
@@ -74,17 +75,23 @@ class Check:
 
 
 def _passes(checks: Sequence[Check]) -> list[list[Check]]:
-    """Group the checks by pass: one per relation, and one more for each further unique column."""
+    """Group the checks that one aggregate can count: a relation's row checks and one `unique`."""
     unique_columns = {check.relation: check.column for check in checks if check.name == UNIQUE}
-    passes: dict[tuple, list[Check]] = {}
+    shared: dict[tuple, list[Check]] = {}
     for check in checks:
-        column = check.column if check.name == UNIQUE else unique_columns.get(check.relation)
-        passes.setdefault((check.relation, column), []).append(check)
-    return list(passes.values())
+        if not check.violations:
+            column = check.column if check.name == UNIQUE else unique_columns.get(check.relation)
+            shared.setdefault((check.relation, column), []).append(check)
+    return [*shared.values(), *([check] for check in checks if check.violations)]
 
 
 def _count_failures(rows: DataFrame, checks: list[Check], by: Sequence[str]) -> DataFrame:
     """Per group, the array `_failures` with one count for each check of a pass."""
+    first = checks[0]
+    if first.violations:
+        rows = first.violations(rows.where(as_condition(first.where)), first.column)
+        return rows.groupBy(*by).agg(F.array(F.count("*")).alias("_failures"))
+
     counts = [F.count_if(check.counted_rows()) for check in checks]
     unique_column = next((check.column for check in checks if check.name == UNIQUE), None)
     if unique_column:
@@ -99,8 +106,8 @@ def _count_failures(rows: DataFrame, checks: list[Check], by: Sequence[str]) ->
     return rows.groupBy(*by).agg(F.array(*counts).alias("_failures"))
 
 
-def _descriptions(passes: list[list[Check]]) -> Column:
-    """A constant array that names each check, says how to grade it and where its count is."""
+def _descriptions(passes: list[list[Check]], gradings: list[Grading]) -> Column:
+    """A constant array that names each check, and says where its count and its grading are."""
     described = [
         {
             "relation_name": check.relation,
@@ -108,40 +115,35 @@ def _descriptions(passes: list[list[Check]]) -> Column:
             "check_name": check.name,
             "_pass": number,
             "_slot": slot,
-            **check.grading.thresholds(),
+            "_grading": gradings.index(check.grading),
         }
         for number, checks in enumerate(passes)
         for slot, check in enumerate(checks)
     ]
     schema = """array<struct<relation_name string, column_name string, check_name string,
-        _pass int, _slot int, warn_above bigint, error_above bigint>>"""
+        _pass int, _slot int, _grading int>>"""
     return F.from_json(F.lit(json.dumps(described)), schema)
 
 
 def run_checks(
     relations: Mapping[str, DataFrame], checks: Sequence[Check], by: Sequence[str] = ()
 ) -> DataFrame:
-    """`failures` and `status` of every check, for every group that occurs in any relation."""
+    """`failures` and `status` of every check, for every group that any check comes across."""
     passes = _passes(checks)
+    gradings = list(dict.fromkeys(check.grading for check in checks))
     counted = [
         _count_failures(relations[own[0].relation], own, by).withColumn("_pass", F.lit(number))
         for number, own in enumerate(passes)
     ]
     by_pass = F.map_from_entries(F.collect_list(F.struct("_pass", "_failures")))
-    failures = zero_if_null(F.try_element_at("_by_pass", "_pass")[F.col("_slot")])
     return (
         union_all(counted)
         .groupBy(*by)
         .agg(by_pass.alias("_by_pass"))
-        .select("*", F.inline(_descriptions(passes)))
-        .select(
-            *by,
-            "relation_name",
-            "column_name",
-            "check_name",
-            failures.alias("failures"),
-            _status(failures, F.col("warn_above"), F.col("error_above")).alias("status"),
-        )
+        .select("*", F.inline(_descriptions(passes, gradings)))
+        .withColumn("failures", zero_if_null(F.try_element_at("_by_pass", "_pass")[F.col("_slot")]))
+        .withColumn("status", F.array([each.status() for each in gradings])[F.col("_grading")])
+        .select(*by, "relation_name", "column_name", "check_name", "failures", "status")
     )
 
 

@@ -76,15 +76,17 @@ regime_feature_mart as materialized ({REGIME_FEATURE_MART_SQL})
 def dq_graded_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's missing high-yield values, graded at error and at warning severity."""
     covered = F.col("series_name") == "hy_oas"
-    grading = Grading(warn_above=20, error_above=50)
+    grading = Grading(warn_if="> 20", error_if="> 50")
     check = Check("series_history", "obs_value", "not_null", grading, where=covered)
-    failures = F.count_if(check.counted_rows())
-    by_market = _history(spark, data_dir).groupBy(MARKET)
-    return by_market.agg(
-        F.count_if(covered).alias("n_checked"),
-        failures.alias("failures"),
-        grading.status(failures).alias("status"),
-        replace(grading, severity=WARN).status(failures).alias("status_warn_only"),
+    return (
+        _history(spark, data_dir)
+        .groupBy(MARKET)
+        .agg(
+            F.count_if(covered).alias("n_checked"),
+            F.count_if(check.counted_rows()).alias("failures"),
+        )
+        .withColumn("status", grading.status())
+        .withColumn("status_warn_only", replace(grading, severity=WARN).status())
     )
 
 
@@ -343,8 +345,10 @@ select 'b_minus_a', * from (from b except from a)"""
 
 
 def _with_logged_failures(counts: DataFrame, column: str) -> DataFrame:
+    """Log a row-count check's single failure count, and hand its rows on."""
     counts = materialize(counts, "row-counts")
-    _log.info("Failures by %s: %d", column, comparisons.failure_count(counts, column))
+    failures = comparisons.failure_count(counts, column)
+    _log.log(logging.WARNING if failures else logging.INFO, "%d failures by %s", failures, column)
     return counts
 
 

@@ -78,6 +78,10 @@ _RESULTS = {
         stress_composite double""",
         ("market_id", "obs_date"),
     ),
+    "feature_scalers": TableSpec(
+        """market_id bigint not null,
+        scaler_mean array<double> not null, scaler_scale array<double> not null"""
+    ),
     "model_artifacts": TableSpec(
         f"""market_id bigint not null, model_name string not null, model_version bigint not null,
         created_at timestamp_ntz not null, params {MODEL_PARAMS} not null,

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import TABLES
-from tidemark.sources import files
 
 _TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 
@@ -45,13 +44,13 @@ def write_landed(lines: DataFrame, folder: str, file_format: str) -> None:
 def read_landed(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The lines in one folder per format, with a `file_format` column.
 
-    A folder that is absent or empty adds no lines, while a file that can't be parsed is an error.
+    An empty folder adds no lines, while an absent one or a file that can't be parsed is an error.
     CSV has no way to tell empty text from null; both read as null, and both mean "missing".
     """
     parts = [
         spark.read.schema(TABLES["landed_observations"].columns)
         .options(**format_options(file_format))
-        .load([folder] if files.exists(spark, folder) else [], file_format)
+        .load(folder, file_format)
         .withColumn("file_format", F.lit(file_format))
         for file_format, folder in folders.items()
     ]

@@ -12,6 +12,7 @@ Nothing is renamed, changed or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from tidemark.schemas import TableSpec
 from tidemark.sources import files
 
+_log = logging.getLogger(__name__)
+
 APPEND, REPLACE, OVERWRITE = "append", "replace", "overwrite"
 
 # Each replacement adds keys that every read must look up; this many are folded into one write.
@@ -166,4 +169,6 @@ class Table:
             typed = [F.col(name).cast(self.schema[name].dataType) for name in self.replace_key]
             keys.select(typed).write.parquet(f"{self.path}/keys/commit={commit.number}")
         files.make_marker(self.spark, f"{self.path}/commits/{commit.number}.{kind}.{label}")
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("%s: write %d, %s of %d rows", self.path, commit.number, kind, added.count())
         return added

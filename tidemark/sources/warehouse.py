@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tidemark.sources import files
 from tidemark.sources.scratch import scratch_path
 from tidemark.sources.tables import Table
 
+_OWN_FOLDER = "itself"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the plain Parquet file or folder `<folder>/<name>.parquet` with its declared schema."""
@@ -29,6 +32,19 @@ class Warehouse:
     root: str
     base: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
+        """Open a lasting warehouse. It remembers its first base, since its tables build on it."""
+        remembered = [unquote(name) for name in files.names_in(spark, f"{root}/base")]
+        given = base and files.full_uri(spark, base)
+        if not remembered:
+            files.make_marker(spark, f"{root}/base/{quote(given or _OWN_FOLDER, safe='')}")
+        elif given and given != remembered[0]:
+            raise ValueError(f"The warehouse at {root} already has the base {remembered[0]}")
+        elif remembered[0] != _OWN_FOLDER:
+            given = remembered[0]
+        return cls(spark, root, given)
+
     @classmethod
     def working_copy(cls, spark: SparkSession, folder: str) -> Warehouse:
         """A writable copy of the tables in `folder`. Only changes take space, in scratch."""
