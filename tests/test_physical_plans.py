@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import day
 from tidemark.operators.joins import lookup
 from tidemark.queries import features, ingestion, monitoring, quality, quotes, scoring
 from tidemark.schemas import TableSpec
 from tidemark.sources.tables import Table
+from tidemark.streaming.batches import near_dates_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW = {
@@ -80,6 +82,14 @@ def test_no_broadcast_or_single_task_is_forced(spark, given_data, configure, pla
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)
 
 
+def test_the_dates_of_a_batch_reach_the_scan(warehouse, frame, configure, plan_of):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    batch = frame("obs_date date", [(day(number),) for number in (5, 8, 8, 9, 100)])
+    pushed = plan_of(warehouse.read("series_history").where(near_dates_of(batch)))
+    bounds = re.findall(r"ThanOrEqual\(obs_date,([0-9-]+)\)", pushed)
+    assert bounds == [str(day(number)) for number in (5, 9, 100, 100)]
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(lopsided, configure, plan_of):
     configure(SMALL_SKEW)
     joined = lookup(lopsided, lopsided.groupBy("key").count(), ["key"])

@@ -9,7 +9,7 @@ import pytest
 from tests.building import at, columns_of
 from tests.comparing import assert_rows
 from tidemark.schemas import TableSpec
-from tidemark.sources import landing, scratch, tables
+from tidemark.sources import files, landing, scratch, tables
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import Warehouse
 
@@ -126,6 +126,15 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert all(str(Path(root.removeprefix("file:"))) in path for path in stored.inputFiles())
 
 
+def test_a_step_takes_only_its_own_scratch_with_it(spark):
+    lasting = scratch.materialize(spark.range(3), "lasting")
+    with scratch.short_lived(spark):
+        written = scratch.materialize(lasting, "passing").inputFiles()[0]
+        assert files.exists(spark, written)
+    assert not files.exists(spark, written)
+    assert scratch.materialize(lasting, "later").count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

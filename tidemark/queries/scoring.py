@@ -62,6 +62,13 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.predictions.drop("scored_at").join(shifts, day, "left")
 
 
+def skipped_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job; return the markets that it had to leave out, each with the reason."""
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    refresh.daily_refresh(warehouse, warehouse.read("landed_observations"))
+    return warehouse.read("skipped_markets").drop("run_at")
+
+
 def retrain_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain every market and rebuild its predictions; return them with the model's version."""
     warehouse = Warehouse.working_copy(spark, data_dir)

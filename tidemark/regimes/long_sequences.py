@@ -30,6 +30,7 @@ from tidemark.operators.scaling import scaler_aggregates
 from tidemark.operators.spines import repeat_rows
 from tidemark.regimes import chain, gaussian
 from tidemark.regimes.sequences import to_arrow
+from tidemark.sources.scratch import materialize
 
 # A block's edges: the log weights of the states given all rows before it and all rows after it,
 # and the states in which the best path enters and leaves it. The ends of the chain have nulls.
@@ -122,6 +123,8 @@ def _edges(summaries: DataFrame, count: int, block_rows: int) -> DataFrame:
         ends = {edge.name: F.lit(None).cast(edge.dataType) for edge in StructType.fromDDL(_EDGES)}
         only_block = summaries.sparkSession.range(1, numPartitions=1)
         return only_block.withColumns(ends | {BLOCK: F.col("id")}).drop("id")
+    if count > block_rows:
+        summaries = materialize(summaries, "collapsed-blocks")
     blocks = summaries.withColumn(BLOCK, block_of(block_rows))
     coarser = blocks.groupBy(BLOCK).applyInArrow(_collapse_summaries, _SUMMARY)
     outer = _edges(coarser, math.ceil(count / block_rows), block_rows)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects behind a path or URI."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources import files
 
 _application_folders: dict[str, str] = {}
+_step_folder: ContextVar[str] = ContextVar("step_folder")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -22,21 +26,39 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def _application_folder(spark: SparkSession) -> str:
-    """A folder made here, under a random name, that goes away when this application ends."""
+def _new_folder(spark: SparkSession) -> str:
+    """Make a folder under a random name. It goes away, at the latest, when the application ends."""
+    folder = f"{_shared_root(spark)}/tidemark-{uuid.uuid4().hex}"
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def _current_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = f"{_shared_root(spark)}/tidemark-{uuid.uuid4().hex}"
-        file_system, location = files.locate(spark, folder)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-        _application_folders[application] = folder
-    return _application_folders[application]
+        _application_folders[application] = _new_folder(spark)
+    return _step_folder.get(_application_folders[application])
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Give a step a scratch folder of its own that ends with it, as a lasting stream must."""
+    folder = _new_folder(spark)
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        file_system, made_above = files.locate(spark, folder)
+        file_system.delete(made_above, True)
+        file_system.cancelDeleteOnExit(made_above)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, valid until this application ends."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path under `spark.checkpoint.dir`, valid until the step or application ends."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import TABLES
+from tidemark.sources import scratch
 from tidemark.sources.landing import format_options
 
+# Dates at most this many days apart are read as one range, which spans weekends and holidays.
+_LONGEST_BRIDGED_GAP = 7
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -48,7 +53,8 @@ def for_each_batch(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"stream-{stream_id}-{batch_id}")
+        with scratch.short_lived(batch.sparkSession):
+            apply(batch, f"stream-{stream_id}-{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (
@@ -57,3 +63,18 @@ def for_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+def near_dates_of(rows: DataFrame) -> Column:
+    """A few date ranges around the rows' dates, by which a Parquet scan can skip all the others.
+
+    Only the distinct dates are collected, and the calendar bounds those.
+    """
+    ranges: list[list[int]] = []
+    for (day,) in sorted(rows.select(F.unix_date("obs_date")).distinct().collect()):
+        if ranges and day - ranges[-1][1] <= _LONGEST_BRIDGED_GAP:
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    within = "obs_date between date_from_unix_date({}) and date_from_unix_date({})"
+    return F.expr(" or ".join(within.format(*bounds) for bounds in ranges) or "false")

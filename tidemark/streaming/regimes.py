@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.operators.unions import union_all
-from tidemark.regimes import chain, gaussian, predictions, registry
+from tidemark.regimes import chain, gaussian, inference, predictions, registry
 from tidemark.regimes.sequences import DAY_FIELDS
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
@@ -26,9 +26,8 @@ from tidemark.streaming.batches import Schedule, for_each_batch
 _DAY_ARRAYS = ", ".join(
     f"{name} array<{'int' if name == 'obs_date' else 'double'}>" for name in DAY_FIELDS
 )
-_SCORED = """market_id bigint, obs_date int, regime_label string, regime_state int,
-    prob_compression double, prob_elevated double, prob_stress double,
-    hy_oas double, stress_composite double, previous_label string"""
+_DECODED = """market_id bigint, obs_date int, hy_oas double, stress_composite double,
+    regime_state int, state_probs array<double>, labels array<string>, previous_label string"""
 _MEMORY = """model_version bigint, last_day int, last_label string,
     all_paths array<double>, best_paths array<double>"""
 
@@ -79,6 +78,22 @@ def _read_days(chunks: Iterator[pd.DataFrame]) -> tuple[dict, dict[str, np.ndarr
     return json.loads(chunk["model"].iloc[0]), days
 
 
+def _unscored_rows(
+    memory: _Memory, model: dict, days: dict, states: np.ndarray, all_paths: np.ndarray
+) -> pd.DataFrame:
+    """The decoded days after the newest stored prediction, whose label precedes the first."""
+    dates, scored_through = days["obs_date"], model.get("scored_through", _NEVER)
+    labels_before = [memory.last_label, *(model["labels"][state] for state in states[:-1])]
+    follows_stored = np.append(memory.last_day, dates[:-1]) <= scored_through
+    rows = pd.DataFrame(days, columns=["obs_date", "hy_oas", "stress_composite"]).assign(
+        regime_state=states,
+        state_probs=list(chain.probabilities(all_paths).T),
+        labels=[model["labels"]] * len(dates),
+        previous_label=np.where(follows_stored, model.get("stored_label"), labels_before),
+    )
+    return rows[dates > scored_through]
+
+
 def _score_market(
     key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -86,34 +101,23 @@ def _score_market(
     memory = _Memory(*state.get) if state.exists else _Memory(model["model_version"])
     if memory.model_version != model["model_version"]:
         raise RuntimeError(f"Market {key[0]} has been retrained; start with a new checkpoint")
-
     unseen = days["obs_date"] > memory.last_day
     if not unseen.any():
         return
+
     days = {name: values[unseen] for name, values in days.items()}
-    dates = days["obs_date"]
     all_paths, best_paths = _advance(memory, model, days)
     states = best_paths.argmax(0)
-    labels = np.array(model["labels"], object)[states]
-    weights = all_paths[:, -1].tolist(), best_paths[:, -1].tolist()
-    state.update((memory.model_version, int(dates[-1]), labels[-1], *weights))
-
-    scored_through = model.get("scored_through", _NEVER)
-    follows_stored = np.append(memory.last_day, dates[:-1]) <= scored_through
-    previous = np.array([memory.last_label, *labels[:-1]], object)
-    chances = dict(zip(model["labels"], chain.probabilities(all_paths)))
-    scored = {
-        "market_id": key[0],
-        "obs_date": dates,
-        "regime_label": labels,
-        "regime_state": states,
-        **{f"prob_{name}": chances.get(name, np.nan) for name in predictions.REPORTED_REGIMES},
-        "hy_oas": days["hy_oas"],
-        "stress_composite": days["stress_composite"],
-        "previous_label": np.where(follows_stored, model.get("stored_label"), previous),
-    }
-    if dates[-1] > scored_through:
-        yield pd.DataFrame(scored)[dates > scored_through]
+    advanced = memory._replace(
+        last_day=int(days["obs_date"][-1]),
+        last_label=model["labels"][states[-1]],
+        all_paths=all_paths[:, -1].tolist(),
+        best_paths=best_paths[:, -1].tolist(),
+    )
+    state.update(advanced)
+    rows = _unscored_rows(memory, model, days, states, all_paths)
+    if len(rows):
+        yield rows.assign(market_id=key[0])
 
 
 def score_days(feature_rows: DataFrame, models: DataFrame, stored: DataFrame) -> DataFrame:
@@ -136,9 +140,10 @@ def score_days(feature_rows: DataFrame, models: DataFrame, stored: DataFrame) ->
         .join(known, "market_id")
         .groupBy("market_id")
         .applyInPandasWithState(
-            _score_market, _SCORED, _MEMORY, "append", GroupStateTimeout.NoTimeout
+            _score_market, _DECODED, _MEMORY, "append", GroupStateTimeout.NoTimeout
         )
         .withColumn("obs_date", F.date_from_unix_date("obs_date"))
+        .select(*inference.prediction_columns(), "previous_label")
         .withColumn("is_shift", predictions.is_shift())
     )
 

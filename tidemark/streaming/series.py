@@ -6,7 +6,7 @@ sorted by date, of which a batch reads only its own dates, rather than in a stat
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +16,7 @@ from tidemark.series import features, quotes, staging
 from tidemark.series.pulls import PullRules
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.batches import Schedule, for_each_batch
-
-# Dates at most this many days apart are read as one range, which spans weekends and holidays.
-_LONGEST_BRIDGED_GAP = 7
+from tidemark.streaming.batches import Schedule, for_each_batch, near_dates_of
 
 
 def ingest_pulls(
@@ -33,18 +30,6 @@ def ingest_pulls(
     return for_each_batch(lines, load, schedule)
 
 
-def _near_dates_of(rows: DataFrame) -> Column:
-    """A few date ranges around the rows' dates, by which a Parquet scan can skip all the others."""
-    ranges: list[list[int]] = []
-    for (day,) in sorted(rows.select(F.unix_date("obs_date")).distinct().collect()):
-        if ranges and day - ranges[-1][1] <= _LONGEST_BRIDGED_GAP:
-            ranges[-1][1] = day
-        else:
-            ranges.append([day, day])
-    within = "obs_date between date_from_unix_date({}) and date_from_unix_date({})"
-    return F.expr(" or ".join(within.format(*bounds) for bounds in ranges) or "false")
-
-
 def maintain_staged_series(
     warehouse: Warehouse, observations: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
@@ -59,7 +44,7 @@ def maintain_staged_series(
     def update(batch: DataFrame, label: str) -> None:
         if staged.has_label(label):
             return
-        changes = staging.new_winners(batch, winners.read().where(_near_dates_of(batch)))
+        changes = staging.new_winners(batch, winners.read().where(near_dates_of(batch)))
         changes = winners.append_once(changes.sortWithinPartitions("obs_date"), label)
         staged.replace(staging.observed(changes), changes.where("supersedes"), label)
 
@@ -81,7 +66,7 @@ def maintain_daily_means(
             return
         latest = quotes.latest_quotes(batch).select("*", quotes.quote_day())
         arrived = stored.append_once(latest.sortWithinPartitions("obs_date"), label)
-        nearby = stored.read().where(_near_dates_of(arrived))
+        nearby = stored.read().where(near_dates_of(arrived))
         touched = arrived.select(daily.replace_key).distinct()
         daily.replace(quotes.daily_means(lookup(nearby, touched, daily.replace_key)), label=label)
 
