@@ -11,7 +11,7 @@ from tests.comparing import assert_rows
 from tidemark.schemas import TableSpec
 from tidemark.sources import files, landing, scratch, tables
 from tidemark.sources.tables import Table
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.warehouse import Warehouse, read_table
 
 SPEC = TableSpec("key bigint not null, value double", ("key",))
 
@@ -88,6 +88,9 @@ def test_a_warehouse_keeps_its_first_base(spark, odd_data, tmp_path):
     assert Warehouse.open(spark, based) == Warehouse.open(spark, based, f"{odd_data}/")
     assert Warehouse.open(spark, based).read("markets").count() == 5
     assert Warehouse.open(spark, plain) == Warehouse.open(spark, plain) == Warehouse(spark, plain)
+    assert read_table(spark, based, "markets").count() == 5
+    with pytest.raises(FileNotFoundError, match="no table markets"):
+        read_table(spark, plain, "markets")
     for root in (based, plain):
         with pytest.raises(ValueError, match="already has the base"):
             Warehouse.open(spark, root, str(tmp_path))

@@ -15,6 +15,7 @@ from tidemark.plans.build import build_and_check
 from tidemark.plans.ingest import backfill, ingest
 from tidemark.plans.score import score
 from tidemark.plans.train import train
+from tidemark.queries import all_queries
 from tidemark.regimes.training import TrainingRules
 from tidemark.schemas import TABLES
 from tidemark.session import create_session
@@ -37,7 +38,7 @@ _STREAMS = {
 
 
 def _show(title: str, rows: DataFrame) -> None:
-    """Print the first rows of a result. The whole of it is in the warehouse."""
+    """Print the first rows of a result."""
     print(title)
     rows.show(truncate=100)
 
@@ -119,6 +120,19 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     start(warehouse, rows, Schedule(checkpoint, options.every)).awaitTermination()
 
 
+def _query(warehouse: Warehouse, options: Options) -> None:
+    """Run a ready-made query, which never changes the warehouse, or list them all."""
+    if options.name is None:
+        for name, query in sorted(all_queries().items()):
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+    result = all_queries()[options.name](warehouse.spark, warehouse.root)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _show(options.name, result)
+
+
 def _show_table(warehouse: Warehouse, options: Options) -> None:
     """Print the first rows of a table."""
     _show(options.table, warehouse.read(options.table).where(options.where))
@@ -177,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="most files to take into one batch")
     stream.add_argument("--checkpoint", help="folder for progress; by default in the warehouse")
     stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+    query = command("query", _query)
+    query.add_argument("name", nargs="?", choices=all_queries(), metavar="name")
+    query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     show = command("show", _show_table)
     show.add_argument("table", choices=TABLES)
     show.add_argument("--where", default="true", help="an SQL condition")

@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType, FractionalType
 from tidemark.functions.arithmetic import round_as_decimal, zero_if_null
 from tidemark.functions.columns import ColumnOrSql, as_condition, named, only, without
 from tidemark.operators.joins import lookup
+from tidemark.sources.scratch import materialize
 
 
 def relationships_where(
@@ -21,10 +22,15 @@ def relationships_where(
     child_condition: ColumnOrSql | None = None,
     parent_condition: ColumnOrSql | None = None,
 ) -> DataFrame:
-    """The children whose non-null key no parent has, both sides being filtered first."""
-    keys = parents.where(as_condition(parent_condition)).select(F.col(parent_column).alias(column))
+    """The children whose non-null key no parent has, both sides being filtered first.
+
+    Only distinct keys are matched. The few that fail are written out, so that Spark knows their
+    size and can as a rule pick out their rows without shuffling the children at all.
+    """
+    known = parents.where(as_condition(parent_condition)).select(F.col(parent_column).alias(column))
     checked = children.where(as_condition(child_condition) & F.col(column).isNotNull())
-    return lookup(checked, keys.distinct(), [column], "left_anti")
+    orphaned = checked.select(column).distinct().join(known.distinct(), column, "left_anti")
+    return lookup(checked, materialize(orphaned, "orphaned-keys"), [column], "left_semi")
 
 
 def _count_sides(a: DataFrame, b: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -1,5 +1,25 @@
-"""Ready-made queries, each a function of a session and a folder of `<table>.parquet` tables.
+"""Ready-made queries, each a function of a session and a warehouse or other folder of tables.
 
 A query that writes works on a copy, so the folder is never changed. Where plain SQL can state a
 result, a `*_SQL` constant in DuckDB's dialect stands beside the query, for the tests to compare.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__)]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -18,6 +18,8 @@ from tidemark.operators import rolling
 from tidemark.series import staging
 
 MARKET = ["market_id"]
+
+# A trading year of rows, after which every window is full.
 WARM_UP_ROWS = 252
 
 # What the regime model observes, in its order.
@@ -49,6 +51,7 @@ MART_COLUMNS = (
     "stress_composite",
 )
 
+# The trailing features. A trading month has 21 rows, a quarter 63 and a year 252.
 _SPREAD_WINDOWS = {
     "hy_oas_mom_21d": rolling.momentum("hy_oas", 21),
     "hy_oas_mom_63d": rolling.momentum("hy_oas", 63),

@@ -39,9 +39,11 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A table at `path`, optionally on top of the read-only Parquet data at `base`."""
+    """A table at `path`, optionally on top of a `base`: another table, or plain Parquet data."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, base: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, base: Table | str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.base = base
@@ -53,6 +55,9 @@ class Table:
         files.make_folder(self.spark, f"{self.path}/commits")
         return self
 
+    def exists(self) -> bool:
+        return bool(self.base) or files.exists(self.spark, f"{self.path}/commits")
+
     def commits(self) -> list[Commit]:
         """Every completed write, oldest first."""
         markers = (name.split(".") for name in files.names_in(self.spark, f"{self.path}/commits"))
@@ -69,10 +74,11 @@ class Table:
     def read(self) -> DataFrame:
         """The table's current rows. A table that doesn't exist yet has none."""
         base, commits = self._visible()
+        if base and not commits:
+            return self._base_rows()
         rows = self._scan("rows", commits)
         if base:
-            stored = self.spark.read.schema(self.schema).parquet(base)
-            rows = stored.withColumn("commit", F.lit(0)).unionByName(rows)
+            rows = self._base_rows().withColumn("commit", F.lit(0)).unionByName(rows)
         replacements = [commit for commit in commits if commit.kind == REPLACE]
         if replacements:
             keys = self._scan("keys", replacements)
@@ -128,7 +134,12 @@ class Table:
         """Rewrite the current rows as one write, after which earlier folders are never read."""
         self.overwrite(self.read(), "compacted")
 
-    def _visible(self) -> tuple[str | None, list[Commit]]:
+    def _base_rows(self) -> DataFrame:
+        if isinstance(self.base, Table):
+            return self.base.read()
+        return self.spark.read.schema(self.schema).parquet(self.base)
+
+    def _visible(self) -> tuple[Table | str | None, list[Commit]]:
         """The base and the writes that no later overwrite hides."""
         commits = self.commits()
         overwrites = [index for index, commit in enumerate(commits) if commit.kind == OVERWRITE]

@@ -1,4 +1,4 @@
-"""A folder of tables, addressed by name."""
+"""A folder of tables, addressed by name. A folder of plain `<table>.parquet` data is one too."""
 
 from __future__ import annotations
 
@@ -12,48 +12,64 @@ from tidemark.sources import files
 from tidemark.sources.scratch import scratch_path
 from tidemark.sources.tables import Table
 
-_OWN_FOLDER = "itself"
+# What a warehouse remembers in place of a base if it has none, so that it can still be moved.
+_NO_BASE = "none"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the plain Parquet file or folder `<folder>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(TABLES[name].columns).parquet(f"{folder}/{name}.parquet")
+def _remembered_base(spark: SparkSession, root: str) -> str | None:
+    return next(map(unquote, files.names_in(spark, f"{root}/_base")), None)
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under `root`.
 
-    Each starts from the rows of `<base>/<name>.parquet`, if that exists. The base is only read,
-    so existing data is adopted where it lies; without one, it is looked for under `root`.
+    Each starts from the rows that its `base` has: another warehouse, or a folder of plain Parquet
+    data, which is `root` itself by default. A base is only read, so data is adopted where it lies.
     """
 
     spark: SparkSession
     root: str
-    base: str | None = None
+    base: Warehouse | str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse in a folder, on the base that it remembers."""
+        base = _remembered_base(spark, root)
+        return cls(spark, root, None if base == _NO_BASE else base)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
-        """Open a lasting warehouse. It remembers its first base, since its tables build on it."""
-        remembered = [unquote(name) for name in files.names_in(spark, f"{root}/base")]
-        given = base and files.full_uri(spark, base)
-        if not remembered:
-            files.make_marker(spark, f"{root}/base/{quote(given or _OWN_FOLDER, safe='')}")
-        elif given and given != remembered[0]:
-            raise ValueError(f"The warehouse at {root} already has the base {remembered[0]}")
-        elif remembered[0] != _OWN_FOLDER:
-            given = remembered[0]
-        return cls(spark, root, given)
+        """Open or start a lasting warehouse. It keeps its first base, which its tables build on."""
+        remembered, given = _remembered_base(spark, root), base and files.full_uri(spark, base)
+        if remembered is None:
+            files.make_marker(spark, f"{root}/_base/{quote(given or _NO_BASE, safe='')}")
+        elif given and given != remembered:
+            raise ValueError(f"The warehouse at {root} already has the base {remembered}")
+        return cls.at(spark, root)
 
     @classmethod
     def working_copy(cls, spark: SparkSession, folder: str) -> Warehouse:
         """A writable copy of the tables in `folder`. Only changes take space, in scratch."""
-        return cls(spark, scratch_path(spark, "warehouse"), folder)
+        return cls(spark, scratch_path(spark, "warehouse"), cls.at(spark, folder))
 
     def table(self, name: str) -> Table:
-        base = f"{self.base or self.root}/{name}.parquet"
-        found = base if files.exists(self.spark, base) else None
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name], found)
+        if isinstance(self.base, Warehouse):
+            base = self.base.table(name)
+            found = base.exists()
+        else:
+            base = f"{self.base or self.root}/{name}.parquet"
+            found = files.exists(self.spark, base)
+        return Table(self.spark, f"{self.root}/{name}", TABLES[name], base if found else None)
 
     def read(self, name: str) -> DataFrame:
+        """A table's current rows; none if it doesn't exist yet."""
         return self.table(name).read()
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current rows of a table that must exist in `folder`."""
+    table = Warehouse.at(spark, folder).table(name)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table {name} in {folder}")
+    return table.read()
