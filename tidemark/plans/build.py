@@ -22,18 +22,17 @@ class Build:
     failing_markets: DataFrame
 
 
-def _offer_layers(aligned: DataFrame) -> dict[str, DataFrame]:
-    layers = features.layers(aligned)
-    for name, layer in layers.items():
+def offer_layers(warehouse: Warehouse) -> None:
+    """Make the staged and intermediate layers of the current history views of the session."""
+    aligned = staging.aligned_series(warehouse.read("series_history"))
+    for name, layer in features.layers(aligned).items():
         layer.createOrReplaceTempView(name)
-    return layers
 
 
 def build_mart(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the mart in full, and offer the layers beneath it as views of the session."""
-    history = warehouse.read("series_history")
-    _offer_layers(staging.aligned_series(history))
-    return warehouse.table("regime_feature_mart").overwrite(features.feature_mart(history), "build")
+    """Rewrite the mart in full, and return it as read back."""
+    vectors = features.feature_mart(warehouse.read("series_history"))
+    return warehouse.table("regime_feature_mart").overwrite(vectors, "build")
 
 
 def build_and_check(warehouse: Warehouse) -> Build:
@@ -45,7 +44,7 @@ def build_and_check(warehouse: Warehouse) -> Build:
     history = warehouse.read("series_history")
     aligned = staging.aligned_series(history).repartition("market_id").persist()
     try:
-        layers = _offer_layers(aligned)
+        layers = features.layers(aligned)
         vectors = features.complete_vectors(aligned)
         mart = warehouse.table("regime_feature_mart").overwrite(vectors, "build")
         relations = {"series_history": history, **layers, "regime_feature_mart": mart}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -46,23 +47,28 @@ def _day(name: str) -> str:
     return f"try_cast(regexp_extract({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0) as date)"
 
 
-def with_fields(models: DataFrame) -> DataFrame:
-    """Add the fields of `metadata` as typed columns.
+_NAMES = _field("feature_cols", "ARRAY<(STRING|VOID)>", "array<string>")
+_SCORES = _field("bic_scores", "OBJECT", "map<string, variant>")
+_SCORE = _typed("score", "BIGINT|DECIMAL|DOUBLE", "double")
+
+_FIELDS = {
+    "n_components": _field("n_components", "BIGINT", "int"),
+    "feature_cols": f"if(exists({_NAMES}, name -> name is null), null, {_NAMES})",
+    "regime_labels": _field("regime_labels", "OBJECT", "map<string, string>"),
+    "bic_scores": f"transform_values({_SCORES}, (size, score) -> {_SCORE})",
+    "train_start": _day("train_start"),
+    "train_end": _day("train_end"),
+    "n_obs": _field("n_obs", "BIGINT", "bigint"),
+    "converged": _field("converged", "BOOLEAN", "boolean"),
+}
+
+
+def with_fields(models: DataFrame, names: Sequence[str] = tuple(_FIELDS)) -> DataFrame:
+    """Add fields of `metadata` as typed columns.
 
     A field that is absent or of another type is null, and so are all fields of broken JSON.
     """
-    names = _field("feature_cols", "ARRAY<(STRING|VOID)>", "array<string>")
-    scores = _field("bic_scores", "OBJECT", "map<string, variant>")
-    score = _typed("score", "BIGINT|DECIMAL|DOUBLE", "double")
-    fields = f"""struct(
-        {_field("n_components", "BIGINT", "int")} as n_components,
-        if(exists({names}, name -> name is null), null, {names}) as feature_cols,
-        {_field("regime_labels", "OBJECT", "map<string, string>")} as regime_labels,
-        transform_values({scores}, (size, score) -> {score}) as bic_scores,
-        {_day("train_start")} as train_start,
-        {_day("train_end")} as train_end,
-        {_field("n_obs", "BIGINT", "bigint")} as n_obs,
-        {_field("converged", "BOOLEAN", "boolean")} as converged)"""
+    fields = "struct(" + ", ".join(f"{_FIELDS[name]} as {name}" for name in names) + ")"
     # Spark's parser stops after the first value. Within a wrapper, trailing text is an error too.
     wrapped = F.concat(F.lit('{"doc": '), "metadata", F.lit(', "whole": true}'))
     # Filters can't be pushed through `inline`, where each would parse the text all over again.

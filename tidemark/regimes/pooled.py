@@ -1,7 +1,7 @@
 """One model for all markets together, fitted with a Spark job per Baum-Welch update.
 
-Expected counts add up over sequences. Tasks count within their cached blocks, the counts are added,
-and only that sum, under 200 numbers for three states, is collected to make the next model.
+Expected counts add up over sequences. Each task counts within its cached blocks and hands on only
+its totals, under 200 numbers for three states, from whose sum the next model follows.
 """
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ def usable_models(stored: DataFrame) -> DataFrame:
     )
     known_features = F.array_intersect("feature_cols", F.lit(list(MODEL_FEATURES)))
     return (
-        metadata.with_fields(stored)
+        metadata.with_fields(stored, ["feature_cols", "regime_labels"])
         .select(*MODEL_KEY, "params", "feature_cols", labels.alias("labels"))
         .where(params.is_usable())
         .where(F.size("feature_cols") == F.size("params.scaler_mean"))

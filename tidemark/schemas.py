@@ -70,7 +70,7 @@ _RESULTS = {
         file_format string not null"""
     ),
     "regime_feature_mart": TableSpec(
-        """market_id bigint not null, obs_date date not null,
+        """market_id bigint not null, obs_date date,
         hy_oas double, ig_oas double, vix double, yield_curve double, hy_ig_spread_ratio double,
         hy_oas_zscore_252d double, ig_oas_zscore_252d double, vix_zscore_252d double,
         hy_oas_mom_21d double, hy_oas_mom_63d double, vix_mom_21d double,
