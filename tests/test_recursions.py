@@ -50,9 +50,10 @@ def test_recursions_equal_the_enumeration_of_all_paths(seed, states, length, spr
     rows = rng.normal(0, spread, (length, 2))
     likelihood, path, posteriors = textbook.enumerate_paths(params, rows)
 
-    steps = gaussian.log_steps(Hmm.from_params(params), rows)
+    model = Hmm.from_params(params)
+    steps = gaussian.log_steps(model, rows)
     forward, backward = chain.forward_backward(steps)
-    assert_allclose(chain.log_sum(chain.collapse(steps)[0], 0), likelihood, rtol=1e-11)
+    assert_allclose(gaussian.log_likelihood(model, rows), likelihood, rtol=1e-11)
     assert chain.best_path(steps).tolist() == path
     assert_allclose(chain.probabilities(forward + backward).T, posteriors, atol=1e-9)
     for end in range(length):
@@ -72,6 +73,16 @@ def test_pairing_order_is_a_permutation_that_keeps_both_ends(length):
     assert (order[0], order[-1]) == (0, length - 1)
 
 
+def test_a_far_outlier_does_not_blur_its_neighbours():
+    rng = np.random.default_rng(8)
+    params, rows = random_params(rng, 3, 2), rng.normal(size=(30, 2))
+    rows[11] = 1e9
+    steps = gaussian.log_steps(Hmm.from_params(params), rows)
+    slow = textbook.Decoded(params, rows)
+    assert_allclose(chain.probabilities(sum(chain.forward_backward(steps))).T, slow.posteriors)
+    assert chain.best_path(steps).tolist() == slow.path
+
+
 def test_tied_paths_are_never_mixed():
     twins = Hmm(np.full(2, 0.5), np.array([[0.0, 1], [1, 0]]), np.zeros((2, 1)), np.ones((2, 1, 1)))
     rows = np.random.default_rng(0).normal(size=(101, 1))

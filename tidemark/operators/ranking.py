@@ -1,7 +1,7 @@
 """The first rows of each key under an ordering.
 
-Spark applies a limit on `row_number` on both sides of the shuffle, so each input partition sends
-on only its own first rows of a key, however many rows that key has.
+Spark applies a limit of up to 1000 on `row_number` on both sides of the shuffle, so each input
+partition sends on only its own first rows of a key, however many rows that key has.
 """
 
 from __future__ import annotations

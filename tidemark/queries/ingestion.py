@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tidemark.regimes import predictions
 from tidemark.series import history, pulls
 from tidemark.sources.warehouse import Warehouse, read_table
 
+_log = logging.getLogger(__name__)
+
 
 def _pulled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "landed_observations")
@@ -42,7 +46,9 @@ from (
 def series_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines as typed daily observations. Lines that are left out go to a report table."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    reports.report_rejected(warehouse, warehouse.read("landed_observations"))
+    rejected = reports.report_rejected(warehouse, warehouse.read("landed_observations")).count()
+    if rejected:
+        _log.warning("%d lines are left out; see %s/rejected_lines", rejected, warehouse.root)
     return pulls.observations(_pulled_days(spark, data_dir))
 
 

@@ -94,15 +94,27 @@ def log_densities(model: Hmm, rows: np.ndarray) -> np.ndarray:
     return log_peak[..., None] - 0.5 * np.square(deviations).sum(-2)
 
 
-def log_steps(model: Hmm, rows: np.ndarray, firsts=(0,)) -> np.ndarray:
-    """K x K x T log step matrices of one model; a sequence starts at each of `firsts`."""
-    densities = log_densities(model, rows)
-    steps = chain.log(model.trans)[:, :, None] + densities
+def _relative_steps(model: Hmm, densities: np.ndarray, firsts) -> np.ndarray:
+    # Taken relative to each row's best state, an outlier's density can't drown the transitions.
+    relative = densities - densities.max(0)
+    steps = chain.log(model.trans)[:, :, None] + relative
     firsts = np.asarray(firsts, dtype=np.intp)
-    steps[:, :, firsts] = chain.log(model.start_prob)[:, None] + densities[:, firsts]
+    steps[:, :, firsts] = chain.log(model.start_prob)[:, None] + relative[:, firsts]
     return steps
 
 
+def log_steps(model: Hmm, rows: np.ndarray, firsts=(0,)) -> np.ndarray:
+    """K x K x T log steps of one model, up to a constant per row; sequences start at `firsts`."""
+    return _relative_steps(model, log_densities(model, rows), firsts)
+
+
+def log_likelihood(model: Hmm, rows: np.ndarray) -> float:
+    """The log density of one sequence under one model, summed over all state paths."""
+    densities = log_densities(model, rows)
+    whole = chain.collapse(_relative_steps(model, densities, [0]))
+    return float(chain.log_sum(whole[0], 0) + densities.max(0).sum())
+
+
 class Sample:
     """Rows prepared for many expectation steps; a sequence starts at each of `firsts`.
 
@@ -179,13 +191,13 @@ class Sample:
 
         before, after = chain.sweep(steps, chain.sum_product)
         forward = before.swapaxes(0, 1) + steps
-        log_likelihood = (chain.log_sum(forward, (0, 1)) - chain.log_sum(before, (0, 1))).sum(-1)
+        total = (chain.log_sum(forward, (0, 1)) - chain.log_sum(before, (0, 1))).sum(-1)
         joint = forward + after.swapaxes(0, 1)
         joint = np.exp(joint - chain.log_sum(joint, (0, 1)))
         visits = joint.sum(0)
         joint[..., self.firsts] = 0.0
         starts, moves = visits[..., self.firsts].sum(-1).T, joint.sum(-1).transpose(2, 0, 1)
-        return Counts(log_likelihood, starts, moves, *self.moments(visits))
+        return Counts(total, starts, moves, *self.moments(visits))
 
 
 class FarSample(Sample):

@@ -31,8 +31,8 @@ def _steps(days: pa.StructArray, params: dict, feature_cols: list[str]) -> np.nd
 
 def _likelihoods(days: pa.StructArray, number: str, models: list[dict]) -> list:
     def total(model: dict) -> float:
-        collapsed = chain.collapse(_steps(days, model["params"], model["feature_cols"]))
-        return float(chain.log_sum(collapsed[0], 0))
+        rows = scaled_rows(days, model["params"], model["feature_cols"])
+        return gaussian.log_likelihood(gaussian.Hmm.from_params(model["params"]), rows)
 
     return [
         np.array([model[number] for model in models]),
@@ -50,12 +50,11 @@ def _decode(days: pa.StructArray, **model) -> list:
 
 def _replay(days: pa.StructArray, **model) -> list:
     steps = _steps(days, **model)
-    return [
-        days.field("obs_date"),
-        chain.best_so_far(steps).argmax(0),
-        chain.probabilities(chain.forward_backward(steps)[0]).T,
-        chain.best_path(steps),
-    ]
+    on_the_day, hindsight = chain.best_so_far(steps).argmax(0), chain.best_path(steps)
+    # On the newest day both are the same question, so a tie must fall the same way.
+    on_the_day[-1] = hindsight[-1]
+    chances = chain.probabilities(chain.forward_backward(steps)[0]).T
+    return [days.field("obs_date"), on_the_day, chances, hindsight]
 
 
 def label_of(state: str = "regime_state") -> Column:

@@ -57,7 +57,6 @@ def _row_steps(rows: pa.Table, keys: pa.Table, model: gaussian.Hmm, columns: lis
     values = np.column_stack([rows[name].to_numpy() for name in columns])
     scaled = (values - _matrix(keys["scaler_mean"])[key]) / _matrix(keys["scaler_scale"])[key]
     steps = gaussian.log_steps(model, scaled, np.flatnonzero(positions == starts[key]))
-    steps -= steps.max((0, 1))
     return _Steps(steps, steps.copy())
 
 

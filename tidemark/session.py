@@ -20,6 +20,8 @@ _DEFAULT_SETTINGS = {
     # Series compress to a few bytes a row, so a megabyte is already a lot of work for one core.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Without a stage number in its name, the code generated for equal stages is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -28,7 +30,7 @@ _DEFAULT_SETTINGS = {
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. `settings` and the cluster's own values win over the defaults."""
+    """Start or reuse a session. `settings` win over all, and the cluster's over the defaults."""
     builder = SparkSession.builder.appName("tidemark")
     if master:
         builder = builder.master(master)
