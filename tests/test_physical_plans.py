@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import day
 from tidemark.operators.joins import lookup
-from tidemark.queries import features, ingestion, monitoring, quality, quotes, scoring
+from tidemark.queries import features, ingestion, models, monitoring, quality, quotes, scoring
 from tidemark.schemas import TableSpec
 from tidemark.sources.tables import Table
 from tidemark.streaming.batches import near_dates_of
@@ -82,6 +82,13 @@ def test_no_broadcast_or_single_task_is_forced(spark, given_data, configure, pla
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("query", [scoring.hmm_posteriors, models.hmm_bic])
+def test_sequences_are_never_broadcast_however_small_they_look(spark, odd_data, plan_of, query):
+    result = query(spark, odd_data)
+    result.collect()
+    assert "Broadcast" not in plan_of(result)
+
+
 def test_the_dates_of_a_batch_reach_the_scan(warehouse, frame, configure, plan_of):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     batch = frame("obs_date date", [(day(number),) for number in (5, 8, 8, 9, 100)])

@@ -48,4 +48,5 @@ def _change() -> Column:
 def label_changes(after: DataFrame, before: DataFrame) -> DataFrame:
     """The predictions `after`, each with its day's `label_before` and the kind of `change`."""
     earlier = before.select("market_id", "obs_date", F.col("regime_label").alias("label_before"))
-    return after.join(earlier, ["market_id", "obs_date"], "left").withColumn("change", _change())
+    paired = after.join(earlier.hint("merge"), ["market_id", "obs_date"], "left")
+    return paired.withColumn("change", _change())

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from tidemark.regimes import chain, gaussian
 from tidemark.regimes.predictions import REPORTED_REGIMES
-from tidemark.regimes.sequences import bundle_with_sequences, map_sequences, scaled_rows
+from tidemark.regimes.sequences import (
+    bundle_with_sequences,
+    map_sequences,
+    scaled_rows,
+    staying_put,
+)
 
 _MODEL_INPUTS = ("params", "feature_cols")
 _DECODED = """obs_date date, hy_oas double, stress_composite double,
@@ -97,7 +102,8 @@ def log_likelihoods(sequences: DataFrame, models: DataFrame, key: Sequence[str])
 
 def decode(sequences: DataFrame, models: DataFrame) -> DataFrame:
     """Per model and day, the state on the best path and `state_probs`, given the whole sequence."""
-    return map_sequences(sequences.join(models, "market_id"), _decode, _MODEL_INPUTS, _DECODED)
+    paired = staying_put(sequences).join(models, "market_id")
+    return map_sequences(paired, _decode, _MODEL_INPUTS, _DECODED)
 
 
 def predict(sequences: DataFrame, models: DataFrame) -> DataFrame:
@@ -126,8 +132,8 @@ def point_in_time(sequences: DataFrame, models: DataFrame) -> DataFrame:
 
     One forward pass gives this for all days; nothing is decoded once per day.
     """
-    replayed = map_sequences(sequences.join(models, "market_id"), _replay, _MODEL_INPUTS, _REPLAYED)
-    return replayed.select(
+    paired = staying_put(sequences).join(models, "market_id")
+    return map_sequences(paired, _replay, _MODEL_INPUTS, _REPLAYED).select(
         "market_id",
         "obs_date",
         label_of().alias("regime_label"),

@@ -42,6 +42,11 @@ def pack(mart: DataFrame, *aggregates: Column) -> DataFrame:
     return mart.groupBy("market_id").agg(days.alias("days"), *aggregates)
 
 
+def staying_put(sequences: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting sequences, whose arrays Spark's size check can't measure."""
+    return sequences.hint("merge")
+
+
 def spread(bundles: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Spread bundles of work over many tasks. They are small in bytes, so Spark wouldn't by itself.
 
@@ -61,7 +66,7 @@ def bundle_with_sequences(
     """
     grouped = models.groupBy(*keys, F.floor(F.col(number) / _MODELS_PER_BUNDLE).alias("_bundle"))
     bundles = grouped.agg(F.sort_array(F.collect_list(F.struct(number, *fields))).alias("models"))
-    paired = lookup(bundles, sequences.select("market_id", "days"), ["market_id"])
+    paired = lookup(bundles, staying_put(sequences.select("market_id", "days")), ["market_id"])
     return spread(paired, *without(bundles.columns, ["models"])).drop("_bundle")
 
 

@@ -46,10 +46,9 @@ def new_winners(arriving: DataFrame, known: DataFrame) -> DataFrame:
     `supersedes` tells whether there was such a load.
     """
     key = [*SERIES, "obs_date"]
-    old, new = (
-        rows.select(*key, "obs_value", "ingested_at", F.lit(rows is known).alias("known"))
-        for rows in (known, arriving.where(F.col("series_name").isin(*SERIES_NAMES)))
-    )
+    loads = [*key, "obs_value", "ingested_at"]
+    old = known.select(*loads, F.lit(True).alias("known"))
+    new = arriving.where(F.col("series_name").isin(*SERIES_NAMES)).select(*loads, F.lit(False))
     return (
         old.union(new)
         .groupBy(_sort_hint(), *key)

@@ -146,7 +146,8 @@ class Table:
         return (None, commits[overwrites[-1] :]) if overwrites else (self.base, commits)
 
     def _scan(self, part: str, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", "integer")
+        names = self.replace_key if part == "keys" else self.schema.names
+        schema = StructType([self.schema[name] for name in names]).add("commit", "integer")
         if not commits:
             return self.spark.read.schema(schema).parquet().where(F.lit(False))
         folders = [f"{self.path}/{part}/commit={commit.number}" for commit in commits]
@@ -163,6 +164,12 @@ class Table:
             columns.append(f"{value} as {field.name}")
         return rows.selectExpr(*columns)
 
+    def _write_keys(self, keys: DataFrame, commit: Commit) -> None:
+        """Written plain, since Spark goes by their file size in deciding to broadcast them."""
+        typed = keys.select([F.col(n).cast(self.schema[n].dataType) for n in self.replace_key])
+        writer = typed.write.option("parquet.enable.dictionary", False)
+        writer.parquet(f"{self.path}/keys/commit={commit.number}", compression="none")
+
     def _write(
         self, kind: str, label: str, rows: DataFrame, scope: DataFrame | None = None
     ) -> DataFrame:
@@ -177,8 +184,7 @@ class Table:
         added = self._scan("rows", [commit]).drop("commit")
         if kind == REPLACE:
             keys = added.select(self.replace_key).distinct() if scope is None else scope
-            typed = [F.col(name).cast(self.schema[name].dataType) for name in self.replace_key]
-            keys.select(typed).write.parquet(f"{self.path}/keys/commit={commit.number}")
+            self._write_keys(keys, commit)
         files.make_marker(self.spark, f"{self.path}/commits/{commit.number}.{kind}.{label}")
         if _log.isEnabledFor(logging.INFO):
             _log.info("%s: write %d, %s of %d rows", self.path, commit.number, kind, added.count())
