@@ -58,6 +58,7 @@ def column_values(
 
 
 def _first_in_order(rows: DataFrame, order: list[Column], count: int | None) -> DataFrame:
+    """Number the first `count` rows, which alone meet in one task, or all by a distributed sort."""
     if count is None:
         return ordered.number_rows(rows, order).rows
     first = rows.orderBy(order).limit(count).coalesce(1).sortWithinPartitions(order)
@@ -81,7 +82,8 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     partial = [sketch.alias("_sketch"), F.count("*").alias("_n")]
     sketches = _first_merge(rows, []).agg(*partial).drop("_share")
     leaders = f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {listed})"
-    # Spark can't combine in a partition without sketches, so they all meet an empty one in one.
+    # At most `_MERGE_FAN_IN` sketches are left. Spark fails to combine in a partition that has
+    # none, so they are put into a single one, along with an empty sketch.
     return (
         sketches.union(rows.limit(0).agg(*partial))
         .repartition(1)
