@@ -84,6 +84,8 @@ def test_writes_are_logged(table, rows, caplog):
 
 def test_a_warehouse_keeps_its_first_base(spark, odd_data, tmp_path):
     based, plain = str(tmp_path / "based"), str(tmp_path / "plain")
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        Warehouse.open(spark, based, f"{odd_data}-mistyped")
     Warehouse.open(spark, based, odd_data)
     assert Warehouse.open(spark, based) == Warehouse.open(spark, based, f"{odd_data}/")
     assert Warehouse.open(spark, based).read("markets").count() == 5

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import moment_literal, utc_now
-from tidemark.plans import refresh
+from tidemark.plans import refresh, reports
 from tidemark.plans.build import build_and_check
 from tidemark.plans.ingest import backfill, ingest
 from tidemark.plans.score import score
@@ -18,6 +18,7 @@ from tidemark.plans.train import train
 from tidemark.queries import all_queries
 from tidemark.regimes.training import TrainingRules
 from tidemark.schemas import TABLES
+from tidemark.series import runs
 from tidemark.session import create_session
 from tidemark.sources.landing import FORMAT_OPTIONS, read_landed
 from tidemark.sources.warehouse import Warehouse
@@ -60,9 +61,11 @@ def _training_rules(options: Options) -> TrainingRules:
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
     """Validate landed pulls, append their new observations and log every run."""
-    audit = ingest(warehouse, _landed_lines(warehouse, options)).audit
+    load = ingest(warehouse, _landed_lines(warehouse, options))
+    unloaded = runs.markets_with_failed_last_run(load.outcomes)
+    reports.report_skipped(warehouse, unloaded, reports.INGEST_FAILED)
     totals = [F.count("*").alias("runs"), F.sum("rows_inserted").alias("rows_inserted")]
-    _show("Runs logged", audit.groupBy("status").agg(*totals))
+    _show("Runs logged", load.audit.groupBy("status").agg(*totals))
 
 
 def _backfill(warehouse: Warehouse, options: Options) -> None:
@@ -77,7 +80,9 @@ def _backfill(warehouse: Warehouse, options: Options) -> None:
 
 def _build(warehouse: Warehouse, _options: Options) -> None:
     """Rebuild the feature mart and grade the data checks of every layer."""
-    _show("Checks", build_and_check(warehouse).check_results.groupBy("status").count())
+    build = build_and_check(warehouse)
+    reports.report_skipped(warehouse, build.failing_markets, reports.CHECKS_FAILED)
+    _show("Checks", build.check_results.groupBy("status").count())
 
 
 def _train(warehouse: Warehouse, options: Options) -> None:

@@ -144,9 +144,8 @@ def ingest_and_retrain(
     for facts in (left_out, loaded, trained, scored):
         markets = markets.join(facts, "market_id", "left")
     # A market with neither a model nor a reason has no mart rows at all.
-    outcome = F.when(F.col("model_version").isNotNull(), RETRAINED).otherwise(
-        F.coalesce("reason", F.lit(reports.TOO_SHORT))
-    )
+    retrained = F.when(F.col("model_version").isNotNull(), RETRAINED)
+    outcome = F.coalesce("reason", retrained, F.lit(reports.TOO_SHORT))
     return markets.select(
         "market_id",
         outcome.alias("outcome"),

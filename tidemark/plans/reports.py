@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.regimes import predictions
@@ -17,9 +18,12 @@ TRAINING_FAILED = "training_failed"
 NO_USABLE_MODEL = "no_usable_model"
 
 
-def report_skipped(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
-    """Add markets that a job left out, each with its `reason`, to `skipped_markets`."""
-    stamped = markets.withColumn("run_at", moment_literal(utc_now()))
+def report_skipped(
+    warehouse: Warehouse, markets: DataFrame, reason: str | None = None
+) -> DataFrame:
+    """Add markets that a job left out to `skipped_markets`, for one reason or each for its own."""
+    why = F.lit(reason) if reason else F.col("reason")
+    stamped = markets.withColumns({"reason": why, "run_at": moment_literal(utc_now())})
     return warehouse.table("skipped_markets").append(stamped).drop("run_at")
 
 

@@ -47,8 +47,7 @@ def score(
     table = warehouse.table("prediction_history").create()
     models = materialize(registry.scoring_models(warehouse.read("model_artifacts")), "models")
     unscorable = mart.select("market_id").distinct().join(models, "market_id", "left_anti")
-    reason = F.lit(reports.NO_USABLE_MODEL)
-    reports.report_skipped(warehouse, unscorable.withColumn("reason", reason))
+    reports.report_skipped(warehouse, unscorable, reports.NO_USABLE_MODEL)
 
     stamp = moment_literal(scored_at or utc_now())
     if full_refresh:

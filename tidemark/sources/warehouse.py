@@ -41,6 +41,8 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
         """Open or start a lasting warehouse. It keeps its first base, which its tables build on."""
+        if base and not files.exists(spark, base):
+            raise FileNotFoundError(f"There is no folder {base}")
         remembered, given = _remembered_base(spark, root), base and files.full_uri(spark, base)
         if remembered is None:
             files.make_marker(spark, f"{root}/_base/{quote(given or _NO_BASE, safe='')}")
