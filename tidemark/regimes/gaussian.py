@@ -61,7 +61,11 @@ class Hmm(NamedTuple):
 
 
 class Counts(NamedTuple):
-    """Expected counts for a stack of models. Those of separate `Sample`s add up."""
+    """Expected counts for a stack of models. Those of separate `Sample`s add up.
+
+    A state's `moments` are the outer products of (x - origin, 1), weighted by its probability, so
+    one matrix holds its visits, its sum and its scatter.
+    """
 
     log_likelihood: np.ndarray
     starts: np.ndarray
@@ -150,6 +154,7 @@ class Sample:
         return counts
 
     def _log_densities(self, models: Hmm) -> np.ndarray:
+        """States x models x rows; each is a quadratic form in (x, 1)."""
         whiten, log_peak = _whitening(models.covars)
         affine = np.concatenate([whiten, -whiten @ models.means[..., None]], -1)
         forms = -0.5 * (affine.swapaxes(-1, -2) @ affine)
@@ -158,6 +163,11 @@ class Sample:
         return flat.reshape(*log_peak.T.shape, -1)
 
     def _expect_with_floors(self, models: Hmm, densities: np.ndarray) -> tuple[Counts, np.ndarray]:
+        """The counts, and per model the expected number of moves that only the floor allowed.
+
+        A move's *pull* is its expected count per unit of its probability. Counts take the true
+        probability, so a move that is impossible stays so.
+        """
         peak = densities.max(0)
         emissions = np.exp(densities - peak)
         lifted = np.maximum(emissions, _EMISSION_FLOOR)
@@ -185,6 +195,7 @@ class Sample:
         return counts, leak + ((trans - models.trans) * move_pull).sum((1, 2))
 
     def _expect_with_logs(self, models: Hmm, densities: np.ndarray) -> Counts:
+        """The counts without any floor, for models whose data strains against a forbidden move."""
         steps = chain.log(models.trans).transpose(1, 2, 0)[..., None] + densities
         opening = chain.log(models.start_prob).T[..., None] + densities[..., self.firsts]
         steps[..., self.firsts] = opening

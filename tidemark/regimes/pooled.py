@@ -73,6 +73,7 @@ def _count(batches: Iterator[pa.RecordBatch], models: Hmm) -> Iterator[pa.Record
 
 
 def _expect(blocks: DataFrame, partitions: int, models: Hmm) -> Counts:
+    """The expectation step over all blocks, as one Spark job."""
     partial_counts = blocks.mapInArrow(partial(_count, models=models), "counts array<double>")
     if partitions <= MAX_COLLECTED_PARTITIONS:
         total = np.sum([row.counts for row in partial_counts.collect()], 0)
