@@ -112,7 +112,7 @@ def test_awkward_text_survives_a_landing_folder(spark, frame, tmp_path, file_for
 
 def test_csv_from_elsewhere_is_read_or_refused(spark, tmp_path):
     header = "series_id,pulled_at,date_text,value_text"
-    (tmp_path / "a.csv").write_text(f"{header}\r\nid,2024-07-01T00:00:00,2024-06-28,4.5\r\n")
+    (tmp_path / "a.csv").write_text(f"{header}\r\nid,2024-07-01 00:00:00,2024-06-28,4.5\r\n")
     read = landing.read_landed(spark, {"csv": str(tmp_path)})
     assert_rows(read, [("id", at(0), "2024-06-28", "4.5", "csv")])
     (tmp_path / "b.csv").write_text(f"{header}\nid,yesterday,2024-06-28,4.5\n")

@@ -36,6 +36,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     value_text = F.trim(F.coalesce("value_text", F.lit("")))
     parsed = lines.withColumns(
         {
+            # CSV reads an empty id as null. It is just one more id that the catalogue lacks.
+            "series_id": F.coalesce("series_id", F.lit("")),
             "obs_date": F.when(date_text.rlike(_DAY), date_text.try_cast("date")),
             "obs_value": F.when(value_text.rlike(_NUMBER), value_text.try_cast("double")),
         }

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tidemark.schemas import TABLES
 
-_TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
+# Pull times are written with their microseconds. Any ISO form without a zone can be read.
+_WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # How each format is read and written. CSV follows RFC 4180 and keeps white space; since its
 # fields may hold line breaks, a CSV file is read by one task, so land many files, not a huge one.
 FORMAT_OPTIONS = {
     "csv": {
-        **_TEXT_OPTIONS,
+        "mode": "FAILFAST",
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",
@@ -25,7 +26,7 @@ FORMAT_OPTIONS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    "json": _TEXT_OPTIONS,
+    "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
 
@@ -38,7 +39,8 @@ def format_options(file_format: str) -> dict[str, str]:
 
 def write_landed(lines: DataFrame, folder: str, file_format: str) -> None:
     """Add lines to a landing folder in the form that `read_landed` expects."""
-    lines.write.options(**format_options(file_format)).save(folder, file_format, "append")
+    writer = lines.write.options(timestampNTZFormat=_WRITTEN_TIME, **format_options(file_format))
+    writer.save(folder, file_format, "append")
 
 
 def read_landed(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
