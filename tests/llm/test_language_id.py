@@ -13,8 +13,8 @@ LABELLED = "doc_id long, text string, lang string"
 
 
 def two_languages() -> list[tuple]:
-    texts = [" ".join(corpus.words(40, seed)) for seed in range(20)]
-    return [(n, text.upper(), "loud") if n % 2 else (n, text, "quiet") for n, text in enumerate(texts)]
+    texts = [(n, " ".join(corpus.words(40, n))) for n in range(20)]
+    return [(n, text.upper(), "loud") if n % 2 else (n, text, "quiet") for n, text in texts]
 
 
 def test_gradients_equal_finite_differences():
@@ -44,7 +44,8 @@ def test_a_label_sees_both_sides_but_no_padding():
 
 def test_odd_rows_and_whole_texts(frame):
     training = [*two_languages(), (50, None, "null"), (51, "123", "digits"), (52, "abc", None)]
-    model = train_language_model(corpus.with_clashing_columns(frame(LABELLED, training)), updates=40)
+    labelled = corpus.with_clashing_columns(frame(LABELLED, training))
+    model = train_language_model(labelled, updates=40)
     shuffled = frame(LABELLED, training[::-1] * 2).repartition(5)
     assert model.languages == ["loud", "quiet"]
     np.testing.assert_equal(train_language_model(shuffled, updates=40).weights, model.weights)
@@ -52,7 +53,8 @@ def test_odd_rows_and_whole_texts(frame):
     texts = [None, "", " 12 ?! 🙂", "TEN HORSES", "ten horses", "ten horses"]
     texts.append("TEN HORSES " * 10_000 + "ten horses " * 20_000)
     docs = frame(corpus.DOCUMENTS, list(enumerate(texts)))
-    found = docs.select("doc_id", identify_language("text", model), is_recognised("text", model, 0.8))
+    guess, accepted = identify_language("text", model), is_recognised("text", model, 0.8)
+    found = docs.select("doc_id", guess, accepted)
     _, guesses, recognised = zip(*sorted(found.collect()))
     assert [guess.lang for guess in guesses] == ["und"] * 3 + ["loud"] + ["quiet"] * 3
     assert [guess.score for guess in guesses[:3]] == [0, 0, 0] and 0.6 < guesses[-1].score < 0.7

@@ -17,7 +17,8 @@ from tidemark.llm.near_duplicates import keep_one_of_each, near_duplicate_compon
 
 def all_pairs(rows: list[tuple], size: int) -> list[tuple]:
     def shingles(text: str | None) -> set:
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         starts = range(max(len(words) - size, 0) + 1) if words else []
         return {" ".join(words[start : start + size]) for start in starts}
 
@@ -74,8 +75,8 @@ def test_large_groups_around_the_threshold(frame, block_bytes):
 
 
 def test_repeated_and_missing_ids(frame):
-    rows = [(1, "a b"), (1, "a b"), (2, "c d"), (3, "a b"), (3, "c d"), (4, None), (4, None), (5, "")]
-    docs = corpus.with_clashing_columns(frame(corpus.DOCUMENTS, [*rows, (None, "a b")]))
+    rows = [(1, "a b"), (1, "a b"), (2, "c d"), (3, "a b"), (3, "c d"), (4, None), (4, None)]
+    docs = corpus.with_clashing_columns(frame(corpus.DOCUMENTS, [*rows, (5, ""), (None, "a b")]))
     found = near_duplicate_components(docs)
     linked = [(1, 1, 1, True, 2), (2, 1, 1, False, 1), (3, 1, 1, False, 2)]
     assert_rows(found, [*linked, (4, 0, 4, True, 2), (5, 0, 5, True, 1)])

@@ -36,7 +36,8 @@ def scores(*tokens: str):
 @pytest.mark.parametrize("encoding", ["decimal", "hex", "base32", "base62", "base64url"])
 def test_random_tokens_score_like_standard_normals(encoding):
     rng = random.Random(1)
-    inferred, found = scores(*("".join(rng.choices(ALPHABETS[encoding], k=400)) for _ in range(600)))
+    tokens = ["".join(rng.choices(ALPHABETS[encoding], k=400)) for _ in range(600)]
+    inferred, found = scores(*tokens)
     assert set(inferred) == {list(ALPHABETS).index(encoding)}
     assert np.abs(found.mean(axis=0)).max() < 0.15 and np.abs(found.std(axis=0) - 1).max() < 0.12
 

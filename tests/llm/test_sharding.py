@@ -33,7 +33,9 @@ def test_shares_are_equal_and_few_slots_move_when_a_shard_goes():
     assert sum(old not in (new, shards[0]) for old, new in zip(before, after)) < 0.01 * len(before)
 
 
-@pytest.mark.parametrize(("shards", "slots"), [(["a"], 100), (["a", "a"], 7), ([], 7), (["a"], 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "slots"), [(["a"], 100), (["a", "a"], 7), ([], 7), (["a"], 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
         fill_slots(shards, slots)
@@ -42,7 +44,8 @@ def test_impossible_tables_are_refused(shards, slots):
 def test_odd_rows_are_placed_by_their_key_and_written_whole(frame, tmp_path):
     docs = corpus.with_clashing_columns(frame(corpus.DOCUMENTS, corpus.odd_documents()))
     docs = docs.selectExpr("*", "1 as shard", "2 as shard_slot", "3 as SHARD_OWNER")
-    placed, table = assign_shards(docs, ["007", "b c", "d/e"], slots=11), fill_slots(["007", "b c", "d/e"], 11)
+    shards = ["007", "b c", "d/e"]
+    placed, table = assign_shards(docs, shards, slots=11), fill_slots(shards, 11)
     assert placed.columns == docs.columns
     for row in placed.collect():
         digest = xxhash.xxh64_digest(b"" if row.doc_id is None else b"%d" % row.doc_id, seed=42)

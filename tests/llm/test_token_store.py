@@ -15,12 +15,14 @@ from tidemark.llm.tokenizing import vocabulary_path
 
 
 def write(docs, folder, **options) -> None:
-    write_token_store(docs, str(folder), vocabulary_path(queries.WORD_TOKENIZER), end_id=1, **options)
+    tokenizer = vocabulary_path(queries.WORD_TOKENIZER)
+    write_token_store(docs, str(folder), tokenizer, end_id=1, **options)
 
 
 def test_odd_rows_come_back_in_id_order(spark, frame, tmp_path):
     rows = corpus.odd_documents() + [(-(2**63), "first"), (2**63 - 1, "last")]
-    write(corpus.with_clashing_columns(frame(corpus.DOCUMENTS, rows)), tmp_path / "a b", file_tokens=1)
+    docs = corpus.with_clashing_columns(frame(corpus.DOCUMENTS, rows))
+    write(docs, tmp_path / "a b", file_tokens=1)
     stored = read_token_store(spark, str(tmp_path / "a b")).orderBy("start").collect()
     assert [row.doc_id for row in stored] == [None, *sorted(i for i, _ in rows if i is not None)]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]

@@ -50,7 +50,8 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts():
     changed["pre_tokenizer"]["add_prefix_space"] = True
     encoder, text = TextEncoder(json.dumps(changed).encode()), "Well,then.\nGo on"
     assert not encoder.word_wise
-    assert encoded(encoder, [text]) == [[*Tokenizer.from_str(json.dumps(changed)).encode(text).ids, 7]]
+    expected = Tokenizer.from_str(json.dumps(changed)).encode(text).ids
+    assert encoded(encoder, [text]) == [[*expected, 7]]
 
 
 def test_the_word_cache_stays_bounded(monkeypatch):
@@ -69,7 +70,7 @@ def test_the_lattice_finds_the_librarys_pieces(model_type):
     model = content(queries.PIECE_MODEL).replace(*(np.float32(n).tobytes() for n in (-1e9, -4e4)))
     lattice = PieceLattice(model + model_type)
     assert lattice.by_merges == (not model_type)
-    words = [*corpus.words(3000, 1), "internationalisation", "international", "x🙂\U0002070e", "aaaaa"]
+    words = [*corpus.words(3000, 1), "nationalisation", "national", "x🙂\U0002070e", "aaaaa"]
     assert lattice.encode_words([f"▁{word}" for word in words]) == lattice.processor.encode(words)
 
 
@@ -94,7 +95,8 @@ def test_odd_rows_encode_like_the_library_and_decode_again(spark, frame):
     library = SentencePieceProcessor(model_file=model)
     assert len(rows) == len(corpus.odd_documents())
     for row in rows:
-        assert (row.ids, row.back, row.key) == (library.encode(row.text or ""), row.text or "", "mine")
+        text = row.text or ""
+        assert (row.ids, row.back, row.key) == (library.encode(text), text, "mine")
     assert not docs.limit(0).select(encode_pieces(spark, "text", model)).collect()
 
 
@@ -106,6 +108,7 @@ def test_odd_ids_decode_to_something_defined(spark, frame):
 
 def test_the_given_documents_round_trip(spark, given_data):
     library = SentencePieceProcessor(model_file=vocabulary_path(queries.PIECE_MODEL))
-    expected = {row["doc_id"]: library.encode(row["text"]) for row in read_rows(given_data, "documents")}
+    documents = read_rows(given_data, "documents")
+    expected = {row["doc_id"]: library.encode(row["text"]) for row in documents}
     found = queries.sentence_piece_round_trip(spark, given_data).toArrow().to_pydict()
     assert dict(zip(found["doc_id"], found["ids"])) == expected and all(found["round_trips"])

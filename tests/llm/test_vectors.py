@@ -37,7 +37,8 @@ def recall(found, points: np.ndarray, query_ids: range, k: int) -> float:
 def test_recall_on_the_given_embeddings(spark, given_data):
     rows = sorted(read_rows(given_data, "embeddings"), key=lambda row: row["vec_id"])
     points = np.array([row["embedding"] for row in rows])
-    assert recall(queries.nearest_neighbours(spark, given_data), points, range(0, len(rows), 20), 20) > 0.95
+    found = queries.nearest_neighbours(spark, given_data)
+    assert recall(found, points, range(0, len(rows), 20), 20) > 0.95
 
 
 def test_clusters_of_unequal_lengths_with_a_hot_vector_are_pruned_and_split(frame):
@@ -100,5 +101,6 @@ def test_deduplicating_odd_rows(frame):
 
 
 def test_the_given_embeddings_have_no_near_copies(spark, given_data):
-    expected = [(row["vec_id"], 0, row["vec_id"], True) for row in read_rows(given_data, "embeddings")]
+    rows = read_rows(given_data, "embeddings")
+    expected = [(row["vec_id"], 0, row["vec_id"], True) for row in rows]
     assert_rows(queries.near_duplicate_embeddings(spark, given_data), expected)

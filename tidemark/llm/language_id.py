@@ -23,7 +23,9 @@ from tidemark.sources.scratch import materialize
 UNDETERMINED = "und"
 
 _WINDOW_BYTES = 64
-_WINDOWS_AT_ONCE = 512
+
+# Windows times units and languages in one step of the network: few enough for the CPU's cache.
+_VALUES_PER_STEP = 10_000
 
 
 class LanguageModel(NamedTuple):
@@ -124,8 +126,9 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         lettered = _has_letter(texts)
         windows, owners = _windows(texts.filter(lettered))
         totals = np.zeros((lettered.sum(), len(model.languages)))
-        for start in range(0, len(owners), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
+        step = 1 + _VALUES_PER_STEP // (model.weights.inputs.shape[-1] + len(model.languages))
+        for start in range(0, len(owners), step):
+            part = slice(start, start + step)
             labels = gru.probabilities(model.weights, windows[:, part])
             np.add.at(totals, owners[part], labels.sum(axis=0).T)
         langs[lettered] = np.array(model.languages, object)[totals.argmax(axis=1)]

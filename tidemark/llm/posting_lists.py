@@ -25,8 +25,8 @@ def lifted(points: np.ndarray, radius: float) -> np.ndarray:
 
 
 def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Between unit vectors. Never quite 0, so that any two have a ratio."""
-    return np.sqrt(np.maximum(2 - 2 * (points @ centroids.T), 1e-18))
+    """Between unit vectors. Never below rounding noise, so that any two have a sound ratio."""
+    return np.sqrt(np.maximum(2 - 2 * (points @ centroids.T), 1e-12))
 
 
 def nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

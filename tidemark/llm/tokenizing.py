@@ -24,6 +24,8 @@ _CACHED_WORD_BYTES = 40
 
 _WORDS_PER_CALL = 2048
 
+MAX_VOCABULARY_BYTES = 64 << 20
+
 # The settings of byte-level and of word-end vocabularies under which `word_starts` is exact.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
@@ -52,9 +54,11 @@ def per_worker(
 ) -> Callable[[], Built]:
     """A function for tasks that returns `build(the file's content)`, built once per worker.
 
-    The file, a vocabulary of a few megabytes, is broadcast, so executors need no copy. What is
-    built stays with the broadcast value, which a worker keeps from one task of a job to the next.
+    The file is broadcast, so executors need no copy. What is built stays with the broadcast value,
+    which a worker keeps from one task of a job to the next.
     """
+    if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is too large for a vocabulary")
     shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
 
     def built() -> Built:
