@@ -83,6 +83,22 @@ def test_metadata_must_name_the_features_and_label_every_state(store):
     assert registry.scoring_models(stored).isEmpty()
 
 
+def test_no_suffix_passes_and_repeated_keys_do(store):
+    # Made-up texts: the first five aren't one JSON object, and the others repeat a key.
+    text = json.dumps(METADATA)
+    suffixed = [text + suffix for suffix in (', "x": 1', ', "x"', ', "x"]', "]", text)]
+    repeating = [
+        '{"note": 1, "note": 2, ' + text[1:],
+        ' {"n_obs": {"a": 1, "a": 2}, "regime_labels": {"0": "old"}, ' + text[1:] + "\n",
+        text.replace('"0": "wild"', '"0": "first", "0": "wild"'),
+    ]
+    stored = store(suffixed + repeating)
+    usable = registry.usable_models(stored).select("model_version", "labels").collect()
+    assert sorted(usable) == [(version, ["wild", "calm"]) for version in (5, 6, 7)]
+    states = metadata.state_rows(stored)["model_version", "regime_state", "regime_label"]
+    assert_rows(states, [(v, *state) for v in (5, 6, 7) for state in [(0, "wild"), (1, "calm")]])
+
+
 def test_fields_of_another_type_read_as_null(store):
     mistyped = {
         "regime_labels": {"0": " Calm", "-1": "a", "+1": "b", "1.0": "c", " 2": "d", "9" * 12: "e"},

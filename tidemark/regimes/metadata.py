@@ -38,8 +38,25 @@ def _typed(value: str, json_types: str, data_type: str) -> str:
         try_cast({value} as {data_type}), null)"""
 
 
+def _parsed(text: str, schema: str) -> str:
+    """JSON text read by the standard's rules alone. A key may repeat, and then the last counts."""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    return f"from_json({text}, '{schema}', {strict})"
+
+
+def _member(name: str, data_type: str) -> str:
+    return f"{_parsed('metadata', f'{name} {data_type}')}.{name}"
+
+
 def _field(name: str, json_types: str, data_type: str) -> str:
-    return _typed(f"try_variant_get(_json, '$.doc.{name}')", json_types, data_type)
+    return _typed(f"_json.{name}", json_types, data_type)
+
+
+def _mapping(name: str) -> str:
+    """A JSON object as a map with each key once."""
+    later_keys = f"slice(map_keys(_json.{name}), place + 2, size(_json.{name}))"
+    is_last = f"(entry, place) -> not array_contains({later_keys}, entry.key)"
+    return f"map_from_entries(filter(map_entries(_json.{name}), {is_last}))"
 
 
 def _day(name: str) -> str:
@@ -48,32 +65,40 @@ def _day(name: str) -> str:
 
 
 _NAMES = _field("feature_cols", "ARRAY<(STRING|VOID)>", "array<string>")
-_SCORES = _field("bic_scores", "OBJECT", "map<string, variant>")
 _SCORE = _typed("score", "BIGINT|DECIMAL|DOUBLE", "double")
 
 _FIELDS = {
     "n_components": _field("n_components", "BIGINT", "int"),
     "feature_cols": f"if(exists({_NAMES}, name -> name is null), null, {_NAMES})",
-    "regime_labels": _field("regime_labels", "OBJECT", "map<string, string>"),
-    "bic_scores": f"transform_values({_SCORES}, (size, score) -> {_SCORE})",
+    "regime_labels": _mapping("regime_labels"),
+    "bic_scores": f"transform_values({_mapping('bic_scores')}, (size, score) -> {_SCORE})",
     "train_start": _day("train_start"),
     "train_end": _day("train_end"),
     "n_obs": _field("n_obs", "BIGINT", "bigint"),
     "converged": _field("converged", "BOOLEAN", "boolean"),
 }
 
+# Each member is parsed alone, so that one of the wrong type spoils no other.
+_MEMBER_TYPES = {"regime_labels": "map<string, string>", "bic_scores": "map<string, variant>"}
+
+# Spark's parser stops after the first value, so the text is read as the first of exactly two in an
+# array. The second is the text's own hash, which no suffix of the text can supply.
+_SEALED = _parsed("""concat('[', metadata, ', "', md5(metadata), '"]')""", "array<string>")
+_IS_OBJECT = rf"""metadata rlike r'^[ \t\r\n]*\{{'
+    and slice({_SEALED}, 2, 2) = array(md5(metadata))"""
+
 
 def with_fields(models: DataFrame, names: Sequence[str] = tuple(_FIELDS)) -> DataFrame:
     """Add fields of `metadata` as typed columns.
 
     A field that is absent or of another type is null, and so are all fields of broken JSON.
     """
-    fields = "struct(" + ", ".join(f"{_FIELDS[name]} as {name}" for name in names) + ")"
-    # Spark's parser stops after the first value. Within a wrapper, trailing text is an error too.
-    wrapped = F.concat(F.lit('{"doc": '), "metadata", F.lit(', "whole": true}'))
-    # Filters can't be pushed through `inline`, where each would parse the text all over again.
-    parsed = f"inline(array(if(try_variant_get(_json, '$.whole', 'boolean'), {fields}, null)))"
-    return models.withColumn("_json", F.try_parse_json(wrapped)).selectExpr(*models.columns, parsed)
+    members = (f"{_member(name, _MEMBER_TYPES.get(name, 'variant'))} as {name}" for name in names)
+    fields = (f"{_FIELDS[name]} as {name}" for name in names)
+    # Nothing can be pushed through a generator, where each use would parse the text all over again.
+    parsed = f"explode(array(if({_IS_OBJECT}, struct({', '.join(members)}), null))) as _json"
+    typed = f"inline(array(struct({', '.join(fields)})))"
+    return models.selectExpr("*", parsed).selectExpr(*models.columns, typed)
 
 
 def state_rows(models: DataFrame) -> DataFrame:
