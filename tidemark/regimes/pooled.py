@@ -26,9 +26,6 @@ from tidemark.sources.scratch import materialize
 
 BLOCK_ROWS = 16_384
 
-# With more partitions than this, their counts are summed in a shuffle before they are collected.
-MAX_COLLECTED_PARTITIONS = 256
-
 _POOLED_FIT = f"params {MODEL_PARAMS}, log_likelihood double, n_updates int, converged boolean"
 
 
@@ -72,14 +69,11 @@ def _count(batches: Iterator[pa.RecordBatch], models: Hmm) -> Iterator[pa.Record
         yield pa.record_batch({"counts": to_arrow(total[None])})
 
 
-def _expect(blocks: DataFrame, partitions: int, models: Hmm) -> Counts:
+def _expect(blocks: DataFrame, models: Hmm) -> Counts:
     """The expectation step over all blocks, as one Spark job."""
     partial_counts = blocks.mapInArrow(partial(_count, models=models), "counts array<double>")
-    if partitions <= MAX_COLLECTED_PARTITIONS:
-        total = np.sum([row.counts for row in partial_counts.collect()], 0)
-    else:
-        sums = partial_counts.select(F.posexplode("counts")).groupBy("pos").sum("col").collect()
-        total = np.array([value for _, value in sorted(sums)])
+    sums = partial_counts.select(F.posexplode("counts")).groupBy("pos").sum("col").collect()
+    total = np.array([value for _, value in sorted(sums)])
     stack, states, features = models.means.shape
     moments = stack, states, features + 1, features + 1
     shapes = [(stack,), models.start_prob.shape, models.trans.shape, moments, models.means.shape]
@@ -100,15 +94,11 @@ def fit_pooled(
     blocks = sequences.mapInArrow(_to_blocks, "rows binary, lengths array<bigint>")
     blocks = materialize(blocks, "pooled-blocks").persist()
     try:
-        n_sequences, partitions = (
-            blocks.select(F.size("lengths").alias("n"), F.spark_partition_id().alias("partition"))
-            .agg(F.sum("n"), F.max("partition") + 1)
-            .first()
-        )
+        (n_sequences,) = blocks.agg(F.sum(F.size("lengths"))).first()
         if not n_sequences:
             return spark.createDataFrame([], _POOLED_FIT)
         fits = gaussian.fit(
-            partial(_expect, blocks, partitions),
+            partial(_expect, blocks),
             Hmm.stack([start or default_start()]),
             replace(rules, min_gain=rules.min_gain * n_sequences),
         )
