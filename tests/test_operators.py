@@ -51,6 +51,8 @@ def test_pivot_cells(shirts):
     wide = reshape.group_by_leading(shirts, 1).agg(*counts, *dear)
     assert wide.columns == ["size", "n_red", "n_l'or", "2"]
     assert_rows(wide, [("S", 2, 1, 2), ("M", 1, 0, 1)])
+    safe = reshape.pivot_cells("colour", ["l'or", "2 Tone-Red"], safe_names=True)
+    assert shirts.agg(*safe).columns == ["lor", "_2_tone_red"]
     with pytest.raises(ValueError, match="from 1 to 3"):
         reshape.group_by_leading(shirts, 4)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from tidemark.functions.columns import ColumnOrName, as_column
 _CAPITALS = string.ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 _SMALL_LETTERS = string.ascii_lowercase + "ik"
 
+_SLUG_STEPS = (("[ -]+", "_"), ("[^a-z0-9_]+", ""), ("^(?=[0-9])", "_"))
+
 
 def slugify(text: ColumnOrName) -> Column:
     """A name that is safe for a column or folder: a to z, digits and underscores, in any locale.
@@ -21,9 +24,18 @@ def slugify(text: ColumnOrName) -> Column:
     Spaces and hyphens become underscores, other characters vanish, and a leading digit gets an
     underscore before it. Null gives the empty string.
     """
-    lowered = F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _SMALL_LETTERS)
-    cleaned = F.regexp_replace(F.regexp_replace(lowered, "[ -]+", "_"), "[^a-z0-9_]+", "")
-    return F.regexp_replace(cleaned, "^(?=[0-9])", "_")
+    cleaned = F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _SMALL_LETTERS)
+    for pattern, replacement in _SLUG_STEPS:
+        cleaned = F.regexp_replace(cleaned, pattern, replacement)
+    return cleaned
+
+
+def slug(text: str) -> str:
+    """`slugify` for a name that is known before the query runs, such as a column's."""
+    cleaned = text.translate(str.maketrans(_CAPITALS, _SMALL_LETTERS))
+    for pattern, replacement in _SLUG_STEPS:
+        cleaned = re.sub(pattern, replacement, cleaned)
+    return cleaned
 
 
 def surrogate_key(fields: Sequence[ColumnOrName], null_text: str = "_null_") -> Column:

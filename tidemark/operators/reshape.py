@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemark.functions.columns import ColumnOrName, as_column, named, only, without
+from tidemark.functions.text import slug
 
 
 def star_select(
@@ -55,16 +56,19 @@ def pivot_cells(
     else_value: Any = 0,
     prefix: str = "",
     suffix: str = "",
+    safe_names: bool = False,
 ) -> list[Column]:
     """One conditional aggregate per value, for `groupBy(...).agg(...)`.
 
     Unlike `GroupedData.pivot`, an empty cell aggregates `else_value` instead of being null, other
-    aggregates can stand beside the cells, and any comparison will do.
+    aggregates can stand beside the cells, and any comparison will do. With `safe_names`, columns
+    are named by `slug`, and so never need quoting.
     """
+    name = slug if safe_names else str
     return [
         aggregate(
             F.when(compare(as_column(column), value), then_value).otherwise(else_value)
-        ).alias(f"{prefix}{value}{suffix}")
+        ).alias(name(f"{prefix}{value}{suffix}"))
         for value in values
     ]
 
