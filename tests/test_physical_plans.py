@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.building import day
 from tidemark.operators.joins import lookup
+from tidemark.plans.build import build_mart
+from tidemark.plans.ingest import backfill
+from tidemark.plans.score import score
 from tidemark.queries import features, ingestion, models, monitoring, quality, quotes, scoring
-from tidemark.schemas import TableSpec
-from tidemark.sources.tables import Table
+from tidemark.queries._inputs import mart_rows
+from tidemark.series.staging import aligned_series
 from tidemark.streaming.batches import near_dates_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -38,7 +41,7 @@ def lopsided(spark):
 
 
 def test_the_mart_takes_one_scan_two_shuffles_and_no_join(spark, given_data, plan_of):
-    plan = plan_of(features.mart_rows(spark, given_data))
+    plan = plan_of(mart_rows(spark, given_data))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
     assert "PushedFilters: [In(series_name" in plan and "series_id" not in plan
     assert not re.search("Join|Python|Arrow", plan)
@@ -49,7 +52,7 @@ def test_the_mart_takes_one_scan_two_shuffles_and_no_join(spark, given_data, pla
     [
         features.staged_series,
         features.forward_fill,
-        features.mart_rows,
+        mart_rows,
         quotes.deduplicate,
         quotes.resample_daily,
         monitoring.regime_shift,
@@ -104,11 +107,17 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(lopsided, configure
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_key_is_split_when_a_table_is_read(spark, lopsided, configure, plan_of, tmp_path):
-    configure(SMALL_SKEW)
-    table = Table(spark, str(tmp_path / "table"), TableSpec("key bigint, value double", ("key",)))
-    table.append(lopsided)
-    table.replace(lopsided.where("key = 1").limit(1))
-    current = table.read()
-    assert len(current.collect()) == 90_000 - 60 + 1
-    assert "skew=true" in plan_of(current)
+def test_a_shift_alert_takes_one_shuffle(spark, given_data, plan_of):
+    assert plan_of(monitoring.regime_shift(spark, given_data)).count("Exchange") == 1
+
+
+def test_replaced_tables_are_plain_scans_that_prune(warehouse, configure, plan_of):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    backfill(warehouse, warehouse.read("archive_pulls"))
+    for _ in range(2):
+        score(warehouse, build_mart(warehouse), full_refresh=True)
+    history, predictions = warehouse.read("series_history"), warehouse.read("prediction_history")
+    assert "Join" not in plan_of(history) + plan_of(predictions)
+    assert all("/commit=2/" in path for path in predictions.inputFiles())
+    spreads = plan_of(aligned_series(history, ["hy_oas", "ig_oas"]))
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+ IN \(hy_oas,ig_oas\)", spreads)

@@ -8,12 +8,14 @@ import pytest
 
 from tests.building import at, columns_of
 from tests.comparing import assert_rows
-from tidemark.schemas import TableSpec
-from tidemark.sources import files, landing, scratch, tables
+from tidemark.schemas import Partition, TableSpec
+from tidemark.sources import files, landing, scratch
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import Warehouse, read_table
 
 SPEC = TableSpec("key bigint not null, value double", ("key",))
+BY_KEY = Partition("key", "string(key % 2)")
+BY_VALUE = Partition("value", "if(value > 5, 'large', 'small')")
 
 
 @pytest.fixture
@@ -21,11 +23,11 @@ def rows(frame):
     return lambda *pairs: frame("key int, value int", list(pairs))
 
 
-@pytest.fixture
-def table(spark, frame, tmp_path):
+@pytest.fixture(params=[Partition(), BY_KEY, BY_VALUE], ids=["whole", "by key", "by value"])
+def table(request, spark, frame, tmp_path):
     base = str(tmp_path / "base.parquet")
     frame("key bigint, value double", [(1, 1.0), (1, 1.0), (2, None), (3, 3.0)]).write.parquet(base)
-    return Table(spark, str(tmp_path / "numbers"), SPEC, base)
+    return Table(spark, str(tmp_path / "numbers"), SPEC._replace(partition=request.param), base)
 
 
 def test_an_absent_table_is_empty_and_typed(spark, tmp_path):
@@ -67,13 +69,29 @@ def test_labels_make_writes_repeatable(table, rows):
         table.append(rows(), "../elsewhere")
 
 
-def test_piled_up_replacements_are_folded(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_REPLACEMENTS", 2)
-    for value in range(3):
-        table.replace(rows((1, value)), label=f"step-{value}")
-    assert [commit.kind for commit in table.commits()][2] == tables.OVERWRITE
-    assert table.has_label("step-0")
-    assert_rows(table.read(), [(1, 2.0), (2, None), (3, 3.0)])
+def test_a_replacement_rewrites_only_the_partitions_that_hold_its_keys(spark, rows, tmp_path):
+    def folders_read() -> set[str]:
+        return {path.split("/rows/")[1].rpartition("/")[0] for path in table.read().inputFiles()}
+
+    table = Table(spark, str(tmp_path / "numbers"), SPEC._replace(partition=BY_KEY))
+    table.append(rows((1, 1), (2, 2), (3, 3)))
+    table.replace(rows((1, 10), (4, 40)))
+    assert_rows(table.read(), [(1, 10.0), (2, 2.0), (3, 3.0), (4, 40.0)])
+    even = {"commit=1/origin=added/part=0", "commit=2/origin=added/part=0"}
+    assert folders_read() == {*even, "commit=2/origin=added/part=1", "commit=2/origin=kept/part=1"}
+    table.replace(rows(), scope=rows((1, 0), (3, 0)))
+    assert folders_read() == even
+
+
+def test_markers_are_listed_again_only_after_another_writer(spark, table, rows, monkeypatch):
+    table.append(rows((5, 5)))
+    listed, names_in = [], files.names_in
+    monkeypatch.setattr(files, "names_in", lambda s, path: listed.append(path) or names_in(s, path))
+    table.append_once(rows((6, 6)), table.next_label("job"))
+    assert table.read().count() == 6 and f"{table.path}/commits" not in listed
+    Table(spark, table.path, table.spec, table.base).append(rows((7, 7)))
+    table.append(rows((8, 8)))
+    assert table.read().count() == 8
 
 
 def test_writes_are_logged(table, rows, caplog):
@@ -107,17 +125,19 @@ def test_awkward_text_survives_a_landing_folder(spark, frame, tmp_path, file_for
     assert landing.read_landed(spark, folders).isEmpty()
     rows = frame(columns_of("landed_observations"), lines)
     landing.write_landed(rows, folders[file_format], file_format)
-    assert_rows(landing.read_landed(spark, folders), [(*line, file_format) for line in lines])
+    read = landing.read_landed(spark, folders).drop("file")
+    assert_rows(read, [(*line, None, file_format) for line in lines])
 
 
-def test_csv_from_elsewhere_is_read_or_refused(spark, tmp_path):
+def test_csv_from_elsewhere_is_read_and_its_broken_records_kept(spark, tmp_path):
     header = "series_id,pulled_at,date_text,value_text"
     (tmp_path / "a.csv").write_text(f"{header}\r\nid,2024-07-01 00:00:00,2024-06-28,4.5\r\n")
     read = landing.read_landed(spark, {"csv": str(tmp_path)})
-    assert_rows(read, [("id", at(0), "2024-06-28", "4.5", "csv")])
+    assert_rows(read.drop("file"), [("id", at(0), "2024-06-28", "4.5", None, "csv")])
     (tmp_path / "b.csv").write_text(f"{header}\nid,yesterday,2024-06-28,4.5\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
-        landing.read_landed(spark, {"csv": str(tmp_path)}).collect()
+    lines = landing.read_landed(spark, {"csv": str(tmp_path)}).collect()
+    broken = [(line.file[-5:], line.broken_record.strip()) for line in lines if line.broken_record]
+    assert broken == [("b.csv", "id,yesterday,2024-06-28,4.5")]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         landing.read_landed(spark, {"csv": str(tmp_path / "mistyped")})
     with pytest.raises(ValueError, match="file_format"):

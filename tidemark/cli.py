@@ -48,7 +48,7 @@ def _landed_lines(warehouse: Warehouse, options: Options) -> DataFrame:
     folders = {name: getattr(options, name) for name in FORMAT_OPTIONS if getattr(options, name)}
     if folders:
         return read_landed(warehouse.spark, folders)
-    return warehouse.read("landed_observations")
+    return warehouse.require("landed_observations")
 
 
 def _training_rules(options: Options) -> TrainingRules:
@@ -70,7 +70,7 @@ def _ingest(warehouse: Warehouse, options: Options) -> None:
 
 def _backfill(warehouse: Warehouse, options: Options) -> None:
     """Replace the stored history of the two spreads with the pulls in archive_pulls."""
-    archive = warehouse.read("archive_pulls")
+    archive = warehouse.require("archive_pulls")
     if options.rescore:
         _show("Days", refresh.backfill_and_rescore(warehouse, archive).groupBy("change").count())
     else:
@@ -87,20 +87,20 @@ def _build(warehouse: Warehouse, _options: Options) -> None:
 
 def _train(warehouse: Warehouse, options: Options) -> None:
     """Train a model for every market in the mart and store it as a new version."""
-    models = train(warehouse, warehouse.read("regime_feature_mart"), _training_rules(options))
+    models = train(warehouse, warehouse.require("regime_feature_mart"), _training_rules(options))
     _show("Models stored", models.groupBy("n_components", "converged").count())
 
 
 def _score(warehouse: Warehouse, options: Options) -> None:
     """Score the mart's new days with each market's newest model."""
-    scored = score(warehouse, warehouse.read("regime_feature_mart"), options.full_refresh)
-    _show("Days scored", scored.groupBy("regime_label").count())
+    scored = score(warehouse, warehouse.require("regime_feature_mart"), options.full_refresh)
+    _show("Days scored", scored.written.groupBy("regime_label").count())
     _show("Current regimes", warehouse.read("current_regime"))
 
 
 def _retrain(warehouse: Warehouse, options: Options) -> None:
     """Train on the mart as it is, rebuild the predictions and alert on shifts."""
-    mart = warehouse.read("regime_feature_mart")
+    mart = warehouse.require("regime_feature_mart")
     done = refresh.retrain(warehouse, mart, _training_rules(options), not options.keep_history)
     _show("Regime shifts", done.alerts.select("market_id", "message"))
 
@@ -120,7 +120,7 @@ def _run(warehouse: Warehouse, options: Options) -> None:
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table up to date from the files that arrive in a folder."""
     start, table = _STREAMS[options.name]
-    rows = read_arrivals(warehouse.spark, options.source, table, options.format, options.max_files)
+    rows = read_arrivals(warehouse.spark, options.source, table, options.format)
     checkpoint = options.checkpoint or f"{warehouse.root}/checkpoints/{options.name}"
     start(warehouse, rows, Schedule(checkpoint, options.every)).awaitTermination()
 
@@ -145,7 +145,7 @@ def _show_table(warehouse: Warehouse, options: Options) -> None:
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
     """Rewrite a table in one piece, so that its earlier folders are no longer needed."""
-    warehouse.table(options.table).compact()
+    warehouse.compact(options.table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -193,7 +193,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--source", required=True, help="folder in which the files arrive")
     stream.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
-    stream.add_argument("--max-files", type=int, help="most files to take into one batch")
     stream.add_argument("--checkpoint", help="folder for progress; by default in the warehouse")
     stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     query = command("query", _query)

@@ -24,30 +24,31 @@ class Build:
 
 def offer_layers(warehouse: Warehouse) -> None:
     """Make the staged and intermediate layers of the current history views of the session."""
-    aligned = staging.aligned_series(warehouse.read("series_history"))
+    aligned = staging.aligned_series(warehouse.require("series_history"))
     for name, layer in features.layers(aligned).items():
         layer.createOrReplaceTempView(name)
 
 
 def build_mart(warehouse: Warehouse) -> DataFrame:
     """Rewrite the mart in full, and return it as read back."""
-    vectors = features.feature_mart(warehouse.read("series_history"))
+    vectors = features.feature_mart(warehouse.require("series_history"))
     return warehouse.table("regime_feature_mart").overwrite(vectors, "build")
 
 
 def build_and_check(warehouse: Warehouse) -> Build:
     """`build_mart`, then grade every check for every market and rewrite `check_results`.
 
-    The history is staged once. Kept partitioned by market, it serves the mart's windows and the
-    checks of seven layers without another shuffle.
+    One scan stages the history and counts its own failures. Kept partitioned by market, the result
+    serves the mart's windows and the checks of eight layers without another shuffle.
     """
-    history = warehouse.read("series_history")
-    aligned = staging.aligned_series(history).repartition("market_id").persist()
+    history = warehouse.require("series_history")
+    tallies = [report.tally(FEATURE_CHECKS, "series_history")]
+    aligned = staging.aligned_series(history, tallies=tallies).repartition("market_id").persist()
     try:
         layers = features.layers(aligned)
         vectors = features.complete_vectors(aligned)
         mart = warehouse.table("regime_feature_mart").overwrite(vectors, "build")
-        relations = {"series_history": history, **layers, "regime_feature_mart": mart}
+        relations = {"series_history": aligned, **layers, "regime_feature_mart": mart}
         graded = report.run_checks(relations, FEATURE_CHECKS, features.MARKET)
         results = warehouse.table("check_results").overwrite(graded, "build")
     finally:

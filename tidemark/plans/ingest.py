@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
 from tidemark.series import history, pulls, runs
 from tidemark.series.pulls import PullRules
@@ -16,6 +17,8 @@ from tidemark.sources.landing import read_landed
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
+_LONGEST_MESSAGE = 1000
+
 
 @dataclass(frozen=True)
 class Load:
@@ -33,8 +36,7 @@ def refresh_marks(warehouse: Warehouse) -> DataFrame:
     history. That happens just the first time, and after a backfill or compaction.
     """
     stored, marks = warehouse.table("series_history"), warehouse.table("series_marks")
-    refreshes = [int(commit.label) for commit in marks.commits() if commit.label.isdigit()]
-    appended = stored.appended_since(refreshes[-1]) if refreshes else None
+    appended = stored.appended_since(marks)
     if appended is None:
         reached = stored.read()
     else:
@@ -43,38 +45,72 @@ def refresh_marks(warehouse: Warehouse) -> DataFrame:
     return marks.overwrite(history.high_water_marks(reached), label=str(stored.version()))
 
 
-def ingest(warehouse: Warehouse, lines: DataFrame, rules: PullRules = PullRules()) -> Load:
+def ingest(
+    warehouse: Warehouse, lines: DataFrame, rules: PullRules = PullRules(), batch: str | None = None
+) -> Load:
     """Validate landed runs, append their new observations and log each run.
 
     The series' marks keep a rerun from repeating an observation. Appended rows carry the label of
     the log write that is still to come, so a load that stopped between the two is logged in full
-    by the next. A run that is logged already, and now adds nothing, isn't logged again.
+    by the next. A run is logged again only if it adds rows or ends differently. If the load itself
+    dies, every catalogued market gets a failed log row with the error.
+
+    `batch` labels lines that no earlier load has seen, as in a stream. Among those, the lines of a
+    logged run are only part of it and can't be judged: they are reported as late, and not loaded.
     """
+    catalog = warehouse.require("series_catalog")
     stored = warehouse.table("series_history").create()
     log = warehouse.table("ingestion_log").create()
-    catalog = warehouse.read("series_catalog")
-    label = log.next_label("load")
-    marks = refresh_marks(warehouse)
-
-    reports.report_rejected(warehouse, lines)
-    days = materialize(pulls.pulled_days(lines, catalog, rules), "pulled-days")
-    outcomes = materialize(runs.run_outcomes(pulls.verdicts(days, rules)), "run-outcomes")
-    stored.append(runs.new_observations(pulls.observations(days), outcomes, marks), label)
+    label, logged = batch or log.next_label("load"), log.written()
+    closed = logged.selectExpr("market_id", "run_at as pulled_at").distinct() if batch else None
+    try:
+        marks = refresh_marks(warehouse)
+        tally = materialize(pulls.tally_lines(lines, catalog, closed=closed), "pulled-days")
+        reports.report_rejected(warehouse, tally)
+        days = pulls.pulled_days(tally, rules)
+        outcomes = runs.run_outcomes(pulls.verdicts(days, rules), pulls.delivery_faults(tally))
+        outcomes = materialize(outcomes, "run-outcomes")
+        stored.append(runs.new_observations(pulls.observations(days), outcomes, marks), label)
+    except Exception as error:
+        log.append(runs.audit_rows(_died(catalog, error), stored.read([]), catalog), "died")
+        raise
 
     appended = stored.written(label)
-    settled = log.written().select("market_id", "run_at", F.lit(0).alias("rows_inserted"))
-    audit = runs.audit_rows(outcomes, appended, catalog).join(settled, settled.columns, "left_anti")
+    audit = runs.audit_rows(outcomes, appended, catalog)
+    if not batch:
+        settled = logged.select("market_id", "run_at", "status", F.lit(0).alias("rows_inserted"))
+        audit = audit.join(settled, settled.columns, "left_anti")
     return Load(appended, log.append(audit, label), outcomes)
 
 
+def _died(catalog: DataFrame, error: Exception) -> DataFrame:
+    outcome = {
+        "pulled_at": moment_literal(utc_now()),
+        "status": F.lit(runs.FAILED),
+        "error_message": F.lit(f"The load died: {error}"[:_LONGEST_MESSAGE]),
+    }
+    return catalog.select("market_id").distinct().withColumns(outcome)
+
+
+def normalize(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    rules: PullRules = PullRules(),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Landed lines as typed daily observations. Those left out go to `rejected_lines`."""
+    catalog = warehouse.require("series_catalog")
+    tally = materialize(pulls.tally_lines(lines, catalog, carry), "pulled-days")
+    reports.report_rejected(warehouse, tally)
+    return pulls.observations(pulls.pulled_days(tally, rules), carry)
+
+
 def load_landed_files(
     warehouse: Warehouse, folders: Mapping[str, str], rules: PullRules = PullRules()
 ) -> DataFrame:
-    """Rewrite `pulled_observations` with the typed content of one landing folder per format."""
-    lines = read_landed(warehouse.spark, folders)
-    carry = ["file_format"]
-    days = pulls.pulled_days(lines, warehouse.read("series_catalog"), rules, carry)
-    return warehouse.table("pulled_observations").overwrite(pulls.observations(days, carry))
+    """Rewrite `pulled_observations` with what `normalize` makes of a landing folder per format."""
+    typed = normalize(warehouse, read_landed(warehouse.spark, folders), rules, ["file_format"])
+    return warehouse.table("pulled_observations").overwrite(typed)
 
 
 def backfill(
@@ -85,9 +121,9 @@ def backfill(
 ) -> DataFrame:
     """Replace the whole history of the pulled series, and return the coverage that results.
 
-    The old rows go and the new ones come in a single write, which touches no other series.
+    The old rows go and the new ones come in a single write, of those series' partitions only.
     """
-    kept = history.backfill_pulls(archive, warehouse.read("series_catalog"), series_names)
+    kept = history.backfill_pulls(archive, warehouse.require("series_catalog"), series_names)
     stored = warehouse.table("series_history").create()
     stored.replace(history.backfill_rows(kept, start), scope=kept, label="backfill")
     return reports.report_coverage(warehouse)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import zero_if_null
+from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
 from tidemark.plans.build import build_and_check, build_mart
 from tidemark.plans.ingest import backfill, ingest
@@ -70,9 +71,9 @@ def daily_refresh(warehouse: Warehouse, lines: DataFrame) -> DailyRefresh:
     It never retrains, so labels stay comparable from one day to the next.
     """
     prepared = prepare(warehouse, lines)
-    scored = score(warehouse, prepared.mart)
-    alerts = reports.report_shifts(warehouse, leave_out=prepared.stopped_markets)
-    return DailyRefresh(scored, alerts, prepared.stopped_markets)
+    scored = score(warehouse, prepared.mart, reported=prepared.stopped_markets)
+    alerts = reports.report_shifts(warehouse, scored.recent, leave_out=prepared.stopped_markets)
+    return DailyRefresh(scored.written, alerts, prepared.stopped_markets)
 
 
 def backfill_and_rescore(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def backfill_and_rescore(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """
     old_history = warehouse.read("series_history")
     backfill(warehouse, archive)
-    after = score(warehouse, build_mart(warehouse), full_refresh=True).drop("scored_at")
+    after = score(warehouse, build_mart(warehouse), full_refresh=True).written.drop("scored_at")
 
     pulls = history.backfill_pulls(archive, warehouse.read("series_catalog"))
     touched = materialize(pulls.select("market_id").distinct(), "backfilled-markets")
@@ -100,21 +101,29 @@ def retrain(
     rules: TrainingRules = TrainingRules(),
     rescore_history: bool = True,
     alert: bool = True,
+    stopped: DataFrame | None = None,
 ) -> Retraining:
     """Train and store new models, then score with them as read back from the store.
 
     A new fit may define its regimes differently, so by default it replaces all of its market's
     predictions; without `rescore_history` it only appends new days. The models carry the label of
-    the scoring that is to follow, so a retry after a stop in between doesn't train again.
+    the job's last write, to `retrainings`, so a retry after any earlier stop doesn't train again.
+    The `stopped` markets of an earlier step aren't reported a second time.
     """
-    store = warehouse.table("model_artifacts")
-    label = warehouse.table("prediction_history").next_label("retrain")
+    store, finished = warehouse.table("model_artifacts"), warehouse.table("retrainings")
+    label = finished.next_label("retrain")
     if not store.has_label(label):
         train(warehouse, mart, rules, label)
     models = store.written(label)
     retrained = mart.join(models, "market_id", "left_semi")
-    scored = score(warehouse, retrained, full_refresh=rescore_history, label=label)
-    return Retraining(models, scored, reports.report_shifts(warehouse) if alert else None)
+    reported = untrained_markets(mart, models, rules)
+    if stopped is not None:
+        reported = reported.unionByName(stopped)
+    scored = score(warehouse, retrained, full_refresh=rescore_history, reported=reported)
+    alerts = reports.report_shifts(warehouse, scored.recent) if alert else None
+    summary = moment_literal(utc_now()).alias("finished_at"), F.count("*").alias("n_models")
+    finished.append(models.agg(*summary), label)
+    return Retraining(models, scored.written, alerts)
 
 
 def ingest_and_retrain(
@@ -125,13 +134,12 @@ def ingest_and_retrain(
 ) -> DataFrame:
     """`prepare`, then `retrain` without alerts; return the outcome for every known market."""
     prepared = prepare(warehouse, lines)
-    done = retrain(warehouse, prepared.mart, rules, rescore_history, alert=False)
+    stopped = prepared.stopped_markets
+    done = retrain(warehouse, prepared.mart, rules, rescore_history, alert=False, stopped=stopped)
 
     catalogued = warehouse.read("series_catalog").select("market_id")
     markets = catalogued.union(prepared.check_results.select("market_id")).distinct()
-    left_out = prepared.stopped_markets.unionByName(
-        untrained_markets(prepared.mart, done.models, rules)
-    )
+    left_out = stopped.unionByName(untrained_markets(prepared.mart, done.models, rules))
     loaded = prepared.appended.groupBy("market_id").agg(F.count("*").alias("rows_inserted"))
     trained = done.models.select(
         "market_id", "model_version", F.size("params.start_prob").alias("n_components")

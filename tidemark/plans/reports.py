@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import moment_literal, utc_now
+from tidemark.operators.unions import union_all
 from tidemark.regimes import predictions
 from tidemark.series import history, pulls
 from tidemark.sources.warehouse import Warehouse
@@ -16,6 +17,7 @@ CHECKS_FAILED = "checks_failed"
 TOO_SHORT = "too_short"
 TRAINING_FAILED = "training_failed"
 NO_USABLE_MODEL = "no_usable_model"
+NO_MART_ROWS = "no_mart_rows"
 
 
 def report_skipped(
@@ -27,10 +29,14 @@ def report_skipped(
     return warehouse.table("skipped_markets").append(stamped).drop("run_at")
 
 
-def report_rejected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Keep unreadable lines and those of unknown series in `rejected_lines`, once per pull."""
-    rejected = pulls.rejected_lines(lines, warehouse.read("series_catalog"))
-    return warehouse.table("rejected_lines").replace(rejected)
+def report_rejected(warehouse: Warehouse, tally: DataFrame) -> None:
+    """Add the rejected lines of `pulls.tally_lines` to `rejected_lines`, unless they are there."""
+    table = warehouse.table("rejected_lines")
+    new, known = (
+        rows.select(F.struct(*table.schema.names).alias("line"))
+        for rows in (pulls.rejected_lines(tally), table.read())
+    )
+    table.append(new.join(known, "line", "left_anti").select("line.*"))
 
 
 def report_coverage(warehouse: Warehouse) -> DataFrame:
@@ -39,15 +45,41 @@ def report_coverage(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("series_coverage").overwrite(spans)
 
 
-def report_current_regime(warehouse: Warehouse) -> DataFrame:
-    """Rewrite `current_regime` from the stored predictions."""
-    current = predictions.current_regime(warehouse.read("prediction_history"))
-    return warehouse.table("current_regime").overwrite(current)
+def known_markets(warehouse: Warehouse, *others: DataFrame) -> DataFrame:
+    """The markets, maybe repeated, of `others` and of every table with a few rows per market."""
+    names = "markets", "series_catalog", "series_marks", "model_artifacts"
+    listed = [table.read() for table in map(warehouse.table, names) if table.exists()]
+    return union_all([rows.select("market_id") for rows in [*listed, *others]])
 
 
-def report_shifts(warehouse: Warehouse, leave_out: DataFrame | None = None) -> DataFrame:
-    """Rewrite `regime_alerts` from the stored predictions of all markets but those left out."""
-    alerts = predictions.shift_alerts(warehouse.read("prediction_history"))
+def report_unscored(
+    warehouse: Warehouse, expected: DataFrame, mart: DataFrame, models: DataFrame
+) -> None:
+    """Add the `expected` markets that lack a usable model or mart rows to `skipped_markets`."""
+    sources = {"expected": expected, "has_rows": mart, "has_model": models}
+    marked = [rows.select("market_id", F.lit(True).alias(name)) for name, rows in sources.items()]
+    facts = union_all(marked).groupBy("market_id").agg(*(F.max(n).alias(n) for n in sources))
+    reason = F.when(F.isnull("has_model"), NO_USABLE_MODEL).when(F.isnull("has_rows"), NO_MART_ROWS)
+    unscored = facts.where("expected").select("market_id", reason.alias("reason")).dropna()
+    report_skipped(warehouse, unscored)
+
+
+def with_streamed(warehouse: Warehouse, stored: DataFrame) -> DataFrame:
+    """Stored predictions together with those of the scoring stream, if it has ever run."""
+    streamed = warehouse.table("streamed_predictions")
+    return stored.union(streamed.read().select(stored.columns)) if streamed.exists() else stored
+
+
+def report_current_regime(warehouse: Warehouse, recent: DataFrame) -> DataFrame:
+    """Rewrite `current_regime` from predictions that hold each market's newest day."""
+    return warehouse.table("current_regime").overwrite(predictions.current_regime(recent))
+
+
+def report_shifts(
+    warehouse: Warehouse, recent: DataFrame, leave_out: DataFrame | None = None
+) -> DataFrame:
+    """Rewrite `regime_alerts` from predictions that hold each market's two newest days."""
+    alerts = predictions.shift_alerts(recent)
     if leave_out is not None:
         alerts = alerts.join(leave_out, "market_id", "left_anti")
     return warehouse.table("regime_alerts").overwrite(alerts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,14 @@ from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """The predictions written, and `recent` ones among which are each market's two newest days."""
+
+    written: DataFrame
+    recent: DataFrame
+
+
 def _new_days(mart: DataFrame, models: DataFrame, stored: DataFrame) -> DataFrame:
     """Predictions after each market's newest stored one.
 
@@ -25,10 +34,7 @@ def _new_days(mart: DataFrame, models: DataFrame, stored: DataFrame) -> DataFram
         .join(predictions.scored_through(stored), "market_id", "left")
         .where(predictions.is_unscored(F.col("last_date")))
     )
-    decoded = inference.decode(behind, models)
-    return decoded.where(predictions.is_unscored(F.col("obs_date"))).select(
-        inference.prediction_columns()
-    )
+    return inference.predict(behind, models)
 
 
 def score(
@@ -36,25 +42,31 @@ def score(
     mart: DataFrame,
     full_refresh: bool = False,
     scored_at: datetime | None = None,
-    label: str = "score",
-) -> DataFrame:
-    """Append predictions for the days of `mart` not yet scored, and return them as read back.
+    reported: DataFrame | None = None,
+) -> Scoring:
+    """Append predictions for the days of `mart` not yet scored, and rewrite `current_regime`.
 
     With `full_refresh`, all predictions of the scored markets are replaced instead, in one write.
-    Markets whose newest model is missing or unusable keep their predictions, and are reported in
-    `skipped_markets`. `current_regime` is rewritten afterwards.
+    Every known market ends up scored, up to date or in `skipped_markets`, for lack of a usable
+    model or of mart rows. The `reported` markets are there already.
     """
     table = warehouse.table("prediction_history").create()
     models = materialize(registry.scoring_models(warehouse.read("model_artifacts")), "models")
-    unscorable = mart.select("market_id").distinct().join(models, "market_id", "left_anti")
-    reports.report_skipped(warehouse, unscorable, reports.NO_USABLE_MODEL)
-
     stamp = moment_literal(scored_at or utc_now())
     if full_refresh:
         scored = inference.predict(sequences.pack(mart), models)
-        written = table.replace(scored.withColumn("scored_at", stamp), label=label)
+        written = table.replace(scored.withColumn("scored_at", stamp), label="score")
+        recent = materialize(predictions.last_two_days(table.read()), "recent-predictions")
     else:
-        scored = _new_days(mart, models, table.read())
-        written = table.append(scored.withColumn("scored_at", stamp), label)
-    reports.report_current_regime(warehouse)
-    return written
+        earlier = materialize(predictions.last_two_days(table.read()), "recent-predictions")
+        scored = _new_days(mart, models, earlier)
+        written = table.append(scored.withColumn("scored_at", stamp), "score")
+        recent = earlier.union(written)
+
+    expected = reports.known_markets(warehouse, mart, recent)
+    if reported is not None:
+        expected = expected.distinct().join(reported, "market_id", "left_anti")
+    reports.report_unscored(warehouse, expected, mart, models)
+    recent = reports.with_streamed(warehouse, recent)
+    reports.report_current_regime(warehouse, recent)
+    return Scoring(written, recent)

@@ -15,6 +15,7 @@ from tidemark.operators.unions import union_all
 from tidemark.quality import row_checks
 
 PASS, WARN, ERROR = "pass", "warn", "error"
+TALLY = "_tally"
 
 NOT_NULL, NON_NEGATIVE, UNIQUE = "not_null", "non_negative", "unique"
 _CONDITIONS = {NOT_NULL: row_checks.is_null, NON_NEGATIVE: row_checks.is_negative}
@@ -88,6 +89,9 @@ def _passes(checks: Sequence[Check]) -> list[list[Check]]:
 def _count_failures(rows: DataFrame, checks: list[Check], by: Sequence[str]) -> DataFrame:
     """Per group, the array `_failures` with one count for each check of a pass."""
     first = checks[0]
+    if TALLY in rows.columns:
+        sums = [F.sum(F.col(TALLY)[slot]) for slot in range(len(checks))]
+        return rows.groupBy(*by).agg(F.array(sums).alias("_failures"))
     if first.violations:
         rows = first.violations(rows.where(as_condition(first.where)), first.column)
         return rows.groupBy(*by).agg(F.array(F.count("*")).alias("_failures"))
@@ -106,6 +110,14 @@ def _count_failures(rows: DataFrame, checks: list[Check], by: Sequence[str]) ->
     return rows.groupBy(*by).agg(F.array(*counts).alias("_failures"))
 
 
+def tally(checks: Sequence[Check], relation: str) -> Column:
+    """The failures of a relation's row checks, to count within some other aggregate of its rows."""
+    own = [check for check in checks if check.relation == relation]
+    if any(check.name == UNIQUE or check.violations for check in own):
+        raise ValueError(f"Not all checks of {relation} can be counted row by row")
+    return F.array([F.count_if(check.counted_rows()) for check in own]).alias(TALLY)
+
+
 def _descriptions(passes: list[list[Check]], gradings: list[Grading]) -> Column:
     """A constant array that names each check, and says where its count and its grading are."""
     described = [
@@ -128,7 +140,10 @@ def _descriptions(passes: list[list[Check]], gradings: list[Grading]) -> Column:
 def run_checks(
     relations: Mapping[str, DataFrame], checks: Sequence[Check], by: Sequence[str] = ()
 ) -> DataFrame:
-    """`failures` and `status` of every check, for every group that any check comes across."""
+    """`failures` and `status` of every check, for every group that any check comes across.
+
+    In place of a relation, an aggregate of it will do that has its `tally`.
+    """
     passes = _passes(checks)
     gradings = list(dict.fromkeys(check.grading for check in checks))
     counted = [

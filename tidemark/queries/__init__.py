@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of this package's modules, by name."""
-    modules = [import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__)]
+    """Every public function of this package's public modules, by name."""
+    names = [each.name for each in pkgutil.iter_modules(__path__) if not each.name.startswith("_")]
+    modules = [import_module(f"{__name__}.{name}") for name in names]
     return {
         name: query
         for module in modules

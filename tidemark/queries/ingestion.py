@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.joins import lookup
 from tidemark.operators.ranking import top_rows
-from tidemark.plans import reports
-from tidemark.plans.ingest import Load, backfill, ingest
+from tidemark.plans.ingest import Load, backfill, ingest, normalize
 from tidemark.regimes import predictions
 from tidemark.series import history, pulls
 from tidemark.sources.warehouse import Warehouse, read_table
@@ -18,14 +17,14 @@ from tidemark.sources.warehouse import Warehouse, read_table
 _log = logging.getLogger(__name__)
 
 
-def _pulled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "landed_observations")
-    return pulls.pulled_days(lines, read_table(spark, data_dir, "series_catalog"))
+    return pulls.tally_lines(lines, read_table(spark, data_dir, "series_catalog"))
 
 
 def _load(spark: SparkSession, data_dir: str) -> Load:
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return ingest(warehouse, warehouse.read("landed_observations"))
+    return ingest(warehouse, warehouse.require("landed_observations"))
 
 
 PARSED_LINES_SQL = r"""
@@ -46,10 +45,10 @@ from (
 def series_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines as typed daily observations. Lines that are left out go to a report table."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    rejected = reports.report_rejected(warehouse, warehouse.read("landed_observations")).count()
-    if rejected:
+    observations = normalize(warehouse, warehouse.require("landed_observations"))
+    if rejected := warehouse.read("rejected_lines").count():
         _log.warning("%d lines are left out; see %s/rejected_lines", rejected, warehouse.root)
-    return pulls.observations(_pulled_days(spark, data_dir))
+    return observations
 
 
 SERIES_NORMALIZE_SQL = f"""
@@ -62,8 +61,7 @@ group by all"""
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that can't be loaded and why, to take up with the provider."""
-    lines = read_table(spark, data_dir, "landed_observations")
-    return pulls.rejected_lines(lines, read_table(spark, data_dir, "series_catalog"))
+    return pulls.rejected_lines(_tally(spark, data_dir)).drop("file", "broken_record")
 
 
 REJECTED_LINES_SQL = f"""
@@ -75,7 +73,7 @@ where market_id is null or problem is not null"""
 
 def dq_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each pulled series, which decides whether its run may load."""
-    return pulls.verdicts(_pulled_days(spark, data_dir))
+    return pulls.verdicts(pulls.pulled_days(_tally(spark, data_dir)))
 
 
 DQ_EXTRACT_GATE_SQL = f"""
@@ -141,7 +139,7 @@ group by all"""
 def series_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the two spreads' histories with their archive pulls; return the whole history."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    backfill(warehouse, warehouse.read("archive_pulls"))
+    backfill(warehouse, warehouse.require("archive_pulls"))
     return warehouse.read("series_history")
 
 

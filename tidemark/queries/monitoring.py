@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.reshape import pivot_cells
+from tidemark.plans.reports import with_streamed
 from tidemark.regimes import predictions
 from tidemark.regimes.params import REGIME_NAMES
-from tidemark.sources.warehouse import read_table
+from tidemark.sources.warehouse import Warehouse
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_history")
+    warehouse = Warehouse.at(spark, data_dir)
+    return with_streamed(warehouse, warehouse.require("prediction_history"))
 
 
 SCORED_DAYS_SQL = """

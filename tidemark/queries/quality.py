@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.build import build_and_check
 from tidemark.quality import comparisons, group_checks, order_checks, row_checks
-from tidemark.quality.feature_checks import FEATURE_CHECKS
 from tidemark.quality.report import WARN, Check, Grading
+from tidemark.queries._inputs import mart_rows
 from tidemark.queries.features import (
     CROSS_ASSET_FEATURES_SQL,
     REGIME_FEATURE_MART_SQL,
     SPREAD_FEATURES_SQL,
     STAGED_SERIES_SQL,
-    mart_rows,
 )
 from tidemark.queries.ingestion import SERIES_BACKFILL_SQL
 from tidemark.regimes.predictions import PROBABILITIES
@@ -44,19 +43,45 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_and_check(Warehouse.working_copy(spark, data_dir)).check_results
 
 
-def _graded(check: Check) -> str:
+# The report's checks once more, for its SQL: relation, check, status on failure, and columns.
+_DECLARED_CHECKS = """\
+series_history        not_null      error  obs_date series_name series_id ingested_at
+staged_hy_oas         not_null      error  obs_date obs_value
+staged_hy_oas         unique        error  obs_date
+staged_hy_oas         non_negative  error  obs_value
+staged_ig_oas         not_null      error  obs_date obs_value
+staged_ig_oas         unique        error  obs_date
+staged_ig_oas         non_negative  error  obs_value
+staged_vix            not_null      error  obs_date obs_value
+staged_vix            unique        error  obs_date
+staged_yield_curve    not_null      error  obs_date obs_value
+staged_yield_curve    unique        error  obs_date
+staged_ted_spread     not_null      error  obs_date
+staged_ted_spread     unique        error  obs_date
+spread_features       not_null      error  obs_date hy_oas
+spread_features       not_null      warn   ig_oas
+spread_features       unique        error  obs_date
+cross_asset_features  not_null      error  obs_date
+cross_asset_features  unique        error  obs_date
+regime_feature_mart   not_null      error  obs_date hy_oas ig_oas vix yield_curve stress_composite
+regime_feature_mart   not_null      error  hy_oas_zscore_252d hy_oas_mom_21d hy_oas_vol_21d
+regime_feature_mart   unique        error  obs_date"""
+
+
+def _graded(relation: str, check: str, status: str, *columns: str) -> str:
     offenders = {
-        "not_null": f"where {check.column} is null",
-        "non_negative": f"where {check.column} < 0",
-        "unique": f"group by market_id, {check.column} having count({check.column}) > 1",
-    }[check.name]
-    return f"""
-    select m.market_id, '{check.relation}' as relation_name, '{check.column}' as column_name,
-        '{check.name}' as check_name, count(o.market_id) as failures,
-        if(count(o.market_id) = 0, 'pass', '{check.grading.severity}') as status
+        "not_null": "where {0} is null",
+        "non_negative": "where {0} < 0",
+        "unique": "group by market_id, {0} having count({0}) > 1",
+    }[check]
+    each = f"""
+    select m.market_id, '{relation}' as relation_name, '{{0}}' as column_name,
+        '{check}' as check_name, count(o.market_id) as failures,
+        if(count(o.market_id) = 0, 'pass', '{status}') as status
     from checked_markets as m
-    left join (select market_id from {check.relation} {offenders}) as o using (market_id)
+    left join (select market_id from {relation} {offenders}) as o using (market_id)
     group by m.market_id"""
+    return " union all ".join(map(each.format, columns))
 
 
 def _staged_layer(name: str) -> str:
@@ -70,7 +95,7 @@ all_staged as materialized ({STAGED_SERIES_SQL}),
 spread_features as materialized ({SPREAD_FEATURES_SQL}),
 cross_asset_features as materialized ({CROSS_ASSET_FEATURES_SQL}),
 regime_feature_mart as materialized ({REGIME_FEATURE_MART_SQL})
-{" union all ".join(map(_graded, FEATURE_CHECKS))}"""
+{" union all ".join(_graded(*line.split()) for line in _DECLARED_CHECKS.splitlines())}"""
 
 
 def dq_graded_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

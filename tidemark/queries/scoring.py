@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import refresh
 from tidemark.plans.build import build_mart
 from tidemark.plans.score import score
-from tidemark.queries.features import mart_rows
+from tidemark.queries._inputs import mart_rows
 from tidemark.regimes import diagnostics, inference, registry
 from tidemark.regimes.sequences import pack
 from tidemark.sources.warehouse import Warehouse, read_table
@@ -22,13 +22,13 @@ def _sequences_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def score_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore all history with each market's newest model; return the rows that replace the old."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return score(warehouse, build_mart(warehouse), full_refresh=True).drop("scored_at")
+    return score(warehouse, build_mart(warehouse), full_refresh=True).written.drop("scored_at")
 
 
 def score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the days after each market's newest prediction; return the appended rows."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return score(warehouse, build_mart(warehouse)).drop("scored_at")
+    return score(warehouse, build_mart(warehouse)).written.drop("scored_at")
 
 
 def hmm_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,13 @@ def model_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill, rebuild and rescore; show which days are new and which change their regime."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return refresh.backfill_and_rescore(warehouse, warehouse.read("archive_pulls"))
+    return refresh.backfill_and_rescore(warehouse, warehouse.require("archive_pulls"))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job; return its new predictions, with `shift_from` on those that alert."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    done = refresh.daily_refresh(warehouse, warehouse.read("landed_observations"))
+    done = refresh.daily_refresh(warehouse, warehouse.require("landed_observations"))
     day = ["market_id", "obs_date"]
     shifts = done.alerts.select(*day, F.col("previous_label").alias("shift_from"))
     return done.predictions.drop("scored_at").join(shifts, day, "left")
@@ -65,7 +65,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job; return the markets that it had to leave out, each with the reason."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    refresh.daily_refresh(warehouse, warehouse.read("landed_observations"))
+    refresh.daily_refresh(warehouse, warehouse.require("landed_observations"))
     return warehouse.read("skipped_markets").drop("run_at")
 
 
@@ -80,4 +80,4 @@ def retrain_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_retrain_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled retraining from landed pulls on; return each market's outcome."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return refresh.ingest_and_retrain(warehouse, warehouse.read("landed_observations"))
+    return refresh.ingest_and_retrain(warehouse, warehouse.require("landed_observations"))

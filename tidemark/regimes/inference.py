@@ -7,6 +7,7 @@ rows are consecutive steps, whatever the gaps between their dates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import only
 from tidemark.regimes import chain, gaussian
 from tidemark.regimes.predictions import REPORTED_REGIMES
 from tidemark.regimes.sequences import (
@@ -46,11 +48,13 @@ def _likelihoods(days: pa.StructArray, number: str, models: list[dict]) -> list:
     ]
 
 
-def _decode(days: pa.StructArray, **model) -> list:
+def _decode(days: pa.StructArray, scored_through: date | None = None, **model) -> list:
     steps = _steps(days, **model)
     forward, backward = chain.forward_backward(steps)
     carried = [days.field(name) for name in ("obs_date", "hy_oas", "stress_composite")]
-    return [*carried, chain.best_path(steps), chain.probabilities(forward + backward).T]
+    columns = [*carried, chain.best_path(steps), chain.probabilities(forward + backward).T]
+    known = (np.asarray(days.field("obs_date")) <= np.datetime64(scored_through, "D")).sum()
+    return [column[known:] for column in columns]
 
 
 def _replay(days: pa.StructArray, **model) -> list:
@@ -62,6 +66,27 @@ def _replay(days: pa.StructArray, **model) -> list:
     return [days.field("obs_date"), on_the_day, chances, hindsight]
 
 
+def _advance(
+    days: pa.StructArray,
+    params: dict,
+    feature_cols: list[str],
+    all_paths: list[float] | None,
+    best_paths: list[float] | None,
+) -> list:
+    rows, starts = scaled_rows(days, params, feature_cols), [0] if all_paths is None else []
+    all_steps = gaussian.log_steps(gaussian.Hmm.from_params(params), rows, starts)
+    best_steps = all_steps.copy()
+    if all_paths is not None:
+        all_steps[:, :, 0] += np.array(all_paths)[:, None]
+        best_steps[:, :, 0] += np.array(best_paths)[:, None]
+    weights = chain.forward_backward(all_steps)[0], chain.best_so_far(best_steps)
+    forward, best = (weight - weight.max(0) for weight in weights)
+    states = best.argmax(0)
+    before = pa.array(np.roll(states, 1), mask=np.arange(len(states)) == 0)
+    carried = [days.field(name) for name in ("obs_date", "hy_oas", "stress_composite")]
+    return [*carried, states, chain.probabilities(forward).T, before, forward.T, best.T]
+
+
 def label_of(state: str = "regime_state") -> Column:
     """The name that the row's model gives to a state."""
     return F.col("labels")[F.col(state)]
@@ -101,9 +126,24 @@ def log_likelihoods(sequences: DataFrame, models: DataFrame, key: Sequence[str])
 
 
 def decode(sequences: DataFrame, models: DataFrame) -> DataFrame:
-    """Per model and day, the state on the best path and `state_probs`, given the whole sequence."""
+    """Per model and day, the state on the best path and `state_probs`, given the whole sequence.
+
+    Of a sequence that has a `scored_through` date, only the later days leave the task.
+    """
     paired = staying_put(sequences).join(models, "market_id")
-    return map_sequences(paired, _decode, _MODEL_INPUTS, _DECODED)
+    inputs = [*_MODEL_INPUTS, *only(sequences.columns, ["scored_through"])]
+    return map_sequences(paired, _decode, inputs, _DECODED)
+
+
+def advance(sequences: DataFrame) -> DataFrame:
+    """Decode each day as if it were the newest, in rows that hold a sequence and its model.
+
+    All that earlier days mean for later ones is two log weights per state, `all_paths` and
+    `best_paths`, which are null at a sequence's start. They come out as they stand after each day.
+    """
+    inputs = [*_MODEL_INPUTS, "all_paths", "best_paths"]
+    outputs = f"{_DECODED}, state_before int, all_paths array<double>, best_paths array<double>"
+    return map_sequences(sequences, _advance, inputs, outputs)
 
 
 def predict(sequences: DataFrame, models: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import round_half_away, zero_if_null
-from tidemark.operators.ranking import deduplicate, top_rows
+from tidemark.operators.ranking import deduplicate
 
 # The regimes that have a probability column in a prediction.
 REPORTED_REGIMES = ("compression", "elevated", "stress")
@@ -31,6 +31,14 @@ def newest(predictions: DataFrame) -> DataFrame:
     return deduplicate(predictions, ["market_id"], [F.desc("obs_date"), F.desc("scored_at")])
 
 
+def last_two_days(predictions: DataFrame) -> DataFrame:
+    """The last scoring of each market's two newest dates. Older ones go before the only shuffle."""
+    by_market = Window.partitionBy("market_id")
+    age = F.dense_rank().over(by_market.orderBy(F.desc("obs_date")))
+    recent = predictions.withColumn("_age", age).where("_age <= 2")
+    return latest_per_day(recent.drop("_age"))
+
+
 def scored_through(predictions: DataFrame) -> DataFrame:
     """Each market's newest scored date."""
     return predictions.groupBy("market_id").agg(F.max("obs_date").alias("scored_through"))
@@ -79,11 +87,11 @@ def standings(days: DataFrame) -> DataFrame:
 
     `newest_days` keeps those two days, which is all that is needed to take in further predictions.
     """
-    last_two = top_rows(latest_per_day(days), ["market_id"], [F.desc("obs_date")], 2)
     day = F.struct("obs_date", "scored_at", "regime_label", "confidence")
     current, previous = (F.get("newest_days", index) for index in range(2))
     return (
-        last_two.groupBy("market_id")
+        last_two_days(days)
+        .groupBy("market_id")
         .agg(F.sort_array(F.collect_list(day), asc=False).alias("newest_days"))
         .select(
             "market_id",

@@ -1,14 +1,38 @@
-"""The tables of a warehouse: their columns, and the keys by which jobs replace their rows."""
+"""The tables of a warehouse: their columns, partitions, and the keys that rows are replaced by."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+# The series that the features are built from.
+SERIES_NAMES = ("hy_oas", "ig_oas", "vix", "yield_curve", "ted_spread")
+
+# The partition of the rows that have none of their own.
+OTHER_PART = "other"
+
+
+class Partition(NamedTuple):
+    """The SQL `value` that names a row's folder, from one `column`. By default all share one."""
+
+    column: str | None = None
+    value: str = f"'{OTHER_PART}'"
+    is_named_by_value: bool = False
+
 
 class TableSpec(NamedTuple):
     columns: str
     replace_key: tuple[str, ...] = ()
+    partition: Partition = Partition()
+
+
+# Other series may have any number of names, of any length, so they don't become folders.
+_BY_SERIES = Partition(
+    "series_name", f"if(series_name in {SERIES_NAMES}, series_name, '{OTHER_PART}')", True
+)
+_BY_YEAR = Partition("obs_date", f"coalesce(string(year(obs_date)), '{OTHER_PART}')")
+_BY_MONTH = Partition("obs_date", "concat(year(obs_date), '-', month(obs_date))")
 
+_REVISION = "struct<ingested_at: timestamp_ntz, obs_value: double>"
 
 # A Gaussian hidden Markov model over scaled features, with the scaler that it expects.
 MODEL_PARAMS = """struct<
@@ -55,6 +79,7 @@ _RESULTS = {
         """market_id bigint not null, obs_date date not null, series_name string not null,
         series_id string not null, obs_value double, ingested_at timestamp_ntz not null""",
         ("market_id", "series_name"),
+        _BY_SERIES,
     ),
     "series_marks": TableSpec(
         "market_id bigint not null, series_name string not null, loaded_through date not null"
@@ -77,6 +102,7 @@ _RESULTS = {
         yield_curve_mom_21d double, hy_oas_vol_21d double, hy_oas_vol_63d double,
         stress_composite double""",
         ("market_id", "obs_date"),
+        _BY_YEAR,
     ),
     "feature_scalers": TableSpec(
         """market_id bigint not null,
@@ -87,15 +113,16 @@ _RESULTS = {
         created_at timestamp_ntz not null, params {MODEL_PARAMS} not null,
         metadata string not null"""
     ),
-    "prediction_history": TableSpec(_PREDICTION, ("market_id",)),
+    "prediction_history": TableSpec(_PREDICTION, ("market_id",), _BY_YEAR),
 }
 
 _REPORTS = {
     "rejected_lines": TableSpec(
-        """series_id string not null, pulled_at timestamp_ntz not null, date_text string,
-        value_text string, reason string not null""",
-        ("series_id", "pulled_at"),
+        """series_id string not null, pulled_at timestamp_ntz, date_text string, value_text string,
+        reason string not null, file string, broken_record string"""
     ),
+    "late_days": TableSpec("market_id bigint not null, obs_date date"),
+    "retrainings": TableSpec("finished_at timestamp_ntz not null, n_models bigint not null"),
     "series_coverage": TableSpec(
         """market_id bigint not null, series_name string not null,
         first_date date not null, last_date date not null, n_rows bigint not null"""
@@ -122,19 +149,40 @@ _STREAMED = {
         """market_id bigint not null, series_name string not null, obs_date date not null,
         obs_value double not null""",
         ("market_id", "series_name", "obs_date"),
+        _BY_YEAR,
     ),
     "streamed_revisions": TableSpec(
         """market_id bigint not null, series_name string not null, obs_date date not null,
-        obs_value double, ingested_at timestamp_ntz not null, supersedes boolean not null"""
+        obs_value double, ingested_at timestamp_ntz not null, supersedes boolean not null""",
+        partition=_BY_YEAR,
+    ),
+    "streamed_levels": TableSpec(
+        f"""market_id bigint not null, obs_date date not null,
+        hy_oas {_REVISION}, ig_oas {_REVISION}, vix {_REVISION}, yield_curve {_REVISION}""",
+        partition=_BY_YEAR,
+    ),
+    "streamed_spines": TableSpec(
+        "market_id bigint not null, obs_date date not null, n_rows bigint not null",
+        ("market_id", "obs_date"),
+        _BY_YEAR,
+    ),
+    "streamed_quotes": TableSpec(
+        f"{_INPUTS['intraday_quotes'].columns}, obs_date date not null", partition=_BY_MONTH
     ),
-    "streamed_quotes": TableSpec(f"{_INPUTS['intraday_quotes'].columns}, obs_date date not null"),
     "daily_quotes": TableSpec(
         """series_id string not null, obs_date date not null, obs_value double,
         n_quotes bigint not null, n_values bigint not null""",
         ("series_id", "obs_date"),
+        _BY_MONTH,
     ),
     "streamed_predictions": TableSpec(
-        f"{_PREDICTION}, previous_label string, is_shift boolean not null"
+        f"{_PREDICTION}, previous_label string, is_shift boolean not null", partition=_BY_YEAR
+    ),
+    "streamed_days": _RESULTS["regime_feature_mart"],
+    "streamed_paths": TableSpec(
+        """market_id bigint not null, last_date date not null, model_version bigint,
+        last_label string, all_paths array<double>, best_paths array<double>""",
+        ("market_id",),
     ),
     "regime_standings": TableSpec(
         """market_id bigint not null, obs_date date not null, regime_label string not null,

@@ -7,7 +7,7 @@ shuffle by market, and a market has at most one row per date by then.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +33,11 @@ MODEL_FEATURES = (
 )
 
 # The mart's columns: its key, the levels that every row must have, and the derived features.
-_MART_LEVELS = ("hy_oas", "ig_oas", "vix", "yield_curve")
+MART_LEVELS = ("hy_oas", "ig_oas", "vix", "yield_curve")
 MART_COLUMNS = (
     "market_id",
     "obs_date",
-    *_MART_LEVELS,
+    *MART_LEVELS,
     "hy_ig_spread_ratio",
     "hy_oas_zscore_252d",
     "ig_oas_zscore_252d",
@@ -102,7 +102,7 @@ def cross_asset_features(aligned: DataFrame) -> DataFrame:
 def complete_vectors(aligned: DataFrame) -> DataFrame:
     """The rows after the warm-up, which incomplete rows count towards, that the model can read."""
     rows = _along_spine(aligned, [*MART_COLUMNS, "warmed_up"]).where("warmed_up")
-    complete = " and ".join(f"{name} is not null" for name in (*_MART_LEVELS, *MODEL_FEATURES))
+    complete = " and ".join(f"{name} is not null" for name in (*MART_LEVELS, *MODEL_FEATURES))
     # A plain filter would get its own copy of each feature's formula, and so grow into a method too
     # large for the JVM to compile. Generating the vector once or not at all drops the same rows.
     vector = F.inline(F.when(F.expr(complete), F.array(F.struct(*MODEL_FEATURES))))
@@ -111,7 +111,13 @@ def complete_vectors(aligned: DataFrame) -> DataFrame:
 
 def feature_mart(history: DataFrame) -> DataFrame:
     """One complete, warmed-up feature vector per market and day, straight from the history."""
-    return complete_vectors(staging.aligned_series(history, _MART_LEVELS))
+    return complete_vectors(staging.aligned_series(history, MART_LEVELS))
+
+
+def for_one_market(transform: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    """Apply a transformation, such as `feature_mart`, to tables that have no `market_id`."""
+    keyed = (rows.withColumn("market_id", F.lit(0).cast("bigint")) for rows in tables)
+    return transform(*keyed).drop("market_id")
 
 
 def layers(aligned: DataFrame) -> dict[str, DataFrame]:

@@ -9,9 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import without
 from tidemark.functions.dates import moment_literal
 
 PULL = ["series_id", "pulled_at"]
+RUN = ["market_id", "pulled_at"]
 
 # How the provider writes a missing value, a day and a number.
 MISSING_TEXTS = ("", ".", "NaN")
@@ -19,6 +21,10 @@ _DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 PASSED = "passed"
+BROKEN_RECORD, LATE = "broken_record", "late"
+
+# The columns that lines have only if they were read from landed files.
+_ORIGIN = ("file", "broken_record")
 
 
 @dataclass(frozen=True)
@@ -49,43 +55,77 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("problem", problem)
 
 
-def rejected_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The lines that never become observations, each with its `reason`."""
-    known = catalog.select("series_id", F.lit(True).alias("known"))
-    reason = F.when(F.col("known").isNull(), "unknown_series").otherwise(F.col("problem"))
-    return (
-        parse_lines(lines)
-        .join(known, "series_id", "left")
-        .select(*PULL, "date_text", "value_text", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
-
-
-def pulled_days(
-    lines: DataFrame, catalog: DataFrame, rules: PullRules = PullRules(), carry: Sequence[str] = ()
+def tally_lines(
+    lines: DataFrame, catalog: DataFrame, carry: Sequence[str] = (), closed: DataFrame | None = None
 ) -> DataFrame:
-    """One row per catalogued pull and day, from which both observations and verdicts follow.
+    """The one pass over landed lines, from which `pulled_days` and `rejected_lines` both follow.
 
-    A day's value is the mean of its lines' numbers. A pull's unreadable lines are counted on one
-    more row, which has no date. `wanted` marks the days within the series' bounds.
+    It has a row per pull and day, whose value is the mean of its lines' numbers, and a row per
+    distinct `rejected` line. The lines of the `closed` runs are all rejected, as late.
     """
-    readable = F.col("problem").isNull()
-    day = F.col("obs_date")
-    in_bounds = day.between(moment_literal(rules.first_date), F.coalesce("end_date", day))
+    from_files = "file" in lines.columns
+    if not from_files:
+        lines = lines.withColumns(dict.fromkeys(_ORIGIN, F.lit(None).cast("string")))
+    parsed, is_late = parse_lines(lines).join(catalog, "series_id", "left"), F.lit(False)
+    if closed is not None:
+        parsed = parsed.join(closed.withColumn("closed", F.lit(True)), RUN, "left")
+        is_late = F.col("closed")
+    reason = (
+        F.when(F.isnotnull("broken_record") | F.isnull("pulled_at"), BROKEN_RECORD)
+        .when(F.isnull("market_id"), "unknown_series")
+        .when(is_late, LATE)
+        .otherwise(F.col("problem"))
+    )
+    line = F.struct("date_text", "value_text", "reason", *_ORIGIN)
     return (
-        parse_lines(lines)
-        .groupBy(*PULL, F.when(readable, day).alias("obs_date"))
+        parsed.withColumn("reason", reason)
+        .groupBy(
+            *PULL,
+            *without(catalog.columns, PULL),
+            F.when(F.isnull("reason"), F.col("obs_date")).alias("obs_date"),
+            F.when(F.isnotnull("reason"), line).alias("rejected"),
+        )
         .agg(
             F.avg("obs_value").alias("obs_value"),
-            F.count("problem").alias("n_malformed"),
+            F.count("reason").alias("n_malformed"),
+            *([F.collect_set("file").alias("files")] if from_files else []),
             *(F.min(name).alias(name) for name in carry),
         )
-        .join(catalog, "series_id")
-        .withColumn("wanted", F.coalesce(in_bounds, F.lit(False)))
-        .drop("end_date")
     )
 
 
+def rejected_lines(tally: DataFrame) -> DataFrame:
+    """The lines that never become observations, each with its `reason` and where it came from."""
+    copies = F.explode(F.sequence(F.lit(1), "n_malformed"))
+    return tally.where(F.isnotnull("rejected")).select(*PULL, "rejected.*", copies).drop("col")
+
+
+def pulled_days(tally: DataFrame, rules: PullRules = PullRules()) -> DataFrame:
+    """The rows of the catalogued pulls, from which both observations and verdicts follow.
+
+    Rejected lines are counted on rows without a date. `wanted` marks the days within bounds.
+    """
+    day = F.col("obs_date")
+    in_bounds = day.between(moment_literal(rules.first_date), F.coalesce("end_date", day))
+    return tally.dropna(subset=RUN).withColumn("wanted", F.coalesce(in_bounds, F.lit(False)))
+
+
+def delivery_faults(tally: DataFrame) -> DataFrame:
+    """A `complaint` for each run that may be incomplete, whatever its lines say.
+
+    That is a run with late lines, or with lines in a file that has a broken record.
+    """
+    reason, runs = F.col("rejected.reason"), tally.dropna(subset=RUN)
+    late = F.lit("Lines arrived after the run was logged, and weren't loaded").alias("complaint")
+    faults = runs.where(reason == LATE).select(*RUN, late)
+    if "files" not in tally.columns:
+        return faults
+    broken = tally.where(reason == BROKEN_RECORD).select("rejected.file")
+    sources = runs.select(*RUN, F.explode("files").alias("file")).distinct()
+    complaint = F.concat(F.lit("A record is broken in "), "file")
+    return faults.union(sources.join(broken, "file", "left_semi").select(*RUN, complaint))
+
+
 def observations(days: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The typed daily observations among `pulled_days`, missing values included."""
     return days.where("wanted").select(

@@ -9,14 +9,13 @@ from tidemark.functions.arithmetic import zero_if_null
 from tidemark.functions.dates import compact_timestamp
 from tidemark.operators.joins import lookup
 from tidemark.series.history import SERIES
-from tidemark.series.pulls import PASSED
+from tidemark.series.pulls import PASSED, RUN
 
-RUN = ["market_id", "pulled_at"]
 SUCCESS, FAILED = "success", "failed"
 
 
-def run_outcomes(verdicts: DataFrame) -> DataFrame:
-    """The `status` and `error_message` of each run: one failing pull fails the whole run."""
+def run_outcomes(verdicts: DataFrame, faults: DataFrame) -> DataFrame:
+    """The `status` and `error_message` of each run: one fault or failing pull fails all of it."""
     complaint = F.format_string(
         "%s: %s (%d malformed lines; of %d days %d missing and %d negative)",
         "series_name",
@@ -26,8 +25,10 @@ def run_outcomes(verdicts: DataFrame) -> DataFrame:
         "n_missing",
         "n_negative",
     )
-    message = F.min(F.when(F.col("verdict") != PASSED, complaint))
-    return verdicts.groupBy(RUN).agg(
+    judged = verdicts.select(*RUN, F.when(F.col("verdict") != PASSED, complaint).alias("failure"))
+    findings = judged.unionByName(faults, allowMissingColumns=True)
+    message = F.coalesce(F.min("complaint"), F.min("failure"))
+    return findings.groupBy(RUN).agg(
         F.when(message.isNull(), SUCCESS).otherwise(FAILED).alias("status"),
         message.alias("error_message"),
     )

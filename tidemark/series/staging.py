@@ -11,11 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.schemas import SERIES_NAMES
 from tidemark.series.history import SERIES
 
-# The series that the features are built from.
-SERIES_NAMES = ("hy_oas", "ig_oas", "vix", "yield_curve", "ted_spread")
-
 
 def _revision(*tie_breaks: str) -> Column:
     """A load of one value. The greatest wins, and reloads collapse before any shuffle."""
@@ -68,15 +66,35 @@ def staged_series(history: DataFrame, names: Sequence[str] = SERIES_NAMES) -> Da
     return observed(latest_revisions(history, names))
 
 
-def aligned_series(history: DataFrame, names: Sequence[str] = SERIES_NAMES) -> DataFrame:
+def _per_day(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    return rows.groupBy(_sort_hint(), "market_id", "obs_date").agg(*aggregates).drop("_hint")
+
+
+def _winner(name: str) -> Column:
+    return F.max(F.when(F.col("series_name") == name, _revision()))
+
+
+def aligned_series(
+    history: DataFrame, names: Sequence[str] = SERIES_NAMES, tallies: Sequence[Column] = ()
+) -> DataFrame:
     """The staged series side by side: one row per market and stored date, one column per name.
 
     One scan and one aggregate do the work of staging each series and joining them all by date.
+    `tallies` are further aggregates to take in the same pass, over the rows of every series.
     """
-    name = F.col("series_name")
-    values = [F.max(F.when(name == each, _revision()))["obs_value"].alias(each) for each in names]
-    days = history.where(name.isin(*names)).groupBy(_sort_hint(), "market_id", "obs_date")
-    return days.agg(*values).drop("_hint")
+    rows = history if tallies else history.where(F.col("series_name").isin(*names))
+    return _per_day(rows, *(_winner(name)["obs_value"].alias(name) for name in names), *tallies)
+
+
+def aligned_winners(history: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like `aligned_series`, but with each value's load time, so later loads can be merged in."""
+    rows = history.where(F.col("series_name").isin(*names))
+    return _per_day(rows, *(_winner(name).alias(name) for name in names))
+
+
+def merge_winners(winners: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The `aligned_series` of a history, from the `aligned_winners` of its parts."""
+    return _per_day(winners, *(F.max(name)["obs_value"].alias(name) for name in names), *aggregates)
 
 
 def single_series(aligned: DataFrame, name: str) -> DataFrame:

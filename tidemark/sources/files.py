@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """By its full name, which takes one call to the JVM rather than one per package."""
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects behind a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,9 +31,27 @@ def exists(spark: SparkSession, path: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if not entries:
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # Joined on the JVM's side, as "{a,b}", so that a long listing isn't several calls per entry.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/")
+    return f",{joined[1:-1]}".split(f",{parent}/")[1:]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -36,5 +61,4 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    write_text(spark, path, "")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.schemas import TABLES
 
@@ -30,6 +31,11 @@ FORMAT_OPTIONS = {
     "parquet": {},
 }
 
+# Pulls are read leniently. A CSV header is read as a record, so a wrong one is just a broken one.
+_LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken_record", "header": "false"}
+_IS_HEADER = """broken_record is not null and series_id ilike '%series_id'
+    and lower(date_text) = 'date_text' and lower(value_text) = 'value_text'"""
+
 
 def format_options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
@@ -43,17 +49,27 @@ def write_landed(lines: DataFrame, folder: str, file_format: str) -> None:
     writer.save(folder, file_format, "append")
 
 
-def read_landed(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The lines in one folder per format, with a `file_format` column.
+def load_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, file_format: str
+) -> DataFrame:
+    """The lines in a folder, each with its `file` and, if it can't be parsed, its `broken_record`.
 
-    An empty folder adds no lines, while an absent one or a file that can't be parsed is an error.
     CSV has no way to tell empty text from null; both read as null, and both mean "missing".
     """
+    columns = f"{TABLES['landed_observations'].columns}, broken_record string"
+    lenient = reader.schema(columns).options(**format_options(file_format) | _LENIENT)
+    lines = lenient.load(folder, file_format).withColumn("file", F.col("_metadata.file_path"))
+    return lines.where(f"({_IS_HEADER}) is not true") if file_format == "csv" else lines
+
+
+def read_landed(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """`load_lines` for one folder per format, with a `file_format` column.
+
+    An empty folder adds no lines. An absent one is an error, and so is a damaged Parquet file,
+    which has no records to keep.
+    """
     parts = [
-        spark.read.schema(TABLES["landed_observations"].columns)
-        .options(**format_options(file_format))
-        .load(folder, file_format)
-        .withColumn("file_format", F.lit(file_format))
+        load_lines(spark.read, folder, file_format).withColumn("file_format", F.lit(file_format))
         for file_format, folder in folders.items()
     ]
     return reduce(DataFrame.unionByName, parts)

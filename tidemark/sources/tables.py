@@ -1,36 +1,36 @@
-"""Typed Parquet tables whose writes are all or nothing, so that every job can be restarted.
+"""Typed, partitioned Parquet tables whose writes are all or nothing, so every job can restart.
 
 A plain Parquet append or overwrite that stops midway leaves a table half written. Here each write
 goes to a folder of its own, and counts only once an empty marker file names it:
 
-    <table>/rows/commit=3/        the rows that write 3 adds
-    <table>/keys/commit=3/        the keys whose earlier rows it retires, if any
-    <table>/commits/3.replace.x   its marker: number, kind and the caller's label
+    <table>/rows/commit=3/origin=added/part=x/   the rows that write 3 adds to partition x
+    <table>/rows/commit=3/origin=kept/part=x/    the earlier rows of a partition that it rewrites
+    <table>/rows/commit=3/_live.json             all folders that make up the table from then on
+    <table>/commits/3.replace.label              its marker: number, kind and the caller's label
 
-Nothing is renamed, changed or deleted. A table has one writer at a time.
+A read is a plain scan of the live folders. Nothing is renamed, changed or deleted, and a table has
+one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.schemas import TableSpec
+from tidemark.schemas import OTHER_PART, TableSpec
 from tidemark.sources import files
 
 _log = logging.getLogger(__name__)
 
 APPEND, REPLACE, OVERWRITE = "append", "replace", "overwrite"
 
-# Each replacement adds keys that every read must look up; this many are folded into one write.
-MAX_PENDING_REPLACEMENTS = 32
-
 
 class Commit(NamedTuple):
     number: int
@@ -38,17 +38,22 @@ class Commit(NamedTuple):
     label: str
 
 
+class _Live(NamedTuple):
+    """The folders to read, and the partitions of the base not to read; None for all of them."""
+
+    folders: list[str]
+    rewritten: list[str] | None
+
+
 class Table:
     """A table at `path`, optionally on top of a `base`: another table, or plain Parquet data."""
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, base: Table | str | None = None
     ):
-        self.spark = spark
-        self.path = path
-        self.base = base
+        self.spark, self.path, self.spec, self.base = spark, path, spec, base
         self.schema = StructType.fromDDL(spec.columns)
-        self.replace_key = list(spec.replace_key)
+        self._commits: list[Commit] = []
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
@@ -59,9 +64,16 @@ class Table:
         return bool(self.base) or files.exists(self.spark, f"{self.path}/commits")
 
     def commits(self) -> list[Commit]:
-        """Every completed write, oldest first."""
-        markers = (name.split(".") for name in files.names_in(self.spark, f"{self.path}/commits"))
-        return sorted(Commit(int(number), kind, label) for number, kind, label in markers)
+        """Every completed write, oldest first. They are listed again only after another's write."""
+        last = self._commits[-1].number if self._commits else 0
+        if not self._is_used(last) or self._is_used(last + 1):
+            markers = (n.split(".") for n in files.names_in(self.spark, f"{self.path}/commits"))
+            self._commits = sorted(Commit(int(number), *rest) for number, *rest in markers)
+        return self._commits
+
+    def version(self) -> int:
+        """The number of the last completed write, or 0."""
+        return max((commit.number for commit in self.commits()[-1:]), default=0)
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has completed."""
@@ -71,36 +83,28 @@ class Table:
         """A label that stays the same until a write uses it: the name of a job in progress."""
         return f"{prefix}-{sum(c.label.startswith(f'{prefix}-') for c in self.commits()) + 1}"
 
-    def read(self) -> DataFrame:
-        """The table's current rows. A table that doesn't exist yet has none."""
-        base, commits = self._visible()
-        if base and not commits:
-            return self._base_rows()
-        rows = self._scan("rows", commits)
-        if base:
-            rows = self._base_rows().withColumn("commit", F.lit(0)).unionByName(rows)
-        replacements = [commit for commit in commits if commit.kind == REPLACE]
-        if replacements:
-            keys = self._scan("keys", replacements)
-            same_key = [rows[name] == keys[name] for name in self.replace_key]
-            rows = rows.join(keys, [*same_key, rows["commit"] < keys["commit"]], "left_anti")
-        return rows.select(self.schema.names)
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The current rows, of some partitions or of all. A table that doesn't exist has none."""
+        return self._read(self._live(), parts)
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which rows belong. The calendar or a fixed list bounds their number."""
+        return [part for (part,) in rows.selectExpr(self.spec.partition.value).distinct().collect()]
 
     def written(self, label: str | None = None) -> DataFrame:
-        """The rows that writes with this label added, or that any write did; never the base."""
-        commits = [commit for commit in self.commits() if label in (None, commit.label)]
-        return self._scan("rows", commits).drop("commit")
+        """The rows that writes with this label added, or all current rows outside the base."""
+        if label is None:
+            return self._scan(self._live().folders)
+        return self._added([commit for commit in self.commits() if commit.label == label])
 
-    def version(self) -> int:
-        """The number of the last completed write, or 0."""
-        return max((commit.number for commit in self.commits()), default=0)
+    def appended_since(self, follower: Table) -> DataFrame | None:
+        """The rows added since the version with which `follower` last labelled a write.
 
-    def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after a version, or None if a later write may also have removed some."""
-        later = [commit for commit in self.commits() if commit.number > version]
-        if any(commit.kind != APPEND for commit in later):
-            return None
-        return self._scan("rows", later).drop("commit")
+        None if it never did, or if a later write may also have removed rows.
+        """
+        seen = [int(commit.label) for commit in follower.commits() if commit.label.isdigit()]
+        later = [commit for commit in self.commits() if seen and commit.number > seen[-1]]
+        return self._added(later) if seen and all(c.kind == APPEND for c in later) else None
 
     def append(self, rows: DataFrame, label: str = "unnamed") -> DataFrame:
         """Add rows, and return them as read back."""
@@ -120,39 +124,49 @@ class Table:
         """Swap the stored rows of some keys for `rows`, and return these as read back.
 
         The keys are those in `scope`, which may name keys that get no new row, or else the rows'.
+        Only the partitions that hold them are rewritten, or all if a key can lie in any.
         """
-        if not self.replace_key:
+        if not self.spec.replace_key:
             raise ValueError(f"The table at {self.path} has no key to replace rows by")
-        base, commits = self._visible()
-        if not base and not commits:
-            return self.append(rows, label)
-        if sum(commit.kind == REPLACE for commit in commits) >= MAX_PENDING_REPLACEMENTS:
-            self.compact()
-        return self._write(REPLACE, label, rows, scope)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one write, after which earlier folders are never read."""
-        self.overwrite(self.read(), "compacted")
-
-    def _base_rows(self) -> DataFrame:
+        return self._write(REPLACE if self.base or self.version() else APPEND, label, rows, scope)
+
+    def _is_used(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/rows/commit={number}")
+
+    def _live(self) -> _Live:
+        if not (version := self.version()):
+            return _Live([], [])
+        listing = files.read_text(self.spark, f"{self.path}/rows/commit={version}/_live.json")
+        return _Live(**json.loads(listing))
+
+    def _read(self, live: _Live, parts: list[str] | None = None) -> DataFrame:
+        chosen = [folder for folder in live.folders if parts is None or _part(folder) in parts]
+        if not self.base or live.rewritten is None:
+            return self._scan(chosen)
         if isinstance(self.base, Table):
-            return self.base.read()
-        return self.spark.read.schema(self.schema).parquet(self.base)
-
-    def _visible(self) -> tuple[Table | str | None, list[Commit]]:
-        """The base and the writes that no later overwrite hides."""
-        commits = self.commits()
-        overwrites = [index for index, commit in enumerate(commits) if commit.kind == OVERWRITE]
-        return (None, commits[overwrites[-1] :]) if overwrites else (self.base, commits)
-
-    def _scan(self, part: str, commits: Sequence[Commit]) -> DataFrame:
-        names = self.replace_key if part == "keys" else self.schema.names
-        schema = StructType([self.schema[name] for name in names]).add("commit", "integer")
-        if not commits:
-            return self.spark.read.schema(schema).parquet().where(F.lit(False))
-        folders = [f"{self.path}/{part}/commit={commit.number}" for commit in commits]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*folders)
+            rows = self.base.read(parts)
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(self.base)
+        if parts is not None:
+            rows = rows.where(F.expr(self.spec.partition.value).isin(parts))
+        if live.rewritten:
+            rows = rows.where(~F.expr(self.spec.partition.value).isin(live.rewritten))
+        return rows.union(self._scan(chosen)) if chosen else rows
+
+    def _added(self, commits: list[Commit]) -> DataFrame:
+        return self._scan([f"commit={commit.number}/origin=added" for commit in commits])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.read.schema(self.schema).parquet().where(F.lit(False))
+        reader = self.spark.read.schema(f"{self.spec.columns}, part string")
+        root = f"{self.path}/rows"
+        rows = reader.option("basePath", root).parquet(*(f"{root}/{each}" for each in folders))
+        if self.spec.partition.is_named_by_value:
+            # Told that the two are equal, Spark turns a filter on the column into one on folders.
+            own = rows.where(f"part = {self.spec.partition.column} and part != '{OTHER_PART}'")
+            rows = own.union(rows.where(f"part = '{OTHER_PART}'"))
+        return rows.select(self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's types. A null in a required column fails the write."""
@@ -164,28 +178,47 @@ class Table:
             columns.append(f"{value} as {field.name}")
         return rows.selectExpr(*columns)
 
-    def _write_keys(self, keys: DataFrame, commit: Commit) -> None:
-        """Written plain, since Spark goes by their file size in deciding to broadcast them."""
-        typed = keys.select([F.col(n).cast(self.schema[n].dataType) for n in self.replace_key])
-        writer = typed.write.option("parquet.enable.dictionary", False)
-        writer.parquet(f"{self.path}/keys/commit={commit.number}", compression="none")
+    def _store(self, rows: DataFrame, folder: str) -> list[str]:
+        partition, path = self.spec.partition, f"{self.path}/rows/{folder}"
+        if partition.column:
+            placed = rows.withColumn("part", F.expr(partition.value))
+            ordered = placed.sortWithinPartitions("part", partition.column)
+            ordered.write.partitionBy("part").parquet(path)
+        else:
+            rows.write.parquet(f"{path}/part={OTHER_PART}")
+        return [f"{folder}/{n}" for n in files.names_in(self.spark, path) if n.startswith("part=")]
+
+    def _without(self, live: _Live, keys: DataFrame, folder: str) -> _Live:
+        key = list(self.spec.replace_key)
+        if self.spec.partition.column not in key:
+            return _Live(self._store(self._read(live).join(keys, key, "left_anti"), folder), None)
+        parts = self.parts_of(self._read(live, self.parts_of(keys)).join(keys, key, "left_semi"))
+        folders = [each for each in live.folders if _part(each) not in parts]
+        if parts:
+            folders += self._store(self._read(live, parts).join(keys, key, "left_anti"), folder)
+        return _Live(folders, None if live.rewritten is None else sorted({*live.rewritten, *parts}))
 
     def _write(
         self, kind: str, label: str, rows: DataFrame, scope: DataFrame | None = None
     ) -> DataFrame:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label holds letters, digits, '_' and '-' only, not {label!r}")
+        live = _Live([], None) if kind == OVERWRITE else self._live()
         # Writes that never completed have used up their numbers too.
-        folders = " ".join(files.names_in(self.spark, f"{self.path}/rows"))
-        used = [self.version(), *map(int, re.findall(r"commit=([0-9]+)", folders))]
-        commit = Commit(max(used) + 1, kind, label)
-
-        self._conform(rows).write.parquet(f"{self.path}/rows/commit={commit.number}")
-        added = self._scan("rows", [commit]).drop("commit")
+        number = next(n for n in count(self.version() + 1) if not self._is_used(n))
+        commit, folder = Commit(number, kind, label), f"commit={number}"
+        new_folders = self._store(self._conform(rows), f"{folder}/origin=added")
+        added = self._scan(new_folders)
         if kind == REPLACE:
-            keys = added.select(self.replace_key).distinct() if scope is None else scope
-            self._write_keys(keys, commit)
-        files.make_marker(self.spark, f"{self.path}/commits/{commit.number}.{kind}.{label}")
+            live = self._without(live, added if scope is None else scope, f"{folder}/origin=kept")
+        listing = json.dumps({"folders": live.folders + new_folders, "rewritten": live.rewritten})
+        files.write_text(self.spark, f"{self.path}/rows/{folder}/_live.json", listing)
+        files.make_marker(self.spark, f"{self.path}/commits/{number}.{kind}.{label}")
+        self._commits.append(commit)
         if _log.isEnabledFor(logging.INFO):
-            _log.info("%s: write %d, %s of %d rows", self.path, commit.number, kind, added.count())
+            _log.info("%s: write %d, %s of %d rows", self.path, number, kind, added.count())
         return added
+
+
+def _part(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,11 @@ def _remembered_base(spark: SparkSession, root: str) -> str | None:
     return next(map(unquote, files.names_in(spark, f"{root}/_base")), None)
 
 
+def _require_folder(spark: SparkSession, folder: str) -> None:
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under `root`.
@@ -31,18 +36,21 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: Warehouse | str | None = None
+    _tables: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Warehouse:
-        """The warehouse in a folder, on the base that it remembers."""
-        base = _remembered_base(spark, root)
-        return cls(spark, root, None if base == _NO_BASE else base)
+        """The warehouse in an existing folder, on the base that it remembers."""
+        remembered = _remembered_base(spark, root)
+        base = None if remembered == _NO_BASE else remembered
+        _require_folder(spark, base or root)
+        return cls(spark, root, base)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
         """Open or start a lasting warehouse. It keeps its first base, which its tables build on."""
-        if base and not files.exists(spark, base):
-            raise FileNotFoundError(f"There is no folder {base}")
+        if base:
+            _require_folder(spark, base)
         remembered, given = _remembered_base(spark, root), base and files.full_uri(spark, base)
         if remembered is None:
             files.make_marker(spark, f"{root}/_base/{quote(given or _NO_BASE, safe='')}")
@@ -62,16 +70,28 @@ class Warehouse:
         else:
             base = f"{self.base or self.root}/{name}.parquet"
             found = files.exists(self.spark, base)
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name], base if found else None)
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}", TABLES[name])
+        self._tables[name].base = base if found else None
+        return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows; none if it doesn't exist yet."""
         return self.table(name).read()
 
+    def require(self, name: str) -> DataFrame:
+        """The current rows of an input, whose absence is an error."""
+        table = self.table(name)
+        if not table.exists():
+            folder = self.base.root if isinstance(self.base, Warehouse) else self.root
+            raise FileNotFoundError(f"There is no table {name} in {folder}")
+        return table.read()
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table's rows as one write of few files. Earlier folders are then never read."""
+        self.table(name).overwrite(self.require(name), "compacted")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The current rows of a table that must exist in `folder`."""
-    table = Warehouse.at(spark, folder).table(name)
-    if not table.exists():
-        raise FileNotFoundError(f"There is no table {name} in {folder}")
-    return table.read()
+    return Warehouse.at(spark, folder).require(name)

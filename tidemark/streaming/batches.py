@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import TABLES
 from tidemark.sources import scratch
-from tidemark.sources.landing import format_options
+from tidemark.sources.landing import format_options, load_lines
 
 # Dates at most this many days apart are read as one range, which spans weekends and holidays.
 _LONGEST_BRIDGED_GAP = 7
@@ -29,17 +29,17 @@ class Schedule:
 
 
 def read_arrivals(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    file_format: str = "parquet",
-    max_files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, table: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files that arrive anywhere under a folder, with the declared schema of a table."""
-    reader = spark.readStream.schema(TABLES[table].columns).options(**format_options(file_format))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.option("recursiveFileLookup", True).load(folder, file_format)
+    """The files that arrive anywhere under a folder, with the declared schema of a table.
+
+    A batch takes all files that have arrived, so those that land together are never parted.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if table == "landed_observations":
+        return load_lines(reader, folder, file_format)
+    typed = reader.schema(TABLES[table].columns).options(**format_options(file_format))
+    return typed.load(folder, file_format)
 
 
 def for_each_batch(

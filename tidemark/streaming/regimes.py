@@ -2,150 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from datetime import date
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.dates import moment_literal, utc_now
-from tidemark.operators.unions import union_all
-from tidemark.regimes import chain, gaussian, inference, predictions, registry
-from tidemark.regimes.sequences import DAY_FIELDS
+from tidemark.plans import reports
+from tidemark.regimes import inference, predictions, registry, sequences
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.batches import Schedule, for_each_batch
 
-_DAY_ARRAYS = ", ".join(
-    f"{name} array<{'int' if name == 'obs_date' else 'double'}>" for name in DAY_FIELDS
-)
-_DECODED = """market_id bigint, obs_date int, hy_oas double, stress_composite double,
-    regime_state int, state_probs array<double>, labels array<string>, previous_label string"""
-_MEMORY = """model_version bigint, last_day int, last_label string,
-    all_paths array<double>, best_paths array<double>"""
-
-# Days travel as numbers, counted from 1970. This one lies before every date.
-_NEVER = -date.max.toordinal()
-
-
-class _Memory(NamedTuple):
-    """All that a market's earlier days mean for its later ones: two log weights per state."""
-
-    model_version: int
-    last_day: int = _NEVER
-    last_label: str | None = None
-    all_paths: list[float] | None = None
-    best_paths: list[float] | None = None
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold each Arrow batch into one row per market, so a model is joined to many days at once."""
-    for batch in batches:
-        markets = pa.table(batch).group_by("market_id", use_threads=False)
-        lists = markets.aggregate([(name, "list") for name in DAY_FIELDS])
-        yield from lists.rename_columns({f"{name}_list": name for name in DAY_FIELDS}).to_batches()
-
-
-def _advance(memory: _Memory, model: dict, days: dict) -> tuple[np.ndarray, np.ndarray]:
-    """For each new day, the log weights of all paths and of the best path into each state."""
-    params = model["params"]
-    values = np.column_stack([days[name] for name in model["feature_cols"]])
-    rows = (values - params["scaler_mean"]) / params["scaler_scale"]
-    starting = memory.all_paths is None
-    all_steps = gaussian.log_steps(gaussian.Hmm.from_params(params), rows, [0] if starting else [])
-    best_steps = all_steps.copy()
-    if not starting:
-        all_steps[:, :, 0] += np.array(memory.all_paths)[:, None]
-        best_steps[:, :, 0] += np.array(memory.best_paths)[:, None]
-    weights = chain.forward_backward(all_steps)[0], chain.best_so_far(best_steps)
-    return tuple(weight - weight.max(0) for weight in weights)
-
-
-def _read_days(chunks: Iterator[pd.DataFrame]) -> tuple[dict, dict[str, np.ndarray]]:
-    """A market's model and its arriving days in order. Copies of a day are dropped as they come."""
-    days = {name: np.empty(0, np.int32) for name in DAY_FIELDS}
-    for chunk in chunks:
-        days = {name: np.concatenate([days[name], *chunk[name]]) for name in DAY_FIELDS}
-        distinct = np.unique(days["obs_date"], return_index=True)[1]
-        days = {name: values[distinct] for name, values in days.items()}
-    return json.loads(chunk["model"].iloc[0]), days
-
-
-def _unscored_rows(
-    memory: _Memory, model: dict, days: dict, states: np.ndarray, all_paths: np.ndarray
-) -> pd.DataFrame:
-    """The decoded days after the newest stored prediction, whose label precedes the first."""
-    dates, scored_through = days["obs_date"], model.get("scored_through", _NEVER)
-    labels_before = [memory.last_label, *(model["labels"][state] for state in states[:-1])]
-    follows_stored = np.append(memory.last_day, dates[:-1]) <= scored_through
-    rows = pd.DataFrame(days, columns=["obs_date", "hy_oas", "stress_composite"]).assign(
-        regime_state=states,
-        state_probs=list(chain.probabilities(all_paths).T),
-        labels=[model["labels"]] * len(dates),
-        previous_label=np.where(follows_stored, model.get("stored_label"), labels_before),
-    )
-    return rows[dates > scored_through]
-
-
-def _score_market(
-    key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    model, days = _read_days(chunks)
-    memory = _Memory(*state.get) if state.exists else _Memory(model["model_version"])
-    if memory.model_version != model["model_version"]:
-        raise RuntimeError(f"Market {key[0]} has been retrained; start with a new checkpoint")
-    unseen = days["obs_date"] > memory.last_day
-    if not unseen.any():
-        return
-
-    days = {name: values[unseen] for name, values in days.items()}
-    all_paths, best_paths = _advance(memory, model, days)
-    states = best_paths.argmax(0)
-    advanced = memory._replace(
-        last_day=int(days["obs_date"][-1]),
-        last_label=model["labels"][states[-1]],
-        all_paths=all_paths[:, -1].tolist(),
-        best_paths=best_paths[:, -1].tolist(),
-    )
-    state.update(advanced)
-    rows = _unscored_rows(memory, model, days, states, all_paths)
-    if len(rows):
-        yield rows.assign(market_id=key[0])
-
-
-def score_days(feature_rows: DataFrame, models: DataFrame, stored: DataFrame) -> DataFrame:
-    """Score a stream of mart rows, each day as if it were its market's newest.
-
-    Every day advances its market's memory, but only those after its newest `stored` prediction
-    come out. A day at or before one that an earlier batch brought is ignored.
-    """
-    newest = predictions.newest(stored).select(
-        "market_id",
-        F.unix_date("obs_date").alias("scored_through"),
-        F.col("regime_label").alias("stored_label"),
-    )
-    known = models.join(newest, "market_id", "left")
-    known = materialize(known.selectExpr("market_id", "to_json(struct(*)) as model"), "models")
-    return (
-        feature_rows.select("market_id", *DAY_FIELDS)
-        .withColumn("obs_date", F.unix_date("obs_date"))
-        .mapInArrow(_gather, f"market_id bigint, {_DAY_ARRAYS}")
-        .join(known, "market_id")
-        .groupBy("market_id")
-        .applyInPandasWithState(
-            _score_market, _DECODED, _MEMORY, "append", GroupStateTimeout.NoTimeout
-        )
-        .withColumn("obs_date", F.date_from_unix_date("obs_date"))
-        .select(*inference.prediction_columns(), "previous_label")
-        .withColumn("is_shift", predictions.is_shift())
-    )
+_DAY = ["market_id", "obs_date"]
 
 
 def score_arriving_days(
@@ -153,21 +21,84 @@ def score_arriving_days(
 ) -> StreamingQuery:
     """Append a prediction with a shift flag to `streamed_predictions` for every new day.
 
-    The stream must bring each market's mart from its first day on. Its memory belongs to the models
-    that it began with; after retraining, a new checkpoint replays the days and repeats no row.
+    The stream must bring each market's mart from its first day on, in date order. Each day is
+    scored as if it were the newest, and those after the newest stored prediction come out. A day
+    that turns up behind a later one isn't scored, but listed in `late_days`; copies are ignored.
+
+    Every batch uses the newest models. `streamed_paths` remembers a few numbers per market, and a
+    market whose model has changed gets them anew from its earlier days, kept in `streamed_days`.
     """
     table = warehouse.table("streamed_predictions").create()
-    models = registry.scoring_models(warehouse.read("model_artifacts"))
-    stored = union_all([warehouse.read("prediction_history"), table.read()])
-
-    def append(batch: DataFrame, label: str) -> None:
-        if table.has_label(label):
-            # The rows are written already, but only computing them brings the state up to date.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch.withColumn("scored_at", moment_literal(utc_now())), label)
+    paths = warehouse.table("streamed_paths").create()
+    stored = predictions.newest(warehouse.read("prediction_history")).selectExpr(
+        "market_id", "obs_date as scored_through", "regime_label as stored_label"
+    )
+    stored = materialize(stored, "newest-predictions")
 
-    return for_each_batch(score_days(feature_rows, models, stored), append, schedule)
+    def advance(batch: DataFrame, label: str) -> None:
+        if paths.has_label(label):
+            return
+        memory = paths.read()
+        days = _take_in(warehouse, batch, memory, label)
+        models = materialize(registry.scoring_models(warehouse.read("model_artifacts")), "models")
+        decoded = materialize(_decode(warehouse, days, memory, models, stored), "decoded")
+        new = decoded.where("is_new").select(*inference.prediction_columns(), "previous_label")
+        stamps = {"is_shift": predictions.is_shift(), "scored_at": moment_literal(utc_now())}
+        table.append_once(new.withColumns(stamps), label)
+
+        reached = days.groupBy("market_id").agg(F.max("obs_date").alias("obs_date"))
+        unscorable = reached.join(models, "market_id", "left_anti")
+        reports.report_skipped(warehouse, unscorable, reports.NO_USABLE_MODEL)
+        ends = reached.join(decoded, _DAY, "left").withColumn("last_label", inference.label_of())
+        paths.replace(ends.withColumnRenamed("obs_date", "last_date"), label=label)
+
+    return for_each_batch(feature_rows, advance, schedule)
+
+
+def _take_in(warehouse: Warehouse, batch: DataFrame, memory: DataFrame, label: str) -> DataFrame:
+    """Store and return the days that follow those of earlier batches, and report the late ones."""
+    seen = warehouse.table("streamed_days")
+    days = batch.dropDuplicates(_DAY).join(memory["market_id", "last_date"], "market_id", "left")
+    follows = F.expr("obs_date is not null and (last_date is null or obs_date > last_date)")
+    if parts := seen.parts_of(days.where(~follows)):
+        late = days.where(~follows).join(seen.read(parts), _DAY, "left_anti")
+        warehouse.table("late_days").append_once(late, label)
+    return seen.append_once(days.where(follows), label)
+
+
+def _decode(
+    warehouse: Warehouse, days: DataFrame, memory: DataFrame, models: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """The decoded days that `is_new` marks as unscored, and each market's last one in any case."""
+    known = (
+        models.join(days.select("market_id").distinct(), "market_id", "left_semi")
+        .join(memory.withColumnRenamed("model_version", "used_version"), "market_id", "left")
+        .join(stored, "market_id", "left")
+    )
+    unchanged = F.col("model_version").eqNullSafe(F.col("used_version"))
+    retrained = known.where(F.isnotnull("last_date") & ~unchanged).select("market_id")
+    if not retrained.isEmpty():
+        whole = warehouse.read("streamed_days").join(retrained, "market_id", "left_semi")
+        days = days.join(retrained, "market_id", "left_anti").union(whole)
+    known = known.withColumns({n: F.when(unchanged, F.col(n)) for n in ("all_paths", "best_paths")})
+
+    packed = sequences.pack(days, F.max("obs_date").alias("end_date"))
+    paired = sequences.staying_put(packed).join(known, "market_id")
+    # The first new day follows whichever is later: the stream's last day or the stored prediction.
+    done = F.greatest("last_date", "scored_through")
+    dates = F.filter("days.obs_date", lambda date: done.isNull() | (date > done))
+    label = F.when(done == F.col("scored_through"), F.col("stored_label"))
+    first = {"first_new": F.array_min(dates), "label_before": F.coalesce(label, "last_label")}
+    decoded = inference.advance(paired.withColumns(first).drop("last_date", "last_label"))
+
+    day = F.col("obs_date")
+    previous = F.when(day == F.col("first_new"), F.col("label_before"))
+    return decoded.withColumns(
+        {
+            "is_new": day >= F.col("first_new"),
+            "previous_label": previous.otherwise(inference.label_of("state_before")),
+        }
+    ).where(F.col("is_new") | (day == F.col("end_date")))
 
 
 def maintain_standings(

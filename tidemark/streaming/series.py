@@ -1,20 +1,19 @@
 """Streams that keep the observation history, and the tables derived from it, up to date.
 
 Where no row is too late, what a stream must remember grows with the data. It is kept in a table
-sorted by date, of which a batch reads only its own dates, rather than in a state store.
+partitioned and sorted by date, of which a batch reads only its own dates, not in a state store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.joins import lookup
+from tidemark.plans.catch_up import catch_up_mart
 from tidemark.plans.ingest import ingest
-from tidemark.series import features, quotes, staging
+from tidemark.series import quotes, staging
 from tidemark.series.pulls import PullRules
-from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.batches import Schedule, for_each_batch, near_dates_of
 
@@ -22,10 +21,15 @@ from tidemark.streaming.batches import Schedule, for_each_batch, near_dates_of
 def ingest_pulls(
     warehouse: Warehouse, lines: DataFrame, schedule: Schedule, rules: PullRules = PullRules()
 ) -> StreamingQuery:
-    """Validate, append and log landed runs. All lines of a run must arrive in one batch."""
+    """Validate, append and log landed runs.
 
-    def load(batch: DataFrame, _label: str) -> None:
-        ingest(warehouse, batch, rules)
+    The files of a run must land together. Lines that come after it was logged aren't loaded: they
+    go to `rejected_lines`, and the run gets a failed log row that says so.
+    """
+
+    def load(batch: DataFrame, label: str) -> None:
+        if not warehouse.table("ingestion_log").has_label(label):
+            ingest(warehouse, batch, rules, label)
 
     return for_each_batch(lines, load, schedule)
 
@@ -44,8 +48,8 @@ def maintain_staged_series(
     def update(batch: DataFrame, label: str) -> None:
         if staged.has_label(label):
             return
-        changes = staging.new_winners(batch, winners.read().where(near_dates_of(batch)))
-        changes = winners.append_once(changes.sortWithinPartitions("obs_date"), label)
+        known = winners.read(winners.parts_of(batch)).where(near_dates_of(batch))
+        changes = winners.append_once(staging.new_winners(batch, known), label)
         staged.replace(staging.observed(changes), changes.where("supersedes"), label)
 
     return for_each_batch(observations, update, schedule)
@@ -65,10 +69,10 @@ def maintain_daily_means(
         if daily.has_label(label):
             return
         latest = quotes.latest_quotes(batch).select("*", quotes.quote_day())
-        arrived = stored.append_once(latest.sortWithinPartitions("obs_date"), label)
-        nearby = stored.read().where(near_dates_of(arrived))
-        touched = arrived.select(daily.replace_key).distinct()
-        daily.replace(quotes.daily_means(lookup(nearby, touched, daily.replace_key)), label=label)
+        arrived, day = stored.append_once(latest, label), ["series_id", "obs_date"]
+        nearby = stored.read(stored.parts_of(arrived)).where(near_dates_of(arrived))
+        touched = lookup(nearby, arrived.select(day).distinct(), day)
+        daily.replace(quotes.daily_means(touched), label=label)
 
     return for_each_batch(deliveries, update, schedule)
 
@@ -76,26 +80,12 @@ def maintain_daily_means(
 def maintain_feature_mart(
     warehouse: Warehouse, observations: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """Append arriving observations to the history, and keep the mart equal to a full rebuild.
-
-    Features only look back, so a batch rewrites each market it touches from its earliest touched
-    date on. That covers revisions, late dates, erasing nulls and a moved end of the warm-up.
-    """
+    """Append arriving observations to the history, and keep the mart equal to a full rebuild."""
     stored = warehouse.table("series_history").create()
-    mart = warehouse.table("regime_feature_mart").create()
+    warehouse.table("regime_feature_mart").create()
 
     def update(batch: DataFrame, label: str) -> None:
-        if mart.has_label(label):
-            return
-        arrived = stored.append_once(batch, label)
-        touched = arrived.groupBy("market_id").agg(F.min("obs_date").alias("since"))
-        touched = materialize(touched, "touched-markets")
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "market_id").where(F.col("obs_date") >= F.col("since"))
-
-        aligned = staging.aligned_series(stored.read()).join(touched, "market_id", "left_semi")
-        rebuilt = features.complete_vectors(aligned)
-        mart.replace(affected(rebuilt), scope=affected(mart.read()), label=label)
+        stored.append_once(batch, label)
+        catch_up_mart(warehouse)
 
     return for_each_batch(observations, update, schedule)
