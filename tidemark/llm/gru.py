@@ -43,14 +43,18 @@ def probabilities(weights: Weights, windows: np.ndarray) -> np.ndarray:
 def loss_and_gradients(
     weights: Weights, windows: np.ndarray, classes: np.ndarray
 ) -> tuple[float, Weights]:
-    """The mean cross-entropy over all bytes, and its gradients by backpropagation through time."""
+    """The cross-entropy per byte, averaged over windows, and its gradients.
+
+    They are found by backpropagation through time.
+    """
     rows, trace = _input_rows(windows), []
     states = _run(weights, rows, trace)
     errors, is_byte = _label(weights, states, windows), windows != PAD
     own = slice(None), classes, np.arange(len(classes))
-    loss = -np.log(errors[own][is_byte] + 1e-30).mean()
+    shares = is_byte / is_byte.sum(axis=0) / len(classes)
+    loss = -(shares * np.log(errors[own] + 1e-30)).sum()
     errors[own] -= is_byte
-    errors /= is_byte.sum()
+    errors *= shares[:, None]
 
     by_direction = np.stack([errors, errors[::-1]], axis=1)
     from_labels = by_direction.swapaxes(2, 3) @ weights.outputs
@@ -86,13 +90,18 @@ def train(
     batch: int = 64,
     rate: float = 0.03,
 ) -> Weights:
-    """Fit by Adam, at a rate that falls to nothing, on seeded batches of labelled windows."""
+    """Fit by Adam, at a rate that falls to nothing, on seeded batches of labelled windows.
+
+    A quarter of each batch is cut short, so that the network also learns to judge a word or two.
+    """
     random = np.random.default_rng(0)
     weights = initial_weights(units, classes.max() + 1, random)
     means, squares = ([np.zeros_like(values) for values in weights] for _ in range(2))
     for update in range(1, updates + 1):
         chosen = random.integers(len(classes), size=batch)
-        _, gradients = loss_and_gradients(weights, windows[:, chosen], classes[chosen])
+        lengths = np.where(np.arange(batch) % 4, len(windows), random.integers(4, 20, batch))
+        shown = np.where(np.arange(len(windows))[:, None] < lengths, windows[:, chosen], PAD)
+        _, gradients = loss_and_gradients(weights, shown, classes[chosen])
         norm = np.sqrt(sum((gradient**2).sum() for gradient in gradients))
         step = rate * (1 - (update - 1) / updates) * np.sqrt(1 - 0.99**update) / (1 - 0.9**update)
         for values, gradient, mean, square in zip(weights, gradients, means, squares):
