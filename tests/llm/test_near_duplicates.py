@@ -10,7 +10,7 @@ import pytest
 from tests.building import read_rows
 from tests.comparing import assert_rows
 from tests.llm import corpus
-from tidemark.llm import minhash, queries
+from tidemark.llm import minhash, near_duplicates, queries
 from tidemark.llm.components import connected_components
 from tidemark.llm.near_duplicates import keep_one_of_each, near_duplicate_components
 
@@ -74,6 +74,19 @@ def test_large_groups_around_the_threshold(frame, block_bytes):
     assert_rows(found.drop("n_rows"), all_pairs(rows, 4))
 
 
+def test_a_long_chain_is_compared_by_bucket_and_loses_no_link(frame, monkeypatch):
+    chosen, choose = [], near_duplicates.comparison_groups
+    monkeypatch.setattr(
+        near_duplicates, "comparison_groups", lambda *a: chosen.append(choose(*a)) or chosen[0]
+    )
+    # Each text overlaps the one before by 0.81, but every fortieth by only 0.78.
+    stream, starts = corpus.words(4200, 3), [10 * n + 2 * (n // 40) for n in range(400)]
+    rows = [(n, " ".join(stream[start : start + 100])) for n, start in enumerate(starts)]
+    found = near_duplicate_components(frame(corpus.DOCUMENTS, rows), words=4, block_bytes=30_000)
+    assert_rows(found["doc_id", "component_id"], [(n, n - n % 40) for n in range(400)])
+    assert chosen[0].groupBy("group").count().agg({"count": "max"}).first()[0] <= 10
+
+
 def test_repeated_and_missing_ids(frame):
     rows = [(1, "a b"), (1, "a b"), (2, "c d"), (3, "a b"), (3, "c d"), (4, None), (4, None)]
     docs = corpus.with_clashing_columns(frame(corpus.DOCUMENTS, [*rows, (5, ""), (None, "a b")]))

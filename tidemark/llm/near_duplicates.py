@@ -4,7 +4,8 @@
    equal sets collapse into one before anything else is done.
 2. Within each band's buckets, bit counts of the signatures rule pairs out. The pairs that are
    left connect documents into candidate clusters.
-3. The texts of each cluster are brought together once, and compared exactly.
+3. The texts of each cluster are brought together once, and compared exactly. A cluster that is
+   huge but loosely knit, such as a long chain, is compared bucket by bucket instead.
 
 Both comparisons go through `linking.spanning_links`, so no bucket or cluster is capped or held by
 one task. A pair right at the threshold is overlooked about once in 100,000 times or less.
@@ -66,9 +67,13 @@ def near_duplicate_components(
     distinct = materialize(by_set, "sets")
     copies = lookup(with_words.select("digest", "doc_id"), distinct["digest", "node"], ["digest"])
 
-    clusters = _candidate_clusters(distinct, threshold, block_bytes)
+    buckets = distinct.select("node", F.explode("bands").alias("group"))
+    buckets = with_group_sizes(buckets.withColumn("weight", F.lit(_ROW_WEIGHT)))
+    buckets = materialize(buckets, "buckets")
+    clusters = _candidate_clusters(buckets, distinct, threshold, block_bytes)
+    candidates = _with_texts(comparison_groups(clusters, buckets, block_bytes), texts)
     compare = partial(minhash.compare_texts, words=words, threshold=threshold)
-    confirmed = spanning_links(_cluster_texts(texts, clusters), compare, block_bytes)
+    confirmed = spanning_links(candidates, compare, block_bytes)
     roots = connected_components(confirmed.union(copies.select("doc_id", "node")))
 
     sizes = [F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")]
@@ -118,21 +123,38 @@ def _signatures(
         )
 
 
-def _candidate_clusters(distinct: DataFrame, threshold: float, block_bytes: int) -> DataFrame:
-    """Each `node` that may have a near duplicate, with its cluster as `group`."""
-    buckets = distinct.select("node", F.explode("bands").alias("group"))
-    # Most buckets hold one document, so signatures are fetched only after those have gone.
-    shared = with_group_sizes(buckets.withColumn("weight", F.lit(_ROW_WEIGHT)))
+def _candidate_clusters(
+    buckets: DataFrame, distinct: DataFrame, threshold: float, block_bytes: int
+) -> DataFrame:
+    """Each `node` that may have a near duplicate, with its `cluster`."""
+    # Most buckets hold one document, so signatures are fetched only now that those have gone.
     sketches = distinct.selectExpr("node", "sketch as payload")
-    members = shared.join(sketches, "node").withColumn("draw", F.xxhash64("node"))
+    members = buckets.join(sketches, "node").withColumn("draw", F.xxhash64("node"))
     compare = partial(minhash.compare_sketches, threshold=threshold)
     roots = connected_components(spanning_links(members, compare, block_bytes))
-    return roots.union(roots.selectExpr("root as node", "root").distinct()).toDF("node", "group")
+    return roots.selectExpr("explode(array(node, root)) as node", "root as cluster").distinct()
 
 
-def _cluster_texts(texts: DataFrame, clusters: DataFrame) -> DataFrame:
-    flagged = screened(texts, F.col("doc_id"), clusters.select("node"), "flagged").where("flagged")
-    members = flagged.join(clusters, F.col("doc_id") == F.col("node")).select(
+def comparison_groups(clusters: DataFrame, buckets: DataFrame, block_bytes: int) -> DataFrame:
+    """Each candidate `node` with a `group` to compare it in: its cluster, or each of its buckets.
+
+    Either way it meets all its candidates. At worst, a text is copied once for every block of
+    every group that it is in, and each cluster goes the way on which that is less.
+    """
+    copies = F.sum(F.ceil(F.col("group_weight") / block_bytes)).alias("copies")
+    members = materialize(clusters.join(buckets.groupBy("node").agg(copies), "node"), "clusters")
+    is_loose = F.avg("copies") < F.count("*") * _ROW_WEIGHT / block_bytes
+    loose = members.groupBy("cluster").agg(is_loose.alias("loose")).where("loose")
+    if not loose.count():
+        return members.selectExpr("node", "cluster as group")
+    members = lookup(members, loose, ["cluster"], "left")
+    by_bucket = buckets.join(members.where("loose"), "node", "left_semi").select("node", "group")
+    return by_bucket.union(members.where("loose is null").select("node", "cluster"))
+
+
+def _with_texts(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    flagged = screened(texts, F.col("doc_id"), groups.select("node"), "flagged").where("flagged")
+    members = flagged.join(groups, F.col("doc_id") == F.col("node")).select(
         "group",
         "node",
         F.col("text").alias("payload"),
