@@ -71,7 +71,7 @@ def near_duplicate_components(
     buckets = with_group_sizes(buckets.withColumn("weight", F.lit(_ROW_WEIGHT)))
     buckets = materialize(buckets, "buckets")
     clusters = _candidate_clusters(buckets, distinct, threshold, block_bytes)
-    candidates = _with_texts(comparison_groups(clusters, buckets, block_bytes), texts)
+    candidates = _with_texts(comparison_groups(clusters, buckets, block_bytes), texts, block_bytes)
     compare = partial(minhash.compare_texts, words=words, threshold=threshold)
     confirmed = spanning_links(candidates, compare, block_bytes)
     roots = connected_components(confirmed.union(copies.select("doc_id", "node")))
@@ -152,13 +152,14 @@ def comparison_groups(clusters: DataFrame, buckets: DataFrame, block_bytes: int)
     return by_bucket.union(members.where("loose is null").select("node", "cluster"))
 
 
-def _with_texts(groups: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_texts(groups: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     flagged = screened(texts, F.col("doc_id"), groups.select("node"), "flagged").where("flagged")
     members = flagged.join(groups, F.col("doc_id") == F.col("node")).select(
         "group",
         "node",
         F.col("text").alias("payload"),
-        (F.octet_length("text").cast("long") + _ROW_WEIGHT).alias("weight"),
+        # A text can't be split, so one that is longer than a block still counts as one block.
+        F.least(F.octet_length("text") + _ROW_WEIGHT, F.lit(block_bytes)).alias("weight"),
         F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
     )
     return with_group_sizes(materialize(members, "candidates"))
