@@ -12,7 +12,8 @@ from tidemark.llm import neighbours, queries, vectors
 from tidemark.llm.embedding_duplicates import embedding_components
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
+LONGER = [1.0, 1.0, 0.0]
 
 
 def clustered(count: int, clusters: int, noise: float, dimensions: int = 12) -> np.ndarray:
@@ -56,7 +57,7 @@ def test_clusters_of_unequal_lengths_with_a_hot_vector_are_pruned_and_split(fram
 
 def test_searching_odd_rows(frame):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
-    rows = frame(EMBEDDINGS, [*usable, (None, [9.0, 9.0]), *enumerate(UNUSABLE, 10)])
+    rows = frame(EMBEDDINGS, [*usable, (None, [9.0, 9.0]), *enumerate([*UNUSABLE, LONGER], 10)])
     rows = corpus.with_clashing_columns(rows).selectExpr("*", "0 as vector", "0 as lists")
     index = neighbours.build_index(rows)
     found = neighbours.search(index, rows.where("vec_id = 1 or vec_id > 4 or vec_id is null"), 20)
@@ -93,9 +94,11 @@ def test_deduplicating_odd_rows(frame):
     same = [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (4, None), (5, None), (None, "a")]
     rows = [(vec_id, [1.0, 1.0], label) for vec_id, label in same] + [(6, [3.0, 3.1], "a")]
     rows += [(vec_id, vector, "a") for vec_id, vector in enumerate(UNUSABLE * 2, 10)]
+    rows += [(30, LONGER, "a"), (31, LONGER, "a")]
     embeddings = corpus.with_clashing_columns(frame(f"{EMBEDDINGS}, kind string", rows))
     linked = [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), (6, 3, 1, False)]
-    alone = [(vec_id, 0, vec_id, True) for vec_id in [3, 4, 5, None, *range(10, 24)]]
+    linked += [(30, 1, 30, True), (31, 1, 30, False)]
+    alone = [(vec_id, 0, vec_id, True) for vec_id in [3, 4, 5, None, *range(10, 22)]]
     assert_rows(embedding_components(embeddings, label_col="kind"), linked + alone)
     assert_rows(embedding_components(embeddings.limit(0)), [])
 

@@ -45,16 +45,17 @@ def embedding_components(
     label, and at most one for every eight sampled. They affect only the cost. Equal vectors are
     compared once, and a cell of any size is compared in tiles of `block_rows` by `block_rows`.
 
-    A vector that is null, empty, zero, holds a null or non-finite number or isn't of the commonest
-    length has no links. Nor has a row with a null id; it is kept, with a null component. Repeated
-    rows link to each other, and rows with one id share a component. Other columns are ignored, and
-    an empty table gives no rows.
+    A vector that is null, empty, zero or holds a null or non-finite number has no links. Nor has a
+    row with a null id; it is kept, with a null component. Only vectors of equal length are
+    compared. Repeated rows link to each other, and rows with one id share a component. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"A cosine lies between -1 and 1, unlike {threshold}")
     label = named(label_col) if label_col else F.lit(0)
     rows = vectors.id_and_vector(embeddings, id_col, vector_col, label.alias("label"))
-    comparable = vectors.is_usable(vectors.common_length(rows)[0]) & F.col("label").isNotNull()
+    rows = rows.withColumn("label", F.struct("label", F.array_size("vector").alias("length")))
+    comparable = vectors.is_usable() & F.col("label.label").isNotNull()
     halves = [F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("upper", "lower")]
     rows = rows.withColumn("digest", F.when(comparable, F.struct(*halves)))
 
@@ -78,15 +79,19 @@ def embedding_components(
 
 
 def _fit_cells(distinct: DataFrame, cell_rows: int, sample_rows: int) -> np.ndarray:
-    total, largest = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
+    """Centroids for the vectors of the commonest length."""
+    lengths = distinct.groupBy("label").count().groupBy("label.length")
+    lengths = lengths.agg(F.sum("count").alias("total"), F.max("count"))
+    if not (commonest := lengths.orderBy(F.desc("total")).first()):
         return np.zeros((0, 0))
-    sample = vectors.directions(vectors.sample_matrix(distinct, total, sample_rows))
+    length, total, largest = commonest
+    usual = distinct.where(F.col("label.length") == length)
+    sample = vectors.directions(vectors.sample_matrix(usual, total, sample_rows))
     return vectors.spherical_kmeans(sample, math.ceil(min(largest / cell_rows, len(sample) / 8)))
 
 
 def _with_cells(distinct: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
-    """Add `cells`: a vector's own cell, followed by those that it visits."""
+    """Add `cells`: a vector's own cell, then those it visits. Unusual lengths have one cell."""
     half_link = math.sqrt(2 - 2 * threshold) / 2
     shared = distinct.sparkSession.sparkContext.broadcast(centroids)
 
@@ -106,7 +111,9 @@ def _with_cells(distinct: DataFrame, centroids: np.ndarray, threshold: float) ->
         return pa.concat_arrays([cells_of(points[block]) for block in blocks])
 
     cells = F.arrow_udf(assign, "array<int>")("vector")
-    return materialize(distinct.withColumn("cells", cells), "cells")
+    is_usual = F.col("label.length") == centroids.shape[1]
+    unusual = distinct.where(~is_usual).withColumn("cells", F.lit([0]))
+    return materialize(distinct.where(is_usual).withColumn("cells", cells).union(unusual), "cells")
 
 
 def _compare_in_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
