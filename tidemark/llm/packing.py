@@ -28,15 +28,17 @@ def pack_sequences(
     *,
     end_id: int,
     capacity: int = 1024,
+    pad_id: int | None = None,
     pool_pieces: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per sequence of at most `capacity` ids: `sequence_id`, `n_tokens`, `ids`, `pieces`.
 
-    `ids` holds little-endian unsigned 32-bit integers, without padding. Each of the `pieces` has
-    its `doc_id`, its `start` in that document, its `length`, the document's `doc_tokens` and its
-    `offset` in the sequence. Every id of a document, `end_id` included, lies in exactly one piece.
+    `ids` holds little-endian unsigned 32-bit integers, filled up to `capacity` with `pad_id` if one
+    is given. Each of the `pieces` has its `doc_id`, its `start` in that document, its `length`, the
+    document's `doc_tokens` and its `offset` in the sequence. Every id of a document, `end_id`
+    included, lies in exactly one piece.
 
     A document that fits a sequence is never cut. A longer one fills whole sequences, and its tail
     is cut into a half, a quarter and an eighth of one, as far as it holds them, and a rest: without
@@ -62,6 +64,9 @@ def pack_sequences(
             yield _sequences(pool, capacity)
 
     sequences = id_and_text(docs, id_col, text_col).mapInArrow(pack, _SEQUENCES)
+    if pad_id is not None:
+        padding = F.lit(pad_id.to_bytes(4, "little"))
+        sequences = sequences.withColumn("ids", F.rpad("ids", 4 * capacity, padding))
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
