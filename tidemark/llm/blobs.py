@@ -11,7 +11,7 @@ from pyarrow import fs
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:(//)?", "", uri)
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def create(uri: str) -> pa.NativeFile:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -43,8 +43,6 @@ _INDEX = np.dtype(
 _FILES = "file string, first_id long, last_id long, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
-# A dictionary helps most at the start of a frame, so it is trained on this much of each sample.
-_SAMPLE_CHARACTERS = 2048
 _READ_TOKENS = 1 << 20
 
 
@@ -55,6 +53,7 @@ def write_token_store(
     *,
     end_id: int,
     sample_documents: int = 1024,
+    sample_characters: int = 2048,
     dictionary_bytes: int = 64 << 10,
     file_tokens: int = 1 << 26,
     level: int = 3,
@@ -63,9 +62,10 @@ def write_token_store(
 ) -> None:
     """Encode whole texts, each followed by `end_id`, into a new store, in ascending id order.
 
-    The dictionary is trained on at most `sample_documents`; it stays empty if they are too few to
-    learn from. One range shuffle orders the documents, and each task then streams its own into
-    files of about `file_tokens`.
+    A dictionary helps most at the start of a frame, so it is trained on the first
+    `sample_characters` of at most `sample_documents`. It stays empty if they are too few to learn
+    from. One range shuffle orders the documents, and each task then streams its own into files of
+    about `file_tokens`.
 
     A null or empty text is the one id `end_id`. Null ids come first. Rows with one id are all
     kept, ordered by a hash of their texts. Other columns are ignored, and an empty table gives an
@@ -86,7 +86,10 @@ def write_token_store(
             serialized = arrays.binary_array(ids.astype(f"<u{id_bytes}"), offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": serialized})
 
-    dictionary = _train_dictionary(texts, serialize, sample_documents, dictionary_bytes)
+    openings = texts.withColumn("text", F.substring("text", 1, sample_characters))
+    sample = bounded_sample(openings, texts.count(), sample_documents)
+    samples = sample.mapInArrow(serialize, "doc_id long, ids binary").toArrow()["ids"]
+    dictionary = _train_dictionary(samples.to_pylist(), dictionary_bytes)
     with blobs.create(f"{folder}/{hashlib.sha256(dictionary).hexdigest()}.zdict") as file:
         file.write(dictionary)
 
@@ -127,12 +130,9 @@ def read_token_store(
     return manifest.repartition(task_count(spark)).mapInArrow(read, _DOCUMENTS)
 
 
-def _train_dictionary(texts: DataFrame, serialize: Callable, documents: int, size: int) -> bytes:
-    openings = texts.withColumn("text", F.substring("text", 1, _SAMPLE_CHARACTERS))
-    sample = bounded_sample(openings, texts.count(), documents)
-    serialized = sample.mapInArrow(serialize, "doc_id long, ids binary").toArrow()["ids"]
+def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, serialized.to_pylist(), k=256, d=8).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
         return b""
 
