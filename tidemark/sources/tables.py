@@ -189,10 +189,15 @@ class Table:
         return [f"{folder}/{n}" for n in files.names_in(self.spark, path) if n.startswith("part=")]
 
     def _without(self, live: _Live, keys: DataFrame, folder: str) -> _Live:
-        key = list(self.spec.replace_key)
-        if self.spec.partition.column not in key:
+        """What is live once the partitions that hold `keys` are rewritten without their rows."""
+        key, partition = list(self.spec.replace_key), self.spec.partition
+        keys = keys.select(key).distinct()
+        if partition.column not in key:
             return _Live(self._store(self._read(live).join(keys, key, "left_anti"), folder), None)
-        parts = self.parts_of(self._read(live, self.parts_of(keys)).join(keys, key, "left_semi"))
+        parts = self.parts_of(keys)
+        if not partition.is_named_by_value:
+            # Most dates that a stream brings are new, and then nothing has to be rewritten.
+            parts = self.parts_of(self._read(live, parts).join(keys, key, "left_semi"))
         folders = [each for each in live.folders if _part(each) not in parts]
         if parts:
             folders += self._store(self._read(live, parts).join(keys, key, "left_anti"), folder)
