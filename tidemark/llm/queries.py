@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import language_id, neighbours, packing, secret_scan, sharding, token_store
 from tidemark.llm.embedding_duplicates import embedding_components
 from tidemark.llm.near_duplicates import near_duplicate_components
-from tidemark.llm.sentence_pieces import decode_pieces, encode_pieces
+from tidemark.llm.sentence_pieces import encode_and_verify
 from tidemark.llm.tokenizing import vocabulary_path
 from tidemark.sources.scratch import scratch_path
 
@@ -30,13 +30,9 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = vocabulary_path(PIECE_MODEL)
-    encoded = read_documents(spark, sf_dir).select(
-        "doc_id", "text", encode_pieces(spark, "text", model).alias("ids")
-    )
-    restored = decode_pieces(spark, "ids", model) == F.coalesce("text", F.lit(""))
-    n_pieces = F.size("ids").cast("long").alias("n_pieces")
-    return encoded.select("doc_id", "ids", n_pieces, restored.alias("round_trips"))
+    pieces = encode_and_verify(spark, "text", vocabulary_path(PIECE_MODEL))
+    encoded = read_documents(spark, sf_dir).select("doc_id", pieces.alias("pieces"))
+    return encoded.selectExpr("doc_id", "pieces.*", "bigint(size(pieces.ids)) as n_pieces")
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

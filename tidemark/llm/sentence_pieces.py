@@ -6,6 +6,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -48,6 +49,22 @@ def decode_pieces(spark: SparkSession, ids: ColumnOrName, model_path: str) -> Co
     return F.arrow_udf(decode, "string")(as_column(ids).cast("array<int>"))
 
 
+def encode_and_verify(spark: SparkSession, text: ColumnOrName, model_path: str) -> Column:
+    """A struct of a text's `ids` and `round_trips`: whether decoding them gives the text back.
+
+    It equals `decode_pieces` after `encode_pieces`, but takes one Python worker rather than two.
+    """
+    codec = per_worker(spark, model_path, lambda model: (_Encoder(model), _Decoder(model)))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codec()
+        ids = encoder.encode(texts)
+        restored = pc.equal(decoder.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, restored], ["ids", "round_trips"])
+
+    return over_texts(text, encode, "ids array<int>, round_trips boolean")
+
+
 class _Encoder:
     def __init__(self, model: bytes):
         self.lattice = PieceLattice(model)
