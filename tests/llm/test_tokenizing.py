@@ -55,12 +55,12 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts():
 
 
 def test_the_word_cache_stays_bounded(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 8)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 100)
     cache = WordCache(lambda words: [[ord(word)] for word in words])
     data = np.frombuffer(b"abcdefghijklmnopabc", np.uint8)
     for _ in range(2):
         ids, _ = cache.encode(data, np.array([0, len(data)]), np.ones(len(data), bool))
-        assert ids.tolist() == data.tolist() and len(cache.known) <= 8
+        assert ids.tolist() == data.tolist() and len(cache.words) <= 8
 
 
 # Appending a second trainer specification with only the model type overrides that field.

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # How much text a task works on at once. Its working memory is a small multiple of this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

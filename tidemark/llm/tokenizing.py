@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemark.llm.arrays import as_list, binary_array, flat_bytes
+from tidemark.llm.arrays import as_list, binary_array, flat_bytes, offsets_of
 
 Built = TypeVar("Built")
 
-# A worker remembers this many words of at most this many bytes, in about 90 MB.
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 40
+# What a worker remembers of words and their ids: some 600,000 words.
+_CACHE_BYTES = 20 << 20
 
 _WORDS_PER_CALL = 2048
 
@@ -70,11 +71,16 @@ def per_worker(
 
 
 class WordCache:
-    """Encodes texts word by word, and passes only words that it doesn't know to `encode_words`."""
+    """Encodes texts word by word, and passes only words that it doesn't know to `encode_words`.
+
+    Known words and their ids lie in flat arrays, at a third of a dictionary's size. A sorted index
+    of hashes finds a word's place, where the word itself is then compared.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
         self.encode_words = encode_words
-        self.known: dict[bytes, bytes] = {}
+        self.words, self.ids = pa.array([b""]), pa.array([b""])
+        self.hashes, self.places = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
 
     def encode(
         self, data: np.ndarray, offsets: np.ndarray, is_start: np.ndarray
@@ -84,24 +90,43 @@ class WordCache:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = binary_array(data, starts).dictionary_encode()
-        distinct = pa.array(self._look_up(as_list(words.dictionary)), pa.large_binary())
-        id_bytes, word_offsets = flat_bytes(distinct.take(words.indices))
+        id_bytes, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return id_bytes.view(np.uint32), word_offsets[np.searchsorted(starts, offsets)] // 4
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        new_words = [words[index].decode(errors="replace") for index in missing]
-        for index, ids in zip(missing, self.encode_words(new_words)):
-            found[index] = array("I", ids).tobytes()
-            if len(words[index]) <= _CACHED_WORD_BYTES:
-                self.known[words[index]] = found[index]
-        # Frequent words turn up early, so it is the newest entries that make room.
-        if len(self.known) > _CACHED_WORDS:
-            for _ in range(len(self.known) - _CACHED_WORDS * 3 // 4):
-                self.known.popitem()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(words)), np.uint64, len(words))
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self.hashes, hashes)
+        places = self.places[slots]
+        is_new = np.asarray(pc.not_equal(self.words.take(places), words))
+        places[is_new] = len(self.words) + np.arange(is_new.sum())
+        self._learn(words.filter(is_new))
+        self.hashes = np.insert(self.hashes, slots[is_new], hashes[is_new])
+        self.places = np.insert(self.places, slots[is_new], places[is_new])
+
+        places[order] = places.copy()
+        found = self.ids.take(places)
+        while self.words.nbytes + self.ids.nbytes > _CACHE_BYTES:
+            self._forget_newest()
+        # Arrow's allocator would hold on to the arrays' earlier copies.
+        pa.default_memory_pool().release_unused()
         return found
 
+    def _learn(self, words: pa.Array) -> None:
+        encoded = self.encode_words([word.decode(errors="replace") for word in as_list(words)])
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        offsets = offsets_of([len(own) for own in encoded])
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = pa.concat_arrays([self.ids, binary_array(ids, offsets)])
+
+    def _forget_newest(self) -> None:
+        """Frequent words turn up early, so it is the newest eighth that makes room."""
+        count = len(self.words) * 7 // 8
+        kept = self.places < count
+        self.words, self.ids = self.words[:count], self.ids[:count]
+        self.hashes, self.places = self.hashes[kept], self.places[kept]
+
 
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Marks bytes before which a text can be cut without changing its ids.
