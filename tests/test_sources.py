@@ -1,6 +1,7 @@
 """Tables, landed files and scratch space."""
 
 import logging
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 from tests.building import at, columns_of
 from tests.comparing import assert_rows
 from tidemark.schemas import Partition, TableSpec
+from tidemark.session import together
 from tidemark.sources import files, landing, scratch
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import Warehouse, read_table
@@ -160,6 +162,22 @@ def test_a_step_takes_only_its_own_scratch_with_it(spark):
     assert scratch.materialize(lasting, "later").count() == 3
 
 
+def test_steps_that_run_together_keep_their_callers_context_and_all_end(spark):
+    def context(name: str) -> tuple[str, str]:
+        spark.sparkContext.setLocalProperty("step", name)
+        both_started.wait(30)
+        return spark.sparkContext.getLocalProperty("step"), scratch.scratch_path(spark, "x")[:-12]
+
+    both_started, ended = threading.Barrier(2), []
+    with scratch.short_lived(spark):
+        folder = scratch.scratch_path(spark, "x")[:-12]
+        found = together(spark, lambda: context("a"), lambda: context("b"))
+    assert found == [("a", folder), ("b", folder)]
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,6 +10,7 @@ from tidemark.operators import scaling
 from tidemark.quality import report
 from tidemark.quality.feature_checks import FEATURE_CHECKS
 from tidemark.series import features, staging
+from tidemark.session import together
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -44,10 +45,15 @@ def build_and_check(warehouse: Warehouse) -> Build:
     history = warehouse.require("series_history")
     tallies = [report.tally(FEATURE_CHECKS, "series_history")]
     aligned = staging.aligned_series(history, tallies=tallies).repartition("market_id").persist()
+    table = warehouse.table("regime_feature_mart")
     try:
-        layers = features.layers(aligned)
-        vectors = features.complete_vectors(aligned)
-        mart = warehouse.table("regime_feature_mart").overwrite(vectors, "build")
+        layers, mart, _ = together(
+            warehouse.spark,
+            lambda: features.layers(aligned),
+            lambda: table.overwrite(features.complete_vectors(aligned), "build"),
+            # Staging starts while the two long plans above are still being built.
+            aligned.count,
+        )
         relations = {"series_history": aligned, **layers, "regime_feature_mart": mart}
         graded = report.run_checks(relations, FEATURE_CHECKS, features.MARKET)
         results = warehouse.table("check_results").overwrite(graded, "build")

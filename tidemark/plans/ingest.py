@@ -13,6 +13,7 @@ from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
 from tidemark.series import history, pulls, runs
 from tidemark.series.pulls import PullRules
+from tidemark.session import together
 from tidemark.sources.landing import read_landed
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
@@ -63,13 +64,21 @@ def ingest(
     log = warehouse.table("ingestion_log").create()
     label, logged = batch or log.next_label("load"), log.written()
     closed = logged.selectExpr("market_id", "run_at as pulled_at").distinct() if batch else None
+
+    def gate(tally: DataFrame) -> DataFrame:
+        verdicts = pulls.verdicts(pulls.pulled_days(tally, rules), rules)
+        return materialize(runs.run_outcomes(verdicts, pulls.delivery_faults(tally)), "outcomes")
+
     try:
-        marks = refresh_marks(warehouse)
-        tally = materialize(pulls.tally_lines(lines, catalog, closed=closed), "pulled-days")
-        reports.report_rejected(warehouse, tally)
+        marks, tally = together(
+            warehouse.spark,
+            lambda: refresh_marks(warehouse),
+            lambda: materialize(pulls.tally_lines(lines, catalog, closed=closed), "pulled-days"),
+        )
+        outcomes, _ = together(
+            warehouse.spark, lambda: gate(tally), lambda: reports.report_rejected(warehouse, tally)
+        )
         days = pulls.pulled_days(tally, rules)
-        outcomes = runs.run_outcomes(pulls.verdicts(days, rules), pulls.delivery_faults(tally))
-        outcomes = materialize(outcomes, "run-outcomes")
         stored.append(runs.new_observations(pulls.observations(days), outcomes, marks), label)
     except Exception as error:
         log.append(runs.audit_rows(_died(catalog, error), stored.read([]), catalog), "died")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.arithmetic import zero_if_null
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
-from tidemark.plans.build import build_and_check, build_mart
+from tidemark.plans.build import build_and_check
 from tidemark.plans.ingest import backfill, ingest
-from tidemark.plans.score import score
+from tidemark.plans.score import build_and_score, score, starting_point
 from tidemark.plans.train import train, untrained_markets
 from tidemark.regimes import diagnostics, inference, registry, sequences
 from tidemark.regimes.training import TrainingRules
 from tidemark.series import features, history, runs, staging
+from tidemark.session import together
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
@@ -70,10 +72,13 @@ def daily_refresh(warehouse: Warehouse, lines: DataFrame) -> DailyRefresh:
 
     It never retrains, so labels stay comparable from one day to the next.
     """
-    prepared = prepare(warehouse, lines)
-    scored = score(warehouse, prepared.mart, reported=prepared.stopped_markets)
-    alerts = reports.report_shifts(warehouse, scored.recent, leave_out=prepared.stopped_markets)
-    return DailyRefresh(scored.written, alerts, prepared.stopped_markets)
+    prepared, start = together(
+        warehouse.spark, lambda: prepare(warehouse, lines), lambda: starting_point(warehouse)
+    )
+    stopped = prepared.stopped_markets
+    alert = partial(reports.report_shifts, warehouse, leave_out=stopped)
+    scored = score(warehouse, prepared.mart, start=start, reported=stopped, alert=alert)
+    return DailyRefresh(scored.written, scored.alerts, stopped)
 
 
 def backfill_and_rescore(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def backfill_and_rescore(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """
     old_history = warehouse.read("series_history")
     backfill(warehouse, archive)
-    after = score(warehouse, build_mart(warehouse), full_refresh=True).written.drop("scored_at")
+    after = build_and_score(warehouse, full_refresh=True).drop("scored_at")
 
     pulls = history.backfill_pulls(archive, warehouse.read("series_catalog"))
     touched = materialize(pulls.select("market_id").distinct(), "backfilled-markets")
@@ -119,11 +124,11 @@ def retrain(
     reported = untrained_markets(mart, models, rules)
     if stopped is not None:
         reported = reported.unionByName(stopped)
-    scored = score(warehouse, retrained, full_refresh=rescore_history, reported=reported)
-    alerts = reports.report_shifts(warehouse, scored.recent) if alert else None
+    shifts = partial(reports.report_shifts, warehouse) if alert else None
+    scored = score(warehouse, retrained, rescore_history, reported=reported, alert=shifts)
     summary = moment_literal(utc_now()).alias("finished_at"), F.count("*").alias("n_models")
     finished.append(models.agg(*summary), label)
-    return Retraining(models, scored.written, alerts)
+    return Retraining(models, scored.written, scored.alerts)
 
 
 def ingest_and_retrain(

@@ -53,15 +53,20 @@ def known_markets(warehouse: Warehouse, *others: DataFrame) -> DataFrame:
 
 
 def report_unscored(
-    warehouse: Warehouse, expected: DataFrame, mart: DataFrame, models: DataFrame
+    warehouse: Warehouse,
+    known: DataFrame,
+    mart: DataFrame,
+    models: DataFrame,
+    reported: DataFrame | None = None,
 ) -> None:
-    """Add the `expected` markets that lack a usable model or mart rows to `skipped_markets`."""
-    sources = {"expected": expected, "has_rows": mart, "has_model": models}
-    marked = [rows.select("market_id", F.lit(True).alias(name)) for name, rows in sources.items()]
-    facts = union_all(marked).groupBy("market_id").agg(*(F.max(n).alias(n) for n in sources))
-    reason = F.when(F.isnull("has_model"), NO_USABLE_MODEL).when(F.isnull("has_rows"), NO_MART_ROWS)
-    unscored = facts.where("expected").select("market_id", reason.alias("reason")).dropna()
-    report_skipped(warehouse, unscored)
+    """Add the markets without a usable model or mart rows to `skipped_markets`, but not twice."""
+    sources = {"known": known, "has_rows": mart, "has_model": models}
+    sources["reported"] = known.limit(0) if reported is None else reported
+    marked = [rows.selectExpr("market_id", f"'{name}' as fact") for name, rows in sources.items()]
+    reason = f"""case when any(fact = 'reported') then null
+        when not any(fact = 'has_model') then '{NO_USABLE_MODEL}'
+        when not any(fact = 'has_rows') then '{NO_MART_ROWS}' end as reason"""
+    report_skipped(warehouse, union_all(marked).groupBy("market_id").agg(F.expr(reason)).dropna())
 
 
 def with_streamed(warehouse: Warehouse, stored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,17 +11,40 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
+from tidemark.plans.build import build_mart
 from tidemark.regimes import inference, predictions, registry, sequences
+from tidemark.session import together
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class Scoring:
-    """The predictions written, and `recent` ones among which are each market's two newest days."""
+class StartingPoint:
+    """The models to score with and, unless all is scored again, each market's two newest days."""
+
+    models: DataFrame
+    earlier: DataFrame | None
 
+
+@dataclass(frozen=True)
+class Scoring:
     written: DataFrame
-    recent: DataFrame
+    alerts: DataFrame | None
+
+
+def _recent(warehouse: Warehouse) -> DataFrame:
+    return materialize(predictions.last_two_days(warehouse.read("prediction_history")), "recent")
+
+
+def starting_point(warehouse: Warehouse, full_refresh: bool = False) -> StartingPoint:
+    """All that scoring reads besides the mart, which can so be built in the meantime."""
+    store = warehouse.read("model_artifacts")
+    models, earlier = together(
+        warehouse.spark,
+        lambda: materialize(registry.scoring_models(store), "models"),
+        lambda: None if full_refresh else _recent(warehouse),
+    )
+    return StartingPoint(models, earlier)
 
 
 def _new_days(mart: DataFrame, models: DataFrame, stored: DataFrame) -> DataFrame:
@@ -42,31 +66,49 @@ def score(
     mart: DataFrame,
     full_refresh: bool = False,
     scored_at: datetime | None = None,
+    *,
+    start: StartingPoint | None = None,
     reported: DataFrame | None = None,
+    alert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Scoring:
     """Append predictions for the days of `mart` not yet scored, and rewrite `current_regime`.
 
     With `full_refresh`, all predictions of the scored markets are replaced instead, in one write.
     Every known market ends up scored, up to date or in `skipped_markets`, for lack of a usable
-    model or of mart rows. The `reported` markets are there already.
+    model or of mart rows; the `reported` ones are there already. The stored predictions are read
+    once, and `alert` is given a few of them that include each market's two newest days.
     """
     table = warehouse.table("prediction_history").create()
-    models = materialize(registry.scoring_models(warehouse.read("model_artifacts")), "models")
+    start = start or starting_point(warehouse, full_refresh)
     stamp = moment_literal(scored_at or utc_now())
     if full_refresh:
-        scored = inference.predict(sequences.pack(mart), models)
+        scored = inference.predict(sequences.pack(mart), start.models)
         written = table.replace(scored.withColumn("scored_at", stamp), label="score")
-        recent = materialize(predictions.last_two_days(table.read()), "recent-predictions")
+        earlier = recent = _recent(warehouse)
     else:
-        earlier = materialize(predictions.last_two_days(table.read()), "recent-predictions")
-        scored = _new_days(mart, models, earlier)
+        scored = _new_days(mart, start.models, start.earlier)
         written = table.append(scored.withColumn("scored_at", stamp), "score")
-        recent = earlier.union(written)
+        earlier, recent = start.earlier, start.earlier.union(written)
+
+    def report_unscored() -> None:
+        expected = reports.known_markets(warehouse, earlier)
+        reports.report_unscored(warehouse, expected, mart, start.models, reported)
 
-    expected = reports.known_markets(warehouse, mart, recent)
-    if reported is not None:
-        expected = expected.distinct().join(reported, "market_id", "left_anti")
-    reports.report_unscored(warehouse, expected, mart, models)
     recent = reports.with_streamed(warehouse, recent)
-    reports.report_current_regime(warehouse, recent)
-    return Scoring(written, recent)
+    alerts, *_ = together(
+        warehouse.spark,
+        lambda: alert(recent) if alert else None,
+        lambda: reports.report_current_regime(warehouse, recent),
+        report_unscored,
+    )
+    return Scoring(written, alerts)
+
+
+def build_and_score(warehouse: Warehouse, full_refresh: bool = False) -> DataFrame:
+    """Rebuild the mart and `score` it; return the predictions written."""
+    mart, start = together(
+        warehouse.spark,
+        lambda: build_mart(warehouse),
+        lambda: starting_point(warehouse, full_refresh),
+    )
+    return score(warehouse, mart, full_refresh, start=start).written

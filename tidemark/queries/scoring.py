@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import refresh
 from tidemark.plans.build import build_mart
-from tidemark.plans.score import score
+from tidemark.plans.score import build_and_score
 from tidemark.queries._inputs import mart_rows
 from tidemark.regimes import diagnostics, inference, registry
 from tidemark.regimes.sequences import pack
@@ -22,13 +22,13 @@ def _sequences_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def score_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore all history with each market's newest model; return the rows that replace the old."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return score(warehouse, build_mart(warehouse), full_refresh=True).written.drop("scored_at")
+    return build_and_score(warehouse, full_refresh=True).drop("scored_at")
 
 
 def score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the days after each market's newest prediction; return the appended rows."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return score(warehouse, build_mart(warehouse)).written.drop("scored_at")
+    return build_and_score(warehouse).drop("scored_at")
 
 
 def hmm_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:

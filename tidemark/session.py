@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _FIXED_SETTINGS = {
@@ -45,3 +49,15 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """How many tasks to use for a stage whose work is far larger than its shuffled bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, whose Spark jobs share the cluster instead of queueing.
+
+    All steps end before this returns, even if one fails. No two may write to the same table.
+    """
+    # Wrapped one by one, so that each thread has its own copy of the caller's job properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]

@@ -71,7 +71,7 @@ class Warehouse:
             base = f"{self.base or self.root}/{name}.parquet"
             found = files.exists(self.spark, base)
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.root}/{name}", TABLES[name])
+            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", TABLES[name]))
         self._tables[name].base = base if found else None
         return self._tables[name]
 
