@@ -67,6 +67,20 @@ def test_searching_odd_rows(frame):
     assert_rows(neighbours.search(neighbours.build_index(alone), alone, 5), [])
 
 
+def test_a_few_rows_repeated_far_beyond_the_samples_are_searched_like_single_ones(frame):
+    rows = frame(EMBEDDINGS, [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [-1.0, 1.0])] * 5000)
+    index = neighbours.build_index(rows, sample_rows=8)
+    found = neighbours.search(index, rows.where("vec_id = 1"), 5, tuning_queries=1)
+    assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, -1.0)])
+
+
+def test_repeated_rows_do_not_crowd_the_others_out_of_the_sample(frame):
+    rows = frame(EMBEDDINGS, list(enumerate(clustered(400, 400, 0).tolist())) * 50)
+    graph = neighbours.build_index(rows, list_rows=20, replicas=1, sample_rows=80).graph
+    assert len(np.unique(graph.centroids, axis=0)) == 10
+    assert graph.list_sizes.sum() == 400 and graph.list_sizes.max() < 80
+
+
 def test_halving_gives_balanced_lists():
     points = vectors.directions(clustered(4000, 3, 0.3))
     sizes = np.bincount((points @ vectors.balanced_centroids(points, 20).T).argmax(axis=1))

@@ -48,7 +48,8 @@ def over_texts(
 def bounded_sample(rows: DataFrame, total: int, size: int) -> DataFrame:
     """At most `size` of `total` rows, chosen and ordered by a hash of their content.
 
-    Each task first thins its own rows out, so the final sort sees about `size` rows in all.
+    Each task first thins its own rows out, even ahead of a `distinct`, so the final sort sees about
+    `size` rows in all. Equal rows are chosen together or not at all.
     """
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 53))
     share = (1.1 * size + 100) / max(total, 1)

@@ -64,11 +64,12 @@ def build_index(
     posted to up to `replicas` lists, those within `boundary_ratio` of its nearest distance.
 
     Rows with a null id take no part, nor do vectors that are null, empty, zero, hold a null or
-    non-finite number or aren't of the commonest length. Other columns are ignored.
+    non-finite number or aren't of the commonest length. Repeated rows count once, also in the
+    sample, and other columns are ignored.
     """
     rows = vectors.id_and_vector(embeddings, id_col, vector_col)
     dimensions, total = vectors.common_length(rows)
-    rows = rows.where(vectors.is_usable(dimensions))
+    rows = rows.where(vectors.is_usable(dimensions)).distinct()
     if not total:
         return PostingIndex(rows, dimensions, None)
     sample = vectors.sample_matrix(rows, total, sample_rows)
@@ -85,7 +86,7 @@ def build_index(
             offsets = arrays.offsets_of(close.sum(axis=1))
             yield batch.append_column("lists", arrays.list_array(found[close], offsets))
 
-    posted = rows.distinct().mapInArrow(post, f"{rows.schema.toDDL()}, lists array<long>")
+    posted = rows.mapInArrow(post, f"{rows.schema.toDDL()}, lists array<long>")
     posted = materialize(posted, "postings")
     sizes = dict(posted.select(F.explode("lists").alias("list")).groupBy("list").count().collect())
     list_sizes = np.array([sizes.get(number, 0) for number in range(count)])
@@ -118,10 +119,11 @@ def search(
         raise ValueError("k must be positive, and recall between 0 and 1")
     asked = vectors.id_and_vector(queries, id_col, vector_col)
     asked = asked.where(vectors.is_usable(index.dimensions))
-    if not (total := asked.count()):
+    if not (total := asked.agg(vectors.different_rows()).first().different):
         return _ranked(asked.sparkSession.createDataFrame([], _MATCHES), k)
-    tuning = tune(index, bounded_sample(asked, total, tuning_queries).toArrow(), k, recall)
-    _log.info("%d queries are searched with %s", total, tuning)
+    sample = bounded_sample(asked.distinct(), total, tuning_queries).toArrow()
+    tuning = tune(index, sample, k, recall)
+    _log.info("About %d queries are searched with %s", total, tuning)
 
     shard_rows = max(1, shard_values // index.dimensions)
     routed = materialize(_routed(index.graph, asked, tuning.ratio, k, shard_rows), "routed")

@@ -35,10 +35,16 @@ def is_usable(dimensions: int | None = None) -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
+def different_rows() -> Column:
+    """About how many rows there are once repeats have gone. No vector is shuffled to tell."""
+    return F.approx_count_distinct(F.xxhash64("vec_id", "vector")).alias("different")
+
+
 def common_length(rows: DataFrame) -> tuple[int, int]:
-    """The commonest length of the usable vectors, the longer of equals, and how many have it."""
-    lengths = rows.where(is_usable()).groupBy(F.size("vector").alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0))
+    """The usable vectors' commonest length, the longer of equals, and its `different_rows`."""
+    by_length = rows.where(is_usable()).groupBy(F.size("vector").alias("length"))
+    lengths = by_length.agg(different_rows(), F.count("*").alias("count"))
+    return (lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0))[:2]
 
 
 def sample_matrix(rows: DataFrame, total: int, size: int) -> np.ndarray:
