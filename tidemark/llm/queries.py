@@ -19,13 +19,23 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# A task with less of a file than this takes longer to start than to run, and packs badly.
+_LEAST_TASK_BYTES = 1 << 20
+
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table `documents`. One in a single file, maybe a single row group, is dealt out first."""
+    """The table `documents`. One in a single file, maybe a single row group, is dealt out first.
+
+    Its rows are then sorted, so that a task that is run again sees them in the same order.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    if len(docs.inputFiles()) == 1:
-        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
-    return docs
+    file_bytes = docs.metadataColumn("_metadata")["file_size"]
+    if len(docs.inputFiles()) != 1 or not (first := docs.select(file_bytes).first()):
+        return docs
+    tasks = min(spark.sparkContext.defaultParallelism, first[0] // _LEAST_TASK_BYTES)
+    if tasks < 2:
+        return docs
+    return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
 
 
 def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,7 +71,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_documents(spark, sf_dir)
     sequences = packing.pack_sequences(docs, vocabulary_path(BYTE_TOKENIZER), end_id=0)
     return packing.packed_pieces(sequences).drop("ids")
 
