@@ -3,18 +3,25 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All
 but the last return the columns that they were given, extra ones included, and an empty table stays
 empty throughout.
+
+    python corpus_pipeline.py /data/tables /data/corpus
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, near_duplicates, packing, secret_scan
+from tidemark.llm import language_id, near_duplicates, packing, resuming, secret_scan
 from tidemark.llm.frames import unused_name
 from tidemark.llm.queries import BYTE_TOKENIZER, read_documents
 from tidemark.llm.tokenizing import vocabulary_path
-from tidemark.sources.scratch import materialize
+from tidemark.session import create_session
+from tidemark.sources.scratch import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +69,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's `documents` through all stages, each written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Every stage's result by name, written as Parquet under `folder` and read again.
+
+    Stages that an earlier call finished there aren't run again. If the files of `documents` have
+    changed since, that is an error.
+    """
+    docs, results = read_documents(spark, sf_dir), {}
+    resuming.tie_to_source(spark, folder, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = results[name] = resuming.written_once(spark, f"{folder}/{name}", compute)
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take a folder's `documents` through all stages in scratch space; return the last's result."""
+    *_, last = run_into(spark, sf_dir, scratch_path(spark, "corpus")).values()
+    return last
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """`run_into` from the command line. Prints how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages' results go; name it again to resume")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(create_session(), options.tables, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
