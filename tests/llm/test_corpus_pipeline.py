@@ -56,6 +56,31 @@ def test_the_packed_ids_are_those_of_the_cleaned_texts(spark, documents, tmp_pat
     assert [ids[25], ids[26]] == corpus.library_ids(queries.BYTE_TOKENIZER, texts, 0)
 
 
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, documents, tmp_path, monkeypatch):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    tables, output, calls = str(tmp_path), str(tmp_path / "output"), []
+
+    def keeping(condition: str):
+        return lambda spark, docs, sf_dir: calls.append(condition) or docs.where(condition)
+
+    def run_with(second: str) -> dict:
+        stages = [("first", keeping("doc_id > 20")), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, tables, output)
+
+    dying = "if(doc_id < 26, true, raise_error('stopped by the test'))"
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_with(dying)
+    for _ in range(2):
+        results = run_with("doc_id < 23")
+        assert sorted(row.doc_id for row in results["second"].collect()) == [21, 22]
+    assert calls == ["doc_id > 20", dying, "doc_id < 23"]
+
+    documents.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(ValueError, match="results of other files"):
+        run_with("doc_id < 23")
+
+
 def test_an_empty_table_stays_empty(spark, frame, tmp_path):
     frame(COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert not corpus_pipeline.run(spark, str(tmp_path)).collect()
