@@ -29,6 +29,9 @@ _log = logging.getLogger(__name__)
 
 _MATCHES = "query_id long, vec_id long, score double"
 
+# With fewer postings in a shard, copying a query to it costs more than the comparisons do.
+_LEAST_SHARD_ROWS = 512
+
 
 @dataclass(frozen=True)
 class PostingIndex:
@@ -110,7 +113,8 @@ def search(
     The score is the inner product in double precision, and ties go to the smaller `vec_id`. A query
     never finds its own id, and gets all other rows if there are fewer than `k`. Pruning is tuned to
     `recall` on at most `tuning_queries`. A task holds about `shard_values` numbers of postings and
-    as many of queries: a list that is too long, or too often asked for, is split.
+    as many of queries: a list that is too long, or too often asked for, is split. An index that
+    wouldn't fill every task that way is cut into smaller shards.
 
     Queries that `build_index` couldn't use get no rows, and neither does any from an empty index.
     Repeated rows count once, and different queries with one id share one list of results.
@@ -125,16 +129,18 @@ def search(
     tuning = tune(index, sample, k, recall)
     _log.info("About %d queries are searched with %s", total, tuning)
 
-    shard_rows = max(1, shard_values // index.dimensions)
+    tasks, task_rows = task_count(asked.sparkSession), max(1, shard_values // index.dimensions)
+    even_share = math.ceil(index.graph.list_sizes.sum() / tasks)
+    shard_rows = min(task_rows, max(even_share, _LEAST_SHARD_ROWS))
     routed = materialize(_routed(index.graph, asked, tuning.ratio, k, shard_rows), "routed")
-    parts = routed.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
+    parts = routed.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("parts"))
     askers = lookup(routed, parts, ["shard"]).selectExpr(
         "shard", "pmod(draw, parts) as part", "vec_id", "vector", "lists"
     )
     postings = lookup(_sharded(index, shard_rows), parts, ["shard"]).selectExpr(
         "shard", "explode(sequence(0, parts - 1)) as part", "vec_id", "vector", "lists"
     )
-    tasks, keys = task_count(asked.sparkSession), ["shard", "part"]
+    keys = ["shard", "part"]
     left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (askers, postings))
     return _ranked(left.cogroup(right).applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES), k)
 
