@@ -80,6 +80,47 @@ def test_bare_keys_are_found_and_long_words_are_not(frame):
     assert sum(map(len, found[len(keys) :])) <= 1
 
 
+def slugs(count: int, length: int) -> list[str]:
+    rng, words = random.Random(5), corpus.words(2000, 5)
+    return ["-".join(rng.choices(words, k=length // 3 + 1))[:length] for _ in range(count)]
+
+
+def url_safe_keys(count: int, length: int) -> list[str]:
+    # Made up for the test. The dash gives them the encoding of a slug.
+    rng = random.Random(6)
+    return ["".join(rng.choices(ALPHABETS["base64url"], k=length - 1)) + "-" for _ in range(count)]
+
+
+@pytest.mark.parametrize("crowd", ["one rule", "one slug", "slugs", "slugs and numbers"])
+def test_a_few_keys_are_found_among_many_tokens_of_their_encoding_and_length(frame, crowd):
+    repeated = {"one rule": ["-" * 43], "one slug": slugs(1, 43)}
+    tokens = repeated[crowd] * 100_000 if crowd in repeated else slugs(100_000, 43)
+    texts = [" ".join(tokens[start : start + 100]) for start in range(0, len(tokens), 100)]
+    texts.append(" ".join(corpus.words(20_000, 7)))
+    if crowd == "slugs and numbers":
+        texts.append(" ".join(map(str, range(5000))))
+    found = scan(frame, url_safe_keys(5, 43) + texts)
+    assert found == [[("random", 0, 43)]] * 5 + [[]] * len(texts)
+
+
+def test_a_few_keys_are_told_from_many_words_that_nearly_pass(frame):
+    rng, words = random.Random(8), corpus.words(20_000, 8)
+    # Made up for the test.
+    keys = ["".join(rng.choices(ALPHABETS["base36"], k=32)) for _ in range(5)]
+    compounds = " ".join("".join(rng.choices(words, k=16))[:32] for _ in range(100_000))
+    found = scan(frame, [*keys, compounds, " ".join(words)])
+    assert found == [[("random", 0, 32)]] * 5 + [[], []]
+
+
+def test_repeating_a_candidate_changes_no_limit(frame):
+    def limits(texts: list[str]) -> np.ndarray:
+        return fit_limits(frame(corpus.DOCUMENTS, list(enumerate(texts))).repartition(4))
+
+    texts = url_safe_keys(3, 24) + slugs(20, 24)
+    once = limits(texts)
+    assert once.any() and np.array_equal(once, limits(texts + texts[:1] * 50 + texts[-1:] * 5000))
+
+
 def test_a_lone_key_is_found_without_any_other_text(frame):
     key = "".join(random.Random(4).choices(ALPHABETS["base62"], k=48))
     assert scan(frame, [key]) == [[("random", 0, 48)]]

@@ -4,24 +4,27 @@ A candidate is a run of 20 or more characters of the usual key encodings. Its *d
 randomness is the sum of its squared scores in `randomness.battery`. A short word can have a small
 departure by chance, and a large corpus has many words, so the limit is set from the corpus:
 
-1. One pass counts the candidates by encoding, length class and departure, and the pairs of
-   neighbouring characters in all other text.
+1. One pass counts the different candidates by encoding, length class and departure, and the pairs
+   of neighbouring characters in all other text.
 2. Decoys of each length, drawn from those pairs, give the chance that ordinary text departs as
-   little as a candidate does.
+   little as a candidate does. They are weighted, so their number sets no floor to that chance.
 3. The Benjamini-Hochberg rule picks each encoding's and length's limit from those chances.
 
-Both passes are narrow. Only counts of a fixed size are shuffled.
+Both passes are narrow. Only counts and the hashes of each task's different candidates are shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,16 @@ _DEPARTURE_STEP, _DEPARTURE_STEPS = 0.25, 85
 _STRATA = len(ALPHABETS), len(_LENGTH_CLASSES)
 _DECOYS = 5000
 
+# More decoys are drawn from each alphabet with the pairs' chances raised to each of these powers,
+# which leads from text to noise.
+_FLATTENINGS, _FLATTENED_DECOYS = (0.8, 0.6, 0.45, 0.3, 0.15, 0.0), 200
+
+# What every pair counts for before it is seen, so that no token is impossible.
+_UNSEEN_PAIR = 0.001
+
+# The share of ordinary tokens that are taken to be unlike the other text, as foreign words are.
+_FOREIGN_SHARE = 1 / _DECOYS
+
 # English letters by falling frequency: what decoys are made of where a corpus has no other text.
 _COMMON_LETTERS = "etaoinshrdlcumwfgypbvkjxqz"
 
@@ -69,16 +82,23 @@ def fit_limits(
 ) -> np.ndarray:
     """The departure below which a candidate is a secret, by encoding and length class.
 
-    Every row counts, repeated ones too. Without candidates, as in an empty table, all are 0.
+    A candidate counts once, however often it is repeated. Without candidates, as in an empty
+    table, all are 0.
     """
     texts = docs.select(named(text_col).cast("string").alias("text"))
-    cells = texts.mapInArrow(_count_cells, "cell int, n long").groupBy("cell").sum("n").toArrow()
+    counted = texts.mapInArrow(_count_cells, "cell int, token long, n long")
+    once_per_token = F.when(F.col("token").isNull(), F.sum("n")).otherwise(1).alias("n")
+    cells = counted.groupBy("cell", "token").agg(once_per_token).groupBy("cell").sum("n").toArrow()
     counts = _no_counts()
     counts[cells[0].to_numpy()] = cells[1].to_numpy()
     pairs, observed = _split_counts(counts)
 
     at_most = observed[..., :-1].cumsum(axis=-1)
-    expected_false = _decoy_chances(pairs) * observed.sum(axis=-1, keepdims=True)
+    chances = _decoy_chances(pairs) + _FOREIGN_SHARE * _foreign_chances()
+    expected_false = chances * observed.sum(axis=-1, keepdims=True)
+    # No more ordinary tokens can be under the last step than were seen there, however many
+    # candidates lie beyond it.
+    expected_false /= np.maximum(expected_false[..., -1:] / np.maximum(at_most[..., -1:], 1), 1)
     accepted = (at_most > 0) & (expected_false <= false_discovery_rate * at_most)
     return (accepted * np.arange(1, _DEPARTURE_STEPS + 1)).max(axis=-1) * _DEPARTURE_STEP
 
@@ -178,35 +198,83 @@ def _pair_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = _no_counts()
-    pairs, observed = _split_counts(counts)
+    """A row for each candidate, with its hash as `token`, and one without for each byte pair."""
+    pairs = np.zeros((256, 256), np.int64)
+    _, candidate_cells = _split_counts(np.arange(len(_no_counts()), dtype=np.int32))
     for batch in arrays.text_slices(batches):
         candidates = _candidates(batch["text"])
-        np.add.at(observed, (*candidates.strata, candidates.steps), 1)
-        tokens = pa.array([match[1] for match in candidates.matches], pa.string())
-        pairs += _pair_counts(batch["text"]) - _pair_counts(tokens)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "n": counts[cells]})
+        tokens = [match[1] for match in candidates.matches]
+        pairs += _pair_counts(batch["text"]) - _pair_counts(pa.array(tokens, pa.string()))
+        hashes = np.array([xxhash.xxh3_64_intdigest(token.encode()) for token in tokens], np.uint64)
+        cells = candidate_cells[(*candidates.strata, candidates.steps)]
+        ones = np.ones(len(tokens), np.int64)
+        yield pa.record_batch({"cell": cells, "token": hashes.view(np.int64), "n": ones})
+    cells = np.flatnonzero(pairs).astype(np.int32)
+    no_token = pa.nulls(len(cells), pa.int64())
+    yield pa.record_batch({"cell": cells, "token": no_token, "n": pairs.ravel()[cells]})
 
 
 def _decoy_chances(pairs: np.ndarray) -> np.ndarray:
-    """By length class and step: the chance that a token of ordinary text departs no further."""
-    alphabet = ALPHABETS["mixed"]
-    characters = np.frombuffer(alphabet.encode(), np.uint8)
-    weights = pairs[np.ix_(characters, characters)].astype(float)
-    for rank, letter in enumerate(_COMMON_LETTERS):
-        weights[:, alphabet.index(letter)] += 1 / (rank + 3)
-    following = weights.cumsum(axis=1) / weights.sum(axis=1, keepdims=True)
+    """By stratum and step: the chance that a token of ordinary text departs no further."""
+    chances = np.empty((*_STRATA, _DEPARTURE_STEPS))
+    decimal = list(ALPHABETS).index("decimal")
+    for length_class, (decoys, weights) in enumerate(_weighted_decoys(pairs)):
+        encodings, scores = battery(decoys.ravel(), np.arange(len(decoys) + 1) * decoys.shape[1])
+        steps, bins = _departure_steps(scores), _DEPARTURE_STEPS + 1
+        # Ordinary numbers look random at any length, but pass only for decimal keys.
+        words = np.bincount(steps, weights * (encodings != decimal), bins)
+        chances[:, length_class] = words[:-1].cumsum()
+        chances[decimal, length_class] = np.bincount(steps, weights, bins)[:-1].cumsum()
+    return chances
+
+
+@cache
+def _foreign_chances() -> np.ndarray:
+    """`_decoy_chances` for text of any characters, which only tends to stay within their class."""
+    pairs = np.full((256, 256), 1000)
+    for characters in (digits, ascii_lowercase, ascii_uppercase):
+        alike = np.frombuffer(characters.encode(), np.uint8)
+        pairs[np.ix_(alike, alike)] *= 20
+    return _decoy_chances(pairs)
+
+
+def _weighted_decoys(pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length class, decoys and the share of ordinary tokens that each stands for.
+
+    Text so seldom looks random that plain draws would never show it. So most decoys come from
+    flatter chains, and each is weighted by its likelihood as text over its likelihood under all
+    the chains (importance sampling, with the balance heuristic of Veach and Guibas, 1995).
+    """
+    characters = np.frombuffer(ALPHABETS["mixed"].encode(), np.uint8)
+    chains = _chains(pairs[np.ix_(characters, characters)])
+    sizes = np.array([_DECOYS] + [_FLATTENED_DECOYS] * (len(chains) - 1))
+    chain = np.repeat(np.arange(len(chains)), sizes)
+    following = chains.cumsum(axis=-1)[..., :-1]
+    with np.errstate(divide="ignore"):
+        log_ratios = np.moveaxis(np.log(chains / chains[0]), 0, -1).copy()
 
     random = np.random.default_rng(0)
-    drawn = [random.choice(len(alphabet), _DECOYS, p=weights.sum(axis=0) / weights.sum())]
-    while len(drawn) < _LENGTH_CLASSES[-1]:
-        drawn.append((following[drawn[-1], :-1] < random.random((_DECOYS, 1))).sum(axis=1))
-    decoys = characters[np.column_stack(drawn)]
-
-    chances = []
-    for length in _LENGTH_CLASSES:
-        _, scores = battery(decoys[:, :length].ravel(), np.arange(_DECOYS + 1) * length)
-        counts = np.bincount(_departure_steps(scores), minlength=_DEPARTURE_STEPS + 1)
-        chances.append((1 + counts[:-1].cumsum()) / (1 + _DECOYS))
-    return np.array(chances)
+    drawn = [np.full(len(chain), len(characters))]
+    log_odds = np.tile(np.log(sizes), (len(chain), 1))
+    for length in range(1, _LENGTH_CLASSES[-1] + 1):
+        drawn.append((following[chain, drawn[-1]] < random.random((len(chain), 1))).sum(axis=1))
+        log_odds += log_ratios[drawn[-2], drawn[-1]]
+        if length in _LENGTH_CLASSES:
+            largest = log_odds.max(axis=1)
+            weights = np.exp(-largest) / np.exp(log_odds - largest[:, None]).sum(axis=1)
+            yield characters[np.column_stack(drawn[1:])], weights
+
+
+def _chains(pairs: np.ndarray) -> np.ndarray:
+    """The chances of each character of `mixed` after each: first in text, then flattened.
+
+    A chain's last row is for a token's first character.
+    """
+    mixed, weights = ALPHABETS["mixed"], pairs + _UNSEEN_PAIR
+    for rank, letter in enumerate(_COMMON_LETTERS):
+        weights[:, mixed.index(letter)] += 1 / (rank + 3)
+    chains = [np.vstack([weights, weights.sum(axis=0)])]
+    for alphabet in ALPHABETS.values():
+        allowed = np.array([character in alphabet for character in mixed])
+        chains += [chains[0] ** power * allowed for power in _FLATTENINGS]
+    return np.array(chains) / np.sum(chains, axis=-1, keepdims=True)
