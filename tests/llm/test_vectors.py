@@ -67,6 +67,27 @@ def test_searching_odd_rows(frame):
     assert_rows(neighbours.search(neighbours.build_index(alone), alone, 5), [])
 
 
+@pytest.mark.parametrize("shard_values", [1 << 21, 60], ids=["whole", "in blocks"])
+def test_queries_of_other_lengths_get_their_exact_neighbours(frame, shard_values):
+    by_length = [clustered(200, 5, 0.3, 4), clustered(70, 5, 0.3, 3), clustered(50, 5, 0.3, 6)]
+    points = [point for own in [*by_length, clustered(3, 1, 0.3, 80)] for point in own]
+    points[201] = points[202]
+    listed = [(i, point.tolist()) for i, point in enumerate(points)]
+    rows = frame(EMBEDDINGS, [*listed, *listed[190:220], *enumerate([*UNUSABLE, [1.0, 2.0]], 400)])
+    expected = []
+    for i, query in list(enumerate(points))[200:]:
+        alike = [j for j, point in enumerate(points) if j != i and len(point) == len(query)]
+        best = sorted((-float((query * points[j]).cumsum()[-1]), j) for j in alike)[:5]
+        expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
+
+    index = neighbours.build_index(rows)
+    found = neighbours.search(index, rows, 5, shard_values=shard_values).collect()
+    assert sorted(tuple(row) for row in found if row.query_id >= 200) == expected
+    assert len(found) == 200 * 5 + len(expected)
+    unusual = rows.where("vec_id >= 200")
+    assert_rows(neighbours.search(index, unusual, 5, shard_values=shard_values), expected)
+
+
 def test_a_few_rows_repeated_far_beyond_the_samples_are_searched_like_single_ones(frame):
     rows = frame(EMBEDDINGS, [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [-1.0, 1.0])] * 5000)
     index = neighbours.build_index(rows, sample_rows=8)

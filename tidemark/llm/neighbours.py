@@ -4,6 +4,9 @@ Each vector is posted to the list of its nearest centroid, and one near a bounda
 query finds its centroids in a graph, and reads the lists within a ratio of the nearest distance.
 That ratio is tuned against a brute-force search of sampled queries, so recall doesn't depend on
 how well the data clusters. Only the cost does.
+
+The lists hold the vectors of the commonest length. A query of another length is compared with every
+vector of its own length, in blocks.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, vectors
@@ -35,11 +38,15 @@ _LEAST_SHARD_ROWS = 512
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """`rows` has each `vec_id`, `vector` and its `lists`. An empty index has no `graph`."""
+    """`rows` has each `vec_id`, `vector` and its `lists`. An empty index has no `graph`.
+
+    `other_lengths` has the rows whose vectors aren't `dimensions` long, and so are in no list.
+    """
 
     rows: DataFrame
     dimensions: int
     graph: lists.CentroidGraph | None
+    other_lengths: DataFrame
 
 
 @dataclass(frozen=True)
@@ -66,15 +73,15 @@ def build_index(
     There is a list for every `list_rows` rows, and at most one for every eight sampled. A vector is
     posted to up to `replicas` lists, those within `boundary_ratio` of its nearest distance.
 
-    Rows with a null id take no part, nor do vectors that are null, empty, zero, hold a null or
-    non-finite number or aren't of the commonest length. Repeated rows count once, also in the
-    sample, and other columns are ignored.
+    Rows with a null id take no part, nor do vectors that are null, empty, zero or hold a null or
+    non-finite number. Repeated rows count once, also in the sample, and other columns are ignored.
     """
     rows = vectors.id_and_vector(embeddings, id_col, vector_col)
     dimensions, total = vectors.common_length(rows)
+    other_lengths = _of_other_lengths(rows, dimensions)
     rows = rows.where(vectors.is_usable(dimensions)).distinct()
     if not total:
-        return PostingIndex(rows, dimensions, None)
+        return PostingIndex(rows, dimensions, None, other_lengths)
     sample = vectors.sample_matrix(rows, total, sample_rows)
     radius = float(vectors.directions_and_norms(sample)[1].max())
     count = math.ceil(min(total / list_rows, len(sample) / 8))
@@ -94,7 +101,7 @@ def build_index(
     sizes = dict(posted.select(F.explode("lists").alias("list")).groupBy("list").count().collect())
     list_sizes = np.array([sizes.get(number, 0) for number in range(count)])
     graph = lists.CentroidGraph(centroids, lists.graph_edges(centroids), list_sizes)
-    return PostingIndex(posted, dimensions, graph)
+    return PostingIndex(posted, dimensions, graph, other_lengths)
 
 
 def search(
@@ -116,33 +123,18 @@ def search(
     as many of queries: a list that is too long, or too often asked for, is split. An index that
     wouldn't fill every task that way is cut into smaller shards.
 
+    A query finds only vectors of its own length; exactly, unless that is the index's commonest.
     Queries that `build_index` couldn't use get no rows, and neither does any from an empty index.
     Repeated rows count once, and different queries with one id share one list of results.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall between 0 and 1")
     asked = vectors.id_and_vector(queries, id_col, vector_col)
-    asked = asked.where(vectors.is_usable(index.dimensions))
-    if not (total := asked.agg(vectors.different_rows()).first().different):
-        return _ranked(asked.sparkSession.createDataFrame([], _MATCHES), k)
-    sample = bounded_sample(asked.distinct(), total, tuning_queries).toArrow()
-    tuning = tune(index, sample, k, recall)
-    _log.info("About %d queries are searched with %s", total, tuning)
-
-    tasks, task_rows = task_count(asked.sparkSession), max(1, shard_values // index.dimensions)
-    even_share = math.ceil(index.graph.list_sizes.sum() / tasks)
-    shard_rows = min(task_rows, max(even_share, _LEAST_SHARD_ROWS))
-    routed = materialize(_routed(index.graph, asked, tuning.ratio, k, shard_rows), "routed")
-    parts = routed.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("parts"))
-    askers = lookup(routed, parts, ["shard"]).selectExpr(
-        "shard", "pmod(draw, parts) as part", "vec_id", "vector", "lists"
-    )
-    postings = lookup(_sharded(index, shard_rows), parts, ["shard"]).selectExpr(
-        "shard", "explode(sequence(0, parts - 1)) as part", "vec_id", "vector", "lists"
-    )
-    keys = ["shard", "part"]
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (askers, postings))
-    return _ranked(left.cogroup(right).applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES), k)
+    usual = asked.where(vectors.is_usable(index.dimensions))
+    matches = _listed_matches(index, usual, k, recall, tuning_queries, shard_values)
+    if not (unusual := _of_other_lengths(asked, index.dimensions)).isEmpty():
+        matches = matches.union(_exact_matches(index.other_lengths, unusual, k, shard_values))
+    return _ranked(matches, k)
 
 
 def tune(index: PostingIndex, sample: pa.Table, k: int, recall: float) -> Tuning:
@@ -169,6 +161,64 @@ def tune(index: PostingIndex, sample: pa.Table, k: int, recall: float) -> Tuning
     return Tuning(math.inf, 1.0, 1.0)
 
 
+def _of_other_lengths(rows: DataFrame, dimensions: int) -> DataFrame:
+    return rows.where(vectors.is_usable() & (F.size("vector") != dimensions)).distinct()
+
+
+def _exact_matches(rows: DataFrame, asked: DataFrame, k: int, shard_values: int) -> DataFrame:
+    """Compare each part of a length's queries with each shard of that length's rows."""
+    rows, asked = (side.withColumn("length", F.size("vector")) for side in (rows, asked))
+    blocks = F.ceil(F.count("*") * F.least("length", F.lit(shard_values)) / shard_values)
+    shards = rows.groupBy("length").agg(blocks.alias("shards"))
+    grid = shards.join(asked.groupBy("length").agg(blocks.alias("parts")), "length")
+    keys = ["length", "shard", "part"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        copies = lookup(side, grid, ["length"]).selectExpr(
+            "length",
+            f"pmod(xxhash64(vec_id, vector), {own}s) as {own}",
+            f"explode(sequence(0, {other}s - 1)) as {other}",
+            "vec_id",
+            "vector",
+            "array(0L) as lists",
+        )
+        return copies.repartition(task_count(side.sparkSession), *keys).groupBy(*keys)
+
+    tiles = tiled(asked, "part", "shard").cogroup(tiled(rows, "shard", "part"))
+    return tiles.applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES)
+
+
+def _listed_matches(
+    index: PostingIndex,
+    asked: DataFrame,
+    k: int,
+    recall: float,
+    tuning_queries: int,
+    shard_values: int,
+) -> DataFrame:
+    """Each query's best matches in each shard of the posting lists that it reads."""
+    if not (total := asked.agg(vectors.different_rows()).first().different):
+        return asked.sparkSession.createDataFrame([], _MATCHES)
+    sample = bounded_sample(asked.distinct(), total, tuning_queries).toArrow()
+    tuning = tune(index, sample, k, recall)
+    _log.info("About %d queries are searched with %s", total, tuning)
+
+    tasks, task_rows = task_count(asked.sparkSession), max(1, shard_values // index.dimensions)
+    even_share = math.ceil(index.graph.list_sizes.sum() / tasks)
+    shard_rows = min(task_rows, max(even_share, _LEAST_SHARD_ROWS))
+    routed = materialize(_routed(index.graph, asked, tuning.ratio, k, shard_rows), "routed")
+    parts = routed.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("parts"))
+    askers = lookup(routed, parts, ["shard"]).selectExpr(
+        "shard", "pmod(draw, parts) as part", "vec_id", "vector", "lists"
+    )
+    postings = lookup(_sharded(index, shard_rows), parts, ["shard"]).selectExpr(
+        "shard", "explode(sequence(0, parts - 1)) as part", "vec_id", "vector", "lists"
+    )
+    keys = ["shard", "part"]
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (askers, postings))
+    return left.cogroup(right).applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES)
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     """A match that several lists gave has one rank. Spark cuts to `k` before the shuffle too."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
