@@ -54,6 +54,16 @@ def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, frame, tmp
         read_token_store(spark, str(tmp_path)).collect()
 
 
+def test_the_dictionary_learns_from_the_ends_of_long_documents(frame, tmp_path):
+    ending = " ".join(corpus.words(300, 0))
+    texts = [f"{' '.join(corpus.words(1500, seed))} {ending}" for seed in range(1, 201)]
+    write(frame(corpus.DOCUMENTS, list(enumerate(texts))), tmp_path)
+    dictionary = next(tmp_path.glob("*.zdict")).read_bytes()
+    ids = np.array(corpus.library_ids(queries.WORD_TOKENIZER, [ending], 1)[0], "<u2")
+    learnt = [ids[start : start + 8].tobytes() in dictionary for start in range(len(ids) - 8)]
+    assert np.mean(learnt) > 0.5
+
+
 def test_the_given_documents_round_trip(spark, given_data):
     documents = sorted(read_rows(given_data, "documents"), key=lambda row: row["doc_id"])
     encoded = corpus.library_ids(queries.WORD_TOKENIZER, [row["text"] for row in documents], 1)

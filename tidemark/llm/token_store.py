@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ _INDEX = np.dtype(
 )
 
 _FILES = "file string, first_id long, last_id long, n_documents long, n_tokens long"
+_SERIALIZED = "doc_id long, ids binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 _READ_TOKENS = 1 << 20
@@ -53,7 +55,7 @@ def write_token_store(
     *,
     end_id: int,
     sample_documents: int = 1024,
-    sample_characters: int = 2048,
+    sample_tokens: int = 2048,
     dictionary_bytes: int = 64 << 10,
     file_tokens: int = 1 << 26,
     level: int = 3,
@@ -62,10 +64,10 @@ def write_token_store(
 ) -> None:
     """Encode whole texts, each followed by `end_id`, into a new store, in ascending id order.
 
-    A dictionary helps most at the start of a frame, so it is trained on the first
-    `sample_characters` of at most `sample_documents`. It stays empty if they are too few to learn
-    from. One range shuffle orders the documents, and each task then streams its own into files of
-    about `file_tokens`.
+    The dictionary is trained on at most `sample_documents`, of which each gives `sample_tokens`
+    ids from anywhere in its text. It stays empty if they are too few to learn from. One range
+    shuffle orders the documents, and each task then streams its own into files of about
+    `file_tokens`.
 
     A null or empty text is the one id `end_id`. Null ids come first. Rows with one id are all
     kept, ordered by a hash of their texts. Other columns are ignored, and an empty table gives an
@@ -86,9 +88,16 @@ def write_token_store(
             serialized = arrays.binary_array(ids.astype(f"<u{id_bytes}"), offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": serialized})
 
-    openings = texts.withColumn("text", F.substring("text", 1, sample_characters))
-    sample = bounded_sample(openings, texts.count(), sample_documents)
-    samples = sample.mapInArrow(serialize, "doc_id long, ids binary").toArrow()["ids"]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in serialize(batches):
+            whole = arrays.as_list(batch["ids"])
+            cuts = [_training_slice(ids, id_bytes * sample_tokens) for ids in whole]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(cuts, pa.binary())})
+
+    # Whole texts are thinned out and encoded where they lie, so only their slices are gathered.
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(texts.count(), 1)))
+    slices = texts.where(draw < 1.1 * sample_documents + 100).mapInArrow(cut, _SERIALIZED)
+    samples = bounded_sample(slices, sample_documents, sample_documents).toArrow()["ids"]
     dictionary = _train_dictionary(samples.to_pylist(), dictionary_bytes)
     with blobs.create(f"{folder}/{hashlib.sha256(dictionary).hexdigest()}.zdict") as file:
         file.write(dictionary)
@@ -130,6 +139,13 @@ def read_token_store(
     return manifest.repartition(task_count(spark)).mapInArrow(read, _DOCUMENTS)
 
 
+def _training_slice(ids: bytes, size: int) -> bytes:
+    """The stretch of `size` bytes that holds a place chosen by hash, or all of a shorter array."""
+    place = xxhash.xxh3_64_intdigest(ids) % len(ids)
+    end = min((place // size + 1) * size, len(ids))
+    return ids[max(end - size, 0) : end]
+
+
 def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
