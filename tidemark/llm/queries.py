@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole `documents` or `embeddings` table of a folder.
+"""Each corpus operator applied to a folder's whole `documents`, `embeddings` or `pages`.
 
 Vocabularies are read from `$TOKENIZER_DIR`. A query that writes does so in scratch space.
 """
@@ -8,10 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, neighbours, packing, secret_scan, sharding, token_store
+from tidemark.llm import (
+    language_id,
+    lexical_search,
+    neighbours,
+    packing,
+    secret_scan,
+    sharding,
+    token_store,
+    whitening,
+)
 from tidemark.llm.embedding_duplicates import embedding_components
 from tidemark.llm.near_duplicates import near_duplicate_components
 from tidemark.llm.sentence_pieces import encode_and_verify
+from tidemark.llm.style_tree import extract_main_text
 from tidemark.llm.tokenizing import vocabulary_path
 from tidemark.sources.scratch import scratch_path
 
@@ -116,3 +126,88 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.train_language_model(docs.where("not held_out"))
     guessed = docs.withColumn("guess", language_id.identify_language("text", model))
     return guessed.selectExpr("doc_id", "held_out", "guess.lang as lang_pred", "guess.score")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding, on a grid of 64ths, whitened onto the first 32 components: a row for each.
+
+    `deviation` is the squared distance from the mean times the squared row count `n`, exactly, or
+    null where 64 bits can't hold it. A vector with an entry beyond the grid's 64 bits is left out.
+    """
+    embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    on_grid = "greatest(array_max(embedding), -array_min(embedding)) < 1e17"
+    points = embeddings.where(whitening.is_complete("embedding") & F.expr(on_grid)).selectExpr(
+        "vec_id", "transform(embedding, c -> try_add(floor(64 * double(c)), 1000000)) as x"
+    )
+    fitted = whitening.fit_whitening(points, 32, "x")
+    white = points.withColumn("white", whitening.whitened(spark, "x", fitted))
+
+    entries = points.select(F.size("x").alias("length"), F.posexplode("x"))
+    totals = entries.groupBy("length", "pos").agg(F.try_sum("col")).collect()
+    sums = {(length, place): total for length, place, total in totals}
+    fit = F.lit(None).cast("struct<n: long, sums: array<long>, shares: array<double>>")
+    for length, own in fitted.items():
+        facts = F.struct(
+            F.lit(own.count).cast("long").alias("n"),
+            F.lit([sums[length, d] for d in range(length)]).cast("array<long>").alias("sums"),
+            F.lit(own.variances / own.total_variance).alias("shares"),
+        )
+        fit = F.when(F.size("x") == length, facts).otherwise(fit)
+    deviation = """aggregate(
+        zip_with(x, fit.sums, (entry, total) -> try_subtract(try_multiply(fit.n, entry), total)),
+        0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"""
+    rows = white.withColumn("fit", fit).withColumn("deviation", F.expr(deviation))
+    return rows.select("*", F.posexplode("white").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "fit.n",
+        "deviation",
+        "whitened",
+        F.col("fit.shares")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(white, "white")).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that match it best by BM25."""
+    index = lexical_search.build_index(read_documents(spark, sf_dir), k1_tenths=12, b_percent=25)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = lexical_search.search(index, items, 20, id_col="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_MATCHES_SQL = f"""
+with counted as materialized (
+    select number, doc_id, term, count(*) as tf
+    from (
+        select number, doc_id, {_TERMS_SQL} as term
+        from (select row_number() over () as number, * from documents)
+    ) group by all
+), lengths as (select number, sum(tf) as length from counted group by all),
+totals as (select count(*) as texts, sum(length) as terms from lengths),
+weights as (
+    select term,
+        floor(1000 * ln((2 * (select texts from totals) + 2) / (2 * count(*) + 1)))::bigint as weight
+    from counted group by term
+), factors as (
+    select number, 75 + 25 * length * (select texts from totals) // (select terms from totals) as m
+    from lengths
+), scores as (
+    select item_id, number, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + 12 * m)))::bigint as score
+    from (select item_id, {_TERMS_SQL} as term from (select distinct item_id, text from benchmark))
+    join weights using (term) join counted using (term) join factors using (number)
+    group by all
+)
+select item_id, row_number() over (partition by item_id order by score desc, doc_id)::int as rank,
+    doc_id, score
+from scores where score > 0 qualify rank <= 20"""
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web page's main text, without its site's menus, adverts and other clutter."""
+    return extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
