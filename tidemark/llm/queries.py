@@ -29,23 +29,10 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# A task with less of a file than this takes longer to start than to run, and packs badly.
-_LEAST_TASK_BYTES = 1 << 20
-
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table `documents`. One in a single file, maybe a single row group, is dealt out first.
-
-    Its rows are then sorted, so that a task that is run again sees them in the same order.
-    """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    file_bytes = docs.metadataColumn("_metadata")["file_size"]
-    if len(docs.inputFiles()) != 1 or not (first := docs.select(file_bytes).first()):
-        return docs
-    tasks = min(spark.sparkContext.defaultParallelism, first[0] // _LEAST_TASK_BYTES)
-    if tasks < 2:
-        return docs
-    return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
+    """The table `documents`, in the partitions that its files give."""
+    return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
 def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,14 +82,14 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as read back from 64 shards, each with the name of its `shard`."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_documents(spark, sf_dir)
     placed = sharding.assign_shards(docs, sharding.numbered_shards(64))
     return sharding.write_shards(placed, scratch_path(spark, "shards"))
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from a compressed token store."""
-    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), scratch_path(spark, "tokens")
+    docs, folder = read_documents(spark, sf_dir), scratch_path(spark, "tokens")
     token_store.write_token_store(docs, folder, vocabulary_path(WORD_TOKENIZER), end_id=1)
     stored = token_store.read_token_store(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
