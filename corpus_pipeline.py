@@ -16,21 +16,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import only
 from tidemark.llm import language_id, near_duplicates, packing, resuming, secret_scan
 from tidemark.llm.frames import unused_name
 from tidemark.llm.queries import BYTE_TOKENIZER, read_documents
 from tidemark.llm.tokenizing import vocabulary_path
+from tidemark.operators.unions import union_all
 from tidemark.session import create_session
 from tidemark.sources.scratch import scratch_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep_share: float = 0.998
+) -> DataFrame:
     """Learn the corpus's languages from its labels, and drop the texts that are mostly in none.
 
-    Null and empty texts and those without a letter go. A null or wrong `lang` is no reason to go,
-    and repeated rows stay or go together.
+    The cut is fitted so that `keep_share` of held-out labelled texts stay, junk apart. Null and
+    empty texts and those without a letter go. Neither a null or wrong `lang` nor doubt between two
+    languages is a reason to go, and repeated rows stay or go together.
     """
-    return docs.where(language_id.is_recognised("text", language_id.train_language_model(docs)))
+    model = language_id.train_language_model(docs, keep_share=keep_share)
+    return docs.where(language_id.is_recognised("text", model))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,14 +48,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and count a changed text's `n_chars` again.
+    """Mask every secret, and count a changed text's `n_chars` again if there is such a column.
 
     No row goes. A row without a secret, such as one with a null or empty text, stays as it is.
     """
     masked = unused_name(docs, "masked")
     rows = docs.withColumn(masked, secret_scan.redacted("text", secret_scan.fit_limits(docs)))
-    n_chars = F.when(F.col(masked) != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))
-    return rows.withColumns({"text": F.col(masked), "n_chars": n_chars}).drop(masked)
+    for name in only(docs.columns, ["n_chars"]):
+        recounted = F.when(F.col(masked) != F.col("text"), F.length(masked))
+        rows = rows.withColumn(name, F.coalesce(recounted.cast(docs.schema[name].dataType), name))
+    return rows.withColumn("text", F.col(masked)).drop(masked)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,21 +80,30 @@ STAGES = [
 def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
     """Every stage's result by name, written as Parquet under `folder` and read again.
 
-    Stages that an earlier call finished there aren't run again. If the files of `documents` have
-    changed since, that is an error.
+    Under `dropped` is the `doc_id` of every row that went, with the `stage` at which it did. Stages
+    that an earlier call finished there aren't run again. If the files of `documents` have changed
+    since, that is an error.
     """
     docs, results = read_documents(spark, sf_dir), {}
     resuming.tie_to_source(spark, folder, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         compute = partial(stage, spark, docs, sf_dir)
         docs = results[name] = resuming.written_once(spark, f"{folder}/{name}", compute)
-    return results
+    kept = [read_documents(spark, sf_dir), *results.values()][:-1]
+    report = partial(_dropped, kept, list(results))
+    return results | {"dropped": resuming.written_once(spark, f"{folder}/dropped", report)}
+
+
+def _dropped(kept: list[DataFrame], stages: list[str]) -> DataFrame:
+    ids = [rows.select("doc_id") for rows in kept]
+    steps = zip(ids, ids[1:], stages)
+    return union_all([old.exceptAll(new).withColumn("stage", F.lit(s)) for old, new, s in steps])
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a folder's `documents` through all stages in scratch space; return the last's result."""
-    *_, last = run_into(spark, sf_dir, scratch_path(spark, "corpus")).values()
-    return last
+    last, _ = STAGES[-1]
+    return run_into(spark, sf_dir, scratch_path(spark, "corpus"))[last]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

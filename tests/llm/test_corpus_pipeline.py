@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.comparing import assert_rows
 from tests.llm import corpus
 from tidemark.llm import queries
 from tidemark.sources.scratch import materialize
@@ -46,10 +47,17 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, documents):
     assert (changed.text, changed.n_chars) == (prose(25) + " [REDACTED]", len(changed.text))
 
 
+def test_masking_needs_no_length_column(spark, frame):
+    docs = frame(corpus.DOCUMENTS, [(1, "password=hunter22"), (2, None)])
+    assert_rows(corpus_pipeline.redact_secrets(spark, docs, ""), [(1, "[REDACTED]"), (2, None)])
+
+
 def test_the_packed_ids_are_those_of_the_cleaned_texts(spark, documents, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
-    ids = {}
-    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
+    ids, results = {}, corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/output")
+    dropped = [(n, "language_id") for n in (20, 21, 22)] + [(n, "near_dedup") for n in (3, 23, 24)]
+    assert_rows(results["dropped"], dropped)
+    for piece in results["packing"].orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(corpus.unpacked(piece.ids))
     assert set(ids) == {None, *range(10), 25, 26}
     texts = [prose(25) + " [REDACTED]", prose(26, 20_000)]

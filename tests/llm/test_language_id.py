@@ -1,13 +1,23 @@
 """The recurrent network against finite differences, and language ID by held-out accuracy."""
 
+import random
+import string
 import zlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.building import read_rows
 from tests.llm import corpus
 from tidemark.llm import gru, queries
-from tidemark.llm.language_id import identify_language, is_recognised, train_language_model
+from tidemark.llm.language_id import (
+    LanguageModel,
+    identify_language,
+    is_recognised,
+    language_shares,
+    train_language_model,
+)
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -53,12 +63,92 @@ def test_odd_rows_and_whole_texts(frame):
     texts = [None, "", " 12 ?! 🙂", "TEN HORSES", "ten horses", "ten horses"]
     texts.append("TEN HORSES " * 10_000 + "ten horses " * 20_000)
     docs = frame(corpus.DOCUMENTS, list(enumerate(texts)))
-    guess, accepted = identify_language("text", model), is_recognised("text", model, 0.8)
-    found = docs.select("doc_id", guess, accepted)
-    _, guesses, recognised = zip(*sorted(found.collect()))
+    guess, accepted = identify_language("text", model), is_recognised("text", model)
+    found = docs.select("doc_id", guess, accepted, language_shares("text", model))
+    _, guesses, recognised, shares = zip(*sorted(found.collect()))
     assert [guess.lang for guess in guesses] == ["und"] * 3 + ["loud"] + ["quiet"] * 3
-    assert [guess.score for guess in guesses[:3]] == [0, 0, 0] and 0.6 < guesses[-1].score < 0.7
-    assert recognised == (False, False, False, True, True, True, False)
+    assert [guess.score for guess in guesses[:3]] == [0, 0, 0] and 0.6 < shares[-1][1] < 0.7
+    assert recognised == (False, False, False, True, True, True, True)
+
+
+def test_pooled_shares_equal_those_of_a_plain_network(frame):
+    weights = gru.initial_weights(5, 3, np.random.default_rng(1))
+
+    def states(window: bytes, direction: int) -> list[np.ndarray]:
+        found = [np.zeros(5)]
+        for byte in window:
+            given = weights.inputs[:, byte + direction * (gru.PAD + 1)]
+            recalled = found[-1] @ weights.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            found.append(update * found[-1] + (1 - update) * np.tanh(given[2] + reset * recalled[2]))
+        return found[1:]
+
+    def pooled(text: bytes) -> np.ndarray:
+        labels = []
+        for window in (text[start : start + 64] for start in range(0, len(text), 64)):
+            for both in zip(states(window, 0), states(window[::-1], 1)[::-1]):
+                odds = np.exp(sum(map(np.matmul, weights.outputs, both)) + weights.bias[:, 0])
+                labels.append(odds / odds.sum())
+        return np.mean(labels, axis=0)
+
+    docs = frame(corpus.DOCUMENTS, list(enumerate(corpus.ODD_TEXTS[2:-1]))).coalesce(1)
+    model = LanguageModel(["a", "b"], weights)
+    for text, shares in docs.select("text", language_shares("text", model)).collect():
+        np.testing.assert_allclose(shares, pooled(text.encode()), atol=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(frame):
+    weights = gru.initial_weights(4, 3, np.random.default_rng(0))
+    undecided = LanguageModel(["a", "b"], weights._replace(outputs=0 * weights.outputs))
+    docs = frame(corpus.DOCUMENTS, [(1, "words")])
+    assert docs.select(identify_language("text", undecided)).collect() == [(("a", 0.5),)]
+
+
+def invented_languages(count: int) -> list[tuple]:
+    """Languages that share most of their syllables, each with 40 texts of 200 words."""
+    rng, rows = random.Random(count), []
+    syllables = [first + second for first in "bdfgklmnprstv" for second in "aeiou"]
+    for language in range(count):
+        own = rng.sample(syllables, 40)
+        words = ["".join(rng.choices(own, k=rng.randint(1, 4))) for _ in range(1500)]
+        rows += [(" ".join(rng.choices(words, k=200)), f"l{language}") for _ in range(40)]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
+def junk(label: str) -> list[tuple]:
+    """Made-up junk under negative ids: of random letters, base64, signs, and unknown scripts."""
+    rng, base64 = random.Random(0), string.ascii_letters + string.digits + "+/"
+    alphabets = string.ascii_lowercase + "    ", base64, string.punctuation + "ab", "данные ", "数据语言"
+    texts = ["".join(rng.choices(alphabet, k=600)) for alphabet in alphabets]
+    return [(-1 - number, text, None if number else label) for number, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("count", [4, 20, 40])
+def test_clean_texts_stay_and_junk_goes_with_any_number_of_languages(frame, count):
+    docs = frame(LABELLED, invented_languages(count) + junk("l0"))
+    model = train_language_model(docs)
+    judged = is_recognised("text", model).alias("stays"), identify_language("text", model).alias("guess")
+    found = docs.select("doc_id", "lang", *judged).collect()
+    clean = [row for row in found if row.doc_id >= 0]
+    assert np.mean([row.stays for row in clean]) >= 0.99
+    assert not any(row.stays for row in found if row.doc_id < 0)
+    accuracy = np.mean([row.guess.lang == row.lang for row in clean])
+    assert accuracy > 0.97 and abs(np.mean([row.guess.score for row in clean]) - accuracy) < 0.03
+
+
+def test_regional_tags_lower_the_score_but_drop_nothing(spark, given_data):
+    region = F.expr("if(lang = 'en', array('en-US', 'en-GB', 'en-AU')[doc_id % 3], lang)")
+    docs = queries.read_documents(spark, given_data).withColumn("lang", region)
+    model = train_language_model(docs)
+    judged = is_recognised("text", model).cast("int"), identify_language("text", model).score
+    stays, score = np.mean(docs.where("lang like 'en-%'").select(*judged).collect(), axis=0)
+    assert stays >= 0.99 and 0.3 < score < 0.45
+
+
+def test_a_document_without_an_id_is_not_held_out(spark, frame, tmp_path):
+    frame(LABELLED, [(None, "ten horses", "quiet")]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = queries.document_languages(spark, str(tmp_path)).collect()
+    assert found == (None, False, "quiet", 1.0)
 
 
 def test_without_labels_nothing_is_named_or_rejected(frame):

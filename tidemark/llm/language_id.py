@@ -1,11 +1,19 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
 A text is read in consecutive windows, so texts of any length share a batch. The network labels
-every byte, and the text's probabilities are the mean over all of them.
+every byte with a language or as noise, which it learns from generated examples, and a text's
+*shares* are the mean over all its bytes. They answer two separate questions:
+
+- Which language is it? Single bytes say less the more languages there are, so the largest share is
+  no probability. It is made one by a calibration on held-out texts.
+- Is it any known language? That is the share of all languages together, its *familiarity*. Doubt
+  between two of them doesn't lower it, so it means the same for any number of labels.
 """
 
 from __future__ import annotations
 
+from itertools import product
+from string import ascii_lowercase, printable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ColumnOrName, named
-from tidemark.llm import arrays, gru
+from tidemark.llm import arrays, gru, vectors
 from tidemark.llm.frames import over_texts
 from tidemark.operators.joins import lookup
 from tidemark.sources.scratch import materialize
@@ -27,85 +35,188 @@ _WINDOW_BYTES = 64
 # Windows times units and languages in one step of the network: few enough for the CPU's cache.
 _VALUES_PER_STEP = 10_000
 
+# One text in this many is held out, unless its language has too few to spare any.
+_HELD_OUT_EVERY, _FEWEST_TO_SPARE = 8, 16
+
+# The generated windows of noise, and how many real ones the network sees for each of those.
+_NOISE_WINDOWS, _REAL_PER_NOISE = 2048, 7
+
+
+class Calibration(NamedTuple):
+    """A text's shares are raised to the power `sharpness * windows ** growth`, and normalised.
+
+    The share `doubt` of the result is then spread evenly, for labels that are simply wrong.
+    """
+
+    sharpness: float = 1.0
+    growth: float = 0.0
+    doubt: float = 0.0
+
+    def chances(self, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each language's probability, from the languages' shares and each text's bytes."""
+        power = self.sharpness * (sizes[:, None] / _WINDOW_BYTES) ** self.growth
+        odds = ((shares + 1e-30) / (shares.max(axis=1, keepdims=True) + 1e-30)) ** power
+        sure = odds / odds.sum(axis=1, keepdims=True)
+        return np.minimum((1 - self.doubt) * sure + self.doubt / shares.shape[1], 1)
+
 
 class LanguageModel(NamedTuple):
     """Without `languages`, there was nothing to learn from, and there are no `weights`."""
 
     languages: list[str]
     weights: gru.Weights | None
+    calibration: Calibration = Calibration()
+    least_familiarity: float = 0.0
 
 
 def train_language_model(
     labelled: DataFrame,
     *,
+    keep_share: float = 0.998,
     sample_windows: int = 32_768,
+    held_out_texts: int = 1024,
     units: int = 16,
-    updates: int = 300,
+    updates: int | None = None,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Fit the network on at most `sample_windows` windows, an equal share for each language.
 
+    By default there are 30 `updates` for each language, from 300 to 6,000 in all. At most
+    `held_out_texts` other texts then calibrate the score and set the least familiarity. That lies
+    halfway between noise and real text, or lower if it must to keep `keep_share` of the held-out
+    texts, not counting those that are about as unfamiliar as noise.
+
     Windows are drawn from anywhere in a text by a hash of it, so the model depends only on the
     texts and labels: not on other columns, partitioning or order. Repeated rows give their windows
     once. Rows with a null label, a null text or no letter aren't used; if none is left, the model
     knows no language.
     """
+    if not 0 < keep_share <= 1:
+        raise ValueError(f"keep_share must lie between 0 and 1, unlike {keep_share}")
     text, lang = named(text_col).cast("string"), named(lang_col).cast("string")
     usable = labelled.where(lang.isNotNull() & text.rlike(r"\p{L}"))
-    sample = _sample_windows(usable.select(text.alias("text"), lang.alias("lang")), sample_windows)
-    if not sample:
+    seeded = usable.select(lang.alias("lang"), text.alias("text"), F.xxhash64(text).alias("seed"))
+    counts = seeded.groupBy("lang").agg(F.approx_count_distinct("seed").alias("texts"))
+    counts = materialize(counts, "languages")
+    labels, total = counts.agg(F.count("*"), F.sum("texts")).first()
+    if not labels:
         return LanguageModel([], None)
+    lot = F.pmod(F.xxhash64("seed", F.lit("held out")), F.lit(1 << 53)) / 2.0**53
+    spared = lot < min(1 / _HELD_OUT_EVERY, held_out_texts / total)
+    spared &= F.col("texts") >= _FEWEST_TO_SPARE
+    rows = lookup(seeded, counts, ["lang"])
+    if not (sample := _sample_windows(rows.where(~spared), sample_windows, labels)):
+        return LanguageModel([], None)
+
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, _ = _windows(sample["window"].combine_chunks())
-    return LanguageModel(languages.tolist(), gru.train(windows, classes, units, updates))
+    real, noise = _windows(sample["window"].combine_chunks())[0], _noise()
+    repeated = np.resize(np.arange(len(classes)), max(len(classes), _REAL_PER_NOISE * len(noise.T)))
+    shown = np.resize(np.arange(len(noise.T)), len(repeated) // _REAL_PER_NOISE)
+    windows = np.hstack([real[:, repeated], noise[:, shown]])
+    classes = np.append(classes[repeated], np.full(len(shown), len(languages)))
+    updates = updates or int(np.clip(30 * len(languages), 300, 6000))
+    model = LanguageModel(languages.tolist(), gru.train(windows, classes, units, updates))
+
+    judged = rows.where(spared).select(
+        "seed", "lang", F.octet_length("text").alias("size"), language_shares("text", model)
+    )
+    held_out = judged.dropDuplicates(["seed", "lang"]).orderBy("seed", "lang").limit(held_out_texts)
+    return _calibrated(model, held_out.toArrow(), real[:, :_NOISE_WINDOWS], noise, keep_share)
+
+
+def language_shares(text: ColumnOrName, model: LanguageModel) -> Column:
+    """The mean probability of each of the model's languages over a text's bytes, then of noise.
+
+    All are 0 for a null or empty text. The model must know a language.
+    """
+
+    def pool(texts: pa.Array) -> pa.Array:
+        shares = _shares(texts, model.weights)
+        return arrays.list_array(shares.ravel(), np.arange(len(texts) + 1) * shares.shape[1])
+
+    return over_texts(text, pool, "array<double>").alias("shares")
 
 
 def identify_language(text: ColumnOrName, model: LanguageModel) -> Column:
-    """A struct of a whole text's likeliest `lang` and its mean probability, `score`.
+    """A struct of a whole text's likeliest `lang`, and the probability that this is right, `score`.
 
-    A text that is null, empty or has no letter is `und` with a score of 0, as is every text if the
-    model knows no language. Ties go to the first language in alphabetical order. Being a column,
-    the result leaves the rows, repeated ones too, and their other columns as they are.
+    Below the model's least familiarity, the score falls in proportion. A text that is null, empty
+    or has no letter is `und` with a score of 0, as is every text if the model knows no language.
+    Ties go to the first language in alphabetical order. Being a column, the result leaves the rows,
+    repeated ones too, and their other columns as they are.
     """
     return over_texts(text, lambda texts: _identify(texts, model), "lang string, score double")
 
 
-def is_recognised(text: ColumnOrName, model: LanguageModel, min_score: float = 0.5) -> Column:
-    """Whether a text has a letter, and a language that scores `min_score` or more.
+def is_recognised(text: ColumnOrName, model: LanguageModel) -> Column:
+    """Whether a text has a letter, and is in known languages: in one of them or in several.
 
     A model that knows no language has no ground to reject any text with a letter.
     """
 
     def accept(texts: pa.Array) -> pa.Array:
-        scores = _identify(texts, model).field("score").to_numpy()
-        return pa.array(_has_letter(texts) & (scores >= (min_score if model.languages else 0)))
+        noise = _shares(texts, model.weights)[:, -1] if model.languages else 0
+        return pa.array(_has_letter(texts) & (1 - noise >= model.least_familiarity))
 
     return over_texts(text, accept, "boolean")
 
 
-def _sample_windows(rows: DataFrame, size: int) -> pa.Table | None:
+def _sample_windows(rows: DataFrame, size: int, languages: int) -> pa.Table:
     """About equally many windows of each language. Tasks thin their rows out before the shuffle."""
-    seeded = rows.selectExpr("lang", "cast(text as binary) as content", "xxhash64(text) as seed")
-    texts = seeded.groupBy("lang").agg(F.approx_count_distinct("seed").alias("texts"))
-    texts = materialize(texts, "languages")
-    if not (languages := texts.count()):
-        return None
+    content = F.col("text").cast("binary")
 
     def window(turn: Column) -> Column:
         draw = F.xxhash64("seed", turn)
-        latest = F.greatest(F.length("content") - _WINDOW_BYTES // 4, F.lit(1))
-        chosen = F.substring("content", F.pmod(draw, latest).cast("int") + 1, F.lit(_WINDOW_BYTES))
+        latest = F.greatest(F.length(content) - _WINDOW_BYTES // 4, F.lit(1))
+        chosen = F.substring(content, F.pmod(draw, latest).cast("int") + 1, F.lit(_WINDOW_BYTES))
         return F.struct(draw.alias("draw"), chosen.alias("window"))
 
     # A text's share of its language's windows is rounded up or down at random.
     share = F.floor(size / languages / F.col("texts") + F.pmod("seed", F.lit(1 << 53)) / 2.0**53)
-    turns = F.least(share, F.ceil(F.length("content") / _WINDOW_BYTES))
-    chosen = lookup(seeded, texts, ["lang"]).where(turns > 0)
+    turns = F.least(share, F.ceil(F.length(content) / _WINDOW_BYTES))
+    chosen = rows.withColumn("text", content).where(turns > 0)
     drawn = chosen.select("lang", F.inline(F.transform(F.sequence(F.lit(1), turns), window)))
     return drawn.distinct().orderBy("draw", "lang").limit(size).toArrow()
 
 
+def _noise() -> np.ndarray:
+    """Windows in no language: of random letters, random signs, or characters of a random script."""
+    random, texts = np.random.default_rng(0), []
+    for number in range(_NOISE_WINDOWS):
+        first = random.integers(0x100, (0x800, 0xD000)[number // 4 % 2])
+        script = "".join(map(chr, range(first, first + 48))) + " " * random.integers(9)
+        letters = ascii_lowercase + " " * random.integers(6)
+        alphabet = list((letters, printable, letters + letters.upper(), script)[number % 4])
+        texts.append("".join(random.choice(alphabet, _WINDOW_BYTES)).encode()[:_WINDOW_BYTES])
+    return _windows(pa.array(texts))[0]
+
+
+def _calibrated(
+    model: LanguageModel, held_out: pa.Table, real: np.ndarray, noise: np.ndarray, keep_share: float
+) -> LanguageModel:
+    def familiarity(windows: np.ndarray) -> float:
+        return 1 - _pooled(windows, np.zeros(len(windows.T), int), 1, model.weights)[0, -1]
+
+    unfamiliar, familiar = familiarity(noise), familiarity(real)
+    halfway = (unfamiliar + familiar) / 2
+    if not held_out:
+        return model._replace(least_familiarity=halfway)
+    shares, sizes = vectors.matrix(held_out["shares"])[:, :-1], held_out["size"].to_numpy()
+    own = held_out["lang"].to_numpy()[:, None] == np.array(model.languages, object)
+
+    def surprise(calibration: Calibration) -> float:
+        return -np.log(calibration.chances(shares, sizes)[own]).sum()
+
+    doubts = np.geomspace(0.5 / (len(held_out) + 1), 0.5, 4)
+    grid = product(np.geomspace(0.25, 16, 13), (0, 0.25, 0.5), doubts)
+    calibration = min((Calibration(*map(float, values)) for values in grid), key=surprise)
+    found = shares.sum(axis=1)
+    plausible = np.append(found[found > (unfamiliar + halfway) / 2], 1)
+    least = min(halfway, np.quantile(plausible, 1 - keep_share, method="lower"))
+    return model._replace(calibration=calibration, least_familiarity=float(least))
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts as padded columns, and the number of each column's text."""
     data, offsets = arrays.flat_bytes(texts)
@@ -120,17 +231,27 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
 
 
+def _pooled(windows: np.ndarray, owners: np.ndarray, texts: int, weights: gru.Weights) -> np.ndarray:
+    totals = np.zeros((texts, len(weights.bias)))
+    step = 1 + _VALUES_PER_STEP // (weights.inputs.shape[-1] + len(weights.bias))
+    for start in range(0, len(owners), step):
+        part = slice(start, start + step)
+        np.add.at(totals, owners[part], gru.probabilities(weights, windows[:, part]).sum(axis=0).T)
+    return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-30)
+
+
+def _shares(texts: pa.Array, weights: gru.Weights) -> np.ndarray:
+    return _pooled(*_windows(texts), len(texts), weights)
+
+
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if model.languages:
         lettered = _has_letter(texts)
-        windows, owners = _windows(texts.filter(lettered))
-        totals = np.zeros((lettered.sum(), len(model.languages)))
-        step = 1 + _VALUES_PER_STEP // (model.weights.inputs.shape[-1] + len(model.languages))
-        for start in range(0, len(owners), step):
-            part = slice(start, start + step)
-            labels = gru.probabilities(model.weights, windows[:, part])
-            np.add.at(totals, owners[part], labels.sum(axis=0).T)
-        langs[lettered] = np.array(model.languages, object)[totals.argmax(axis=1)]
-        scores[lettered] = totals.max(axis=1) / totals.sum(axis=1)
+        texts = texts.filter(lettered)
+        shares = _shares(texts, model.weights)[:, :-1]
+        chances = model.calibration.chances(shares, pc.binary_length(texts).to_numpy())
+        known = np.minimum(shares.sum(axis=1) / max(model.least_familiarity, 1e-30), 1)
+        langs[lettered] = np.array(model.languages, object)[shares.argmax(axis=1)]
+        scores[lettered] = chances.max(axis=1) * known
     return pa.StructArray.from_arrays([pa.array(langs, pa.string()), scores], ["lang", "score"])

@@ -107,8 +107,11 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's predicted language. A quarter of them are held out of the training."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Each document's predicted language. A quarter of them are held out of the training.
+
+    They are chosen by their id, and a document without one isn't held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_documents(spark, sf_dir).withColumn("held_out", held_out)
     model = language_id.train_language_model(docs.where("not held_out"))
     guessed = docs.withColumn("guess", language_id.identify_language("text", model))
