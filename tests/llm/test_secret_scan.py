@@ -1,15 +1,18 @@
 """Secret scans. Every key and password here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tests.building import read_rows
 from tests.llm import corpus
-from tidemark.llm import queries
+from tidemark.llm import queries, secret_scan
 from tidemark.llm.randomness import ALPHABETS, battery
 from tidemark.llm.secret_scan import fit_limits, redacted, secret_spans
 
@@ -47,6 +50,53 @@ def test_each_test_catches_its_own_kind_of_order():
     assert repeated[0] > 4 and alternating[1] > 4 and ascending[2] > 4
 
 
+def plain_scores(token: str) -> tuple[int, list[float]]:
+    """The battery for one token, from the definitions."""
+    encoding, alphabet = next(a for a in enumerate(ALPHABETS.values()) if set(token) <= set(a[1]))
+    size, steps = len(alphabet), len(token) - 1
+    due = len(token) / size
+    chi_squared = sum((token.count(symbol) - due) ** 2 / due for symbol in alphabet)
+    spread = 2 / (9 * (size - 1))
+    uniformity = ((chi_squared / (size - 1)) ** (1 / 3) - (1 - spread)) / math.sqrt(spread)
+
+    def kind(symbol: str) -> tuple:
+        return symbol.isdigit(), symbol.islower(), symbol.isupper(), size == 10 and symbol > "4"
+
+    shares = [count / size for count in Counter(map(kind, alphabet)).values()]
+    change = 1 - sum(share**2 for share in shares)
+    twice = sum(share * (1 - share) ** 2 for share in shares)
+    variance = steps * change * (1 - change) + 2 * (steps - 1) * (twice - change**2)
+    changes = sum(kind(one) != kind(other) for one, other in pairwise(token))
+    ranks = [(alphabet.index(s) - np.mean(range(size))) / np.std(range(size)) for s in token]
+    correlation = sum(one * other for one, other in pairwise(ranks)) / math.sqrt(steps)
+    return encoding, [uniformity, (changes - steps * change) / math.sqrt(variance), correlation]
+
+
+def test_the_battery_equals_its_definitions():
+    rng = random.Random(3)
+    tokens = ["".join(rng.choices(a, k=k)) for a in ALPHABETS.values() for k in (20, 33, 300)]
+    tokens += ["AbstractSingletonProxyFactoryBean", "usr/local/share-x", "7" * 30]
+    encodings, expected = zip(*map(plain_scores, tokens))
+    inferred, found = scores(*tokens)
+    assert tuple(inferred) == encodings
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_the_limits_equal_the_step_up_rule_on_sorted_chances(frame, monkeypatch):
+    rng, words = random.Random(9), corpus.words(2000, 9)
+    tokens = ["".join(rng.choices(ALPHABETS["base36"], k=21)) + "z" for _ in range(60)]
+    tokens += ["".join(rng.choices(words, k=11))[:21] + "z" for _ in range(400)]
+    chances = np.broadcast_to(np.geomspace(1e-5, 0.1, 85), (len(ALPHABETS), 8, 85))
+    monkeypatch.setattr(secret_scan, "_decoy_chances", lambda pairs: chances)
+    monkeypatch.setattr(secret_scan, "_foreign_chances", lambda: 0)
+
+    steps = {token: int(4 * sum(s**2 for s in plain_scores(token)[1])) for token in tokens}
+    ranked = sorted((chances[0, 0, s] if s < 85 else 1, token) for token, s in steps.items())
+    last = max(n for n, (chance, _) in enumerate(ranked, 1) if chance <= 0.01 * n / len(ranked))
+    flagged = {token for token, spans in zip(tokens, scan(frame, tokens)) if spans}
+    assert 50 < last < 70 and flagged == {token for _, token in ranked[:last]}
+
+
 def test_known_forms_in_odd_texts(frame):
     texts = [
         *corpus.ODD_TEXTS,
@@ -103,6 +153,23 @@ def test_a_few_keys_are_found_among_many_tokens_of_their_encoding_and_length(fra
     assert found == [[("random", 0, 43)]] * 5 + [[]] * len(texts)
 
 
+@pytest.mark.parametrize(
+    "encoding, before, after",
+    [("base62", "/", "/"), ("base64url", "/", "/"), ("base62", "-", "_")],
+)
+def test_keys_inside_long_paths_are_found_and_masked(frame, encoding, before, after):
+    rng, folders = random.Random(10), slugs(3000, 24)
+    # Made up for the test.
+    keys = ["".join(rng.choices(ALPHABETS[encoding], k=32)) for _ in range(100)]
+    paths = ["https://example.test/" + "/".join(rng.sample(folders, 3)) for _ in range(3000)]
+    around = [f"{path}{before}#{after}{folder}/index.html" for path, folder in zip(paths, folders)]
+    texts = [text.replace("#", key) for text, key in zip(around, keys)]
+    others = [*paths, " ".join(corpus.words(20_000, 7))]
+    docs = frame(corpus.DOCUMENTS, list(enumerate(texts + others)))
+    _, masked = zip(*sorted(docs.select("doc_id", redacted("text", fit_limits(docs), "#")).collect()))
+    assert sum(map(str.__eq__, masked[:100], around)) >= 95 and list(masked[100:]) == others
+
+
 def test_a_few_keys_are_told_from_many_words_that_nearly_pass(frame):
     rng, words = random.Random(8), corpus.words(20_000, 8)
     # Made up for the test.

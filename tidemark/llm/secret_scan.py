@@ -1,8 +1,9 @@
 """Finding secrets in texts: by known patterns, and as tokens that are too random to be words.
 
-A candidate is a run of 20 or more characters of the usual key encodings. Its *departure* from
-randomness is the sum of its squared scores in `randomness.battery`. A short word can have a small
-departure by chance, and a large corpus has many words, so the limit is set from the corpus:
+A candidate is a run of 20 or more characters of the usual key encodings, or a segment of that length
+between a run's slashes or dashes, where a key in a path would be drowned by the words around it. Its
+*departure* from randomness is the sum of its squared scores in `randomness.battery`. A short word
+can depart little by chance, and a large corpus has many words, so the limit is set from the corpus:
 
 1. One pass counts the different candidates by encoding, length class and departure, and the pairs
    of neighbouring characters in all other text.
@@ -16,7 +17,7 @@ Both passes are narrow. Only counts and the hashes of each task's different cand
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -48,6 +49,8 @@ KINDS = (*PATTERNS, RANDOM)
 # The shortest length of each class of candidates.
 _LENGTH_CLASSES = (20, 24, 28, 32, 40, 48, 64, 96)
 _CANDIDATE = rf"([A-Za-z0-9+/_-]{{{_LENGTH_CLASSES[0]},}})={{0,2}}"
+# A run's segments: those between slashes, and those between any of its signs.
+_SEGMENTS = [re.compile(_CANDIDATE.replace("+/_-", signs)) for signs in ("+_-", "")]
 
 # Departures are counted in steps up to a limit that one random token in 10,000 exceeds.
 _DEPARTURE_STEP, _DEPARTURE_STEPS = 0.25, 85
@@ -73,6 +76,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 class _Candidates(NamedTuple):
     rows: list[int]
     matches: list[re.Match]
+    runs: list[str]
     strata: tuple[np.ndarray, np.ndarray]
     steps: np.ndarray
 
@@ -167,13 +171,23 @@ def _in_order(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int
         covered = max(covered, end)
 
 
+def _with_segments(run: re.Match) -> Iterable[re.Match]:
+    """A run and its different segments. Of those that start together, the longer comes first."""
+    found = {run.span(): run}
+    for pattern in _SEGMENTS:
+        found |= {part.span(): part for part in pattern.finditer(run.string, *run.span())}
+    return found.values()
+
+
 def _candidates(texts: pa.Array) -> _Candidates:
-    found = list(_matches(texts, _CANDIDATE))
+    runs = list(_matches(texts, _CANDIDATE))
+    found = [(row, match) for row, run in runs for match in _with_segments(run)]
     data, offsets = arrays.flat_bytes(pa.array([match[1] for _, match in found], pa.string()))
     encodings, scores = battery(data, offsets)
     classes = np.searchsorted(_LENGTH_CLASSES, np.diff(offsets), "right") - 1
     rows, matches = [row for row, _ in found], [match for _, match in found]
-    return _Candidates(rows, matches, (encodings, classes), _departure_steps(scores))
+    whole = [run[1] for _, run in runs]
+    return _Candidates(rows, matches, whole, (encodings, classes), _departure_steps(scores))
 
 
 def _departure_steps(scores: np.ndarray) -> np.ndarray:
@@ -204,7 +218,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         candidates = _candidates(batch["text"])
         tokens = [match[1] for match in candidates.matches]
-        pairs += _pair_counts(batch["text"]) - _pair_counts(pa.array(tokens, pa.string()))
+        pairs += _pair_counts(batch["text"]) - _pair_counts(pa.array(candidates.runs, pa.string()))
         hashes = np.array([xxhash.xxh3_64_intdigest(token.encode()) for token in tokens], np.uint64)
         cells = candidate_cells[(*candidates.strata, candidates.steps)]
         ones = np.ones(len(tokens), np.int64)
