@@ -14,6 +14,16 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def require_reachable(folder: str) -> None:
+    """Refuse, before any task starts, a folder that Spark reaches through Hadoop but Arrow doesn't."""
+    try:
+        file_system, path = _locate(folder)
+        file_system.get_file_info(path)
+    except (pa.ArrowException, OSError) as error:
+        reason = "token files need a scheme and credentials that Arrow's file systems know too"
+        raise OSError(f"Arrow can't reach {folder}: {reason}") from error
+
+
 def create(uri: str) -> pa.NativeFile:
     file_system, path = _locate(uri)
     return file_system.open_output_stream(path, compression=None)

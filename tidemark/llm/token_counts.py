@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import blobs
 from tidemark.llm.arrays import list_array
 from tidemark.session import task_count
+from tidemark.sources.files import full_uri
 from tidemark.sources.scratch import materialize
 
 _BLOCKS = "path string, first long, file_ids long, separators array<int>"
@@ -35,6 +36,7 @@ def count_document_tokens(
     """
     if id_bytes not in (1, 2, 4, 8) or not 0 <= end_id < 256**id_bytes:
         raise ValueError(f"{end_id} is no id of {id_bytes} bytes")
+    blobs.require_reachable(full_uri(spark, folder))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -76,8 +76,9 @@ def write_token_store(
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"There is a token store in {folder} already")
-    files.make_folder(spark, folder)
     folder, texts = files.full_uri(spark, folder), id_and_text(docs, id_col, text_col)
+    blobs.require_reachable(folder)
+    files.make_folder(spark, folder)
     encoder = per_worker(spark, tokenizer_path, TextEncoder)
     largest_id = max(Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1, end_id)
     id_bytes = 2 if largest_id < 1 << 16 else 4
@@ -127,6 +128,7 @@ def read_token_store(
     of those documents are read. A damaged frame or a changed dictionary is an error.
     """
     folder = files.full_uri(spark, folder)
+    blobs.require_reachable(folder)
     wanted = None if doc_ids is None else np.unique(np.array(doc_ids, np.int64))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
