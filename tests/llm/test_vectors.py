@@ -1,15 +1,18 @@
 """Nearest neighbours and near-duplicate embeddings, against brute force."""
 
+import logging
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import read_rows
 from tests.comparing import assert_rows
 from tests.llm import corpus
-from tidemark.llm import neighbours, queries, vectors
-from tidemark.llm.embedding_duplicates import embedding_components
+from tidemark.llm import cells, neighbours, queries, vectors
+from tidemark.llm.embedding_duplicates import embedding_components, link_recall
+from tidemark.sources.scratch import materialize
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
@@ -46,13 +49,36 @@ def test_clusters_of_unequal_lengths_with_a_hot_vector_are_pruned_and_split(fram
     points = clustered(3000, 40, 0.08) * np.random.default_rng(0).uniform(0.7, 1.5, (3000, 1))
     points[::3] = points[0]
     rows = frame(EMBEDDINGS, list(enumerate(points.tolist())))
-    index = neighbours.build_index(rows, list_rows=32, sample_rows=1500)
-    assert index.rows.count() == 3000 < index.graph.list_sizes.sum()
+    index = neighbours.build_index(rows, list_rows=32, shard_values=32 * 300, sample_rows=1500)
+    assert index.rows.count() == 3000 < index.shards.groupBy().sum("postings").first()[0]
+    assert index.rows.groupBy("shard").count().groupBy().max("count").first()[0] < 350
     asked = rows.where("vec_id % 10 = 0")
-    found = neighbours.search(index, asked, 10, tuning_queries=100, shard_values=12 * 90)
+    tuning = neighbours.tune(index, asked, 10, sample_queries=100)
+    found = neighbours.search(index, asked, 10, tuning=tuning)
     assert recall(found, points, range(0, 3000, 10), 10) > 0.93
-    sample = asked.withColumnRenamed("embedding", "vector").where("vec_id % 3 > 0").toArrow()
-    assert neighbours.tune(index, sample, 10, 0.95).share_read < 0.25
+    assert neighbours.tune(index, asked.where("vec_id % 3 > 0"), 10, recall=0.95).share_read < 0.25
+
+
+def test_the_share_read_falls_as_clustered_data_grows(frame):
+    shares = []
+    for count in (3000, 30_000):
+        points = vectors.directions(clustered(count, count // 100, 0.06, 24))
+        rows = frame(EMBEDDINGS, list(enumerate(points.tolist())))
+        index = neighbours.build_index(rows, list_rows=32, shard_values=32 * 2000, sample_rows=512)
+        tuning = neighbours.tune(index, rows.where("vec_id % 50 = 0"), 10)
+        found = neighbours.search(index, rows.where("vec_id % 50 = 0"), 10, tuning=tuning)
+        assert recall(found, points, range(0, count, 50), 10) > 0.9
+        shares.append(tuning.share_read)
+    assert len(index.levels) > 1 and shares[1] < shares[0] / 2
+
+
+def test_a_search_that_can_prune_little_warns(frame, caplog):
+    points = np.random.default_rng(0).normal(size=(600, 200))
+    rows = frame(EMBEDDINGS, list(enumerate(points.tolist())))
+    with caplog.at_level(logging.WARNING, "tidemark"):
+        neighbours.tune(neighbours.build_index(rows, list_rows=32), rows, 20)
+        assert neighbours.tune(neighbours.build_index(rows.limit(0)), rows, 20).share_read == 1
+    assert "share_read=0." in caplog.messages[0] and "reading all lists" in caplog.messages[1]
 
 
 def test_searching_odd_rows(frame):
@@ -67,8 +93,8 @@ def test_searching_odd_rows(frame):
     assert_rows(neighbours.search(neighbours.build_index(alone), alone, 5), [])
 
 
-@pytest.mark.parametrize("shard_values", [1 << 21, 60], ids=["whole", "in blocks"])
-def test_queries_of_other_lengths_get_their_exact_neighbours(frame, shard_values):
+@pytest.mark.parametrize("shard_values", [1 << 21, 32 * 20], ids=["whole", "in shards"])
+def test_every_length_is_indexed_and_can_be_searched_exactly(frame, shard_values):
     by_length = [clustered(200, 5, 0.3, 4), clustered(70, 5, 0.3, 3), clustered(50, 5, 0.3, 6)]
     points = [point for own in [*by_length, clustered(3, 1, 0.3, 80)] for point in own]
     points[201] = points[202]
@@ -80,26 +106,30 @@ def test_queries_of_other_lengths_get_their_exact_neighbours(frame, shard_values
         best = sorted((-float((query * points[j]).cumsum()[-1]), j) for j in alike)[:5]
         expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
 
-    index = neighbours.build_index(rows)
-    found = neighbours.search(index, rows, 5, shard_values=shard_values).collect()
+    index = neighbours.build_index(rows, list_rows=8, shard_values=shard_values)
+    assert index.rows.where("size(lists) > 0").count() == len(points) + 1
+    found = neighbours.search(index, rows, 5, tuning=neighbours.Tuning()).collect()
     assert sorted(tuple(row) for row in found if row.query_id >= 200) == expected
     assert len(found) == 200 * 5 + len(expected)
-    unusual = rows.where("vec_id >= 200")
-    assert_rows(neighbours.search(index, unusual, 5, shard_values=shard_values), expected)
+    pruned = neighbours.search(index, rows.where("vec_id >= 200"), 5).drop("rank").collect()
+    hits = set(map(tuple, pruned)) & {(i, j, score) for i, _, j, score in expected}
+    assert len(pruned) == len(expected) and len(hits) >= 0.97 * len(expected)
 
 
 def test_a_few_rows_repeated_far_beyond_the_samples_are_searched_like_single_ones(frame):
     rows = frame(EMBEDDINGS, [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [-1.0, 1.0])] * 5000)
     index = neighbours.build_index(rows, sample_rows=8)
-    found = neighbours.search(index, rows.where("vec_id = 1"), 5, tuning_queries=1)
+    tuning = neighbours.tune(index, rows.where("vec_id = 1"), 5, sample_queries=1)
+    found = neighbours.search(index, rows.where("vec_id = 1"), 5, tuning=tuning)
     assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, -1.0)])
 
 
 def test_repeated_rows_do_not_crowd_the_others_out_of_the_sample(frame):
     rows = frame(EMBEDDINGS, list(enumerate(clustered(400, 400, 0).tolist())) * 50)
-    graph = neighbours.build_index(rows, list_rows=20, replicas=1, sample_rows=80).graph
-    assert len(np.unique(graph.centroids, axis=0)) == 10
-    assert graph.list_sizes.sum() == 400 and graph.list_sizes.max() < 80
+    (shard,) = neighbours.build_index(rows, list_rows=40, replicas=1).shards.collect()
+    graph = cells.from_bytes(shard.model)
+    assert len(np.unique(graph["centroids"], axis=0)) == 10
+    assert graph["list_sizes"].sum() == 400 and graph["list_sizes"].max() < 80
 
 
 def test_halving_gives_balanced_lists():
@@ -121,8 +151,29 @@ def test_every_link_is_counted_once_across_cells_and_tiles(frame, block_rows):
 
     rows = list(zip(range(len(points)), points.tolist(), labels.tolist()))
     embeddings = frame(f"{EMBEDDINGS}, label int", rows)
-    found = embedding_components(embeddings, label_col="label", cell_rows=20, block_rows=block_rows)
+    sizes = {"cell_rows": 20, "sample_rows": 80, "block_rows": block_rows}
+    found = embedding_components(embeddings, label_col="label", visits=math.inf, **sizes)
     assert_rows(found, [(i, int(near[i].sum()), root, i == root) for i, root in roots.items()])
+    assert link_recall(embeddings, found, label_col="label") == 1
+
+
+def test_few_visits_find_nearly_all_links_in_many_dimensions(spark, monkeypatch):
+    rng, divide, divisions = np.random.default_rng(0), cells.divide, []
+    points = vectors.directions(rng.normal(size=(8000, 768)))
+    # A thousand planted copies, at cosines from just below the threshold upwards.
+    cosines = np.linspace(0.978, 0.99, 1000)[:, None]
+    points[:1000] = cosines * points[-1000:] + np.sqrt(1 - cosines**2) * points[:1000]
+    stored = points.astype(np.float32)
+    unit = vectors.directions(stored.astype(float))
+    linked = np.flatnonzero((unit[:1000] * unit[-1000:]).sum(axis=1) >= 0.98)
+    embeddings = spark.createDataFrame(pa.table({"vec_id": range(8000), "embedding": list(stored)}))
+
+    monkeypatch.setattr(cells, "divide", lambda *a: divisions.append(divide(*a)) or divisions[0])
+    found = embedding_components(materialize(embeddings, "embeddings"))
+    assert 8000 < divisions[0].leaves.count() < 1.8 * 8000
+    links = {(row.component_id, row.vec_id) for row in found.where("not kept").collect()}
+    assert links <= {(n, n + 7000) for n in linked} and len(links) > 0.93 * len(linked)
+    assert link_recall(embeddings, found, probes=8000) == len(links) / len(linked)
 
 
 def test_deduplicating_odd_rows(frame):

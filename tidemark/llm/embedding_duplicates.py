@@ -1,36 +1,48 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each.
 
-Cells alone would lose the pairs that a border separates. But the distances of two linked vectors
-from the border between their cells add up to no more than the distance between them. So a vector
-also visits each cell whose border is within half a link of it, and every linked pair meets.
+Cells alone would lose the pairs that a border separates, so a vector also visits the cells whose
+borders are near. The distances of two linked vectors from the border between them add up to no more
+than a link, so with a reach of half a link every pair meets. In many dimensions most borders are
+that near, though a link hardly ever runs straight across one. There a far shorter reach will do.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
-from tidemark.llm import arrays, vectors
+from tidemark.llm import arrays, cells, vectors
 from tidemark.llm.components import connected_components
+from tidemark.llm.frames import bounded_sample
 from tidemark.llm.linking import forest, tiled
 from tidemark.operators.joins import lookup
 from tidemark.session import task_count
 from tidemark.sources.scratch import materialize
 
+# A cell is split once it is this many times the size that was aimed at.
+_SLACK = 4
+
+_SAMPLED_PER_CELL = 24
+
+# The share of the links within a cell's sample that its split may cut, and how many more by chance.
+_CUT_SHARE, _CUT_BY_CHANCE = 0.02, 3
+
 
 def embedding_components(
     embeddings: DataFrame,
     *,
     threshold: float = 0.98,
     label_col: str | None = None,
+    visits: float = 0.6,
     cell_rows: int = 256,
-    sample_rows: int = 32_768,
+    sample_rows: int = 16_384,
     block_rows: int = 1024,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -41,34 +53,34 @@ def embedding_components(
     `label_col`, if given, is equal and not null. `component_id` is the smallest id that links
     reach, and that row is `kept`.
 
-    Centroids are fitted on at most `sample_rows` vectors: one for every `cell_rows` of the largest
-    label, and at most one for every eight sampled. They affect only the cost. Equal vectors are
-    compared once, and a cell of any size is compared in tiles of `block_rows` by `block_rows`.
+    Each label is split into cells for about `cell_rows` vectors, by centroids that are fitted on at
+    most about `sample_rows` at a time. At each split a vector makes `visits` to other cells on
+    average, or more if the links within the sample need that. So a link may be missed, which
+    `link_recall` measures; with `visits=math.inf` none is. Equal vectors are compared once, and a
+    cell that can't be split is compared in full, in tiles of `block_rows` by `block_rows`.
 
     A vector that is null, empty, zero or holds a null or non-finite number has no links. Nor has a
     row with a null id; it is kept, with a null component. Only vectors of equal length are
     compared. Repeated rows link to each other, and rows with one id share a component. Other
     columns are ignored, and an empty table gives no rows.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError(f"A cosine lies between -1 and 1, unlike {threshold}")
-    label = named(label_col) if label_col else F.lit(0)
-    rows = vectors.id_and_vector(embeddings, id_col, vector_col, label.alias("label"))
-    rows = rows.withColumn("label", F.struct("label", F.array_size("vector").alias("length")))
-    comparable = vectors.is_usable() & F.col("label.label").isNotNull()
-    halves = [F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("upper", "lower")]
-    rows = rows.withColumn("digest", F.when(comparable, F.struct(*halves)))
-
-    by_value = rows.where("digest is not null").groupBy("digest", "label")
-    totals = [F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")]
-    distinct = materialize(by_value.agg(F.first("vector").alias("vector"), *totals), "vectors")
-    centroids = _fit_cells(distinct, cell_rows, sample_rows)
-    found = _compare_in_cells(_with_cells(distinct, centroids, threshold), threshold, block_rows)
-
-    own = distinct.selectExpr("digest", "vec_id as node", "copies - 1 as n_links")
-    counts = own.union(found["digest", "node", "n_links"]).groupBy("digest", "node")
+    if not -1 <= threshold <= 1 or visits < 0:
+        raise ValueError("A cosine lies between -1 and 1, and visits can't be negative")
+    rows = _with_digests(embeddings, label_col, id_col, vector_col)
+    comparable = rows.where("digest is not null").selectExpr(
+        "*", "size(vector) as length", "xxhash64(label, vector) as draw", "xxhash64(label) as cell"
+    )
+    distinct = cells.collapsed(comparable)
+    sampled = F.least(F.lit(sample_rows), _SAMPLED_PER_CELL * F.col("rows") / cell_rows)
+    fit = partial(_fit_split, threshold=threshold, visits=visits, cell_rows=cell_rows)
+    leaves = cells.divide(distinct, F.lit(_SLACK * cell_rows), sampled, fit, _children).leaves
+    found = _compare_in_cells(leaves, threshold, block_rows)
+
+    ids = materialize(rows["vec_id", "digest"], "digests")
+    own = ids.dropna().groupBy("digest").agg(F.min("vec_id"), F.count("*") - 1)
+    counts = found["digest", "node", "n_links"].union(own).groupBy("digest", "node")
     counts = counts.agg(F.sum("n_links").alias("n_links"))
-    counted = materialize(lookup(rows["vec_id", "digest"], counts, ["digest"], "left"), "counted")
+    counted = materialize(lookup(ids, counts, ["digest"], "left"), "counted")
     roots = connected_components(found["node", "root"].union(counted["vec_id", "node"]))
     return counted.drop("node").join(roots, F.col("vec_id") == F.col("node"), "left").selectExpr(
         "vec_id",
@@ -78,78 +90,133 @@ def embedding_components(
     )
 
 
-def _fit_cells(distinct: DataFrame, cell_rows: int, sample_rows: int) -> np.ndarray:
-    """Centroids for the vectors of the commonest length."""
-    lengths = distinct.groupBy("label").count().groupBy("label.length")
-    lengths = lengths.agg(F.sum("count").alias("total"), F.max("count"))
-    if not (commonest := lengths.orderBy(F.desc("total")).first()):
-        return np.zeros((0, 0))
-    length, total, largest = commonest
-    usual = distinct.where(F.col("label.length") == length)
-    sample = vectors.directions(vectors.sample_matrix(usual, total, sample_rows))
-    return vectors.spherical_kmeans(sample, math.ceil(min(largest / cell_rows, len(sample) / 8)))
-
-
-def _with_cells(distinct: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
-    """Add `cells`: a vector's own cell, then those it visits. Unusual lengths have one cell."""
-    half_link = math.sqrt(2 - 2 * threshold) / 2
-    shared = distinct.sparkSession.sparkContext.broadcast(centroids)
-
-    def cells_of(points: np.ndarray) -> pa.Array:
-        nearness = points @ shared.value.T
-        home = nearness.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * shared.value[home] @ shared.value.T, 0))
-        # The small slack covers rounding in `apart`.
-        near_border = nearness.max(axis=1, keepdims=True) - nearness <= half_link * apart + 1e-7
-        row, cell = np.nonzero(near_border)
-        home_first = cell[np.lexsort((cell != home[row], row))].astype(np.int32)
-        return arrays.list_array(home_first, arrays.offsets_of(near_border.sum(axis=1)))
-
-    def assign(batch: pa.Array) -> pa.Array:
-        points = vectors.directions(vectors.matrix(batch))
-        blocks = vectors.row_blocks(len(points), len(shared.value))
-        return pa.concat_arrays([cells_of(points[block]) for block in blocks])
-
-    cells = F.arrow_udf(assign, "array<int>")("vector")
-    is_usual = F.col("label.length") == centroids.shape[1]
-    unusual = distinct.where(~is_usual).withColumn("cells", F.lit([0]))
-    return materialize(distinct.where(is_usual).withColumn("cells", cells).union(unusual), "cells")
-
-
-def _compare_in_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def link_recall(
+    embeddings: DataFrame,
+    components: DataFrame,
+    *,
+    threshold: float = 0.98,
+    label_col: str | None = None,
+    probes: int = 1024,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> float:
+    """The share of their links that `embedding_components` found for at most `probes` rows.
+
+    Those rows are chosen by hash and compared with all others by brute force, in one scan. Ids must
+    be unique. If the rows have no links, none was missed and the share is 1.
+    """
+    rows = _with_digests(embeddings, label_col, id_col, vector_col).where("digest is not null")
+    rows = rows.select("vec_id", "vector", F.xxhash64("label").alias("label"))
+    sample = bounded_sample(rows, rows.count(), probes).toArrow()
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in np.intersect1d(batch["label"], sample["label"]):
+                left, right = (
+                    vectors.directions(vectors.matrix(t["vector"].filter(np.equal(t["label"], label))))
+                    for t in (sample, batch)
+                )
+                blocks = vectors.row_blocks(len(left), len(right))
+                near = [np.count_nonzero(left[block] @ right.T >= threshold) for block in blocks]
+                yield pa.record_batch({"links": near})
+
+    (near,) = rows.mapInArrow(count_links, "links long").agg(F.sum("links")).fillna(0).first()
+    probed = components.where(F.col("vec_id").isin(sample["vec_id"].to_pylist()))
+    links = near - len(sample)
+    return probed.agg(F.sum("n_links")).first()[0] / links if links > 0 else 1.0
+
+
+def _with_digests(
+    embeddings: DataFrame, label_col: str | None, id_col: str, vector_col: str
+) -> DataFrame:
+    """Each `vec_id`, `vector` and `label`, and a `digest` of the last two if the row can link."""
+    label = named(label_col) if label_col else F.lit(0)
+    rows = vectors.id_and_vector(embeddings, id_col, vector_col, label.alias("label"))
+    rows = rows.withColumn("label", F.struct("label", F.array_size("vector").alias("length")))
+    comparable = vectors.is_usable() & F.col("label.label").isNotNull()
+    halves = [F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("upper", "lower")]
+    return rows.withColumn("digest", F.when(comparable, F.struct(*halves)))
+
+
+def _fit_split(
+    sample: np.ndarray, rows: int, threshold: float, visits: float, cell_rows: int
+) -> cells.Model | None:
+    """Centroids, and the `reach` of a visit. None if they would save few comparisons.
+
+    A third of the sample is kept from the fit, since centroids lean towards their own points.
+    """
+    points = vectors.directions(sample)
+    unseen, seen = np.split(points, [len(points) // 3])
+    if (count := min(math.ceil(rows / cell_rows), len(seen) // 12)) < 2:
+        return None
+    centroids = vectors.spherical_kmeans(seen, count)
+    # A border between two centroids that are linked would cut through a group of near copies.
+    centroids = centroids[~np.tril(centroids @ centroids.T >= threshold, -1).any(axis=1)]
+    borders = _border_distances(points, centroids)
+
+    # The small slack covers rounding.
+    reach = math.sqrt(2 - 2 * threshold) / 2 + 1e-7
+    if 1 + visits < len(centroids):
+        affordable = np.quantile(borders[: len(unseen)], (1 + visits) / len(centroids))
+        reach = min(reach, max(affordable, _reach_of_links(points, borders, threshold)))
+    shares = (borders[: len(unseen)] <= reach).mean(axis=0)
+    return {"centroids": centroids, "reach": reach} if (shares**2).sum() < 0.9 else None
+
+
+def _reach_of_links(points: np.ndarray, borders: np.ndarray, threshold: float) -> float:
+    """The reach at which nearly all the links among `points` meet. One stands for each point's."""
+    needed, weights = [], []
+    for block in vectors.row_blocks(len(points), len(points)):
+        near = np.triu(points[block] @ points.T >= threshold, block.start + 1)
+        needed.append(np.maximum(borders[block], borders[near.argmax(axis=1)]).min(axis=1))
+        weights.append(near.sum(axis=1))
+    needed, weights = np.concatenate(needed), np.concatenate(weights)
+    whole = 1 - _CUT_SHARE - _CUT_BY_CHANCE / max(weights.sum(), 1)
+    return np.quantile(needed, whole, method="inverted_cdf", weights=weights) if whole > 0 else 0.0
+
+
+def _border_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """How far each unit vector is from the border between its own cell and each other."""
+    nearness = points @ centroids.T
+    apart = np.sqrt(np.maximum(2 - 2 * centroids[nearness.argmax(axis=1)] @ centroids.T, 1e-12))
+    return (nearness.max(axis=1, keepdims=True) - nearness) / apart
+
+
+def _children(points: np.ndarray, split: cells.Model) -> pa.Array:
+    visited = _border_distances(vectors.directions(points), split["centroids"]) <= split["reach"]
+    return arrays.list_array(np.nonzero(visited)[1], arrays.offsets_of(visited.sum(axis=1)))
+
+
+def _compare_in_cells(leaves: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """For each vector and tile in which it has links: their number, and a `root` they reach."""
-    members = placed.selectExpr(
-        "*", "explode(cells) as cell", "cells[0] as home", "digest.lower as draw", "1 as weight"
-    )
-    keys = ["label", "cell", "low", "high"]
-    tiles = tiled(members, keys[:2], F.col("cell") == F.col("home"), block_rows)
-    by_tile = tiles.repartition(task_count(placed.sparkSession), *keys).groupBy(*keys)
+    keys, members = ["label", "cell", "low", "high"], leaves.withColumn("weight", F.lit(1))
+    one_tile = dict.fromkeys(["block", "low", "high"], F.lit(0).cast("long"))
+    large = tiled(members.where("overflow is not null"), keys[:2], F.lit(True), block_rows)
+    tiles = members.where("overflow is null").withColumns(one_tile).unionByName(large)
+    tiles = tiles.select(*keys, "block", "vec_id", "digest", "copies", "skipped", "vector")
+    by_tile = tiles.repartition(task_count(leaves.sparkSession), *keys).groupBy(*keys)
     schema = "digest struct<upper: long, lower: long>, node long, root long, n_links long"
     return materialize(by_tile.applyInArrow(lambda t: _link_tile(t, threshold), schema), "links")
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("vec_id")
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    block, home = tile["block"].to_numpy(), tile["home"].to_numpy()
-    residents, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    block = tile["block"].to_numpy()
+    low, high = (np.flatnonzero(block == tile[name][0].as_py()) for name in ("low", "high"))
     points = vectors.directions(vectors.matrix(tile["vector"]))
-
-    # A pair that meets in both of its cells counts in the one with the smaller number.
-    cells = tile["cells"].take(residents).combine_chunks()
-    visits = np.zeros((len(residents), max(home.max(), pc.max(cells.flatten()).as_py()) + 1), bool)
-    visits[cells.value_parent_indices(), cells.flatten()] = True
-    counted_elsewhere = visits[:, home[others]] & (home[others] < cell)
-    near = (points[residents] @ points[others].T >= threshold) & ~counted_elsewhere
-    near &= residents[:, None] != others
-
-    left, right = near.any(axis=1), near.any(axis=0)
-    rows = np.union1d(residents[left], others[right])
-    linked = np.zeros((len(rows), len(rows)), bool)
-    places = np.ix_(rows.searchsorted(residents[left]), rows.searchsorted(others[right]))
-    linked[places] = near[np.ix_(left, right)]
-    linked |= linked.T
-    tile, roots = tile.take(rows), forest(np.zeros(len(rows), int), lambda a, b: linked[a, b])
+    near = np.zeros((len(tile), len(tile)), bool)
+    near[np.ix_(low, high)] = (points[low] @ points[high].T >= threshold) & (low[:, None] != high)
+    near |= near.T
+    rows = np.flatnonzero(near.any(axis=1))
+    tile = tile.take(rows)
+
+    # A pair that meets in several cells counts in the first of them.
+    skipped = tile["skipped"].combine_chunks()
+    earlier, places = np.unique(skipped.flatten(), return_inverse=True)
+    went = np.zeros((len(rows), len(earlier)), np.float32)
+    went[skipped.value_parent_indices().to_numpy(), places] = 1
+    linked = near[np.ix_(rows, rows)] & (went @ went.T == 0)
+    roots = forest(np.zeros(len(rows), int), lambda left, right: linked[left, right])
     return pa.table(
         {
             "digest": tile["digest"],

@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists (Chen et al., 2021).
 
-Each vector is posted to the list of its nearest centroid, and one near a boundary to several. A
-query finds its centroids in a graph, and reads the lists within a ratio of the nearest distance.
-That ratio is tuned against a brute-force search of sampled queries, so recall doesn't depend on
-how well the data clusters. Only the cost does.
+The vectors of each length are split by balanced clustering until every cell fits a task. There they
+are posted to the list of their nearest centroid, and those near a boundary to several. A query goes
+down the same way. At each step it finds the centroids in a graph, and follows those within a ratio
+of the nearest distance.
 
-The lists hold the vectors of the commonest length. A query of another length is compared with every
-vector of its own length, in blocks.
+The ratios are tuned against a brute-force search of sampled queries, so recall doesn't depend on
+how well the data clusters. Only the cost does.
 """
 
 from __future__ import annotations
@@ -15,47 +15,63 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import arrays, vectors
+from tidemark.llm import arrays, cells, vectors
 from tidemark.llm import posting_lists as lists
+from tidemark.llm.cells import to_bytes
 from tidemark.llm.frames import bounded_sample
 from tidemark.operators.joins import lookup
-from tidemark.session import task_count
+from tidemark.session import task_count, together
 from tidemark.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 _MATCHES = "query_id long, vec_id long, score double"
 
-# With fewer postings in a shard, copying a query to it costs more than the comparisons do.
-_LEAST_SHARD_ROWS = 512
+# A cell's children are aimed at half a shard each, and this many vectors are sampled for one.
+_SAMPLED_PER_CHILD = 128
+
+# However short its vector, a row counts for this many numbers in a shard.
+_LEAST_LENGTH = 32
+
+# How many queries meet one copy of a graph. Each takes a search, so they are few.
+_ROUTED_TOGETHER = 512
+
+_ROUTES = """lists array<long>, sizes array<long>, distances array<double>,
+    nearest double, nearest_full double"""
 
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """`rows` has each `vec_id`, `vector` and its `lists`. An empty index has no `graph`.
+    """`rows` has each `vec_id` and `vector`, with its `shard` and its `lists` there.
 
-    `other_lengths` has the rows whose vectors aren't `dimensions` long, and so are in no list.
+    `levels` holds the graphs that lead down to the cells. `shards` has the graph of each shard's
+    lists as `model`, with its `cell`, its vectors' `length` and its number of `postings`.
     """
 
     rows: DataFrame
-    dimensions: int
-    graph: lists.CentroidGraph | None
-    other_lengths: DataFrame
+    levels: list[DataFrame]
+    shards: DataFrame
+    shard_values: int
 
 
 @dataclass(frozen=True)
 class Tuning:
-    """A distance ratio, with its measured recall and share of postings read."""
+    """The distance ratios for cells and lists, with the measured recall and share of postings read.
+
+    The default reads everything.
+    """
 
-    ratio: float
-    recall: float
-    share_read: float
+    cell_ratio: float = math.inf
+    list_ratio: float = math.inf
+    recall: float = 1.0
+    share_read: float = 1.0
 
 
 def build_index(
@@ -64,44 +80,38 @@ def build_index(
     list_rows: int = 128,
     replicas: int = 4,
     boundary_ratio: float = 1.1,
-    sample_rows: int = 65_536,
+    shard_values: int = 1 << 21,
+    sample_rows: int = 16_384,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> PostingIndex:
-    """Index every usable row. Centroids are fitted on a sample of at most `sample_rows`.
+    """Index every usable row, in shards of at most about `shard_values` numbers.
 
-    There is a list for every `list_rows` rows, and at most one for every eight sampled. A vector is
-    posted to up to `replicas` lists, those within `boundary_ratio` of its nearest distance.
+    Each split is fitted on at most about `sample_rows` vectors, and a cell that can't be split is
+    dealt into several shards. A shard has a list for every `list_rows` rows, so lists stay that
+    short in a table of any size. A vector is posted to up to `replicas` of its shard's lists, those
+    within `boundary_ratio` of its nearest distance.
 
     Rows with a null id take no part, nor do vectors that are null, empty, zero or hold a null or
-    non-finite number. Repeated rows count once, also in the sample, and other columns are ignored.
+    non-finite number. Repeated rows count once, also in the samples, and other columns are ignored.
     """
-    rows = vectors.id_and_vector(embeddings, id_col, vector_col)
-    dimensions, total = vectors.common_length(rows)
-    other_lengths = _of_other_lengths(rows, dimensions)
-    rows = rows.where(vectors.is_usable(dimensions)).distinct()
-    if not total:
-        return PostingIndex(rows, dimensions, None, other_lengths)
-    sample = vectors.sample_matrix(rows, total, sample_rows)
-    radius = float(vectors.directions_and_norms(sample)[1].max())
-    count = math.ceil(min(total / list_rows, len(sample) / 8))
-    centroids = vectors.balanced_centroids(lists.lifted(sample, radius), count)
-    shared = rows.sparkSession.sparkContext.broadcast(centroids)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = lists.lifted(vectors.matrix(batch["vector"]), radius)
-            found, apart = lists.nearest(points, shared.value, replicas)
-            close = apart <= boundary_ratio * apart[:, :1]
-            offsets = arrays.offsets_of(close.sum(axis=1))
-            yield batch.append_column("lists", arrays.list_array(found[close], offsets))
-
-    posted = rows.mapInArrow(post, f"{rows.schema.toDDL()}, lists array<long>")
+    usable = _usable(embeddings, id_col, vector_col)
+    distinct = cells.collapsed(usable.withColumn("own_id", F.col("vec_id")))
+    most_rows = F.ceil(shard_values / F.greatest("length", F.lit(_LEAST_LENGTH)))
+    sampled = F.least(F.lit(sample_rows), 2 * _SAMPLED_PER_CHILD * F.col("rows") / most_rows)
+    fit = partial(_fit_split, shard_values=shard_values)
+    leaves, levels = cells.divide(distinct[usable.columns], most_rows, sampled, fit, _nearest_child)
+
+    part = F.pmod("draw", F.coalesce(F.ceil(F.col("overflow") / most_rows), F.lit(1)))
+    dealt = leaves.select("vec_id", "vector", "length", "cell", cells.child_cell(part).alias("shard"))
+    by_shard = dealt.repartition(task_count(dealt.sparkSession), "shard").groupBy("shard")
+    posted = by_shard.applyInArrow(
+        lambda shard: _posted(shard, list_rows, replicas, boundary_ratio),
+        f"{dealt.schema.toDDL()}, lists array<long>, model binary, postings long",
+    )
     posted = materialize(posted, "postings")
-    sizes = dict(posted.select(F.explode("lists").alias("list")).groupBy("list").count().collect())
-    list_sizes = np.array([sizes.get(number, 0) for number in range(count)])
-    graph = lists.CentroidGraph(centroids, lists.graph_edges(centroids), list_sizes)
-    return PostingIndex(posted, dimensions, graph, other_lengths)
+    shards = posted.where("postings is not null")["shard", "cell", "length", "model", "postings"]
+    return PostingIndex(posted.drop("cell", "model", "postings"), levels, shards, shard_values)
 
 
 def search(
@@ -109,187 +119,221 @@ def search(
     queries: DataFrame,
     k: int,
     *,
-    recall: float = 0.97,
-    tuning_queries: int = 256,
-    shard_values: int = 1 << 21,
+    tuning: Tuning | None = None,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the inner product in double precision, and ties go to the smaller `vec_id`. A query
-    never finds its own id, and gets all other rows if there are fewer than `k`. Pruning is tuned to
-    `recall` on at most `tuning_queries`. A task holds about `shard_values` numbers of postings and
-    as many of queries: a list that is too long, or too often asked for, is split. An index that
-    wouldn't fill every task that way is cut into smaller shards.
-
-    A query finds only vectors of its own length; exactly, unless that is the index's commonest.
-    Queries that `build_index` couldn't use get no rows, and neither does any from an empty index.
-    Repeated rows count once, and different queries with one id share one list of results.
-    """
-    if k < 1 or not 0 < recall <= 1:
-        raise ValueError("k must be positive, and recall between 0 and 1")
-    asked = vectors.id_and_vector(queries, id_col, vector_col)
-    usual = asked.where(vectors.is_usable(index.dimensions))
-    matches = _listed_matches(index, usual, k, recall, tuning_queries, shard_values)
-    if not (unusual := _of_other_lengths(asked, index.dimensions)).isEmpty():
-        matches = matches.union(_exact_matches(index.other_lengths, unusual, k, shard_values))
-    return _ranked(matches, k)
-
-
-def tune(index: PostingIndex, sample: pa.Table, k: int, recall: float) -> Tuning:
-    """About the smallest distance ratio at which the sampled queries reach `recall`."""
-    graph, queries = index.graph, lists.lifted(vectors.matrix(sample["vector"]), 0)
-    truth = _brute_force(index, sample, k)
-    homes = truth["lists"].combine_chunks()
-    match, home = homes.value_parent_indices().to_numpy(), homes.flatten().to_numpy()
-    query = truth["query_id"].to_numpy()[match]
-
-    apart = lists.distances(queries, graph.centroids)
-    needed = np.full(len(truth), np.inf)
-    np.minimum.at(needed, match, apart[query, home] / apart.min(axis=1)[query])
-    # The graph can miss a list that is near enough, so each ratio is tried with the real search.
-    shares = np.linspace(recall, 1, 4)
-    ratios = np.quantile(needed, shares, method="higher") * (1 + 1e-9) if len(truth) else []
-    for ratio in ratios:
-        read = np.zeros(apart.shape, bool)
-        for row, point in zip(read, queries):
-            row[graph.lists_for(point, ratio, k)] = True
-        if (reached := len(np.unique(match[read[query, home]])) / len(truth)) >= recall:
-            share = (read @ graph.list_sizes).mean() / graph.list_sizes.sum()
-            return Tuning(float(ratio), reached, float(share))
-    return Tuning(math.inf, 1.0, 1.0)
-
-
-def _of_other_lengths(rows: DataFrame, dimensions: int) -> DataFrame:
-    return rows.where(vectors.is_usable() & (F.size("vector") != dimensions)).distinct()
-
-
-def _exact_matches(rows: DataFrame, asked: DataFrame, k: int, shard_values: int) -> DataFrame:
-    """Compare each part of a length's queries with each shard of that length's rows."""
-    rows, asked = (side.withColumn("length", F.size("vector")) for side in (rows, asked))
-    blocks = F.ceil(F.count("*") * F.least("length", F.lit(shard_values)) / shard_values)
-    shards = rows.groupBy("length").agg(blocks.alias("shards"))
-    grid = shards.join(asked.groupBy("length").agg(blocks.alias("parts")), "length")
-    keys = ["length", "shard", "part"]
-
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        copies = lookup(side, grid, ["length"]).selectExpr(
-            "length",
-            f"pmod(xxhash64(vec_id, vector), {own}s) as {own}",
-            f"explode(sequence(0, {other}s - 1)) as {other}",
-            "vec_id",
-            "vector",
-            "array(0L) as lists",
-        )
-        return copies.repartition(task_count(side.sparkSession), *keys).groupBy(*keys)
+    never finds its own id, and gets all other rows if there are fewer than `k`. Without a `tuning`,
+    `tune` finds one; `Tuning()` makes the search exact. A task holds one shard and at most about as
+    many numbers of queries, so a shard that is often asked for is copied.
 
-    tiles = tiled(asked, "part", "shard").cogroup(tiled(rows, "shard", "part"))
-    return tiles.applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES)
+    A query finds only vectors of its own length. Queries that `build_index` couldn't use get no
+    rows, and neither does any from an empty index. Repeated rows count once, and different queries
+    with one id share one list of results.
+    """
+    if k < 1:
+        raise ValueError(f"k must be positive, unlike {k}")
+    tuning = tuning or tune(index, queries, k, id_col=id_col, vector_col=vector_col)
+    routes = _routes(index, _usable(queries, id_col, vector_col).distinct(), k, tuning)
+    values = F.sum(F.greatest("length", F.lit(_LEAST_LENGTH)))
+    parts = routes.groupBy("shard").agg(F.ceil(values / index.shard_values).alias("parts"))
+    parts = materialize(parts, "wanted-shards")
+    askers = lookup(routes, parts, ["shard"]).selectExpr(
+        "shard", "pmod(draw, parts) as part", "vec_id", "vector", "lists"
+    )
+    postings = lookup(index.rows, parts, ["shard"]).selectExpr(
+        "shard", "explode(sequence(0, parts - 1)) as part", "vec_id", "vector", "lists"
+    )
+    tasks, keys = task_count(queries.sparkSession), ["shard", "part"]
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (askers, postings))
+    return _ranked(left.cogroup(right).applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES), k)
 
 
-def _listed_matches(
+def tune(
     index: PostingIndex,
-    asked: DataFrame,
+    queries: DataFrame,
     k: int,
-    recall: float,
-    tuning_queries: int,
-    shard_values: int,
-) -> DataFrame:
-    """Each query's best matches in each shard of the posting lists that it reads."""
-    if not (total := asked.agg(vectors.different_rows()).first().different):
-        return asked.sparkSession.createDataFrame([], _MATCHES)
-    sample = bounded_sample(asked.distinct(), total, tuning_queries).toArrow()
-    tuning = tune(index, sample, k, recall)
-    _log.info("About %d queries are searched with %s", total, tuning)
-
-    tasks, task_rows = task_count(asked.sparkSession), max(1, shard_values // index.dimensions)
-    even_share = math.ceil(index.graph.list_sizes.sum() / tasks)
-    shard_rows = min(task_rows, max(even_share, _LEAST_SHARD_ROWS))
-    routed = materialize(_routed(index.graph, asked, tuning.ratio, k, shard_rows), "routed")
-    parts = routed.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("parts"))
-    askers = lookup(routed, parts, ["shard"]).selectExpr(
-        "shard", "pmod(draw, parts) as part", "vec_id", "vector", "lists"
+    *,
+    recall: float = 0.97,
+    sample_queries: int = 256,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> Tuning:
+    """About the smallest ratios at which at most `sample_queries` of the queries reach `recall`.
+
+    Warns if they read most of the index that way, or if no ratios do and everything must be read.
+    """
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must lie between 0 and 1, unlike {recall}")
+    asked = _usable(queries, id_col, vector_col)
+    if not (total := asked.agg(F.approx_count_distinct("draw")).first()[0]):
+        return Tuning()
+    sample = materialize(bounded_sample(asked.distinct(), total, sample_queries), "queries")
+    truth, routes = together(
+        asked.sparkSession,
+        lambda: materialize(_brute_force(index, sample.toArrow(), k), "neighbours"),
+        lambda: _routes(index, sample, k, Tuning()),
     )
-    postings = lookup(_sharded(index, shard_rows), parts, ["shard"]).selectExpr(
-        "shard", "explode(sequence(0, parts - 1)) as part", "vec_id", "vector", "lists"
+    for_cells, for_lists, everything = _needed_ratios(truth, routes)
+    # A graph can miss a centroid that is near enough, so each choice is tried with the real search.
+    for share in np.linspace(recall, 1, 4) if len(for_cells) else []:
+        cell_ratio = np.quantile(for_cells, 1 - (1 - share) / 3, method="higher")
+        reachable = np.where(for_cells <= cell_ratio, for_lists, np.inf)
+        list_ratio = np.quantile(reachable, share, method="higher")
+        ratios = float(cell_ratio) * (1 + 1e-9), float(list_ratio) * (1 + 1e-9)
+        found, _, read = _needed_ratios(truth, _routes(index, sample, k, Tuning(*ratios)))
+        if len(found) >= recall * len(for_cells):
+            tuning = Tuning(*ratios, len(found) / len(for_cells), read / everything)
+            _log.log(logging.WARNING if 2 * read > everything else logging.INFO, "Using %s", tuning)
+            return tuning
+    _log.warning("No distance ratios were found to reach a recall of %g; reading all lists", recall)
+    return Tuning()
+
+
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    usable = vectors.id_and_vector(rows, id_col, vector_col).where(vectors.is_usable())
+    return usable.selectExpr(
+        "*",
+        "size(vector) as length",
+        "xxhash64(vec_id, vector) as draw",
+        "bigint(size(vector)) as cell",
     )
-    keys = ["shard", "part"]
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (askers, postings))
-    return left.cogroup(right).applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES)
 
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    """A match that several lists gave has one rank. Spark cuts to `k` before the shuffle too."""
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = matches.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", *matches.columns[1:]).distinct()
+def _lifted(points: np.ndarray) -> tuple[np.ndarray, float]:
+    radius = float(vectors.directions_and_norms(points)[1].max())
+    return lists.lifted(points, radius), radius
 
 
-def _brute_force(index: PostingIndex, sample: pa.Table, k: int) -> pa.Table:
-    """The true neighbours of a few queries, numbered from 0, with the lists that hold them."""
-    queries, query_ids = vectors.matrix(sample["vector"]), sample["vec_id"].to_numpy()
+def _graph(centroids: np.ndarray, members: np.ndarray) -> cells.Model:
+    sizes = np.bincount(members, minlength=len(centroids))
+    return vars(lists.CentroidGraph(centroids, lists.graph_edges(centroids), sizes))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points, ids = vectors.matrix(batch["vector"]), batch["vec_id"].to_numpy()
-            query, point, scores = lists.best_matches(queries, query_ids, points, ids, k)
-            found = {"query_id": query, "vec_id": ids[point], "score": scores}
-            yield pa.record_batch({**found, "lists": batch["lists"].take(point)})
 
-    return _ranked(index.rows.mapInArrow(scan, f"{_MATCHES}, lists array<long>"), k).toArrow()
+def _fit_split(sample: np.ndarray, rows: int, shard_values: int) -> cells.Model | None:
+    """The graph of a cell's children, or None if one of them would get nearly all its rows."""
+    points, radius = _lifted(sample)
+    wanted = math.ceil(2 * rows * max(sample.shape[1], _LEAST_LENGTH) / shard_values)
+    count = min(wanted, max(2, len(points) // 64), len(points))
+    centroids = vectors.balanced_centroids(points, count)
+    graph = _graph(centroids, lists.nearest(points, centroids, 1)[0][:, 0])
+    return graph | {"radius": radius} if graph["list_sizes"].max() < 0.9 * len(points) else None
 
 
-def _by_shard(
-    batch: pa.RecordBatch, row: np.ndarray, shard: np.ndarray, number: np.ndarray
-) -> pa.RecordBatch:
-    """One copy of a row for each shard that it goes to, with the numbers of its lists there."""
-    key = row * (shard.max(initial=0) + 1) + shard
-    order = np.argsort(key, kind="stable")
-    firsts = arrays.run_offsets(key[order])
-    copies = batch.select(["vec_id", "vector"]).take(row[order][firsts[:-1]])
-    copies = copies.append_column("lists", arrays.list_array(number[order], firsts))
-    return copies.append_column("shard", pa.array(shard[order][firsts[:-1]]))
+def _nearest_child(points: np.ndarray, split: cells.Model) -> pa.Array:
+    found, _ = lists.nearest(lists.lifted(points, float(split["radius"])), split["centroids"], 1)
+    return arrays.list_array(found[:, 0], np.arange(len(points) + 1))
 
 
-def _sharded(index: PostingIndex, shard_rows: int) -> DataFrame:
-    """Lists lie end to end, cut into shards of equal size. A row has a random place in its list."""
-    sizes = index.graph.list_sizes
-    starts = arrays.offsets_of(sizes)
+def _posted(shard: pa.Table, list_rows: int, replicas: int, boundary_ratio: float) -> pa.Table:
+    """A shard's rows with their lists. The first also carries the lists' graph."""
+    shard = shard.sort_by("vec_id")
+    points, _ = _lifted(vectors.matrix(shard["vector"]))
+    centroids = vectors.balanced_centroids(points, math.ceil(len(points) / list_rows))
+    found, apart = lists.nearest(points, centroids, replicas)
+    close, others = apart <= boundary_ratio * apart[:, :1], [None] * (len(shard) - 1)
+    added = {
+        "lists": arrays.list_array(found[close], arrays.offsets_of(close.sum(axis=1))),
+        "model": pa.array([to_bytes(_graph(centroids, found[close])), *others]),
+        "postings": pa.array([int(close.sum()), *others]),
+    }
+    return pa.table(dict(zip(shard.column_names, shard.columns)) | added)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = batch["lists"].value_parent_indices().to_numpy()
-            number = batch["lists"].flatten().to_numpy()
-            position = starts[number] + batch["draw"].to_numpy()[row] % sizes[number]
-            yield _by_shard(batch, row, position // shard_rows, number)
 
-    drawn = index.rows.withColumn("draw", F.xxhash64("vec_id", "vector"))
-    return drawn.mapInArrow(place, f"{index.rows.schema.toDDL()}, shard long")
+def _routes(index: PostingIndex, asked: DataFrame, k: int, tuning: Tuning) -> DataFrame:
+    """Each query with every `shard` that it reads, its `lists` there and their `sizes`.
 
+    `cell_ratio` is the least that leads to the shard, and `list_ratios` the least for each list.
+    Lists are measured against the query's nearest in any shard.
+    """
+    asked = asked.withColumn("cell_ratio", F.lit(1.0))
+    columns = asked.columns
+    for graphs in index.levels:
+        steps = _searched(asked, graphs, tuning.cell_ratio, k).withColumn(
+            "step", F.explode(F.arrays_zip("lists", "distances"))
+        )
+        ratio = F.greatest("cell_ratio", F.col("step.distances") / F.col("nearest"))
+        below = steps.withColumns({"cell": cells.child_cell(F.col("step.lists")), "cell_ratio": ratio})
+        asked = lookup(asked, graphs.select("cell"), ["cell"], "left_anti").union(below[columns])
+
+    at_shards = asked.join(index.shards["cell", "shard"], "cell").withColumn("cell", F.col("shard"))
+    graphs = index.shards.selectExpr("shard as cell", "model")
+    found = _searched(at_shards[columns], graphs, tuning.list_ratio, k)
+    least = [F.min(name).alias(name) for name in ("nearest", "nearest_full")]
+    overall = materialize(found.groupBy("draw").agg(*least), "nearest-lists")
+    found = lookup(found.drop("nearest", "nearest_full"), overall, ["draw"])
+    reach = F.greatest(F.col("nearest") * tuning.list_ratio, "nearest_full")
+    near = F.filter(F.arrays_zip("lists", "sizes", "distances"), lambda own: own.distances <= reach)
+    return (
+        found.withColumn("near", near)
+        .where("size(near) > 0")
+        .selectExpr(
+            *columns,
+            "cell as shard",
+            "near.lists",
+            "near.sizes",
+            "transform(near.distances, distance -> distance / nearest) as list_ratios",
+        )
+    )
 
-def _routed(
-    graph: lists.CentroidGraph, queries: DataFrame, ratio: float, k: int, shard_rows: int
-) -> DataFrame:
-    """Each query once for every shard that holds part of a list that it reads."""
-    shared = queries.sparkSession.sparkContext.broadcast(vars(graph))
-    starts = arrays.offsets_of(graph.list_sizes)
-    first_shard = starts[:-1] // shard_rows
-    spans = np.where(graph.list_sizes, (starts[1:] - 1) // shard_rows - first_shard + 1, 0)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = lists.CentroidGraph(**shared.value)
+
+def _searched(asked: DataFrame, graphs: DataFrame, ratio: float, k: int) -> DataFrame:
+    """Add the centroids that each query chooses in its cell's graph.
+
+    `nearest_full` is the distance of the nearest that has more than `k` rows.
+    """
+
+    def choose(points: np.ndarray, model: cells.Model) -> list[pa.Array]:
+        graph = lists.CentroidGraph(model["centroids"], model["edges"], model["list_sizes"])
+        chosen, apart = zip(*(graph.lists_for(own, ratio, k) for own in lists.lifted(points, 0)))
+        offsets = arrays.offsets_of([len(own) for own in chosen])
+        chosen, apart = np.concatenate(chosen), np.concatenate(apart)
+        sizes = graph.list_sizes[chosen]
+        full = np.where(sizes > k, apart, np.inf)
+        least = [pa.array(np.minimum.reduceat(values, offsets[:-1])) for values in (apart, full)]
+        return [*(arrays.list_array(values, offsets) for values in (chosen, sizes, apart)), *least]
+
+    sizes = asked.groupBy("cell", "length").agg(F.count("*").alias("rows"))
+    return cells.with_models(asked, sizes, graphs, choose, _ROUTES, _ROUTED_TOGETHER)
+
+
+def _needed_ratios(truth: DataFrame, routes: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Both ratios for each true neighbour that the routes reach, and the postings that they read."""
+    homes = truth.selectExpr("query_id as draw", "shard", "lists as homes")
+    holding = "zip_with(lists, list_ratios, (own, ratio) -> if(array_contains(homes, own), ratio, null))"
+    reached = routes.join(homes, ["draw", "shard"]).selectExpr("cell_ratio", f"array_min({holding}) as r")
+    postings = F.sum(F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
+    ratios, (read,) = together(
+        truth.sparkSession, reached.dropna().toArrow, routes.agg(postings).first
+    )
+    return ratios[0].to_numpy(), ratios[1].to_numpy(), read
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    """A match that several lists gave has one rank. Spark cuts to `k` before the shuffle too."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = matches.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", *matches.columns[1:]).distinct()
+
+
+def _brute_force(index: PostingIndex, sample: pa.Table, k: int) -> DataFrame:
+    """The true neighbours of a few queries, by their `draw`, with the lists that hold them."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in vectors.row_blocks(len(batch), spans.sum()):
-                points = lists.lifted(vectors.matrix(batch[block]["vector"]), 0)
-                chosen = [local.lists_for(point, ratio, k) for point in points]
-                number = np.concatenate(chosen)
-                row = np.repeat(np.arange(len(points)), [len(own) for own in chosen])
-                shard, copies = arrays.ranges(first_shard[number], spans[number]), spans[number]
-                yield _by_shard(batch[block], row.repeat(copies), shard, number.repeat(copies))
-
-    routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, lists array<long>, shard long")
-    return routed.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+            for length in np.intersect1d(batch["length"], sample["length"]):
+                asked, rows = (t.filter(np.equal(t["length"], length)) for t in (sample, batch))
+                sides = [(vectors.matrix(t["vector"]), t["vec_id"].to_numpy()) for t in (asked, rows)]
+                query, point, scores = lists.best_matches(*sides[0], *sides[1], k)
+                homes = {name: rows[name].take(point) for name in ("vec_id", "shard", "lists")}
+                found = {"query_id": asked["draw"].to_numpy()[query], "score": scores}
+                yield pa.record_batch(found | homes)
+
+    schema = "query_id long, score double, vec_id long, shard long, lists array<long>"
+    return _ranked(index.rows.mapInArrow(scan, schema), k)
 
 
 def _scan(askers: pa.Table, postings: pa.Table, k: int) -> pa.Table:

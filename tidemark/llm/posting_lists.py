@@ -1,4 +1,4 @@
-"""The part of a posting-list index that every task holds in memory: centroids and their graph."""
+"""The part of a posting-list index that a task holds in memory: some centroids and their graph."""
 
 from __future__ import annotations
 
@@ -53,8 +53,8 @@ class CentroidGraph:
     edges: np.ndarray
     list_sizes: np.ndarray
 
-    def lists_for(self, query: np.ndarray, ratio: float, k: int) -> np.ndarray:
-        """The lists at most `ratio` times as far as the nearest that a beam search finds.
+    def lists_for(self, query: np.ndarray, ratio: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lists within `ratio` times the nearest that a beam search finds, and their distances.
 
         The choice reaches at least as far as a list of more than `k` rows, so a query gets `k`
         results whenever the index has that many.
@@ -72,7 +72,7 @@ class CentroidGraph:
             expanded |= opening
             around = self.edges[found[opening]].ravel()
             fresh = np.unique(around[~seen[around]])
-        return found[apart <= reach]
+        return found[apart <= reach], apart[apart <= reach]
 
 
 def best_matches(

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
-from tidemark.llm.frames import bounded_sample
 
 # The entries of one matrix of products, which bounds a task's working memory.
 PRODUCTS_AT_ONCE = 1 << 20
@@ -24,33 +23,15 @@ def id_and_vector(rows: DataFrame, id_col: str, vector_col: str, *others: Column
     return rows.select(named(id_col).cast("long").alias("vec_id"), vector.alias("vector"), *others)
 
 
-def is_usable(dimensions: int | None = None) -> Column:
-    """Whether a row has an id, and a vector of finite numbers, not all zero, of that length."""
+def is_usable() -> Column:
+    """Whether a row has an id, and a vector of finite numbers that aren't all zero."""
     # Looking for NaN gives null, not false, if the vector holds a null.
     complete = ~F.array_contains("vector", F.lit(float("nan")).cast("float"))
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     usable = F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < float("inf"))
-    if dimensions is not None:
-        usable &= F.size("vector") == dimensions
     return F.coalesce(usable, F.lit(False))
 
 
-def different_rows() -> Column:
-    """About how many rows there are once repeats have gone. No vector is shuffled to tell."""
-    return F.approx_count_distinct(F.xxhash64("vec_id", "vector")).alias("different")
-
-
-def common_length(rows: DataFrame) -> tuple[int, int]:
-    """The usable vectors' commonest length, the longer of equals, and its `different_rows`."""
-    by_length = rows.where(is_usable()).groupBy(F.size("vector").alias("length"))
-    lengths = by_length.agg(different_rows(), F.count("*").alias("count"))
-    return (lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0))[:2]
-
-
-def sample_matrix(rows: DataFrame, total: int, size: int) -> np.ndarray:
-    return matrix(bounded_sample(rows.select("vec_id", "vector"), total, size).toArrow()["vector"])
-
-
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length, as rows in double precision."""
     return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
