@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.schemas import TABLES
+from tidemark.sources.tables import Table
 
 
 def day(number: int) -> date:
@@ -57,3 +58,21 @@ def random_params(rng: np.random.Generator, states: int, features: int = 6) -> d
         "scaler_scale": rng.uniform(0.7, 1.4, features),
     }
     return {name: values.tolist() for name, values in arrays.items()}
+
+
+def make_unreadable(folder: Path | str, pattern: str, sparing: str | None = None) -> None:
+    """Spoil the Parquet files under the matching folders, so that a job that reads one fails."""
+    found = [f for f in Path(folder).glob(f"{pattern}/**/*.parquet") if f"/{sparing}/" not in str(f)]
+    assert found
+    for file in found:
+        file.write_text("Made unreadable by the test")
+
+
+def folders_of_last_write(table: Table) -> set[str]:
+    version = Path(f"{table.path}/rows/version={table.version()}")
+    return {str(file.parent.relative_to(version)) for file in version.glob("**/*.parquet")}
+
+
+def bucket_of(table: Table, market: int) -> str:
+    bucket = f"select pmod(hash(bigint({market})), {table.spec.buckets})"
+    return f"bucket={table.spark.sql(bucket).first()[0]}"

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import day
+from tests.building import day, make_unreadable
 from tidemark.operators.joins import lookup
 from tidemark.plans.build import build_mart
 from tidemark.plans.ingest import backfill
@@ -116,8 +116,9 @@ def test_replaced_tables_are_plain_scans_that_prune(warehouse, configure, plan_o
     backfill(warehouse, warehouse.read("archive_pulls"))
     for _ in range(2):
         score(warehouse, build_mart(warehouse), full_refresh=True)
+    make_unreadable(warehouse.root, "prediction_history/rows/version=1")
     history, predictions = warehouse.read("series_history"), warehouse.read("prediction_history")
     assert "Join" not in plan_of(history) + plan_of(predictions)
-    assert all("/commit=2/" in path for path in predictions.inputFiles())
+    assert predictions.toArrow().num_rows > 0
     spreads = plan_of(aligned_series(history, ["hy_oas", "ig_oas"]))
     assert re.search(r"PartitionFilters: \[[^]]*part#\d+ IN \(hy_oas,ig_oas\)", spreads)

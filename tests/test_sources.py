@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import at, columns_of
+from tests.building import at, columns_of, folders_of_last_write, make_unreadable
 from tests.comparing import assert_rows
 from tidemark.schemas import Partition, TableSpec
 from tidemark.session import together
@@ -16,8 +16,13 @@ from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import Warehouse, read_table
 
 SPEC = TableSpec("key bigint not null, value double", ("key",))
-BY_KEY = Partition("key", "string(key % 2)")
 BY_VALUE = Partition("value", "if(value > 5, 'large', 'small')")
+LAYOUTS = {
+    "whole": SPEC,
+    "by key": SPEC._replace(partition=Partition("key", "key % 2")),
+    "by value": SPEC._replace(partition=BY_VALUE),
+    "by value and bucket": SPEC._replace(partition=BY_VALUE, bucket_key="key", buckets=3),
+}
 
 
 @pytest.fixture
@@ -25,11 +30,11 @@ def rows(frame):
     return lambda *pairs: frame("key int, value int", list(pairs))
 
 
-@pytest.fixture(params=[Partition(), BY_KEY, BY_VALUE], ids=["whole", "by key", "by value"])
+@pytest.fixture(params=LAYOUTS)
 def table(request, spark, frame, tmp_path):
     base = str(tmp_path / "base.parquet")
     frame("key bigint, value double", [(1, 1.0), (1, 1.0), (2, None), (3, 3.0)]).write.parquet(base)
-    return Table(spark, str(tmp_path / "numbers"), SPEC._replace(partition=request.param), base)
+    return Table(spark, str(tmp_path / "numbers"), LAYOUTS[request.param], base)
 
 
 def test_an_absent_table_is_empty_and_typed(spark, tmp_path):
@@ -72,17 +77,17 @@ def test_labels_make_writes_repeatable(table, rows):
 
 
 def test_a_replacement_rewrites_only_the_partitions_that_hold_its_keys(spark, rows, tmp_path):
-    def folders_read() -> set[str]:
-        return {path.split("/rows/")[1].rpartition("/")[0] for path in table.read().inputFiles()}
-
-    table = Table(spark, str(tmp_path / "numbers"), SPEC._replace(partition=BY_KEY))
+    table = Table(spark, str(tmp_path / "numbers"), LAYOUTS["by key"])
     table.append(rows((1, 1), (2, 2), (3, 3)))
-    table.replace(rows((1, 10), (4, 40)))
+    assert_rows(table.replace(rows((1, 10), (4, 40))), [(1, 10.0), (4, 40.0)])
+    second = spark.read.parquet(f"{table.path}/rows/version=2").drop("part")
+    assert_rows(second, [(1, 10.0), (3, 3.0), (4, 40.0)])
+    make_unreadable(table.path, "rows/version=1/part=1")
     assert_rows(table.read(), [(1, 10.0), (2, 2.0), (3, 3.0), (4, 40.0)])
-    even = {"commit=1/origin=added/part=0", "commit=2/origin=added/part=0"}
-    assert folders_read() == {*even, "commit=2/origin=added/part=1", "commit=2/origin=kept/part=1"}
+    assert_rows(table.read(near=rows((7, 0))), [(1, 10.0), (3, 3.0)])
     table.replace(rows(), scope=rows((1, 0), (3, 0)))
-    assert folders_read() == even
+    make_unreadable(table.path, "rows/*/part=1")
+    assert_rows(table.read(), [(2, 2.0), (4, 40.0)])
 
 
 def test_markers_are_listed_again_only_after_another_writer(spark, table, rows, monkeypatch):
@@ -118,6 +123,15 @@ def test_a_warehouse_keeps_its_first_base(spark, odd_data, tmp_path):
             Warehouse.open(spark, root, str(tmp_path))
 
 
+def test_a_warehouse_keeps_its_number_of_buckets(spark, odd_data, tmp_path):
+    Warehouse.open(spark, str(tmp_path), odd_data, buckets=1).compact("prediction_history")
+    table = Warehouse.open(spark, str(tmp_path)).table("prediction_history")
+    assert table.spec.buckets == 1 and folders_of_last_write(table) == {"bucket=0"}
+    assert Warehouse.working_copy(spark, str(tmp_path)).layout.buckets == 1
+    with pytest.raises(ValueError, match="already has the buckets 1"):
+        Warehouse.open(spark, str(tmp_path), buckets=2)
+
+
 @pytest.mark.parametrize("file_format", landing.FORMAT_OPTIONS)
 def test_awkward_text_survives_a_landing_folder(spark, frame, tmp_path, file_format):
     # Made-up damage of the kinds that a provider's error pages and locales cause.

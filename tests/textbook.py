@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from datetime import date
 from functools import cache
 
 import numpy as np
@@ -12,6 +13,7 @@ import pandas as pd
 from tests.building import read_rows
 from tests.comparing import run_sql
 from tidemark.queries.features import REGIME_FEATURE_MART_SQL
+from tidemark.queries.ingestion import SERIES_BACKFILL_SQL
 from tidemark.series.features import MODEL_FEATURES
 
 REPORTED = ("compression", "elevated", "stress")
@@ -223,3 +225,51 @@ def unscored(rows: list[tuple], data_dir: str) -> list[tuple]:
             kept.append((market, when, label, *others, labels.get(market)))
             labels[market] = label
     return kept
+
+
+def _chosen_days(mart: dict, is_chosen) -> dict:
+    chosen = {market: days[days.obs_date.map(is_chosen)] for market, days in mart.items()}
+    return {market: days for market, days in chosen.items() if len(days)}
+
+
+def scored_around_a_backfill(data_dir: str, streamed: date, batched: date) -> list[tuple]:
+    """What a stream, a batch job and the stream after a backfill append in turn, and who does."""
+    store, mart, rows = read_rows(data_dir, "model_artifacts"), marts(data_dir), []
+    marks = {market: row["obs_date"] for market, row in newest_stored(data_dir).items()}
+    for writer, days in [
+        ("stream", _chosen_days(mart, lambda when: when <= streamed)),
+        ("batch", _chosen_days(mart, lambda when: when <= batched)),
+        ("stream", marts(data_dir, SERIES_BACKFILL_SQL)),
+    ]:
+        for row in predictions(store, days, hindsight=writer == "batch"):
+            if row[1] > marks.get(row[0], date.min):
+                marks[row[0]] = row[1]
+                rows.append((*row, writer))
+    return rows
+
+
+def rolled_over(store: list[dict], mart: dict) -> list[tuple]:
+    """The predictions, each with its model's version, that are left once all models have arrived."""
+    rows, highest = {}, {}
+    for stored in sorted(store, key=lambda row: (row["created_at"], row["model_version"])):
+        model, since = StoredModel(stored), stored["created_at"].date()
+        if model.name != "hmm" or model.version <= highest.get(model.market, -np.inf):
+            continue
+        highest[model.market] = model.version
+        rows[model.market] = [row for row in rows.get(model.market, []) if row[1] < since]
+        if model.usable and model.market in mart:
+            own = {model.market: mart[model.market]}
+            settled = predictions([stored], _chosen_days(own, lambda when: when < since))
+            later = [row for row in predictions([stored], own, False) if row[1] >= since]
+            rows[model.market] = [(*row, model.version) for row in settled + later]
+    return [row for own in rows.values() for row in own]
+
+
+def with_shift_from(rows: list[tuple]) -> list[tuple]:
+    """Predictions by market and date, each with the label before it if it raises an alert."""
+    flagged = []
+    for _, own in itertools.groupby(rows, lambda row: row[0]):
+        *earlier, last = own
+        shifted = earlier[-1][2] if earlier and earlier[-1][2] != last[2] else None
+        flagged += [*((*row, None) for row in earlier), (*last, shifted)]
+    return flagged

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import refresh, reports
 from tidemark.plans.build import build_and_check
 from tidemark.plans.ingest import backfill, ingest
-from tidemark.plans.score import score
+from tidemark.plans.score import rescore_markets, score
 from tidemark.plans.train import train
 from tidemark.queries import all_queries
 from tidemark.regimes.training import TrainingRules
@@ -34,6 +35,7 @@ _STREAMS = {
     "feature-mart": (series.maintain_feature_mart, "series_history"),
     "daily-means": (series.maintain_daily_means, "intraday_quotes"),
     "score": (regimes.score_arriving_days, "regime_feature_mart"),
+    "rollover": (regimes.score_with_arriving_models, "regime_feature_mart"),
     "standings": (regimes.maintain_standings, "prediction_history"),
 }
 
@@ -75,7 +77,7 @@ def _backfill(warehouse: Warehouse, options: Options) -> None:
         _show("Days", refresh.backfill_and_rescore(warehouse, archive).groupBy("change").count())
     else:
         backfill(warehouse, archive)
-    _show("Series coverage", warehouse.read("series_coverage"))
+    _show("Series coverage", warehouse.unkeyed(warehouse.read("series_coverage")))
 
 
 def _build(warehouse: Warehouse, _options: Options) -> None:
@@ -95,14 +97,21 @@ def _score(warehouse: Warehouse, options: Options) -> None:
     """Score the mart's new days with each market's newest model."""
     scored = score(warehouse, warehouse.require("regime_feature_mart"), options.full_refresh)
     _show("Days scored", scored.written.groupBy("regime_label").count())
-    _show("Current regimes", warehouse.read("current_regime"))
+    _show("Current regimes", warehouse.unkeyed(warehouse.read("current_regime")))
+
+
+def _rescore(warehouse: Warehouse, options: Options) -> None:
+    """Replace the predictions of some markets, reading and writing only their buckets."""
+    warehouse.require("regime_feature_mart")
+    markets = warehouse.spark.createDataFrame(options.markets, "bigint").toDF("market_id")
+    _show("Days scored", rescore_markets(warehouse, markets).groupBy("market_id").count())
 
 
 def _retrain(warehouse: Warehouse, options: Options) -> None:
     """Train on the mart as it is, rebuild the predictions and alert on shifts."""
     mart = warehouse.require("regime_feature_mart")
     done = refresh.retrain(warehouse, mart, _training_rules(options), not options.keep_history)
-    _show("Regime shifts", done.alerts.select("market_id", "message"))
+    _show("Regime shifts", warehouse.unkeyed(done.alerts.select("market_id", "message")))
 
 
 def _run(warehouse: Warehouse, options: Options) -> None:
@@ -110,7 +119,7 @@ def _run(warehouse: Warehouse, options: Options) -> None:
     lines = _landed_lines(warehouse, options)
     if options.mode == "daily":
         alerts = refresh.daily_refresh(warehouse, lines).alerts
-        _show("Regime shifts", alerts.select("market_id", "message"))
+        _show("Regime shifts", warehouse.unkeyed(alerts.select("market_id", "message")))
     else:
         rules = _training_rules(options)
         outcomes = refresh.ingest_and_retrain(warehouse, lines, rules, not options.keep_history)
@@ -122,6 +131,11 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     start, table = _STREAMS[options.name]
     rows = read_arrivals(warehouse.spark, options.source, table, options.format)
     checkpoint = options.checkpoint or f"{warehouse.root}/checkpoints/{options.name}"
+    if (options.name == "rollover") != bool(options.models):
+        raise SystemExit("--models goes with the stream rollover, and with no other")
+    if options.models:
+        models = read_arrivals(warehouse.spark, options.models, "model_artifacts", options.format)
+        start = partial(start, model_rows=models)
     start(warehouse, rows, Schedule(checkpoint, options.every)).awaitTermination()
 
 
@@ -131,7 +145,7 @@ def _query(warehouse: Warehouse, options: Options) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
-    result = all_queries()[options.name](warehouse.spark, warehouse.root)
+    result = warehouse.unkeyed(all_queries()[options.name](warehouse.spark, warehouse.root))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -140,7 +154,7 @@ def _query(warehouse: Warehouse, options: Options) -> None:
 
 def _show_table(warehouse: Warehouse, options: Options) -> None:
     """Print the first rows of a table."""
-    _show(options.table, warehouse.read(options.table).where(options.where))
+    _show(options.table, warehouse.unkeyed(warehouse.read(options.table)).where(options.where))
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
@@ -152,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Credit-market regime detection.")
     parser.add_argument("--warehouse", required=True, help="folder or URI that holds the tables")
     parser.add_argument("--base", help="read-only folder of <table>.parquet data to start from")
+    parser.add_argument("--buckets", type=int, help="hash buckets of a new warehouse's tables")
+    parser.add_argument(
+        "--one-market", action="store_const", const=True, help="start one without any market_id"
+    )
     parser.add_argument("--strict", action="store_true", help="exit with 1 if a market is left out")
     parser.add_argument("--quiet", action="store_true", help="don't log every write")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -188,10 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     command("score", _score).add_argument(
         "--full-refresh", action="store_true", help="replace all predictions of the scored markets"
     )
+    command("rescore", _rescore).add_argument("markets", type=int, nargs="+", metavar="market_id")
     command("retrain", _retrain, search, rescoring)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--source", required=True, help="folder in which the files arrive")
+    stream.add_argument("--models", help="for rollover, the folder in which new models arrive")
     stream.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     stream.add_argument("--checkpoint", help="folder for progress; by default in the warehouse")
     stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
@@ -209,7 +229,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.WARNING if options.quiet else logging.INFO)
-    warehouse = Warehouse.open(create_session(), options.warehouse, options.base)
+    warehouse = Warehouse.open(
+        create_session(), options.warehouse, options.base, options.buckets, options.one_market
+    )
     started = moment_literal(utc_now())
     options.job(warehouse, options)
 

@@ -39,10 +39,13 @@ def unpivot(
 ) -> DataFrame:
     """One row per input row and column that is neither kept as an identifier nor removed.
 
-    Null values keep their row.
+    Null values keep their row. Without such a column, there are no rows.
     """
     identifiers = [named(name) for name in only(rows.columns, keep)]
     measures = without(rows.columns, [*keep, *remove])
+    if not measures:
+        cell = F.lit("").alias(field_name), F.lit(None).cast(cast_to).alias(value_name)
+        return rows.select(*identifiers, *cell).limit(0)
     cast = rows.withColumns({name: named(name).cast(cast_to) for name in measures})
     return cast.unpivot(identifiers, [named(name) for name in measures], field_name, value_name)
 

@@ -1,7 +1,7 @@
 """Bringing the mart up to date from the rows appended to the history, without reading the rest.
 
-Two tables, partitioned by year, stand in for the history. `streamed_levels` has the winning loads
-of each append, side by side, and `streamed_spines` counts each market's spine rows per month.
+Two tables, bucketed by market, stand in for the history. `streamed_levels` has the winning loads of
+each append, side by side, and `streamed_spines` counts each market's spine rows per month.
 Features look back a fixed number of spine rows, so those counts tell how far back to read.
 """
 
@@ -12,42 +12,51 @@ from pyspark.sql import functions as F
 
 from tidemark.series import features, staging
 from tidemark.series.features import MART_LEVELS, WARM_UP_ROWS
+from tidemark.session import together
 from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import Warehouse
 
 
-def catch_up_mart(warehouse: Warehouse) -> None:
-    """Make the mart equal to a full rebuild, and label it with the history's version.
+def append_and_catch_up(warehouse: Warehouse, observations: DataFrame, batch: str) -> None:
+    """Append a batch to the history once, and make the mart equal to a full rebuild.
 
     Each touched market is rewritten from its earliest touched date on, however old. That covers
-    revisions, late dates, erasing nulls and a moved end of the warm-up. The whole history is read
-    only the first time, and after a backfill or compaction. Every step can be repeated.
+    revisions, late dates, erasing nulls and a moved end of the warm-up. The writes are labelled
+    with the history's version, so the whole history is read only the first time and after anything
+    else has written to it. Every step can be repeated.
     """
     stored, mart = warehouse.table("series_history"), warehouse.table("regime_feature_mart")
     levels, spines = warehouse.table("streamed_levels"), warehouse.table("streamed_spines")
-    label = str(stored.version())
-    if mart.has_label(label):
+    appended = stored.append_once(observations, batch)
+    *_, before, version = ["0", *(str(commit.number) for commit in stored.commits()[-2:])]
+    if mart.has_label(version) and spines.has_label(version):
         return
-    appended = stored.appended_since(mart)
-    if appended is None:
+    if stored.commits()[-1].label != batch or not all(t.has_label(before) for t in (mart, spines)):
         aligned = staging.merge_winners(levels.overwrite(_winners(stored.read())), MART_LEVELS)
-        spines.overwrite(_spine_counts(aligned))
-        mart.overwrite(features.complete_vectors(aligned), label)
+        together(
+            warehouse.spark,
+            lambda: spines.overwrite(_spine_counts(aligned), version),
+            lambda: mart.overwrite(features.complete_vectors(aligned), version),
+        )
         return
 
-    arrived = levels.append_once(_winners(appended), label)
+    arrived = levels.append_once(_winners(appended), version)
     aligned = materialize(stretches_to_rebuild(arrived, levels, spines), "stretches")
-    spines.replace(_spine_counts(aligned.where("obs_date >= trunc(since, 'month')")))
+    months = _spine_counts(aligned.where("obs_date >= trunc(since, 'month')"))
     touched = aligned.where("obs_date >= since").select("market_id", "obs_date")
     rebuilt = features.complete_vectors(aligned).join(touched, touched.columns, "left_semi")
-    mart.replace(rebuilt, scope=touched, label=label)
+    together(
+        warehouse.spark,
+        lambda: spines.replace(months, label=version),
+        lambda: mart.replace(rebuilt, touched, version),
+    )
 
 
 def stretches_to_rebuild(arrived: DataFrame, levels: Table, spines: Table) -> DataFrame:
     """The aligned series of each touched market, from a full warm-up before its date `since` on."""
     touched = arrived.groupBy("market_id").agg(F.min("obs_date").alias("since"))
-    months = spines.read().join(touched, "market_id")
+    months = spines.read(near=touched).join(touched, "market_id")
     earlier_rows = F.when(F.col("obs_date") < F.trunc("since", "month"), F.col("n_rows"))
     backwards = Window.partitionBy("market_id").orderBy(F.desc("obs_date"))
     in_between = F.sum(earlier_rows).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
@@ -57,10 +66,8 @@ def stretches_to_rebuild(arrived: DataFrame, levels: Table, spines: Table) -> Da
     spans = needed.union(arrived.select(needed.columns)).groupBy("market_id")
     spans = spans.agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
     spans = materialize(spans.join(touched, "market_id"), "spans")
-    bounds = spans.agg(F.min(F.unix_date("first")), F.min(F.year("first")), F.max(F.year("last")))
-    first_day, first_year, last_year = bounds.fillna(0).first()
-    recent = levels.read([str(year) for year in range(first_year, last_year + 1)])
-    recent = recent.where(F.col("obs_date") >= F.date_from_unix_date(F.lit(first_day)))
+    years = "explode(sequence(trunc(first, 'year'), last, interval 1 year)) as obs_date"
+    recent = levels.read(near=spans.selectExpr("market_id", years))
     own = recent.join(spans, "market_id").where("obs_date >= first")
     return staging.merge_winners(own, MART_LEVELS, F.min("since").alias("since"))
 

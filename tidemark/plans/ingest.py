@@ -30,20 +30,16 @@ class Load:
     outcomes: DataFrame
 
 
-def refresh_marks(warehouse: Warehouse) -> DataFrame:
-    """Bring `series_marks` up to the history's current version, with which it is then labelled.
+def current_marks(warehouse: Warehouse) -> DataFrame:
+    """`series_marks`, whose writes are labelled with the version of the history that they describe.
 
-    Only the rows appended since the last refresh are read, so a daily load doesn't scan the whole
-    history. That happens just the first time, and after a backfill or compaction.
+    A load moves the marks of the series that it appends to, so the next needn't scan the history.
+    That happens only the first time, and after anything else has written to it.
     """
     stored, marks = warehouse.table("series_history"), warehouse.table("series_marks")
-    appended = stored.appended_since(marks)
-    if appended is None:
-        reached = stored.read()
-    else:
-        earlier = marks.read().withColumnRenamed("loaded_through", "obs_date")
-        reached = earlier.unionByName(appended.select(earlier.columns))
-    return marks.overwrite(history.high_water_marks(reached), label=str(stored.version()))
+    if marks.has_label(version := str(stored.version())):
+        return marks.read()
+    return marks.overwrite(history.high_water_marks(stored.read()), version)
 
 
 def ingest(
@@ -58,11 +54,13 @@ def ingest(
 
     `batch` labels lines that no earlier load has seen, as in a stream. Among those, the lines of a
     logged run are only part of it and can't be judged: they are reported as late, and not loaded.
+    Of the log and the rejected lines, only the days on which these lines were pulled are read.
     """
     catalog = warehouse.require("series_catalog")
     stored = warehouse.table("series_history").create()
     log = warehouse.table("ingestion_log").create()
-    label, logged = batch or log.next_label("load"), log.written()
+    label = batch or log.next_label("load")
+    logged = log.written(near=lines.selectExpr("pulled_at as run_at"))
     closed = logged.selectExpr("market_id", "run_at as pulled_at").distinct() if batch else None
 
     def gate(tally: DataFrame) -> DataFrame:
@@ -72,16 +70,16 @@ def ingest(
     try:
         marks, tally = together(
             warehouse.spark,
-            lambda: refresh_marks(warehouse),
+            lambda: current_marks(warehouse),
             lambda: materialize(pulls.tally_lines(lines, catalog, closed=closed), "pulled-days"),
         )
         outcomes, _ = together(
             warehouse.spark, lambda: gate(tally), lambda: reports.report_rejected(warehouse, tally)
         )
-        days = pulls.pulled_days(tally, rules)
-        stored.append(runs.new_observations(pulls.observations(days), outcomes, marks), label)
+        pulled = pulls.observations(pulls.pulled_days(tally, rules))
+        added = stored.append(runs.new_observations(pulled, outcomes, marks), label)
     except Exception as error:
-        log.append(runs.audit_rows(_died(catalog, error), stored.read([]), catalog), "died")
+        log.append(runs.audit_rows(_died(catalog, error), stored.read().limit(0), catalog), "died")
         raise
 
     appended = stored.written(label)
@@ -89,7 +87,13 @@ def ingest(
     if not batch:
         settled = logged.select("market_id", "run_at", "status", F.lit(0).alias("rows_inserted"))
         audit = audit.join(settled, settled.columns, "left_anti")
-    return Load(appended, log.append(audit, label), outcomes)
+    moved, version = history.high_water_marks(added), str(stored.version())
+    audit, _ = together(
+        warehouse.spark,
+        lambda: log.append(audit, label),
+        lambda: warehouse.table("series_marks").replace(moved, label=version),
+    )
+    return Load(appended, audit, outcomes)
 
 
 def _died(catalog: DataFrame, error: Exception) -> DataFrame:
@@ -130,9 +134,14 @@ def backfill(
 ) -> DataFrame:
     """Replace the whole history of the pulled series, and return the coverage that results.
 
-    The old rows go and the new ones come in a single write, of those series' partitions only.
+    The old rows go and the new ones come in a single write, which copies no more than the other
+    rows of those series' buckets. The series are listed in `backfills`, for the scoring stream.
     """
     kept = history.backfill_pulls(archive, warehouse.require("series_catalog"), series_names)
     stored = warehouse.table("series_history").create()
-    stored.replace(history.backfill_rows(kept, start), scope=kept, label="backfill")
+    together(
+        warehouse.spark,
+        lambda: stored.replace(history.backfill_rows(kept, start), scope=kept, label="backfill"),
+        lambda: warehouse.table("backfills").append(kept),
+    )
     return reports.report_coverage(warehouse)

@@ -9,6 +9,8 @@ from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.operators.unions import union_all
 from tidemark.regimes import predictions
 from tidemark.series import history, pulls
+from tidemark.session import together
+from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
 # Why a job left a market out.
@@ -21,20 +23,24 @@ NO_MART_ROWS = "no_mart_rows"
 
 
 def report_skipped(
-    warehouse: Warehouse, markets: DataFrame, reason: str | None = None
+    warehouse: Warehouse, markets: DataFrame, reason: str | None = None, batch: str | None = None
 ) -> DataFrame:
-    """Add markets that a job left out to `skipped_markets`, for one reason or each for its own."""
+    """Add markets that a job left out to `skipped_markets`, for one reason or each for its own.
+
+    A stream's `batch` does so only once.
+    """
     why = F.lit(reason) if reason else F.col("reason")
     stamped = markets.withColumns({"reason": why, "run_at": moment_literal(utc_now())})
-    return warehouse.table("skipped_markets").append(stamped).drop("run_at")
+    table = warehouse.table("skipped_markets")
+    return (table.append_once(stamped, batch) if batch else table.append(stamped)).drop("run_at")
 
 
 def report_rejected(warehouse: Warehouse, tally: DataFrame) -> None:
     """Add the rejected lines of `pulls.tally_lines` to `rejected_lines`, unless they are there."""
-    table = warehouse.table("rejected_lines")
+    table, rejected = warehouse.table("rejected_lines"), pulls.rejected_lines(tally)
     new, known = (
         rows.select(F.struct(*table.schema.names).alias("line"))
-        for rows in (pulls.rejected_lines(tally), table.read())
+        for rows in (rejected, table.read(near=rejected))
     )
     table.append(new.join(known, "line", "left_anti").select("line.*"))
 
@@ -69,12 +75,6 @@ def report_unscored(
     report_skipped(warehouse, union_all(marked).groupBy("market_id").agg(F.expr(reason)).dropna())
 
 
-def with_streamed(warehouse: Warehouse, stored: DataFrame) -> DataFrame:
-    """Stored predictions together with those of the scoring stream, if it has ever run."""
-    streamed = warehouse.table("streamed_predictions")
-    return stored.union(streamed.read().select(stored.columns)) if streamed.exists() else stored
-
-
 def report_current_regime(warehouse: Warehouse, recent: DataFrame) -> DataFrame:
     """Rewrite `current_regime` from predictions that hold each market's newest day."""
     return warehouse.table("current_regime").overwrite(predictions.current_regime(recent))
@@ -88,3 +88,15 @@ def report_shifts(
     if leave_out is not None:
         alerts = alerts.join(leave_out, "market_id", "left_anti")
     return warehouse.table("regime_alerts").overwrite(alerts)
+
+
+def report_standings(warehouse: Warehouse, markets: DataFrame) -> None:
+    """Bring some markets' rows of `current_regime` and `regime_alerts` up to their predictions."""
+    stored = warehouse.rows_of("prediction_history", markets)
+    recent = materialize(predictions.last_two_days(stored), "recent")
+    current, alerts = warehouse.table("current_regime"), warehouse.table("regime_alerts")
+    together(
+        warehouse.spark,
+        lambda: current.replace(predictions.current_regime(recent), markets),
+        lambda: alerts.replace(predictions.shift_alerts(recent), markets),
+    )

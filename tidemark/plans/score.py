@@ -73,10 +73,10 @@ def score(
 ) -> Scoring:
     """Append predictions for the days of `mart` not yet scored, and rewrite `current_regime`.
 
-    With `full_refresh`, all predictions of the scored markets are replaced instead, in one write.
-    Every known market ends up scored, up to date or in `skipped_markets`, for lack of a usable
-    model or of mart rows; the `reported` ones are there already. The stored predictions are read
-    once, and `alert` is given a few of them that include each market's two newest days.
+    With `full_refresh`, all predictions of the scored markets are replaced instead, in one write of
+    their buckets. Every known market ends up scored, up to date or in `skipped_markets`, for lack
+    of a usable model or of mart rows; the `reported` ones are there already. The stored predictions
+    are read once, and `alert` is given a few of them that include each market's two newest days.
     """
     table = warehouse.table("prediction_history").create()
     start = start or starting_point(warehouse, full_refresh)
@@ -94,7 +94,6 @@ def score(
         expected = reports.known_markets(warehouse, earlier)
         reports.report_unscored(warehouse, expected, mart, start.models, reported)
 
-    recent = reports.with_streamed(warehouse, recent)
     alerts, *_ = together(
         warehouse.spark,
         lambda: alert(recent) if alert else None,
@@ -112,3 +111,24 @@ def build_and_score(warehouse: Warehouse, full_refresh: bool = False) -> DataFra
         lambda: starting_point(warehouse, full_refresh),
     )
     return score(warehouse, mart, full_refresh, start=start).written
+
+
+def rescore_markets(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
+    """Replace some markets' predictions from the stored mart, and return the new ones.
+
+    Only those markets' buckets of the mart, the models, the predictions, `current_regime` and
+    `regime_alerts` are read or written. One that can't be scored keeps its predictions, and is
+    listed in `skipped_markets`.
+    """
+    markets = materialize(markets.selectExpr("bigint(market_id)").distinct(), "markets")
+    mart = warehouse.rows_of("regime_feature_mart", markets)
+    models = registry.scoring_models(warehouse.rows_of("model_artifacts", markets))
+    scored = inference.predict(sequences.pack(mart), models)
+    stamped = scored.withColumn("scored_at", moment_literal(utc_now()))
+    written = warehouse.table("prediction_history").create().replace(stamped, label="score")
+    together(
+        warehouse.spark,
+        lambda: reports.report_standings(warehouse, markets),
+        lambda: reports.report_unscored(warehouse, markets, mart, models),
+    )
+    return written

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.reshape import pivot_cells
-from tidemark.plans.reports import with_streamed
+from tidemark.operators.reshape import pivot_cells, unpivot
 from tidemark.regimes import predictions
 from tidemark.regimes.params import REGIME_NAMES
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.scratch import materialize
+from tidemark.sources.warehouse import read_table
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.at(spark, data_dir)
-    return with_streamed(warehouse, warehouse.require("prediction_history"))
+    return read_table(spark, data_dir, "prediction_history")
 
 
 SCORED_DAYS_SQL = """
@@ -97,3 +96,26 @@ select obs_date, count(*) as n_markets,
     count(*) filter (regime_label = 'wide') as n_wide,
     count(*) filter (regime_label = 'stress') as n_stress
 from ({SCORED_DAYS_SQL}) group by all"""
+
+
+def sector_stress_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many markets of each sector were in stress on each day: a wide table, cell by cell."""
+    markets = read_table(spark, data_dir, "markets")
+    wide = predictions.regime_by_group(_predictions(spark, data_dir), markets, "sector", "stress")
+    names = {"field_name": "column_name", "value_name": "n_stress"}
+    return unpivot(materialize(wide, "sector-stress"), ["obs_date"], cast_to="bigint", **names)
+
+
+SECTOR_STRESS_TABLE_SQL = f"""
+with named as (
+    select market_id, regexp_replace(
+        regexp_replace(lower('sector_' || sector), '[ -]+', '_', 'g'), '[^a-z0-9_]', '', 'g'
+    ) as own_column
+    from markets where sector is not null
+), cells as (
+    select *, unnest((select list(distinct own_column) from named)) as column_name
+    from ({SCORED_DAYS_SQL}) left join named using (market_id)
+)
+select obs_date, column_name,
+    count(*) filter (regime_label = 'stress' and own_column = column_name) as n_stress
+from cells group by all"""

@@ -48,13 +48,18 @@ def _likelihoods(days: pa.StructArray, number: str, models: list[dict]) -> list:
     ]
 
 
+def _unscored(
+    days: pa.StructArray, scored_through: date | None, states: np.ndarray, log_weights: np.ndarray
+) -> list:
+    carried = [days.field(name) for name in ("obs_date", "hy_oas", "stress_composite")]
+    known = (np.asarray(days.field("obs_date")) <= np.datetime64(scored_through, "D")).sum()
+    return [column[known:] for column in [*carried, states, chain.probabilities(log_weights).T]]
+
+
 def _decode(days: pa.StructArray, scored_through: date | None = None, **model) -> list:
     steps = _steps(days, **model)
     forward, backward = chain.forward_backward(steps)
-    carried = [days.field(name) for name in ("obs_date", "hy_oas", "stress_composite")]
-    columns = [*carried, chain.best_path(steps), chain.probabilities(forward + backward).T]
-    known = (np.asarray(days.field("obs_date")) <= np.datetime64(scored_through, "D")).sum()
-    return [column[known:] for column in columns]
+    return _unscored(days, scored_through, chain.best_path(steps), forward + backward)
 
 
 def _replay(days: pa.StructArray, **model) -> list:
@@ -66,25 +71,18 @@ def _replay(days: pa.StructArray, **model) -> list:
     return [days.field("obs_date"), on_the_day, chances, hindsight]
 
 
-def _advance(
+def _as_known(
     days: pa.StructArray,
-    params: dict,
-    feature_cols: list[str],
-    all_paths: list[float] | None,
-    best_paths: list[float] | None,
+    scored_through: date | None = None,
+    settled_before: date | None = None,
+    **model,
 ) -> list:
-    rows, starts = scaled_rows(days, params, feature_cols), [0] if all_paths is None else []
-    all_steps = gaussian.log_steps(gaussian.Hmm.from_params(params), rows, starts)
-    best_steps = all_steps.copy()
-    if all_paths is not None:
-        all_steps[:, :, 0] += np.array(all_paths)[:, None]
-        best_steps[:, :, 0] += np.array(best_paths)[:, None]
-    weights = chain.forward_backward(all_steps)[0], chain.best_so_far(best_steps)
-    forward, best = (weight - weight.max(0) for weight in weights)
-    states = best.argmax(0)
-    before = pa.array(np.roll(states, 1), mask=np.arange(len(states)) == 0)
-    carried = [days.field(name) for name in ("obs_date", "hy_oas", "stress_composite")]
-    return [*carried, states, chain.probabilities(forward).T, before, forward.T, best.T]
+    steps = _steps(days, **model)
+    states, weights = chain.best_so_far(steps).argmax(0), chain.forward_backward(steps)[0]
+    if settled := (np.asarray(days.field("obs_date")) < np.datetime64(settled_before, "D")).sum():
+        states[:settled] = chain.best_path(steps[..., :settled])
+        weights[:, :settled] += chain.forward_backward(steps[..., :settled])[1]
+    return _unscored(days, scored_through, states, weights)
 
 
 def label_of(state: str = "regime_state") -> Column:
@@ -135,22 +133,21 @@ def decode(sequences: DataFrame, models: DataFrame) -> DataFrame:
     return map_sequences(paired, _decode, inputs, _DECODED)
 
 
-def advance(sequences: DataFrame) -> DataFrame:
-    """Decode each day as if it were the newest, in rows that hold a sequence and its model.
-
-    All that earlier days mean for later ones is two log weights per state, `all_paths` and
-    `best_paths`, which are null at a sequence's start. They come out as they stand after each day.
-    """
-    inputs = [*_MODEL_INPUTS, "all_paths", "best_paths"]
-    outputs = f"{_DECODED}, state_before int, all_paths array<double>, best_paths array<double>"
-    return map_sequences(sequences, _advance, inputs, outputs)
-
-
 def predict(sequences: DataFrame, models: DataFrame) -> DataFrame:
     """One prediction per day of each market that has a model."""
     return decode(sequences, models).select(prediction_columns())
 
 
+def predict_as_known(sequences: DataFrame, models: DataFrame) -> DataFrame:
+    """`predict`, but each day as if it were the newest.
+
+    The days before a sequence's `settled_before` date, if it has one, are decoded together instead.
+    """
+    paired = staying_put(sequences).join(models, "market_id")
+    inputs = [*_MODEL_INPUTS, *only(sequences.columns, ["scored_through", "settled_before"])]
+    return map_sequences(paired, _as_known, inputs, _DECODED).select(prediction_columns())
+
+
 def posteriors(sequences: DataFrame, models: DataFrame) -> DataFrame:
     """Every state's probability on every day, and whether the best path passes through it."""
     return (

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import round_half_away, zero_if_null
+from tidemark.functions.text import slugify
 from tidemark.operators.ranking import deduplicate
+from tidemark.operators.reshape import pivot_cells
 
 # The regimes that have a probability column in a prediction.
 REPORTED_REGIMES = ("compression", "elevated", "stress")
@@ -77,6 +79,28 @@ def distribution(predictions: DataFrame) -> DataFrame:
     )
 
 
+def regime_by_group(
+    predictions: DataFrame, markets: DataFrame, group: str = "sector", regime: str = "stress"
+) -> DataFrame:
+    """A row per scored date, and a column per value of `group` that counts its markets in `regime`.
+
+    The values are found in `markets`, and a column's name is the slug of `<group>_<value>`. So
+    spellings that differ only in case or symbols share a column. Markets without a value count in
+    none. More names than `spark.sql.pivotMaxValues` are an error.
+    """
+    name = slugify(F.concat(F.lit(f"{group}_"), group)).alias("name")
+    named = markets.dropna(subset=group).select("market_id", name).distinct()
+    most = int(markets.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    names = sorted(name for (name,) in named.select("name").distinct().limit(most + 1).collect())
+    if len(names) > most:
+        raise ValueError(f"{group} has more than {most} values, too many to be columns")
+    days = latest_per_day(labelled_days(predictions)).join(named, "market_id", "left")
+    matching = F.count_if(F.col("regime_label") == regime).alias("markets")
+    counts = days.groupBy("obs_date", "name").agg(matching)
+    cells = pivot_cells("name", names, then_value=F.col("markets"))
+    return counts.groupBy("obs_date").agg(*cells) if cells else counts.select("obs_date").distinct()
+
+
 def labelled_days(predictions: DataFrame) -> DataFrame:
     """Predictions cut down to what tells a shift."""
     return predictions.select("market_id", "obs_date", "scored_at", "regime_label", confidence())

@@ -24,21 +24,27 @@ def latest_versions(store: DataFrame) -> DataFrame:
     return deduplicate(store, ["market_id", "model_name"], [F.desc("model_version")])
 
 
-def usable_models(stored: DataFrame) -> DataFrame:
-    """The stored models that can score, with their `params`, `feature_cols` and state `labels`."""
+def with_usability(stored: DataFrame) -> DataFrame:
+    """Add each model's `feature_cols` and state `labels`, and whether it is `usable` to score."""
     labels = F.transform(
         "params.start_prob",
         lambda _, state: F.try_element_at("regime_labels", state.cast("string")),
     )
     known_features = F.array_intersect("feature_cols", F.lit(list(MODEL_FEATURES)))
-    return (
-        metadata.with_fields(stored, ["feature_cols", "regime_labels"])
-        .select(*MODEL_KEY, "params", "feature_cols", labels.alias("labels"))
-        .where(params.is_usable())
-        .where(F.size("feature_cols") == F.size("params.scaler_mean"))
-        .where(F.size("feature_cols") == F.size(known_features))
-        .where(F.size("labels") == F.size(F.array_distinct(F.array_compact("labels"))))
+    usable = (
+        params.is_usable()
+        & (F.size("feature_cols") == F.size("params.scaler_mean"))
+        & (F.size("feature_cols") == F.size(known_features))
+        & (F.size("labels") == F.size(F.array_distinct(F.array_compact("labels"))))
     )
+    described = metadata.with_fields(stored, ["feature_cols", "regime_labels"])
+    return described.withColumn("labels", labels).withColumn("usable", usable.eqNullSafe(True))
+
+
+def usable_models(stored: DataFrame) -> DataFrame:
+    """The stored models that can score, with their `params`, `feature_cols` and state `labels`."""
+    usable = with_usability(stored).where("usable")
+    return usable.select(*MODEL_KEY, "params", "feature_cols", "labels")
 
 
 def scoring_models(store: DataFrame, name: str = SCORING_MODEL) -> DataFrame:

@@ -10,19 +10,44 @@ SERIES_NAMES = ("hy_oas", "ig_oas", "vix", "yield_curve", "ted_spread")
 # The partition of the rows that have none of their own.
 OTHER_PART = "other"
 
+# Enough for a few thousand markets. A warehouse can be started with more.
+DEFAULT_BUCKETS = 8
+
 
 class Partition(NamedTuple):
-    """The SQL `value` that names a row's folder, from one `column`. By default all share one."""
+    """The SQL `value` that names a row's folder, from one `column`."""
 
-    column: str | None = None
-    value: str = f"'{OTHER_PART}'"
+    column: str
+    value: str
     is_named_by_value: bool = False
 
 
 class TableSpec(NamedTuple):
+    """Rows lie in folders by `partition`, and within those by a hash of their `bucket_key`.
+
+    The files don't have the `unstored` columns, which read as 0.
+    """
+
     columns: str
     replace_key: tuple[str, ...] = ()
-    partition: Partition = Partition()
+    partition: Partition | None = None
+    bucket_key: str | None = None
+    buckets: int = DEFAULT_BUCKETS
+    unstored: tuple[str, ...] = ()
+
+    def folder_levels(self) -> dict[str, Partition]:
+        levels = {"part": self.partition} if self.partition else {}
+        if (key := self.bucket_key) and key not in self.unstored:
+            levels["bucket"] = Partition(key, f"pmod(hash({key}), {self.buckets})")
+        return levels
+
+
+def _by_day(column: str) -> Partition:
+    return Partition(column, f"coalesce(string(date({column})), '{OTHER_PART}')")
+
+
+def _replaced_by_market(columns: str) -> TableSpec:
+    return TableSpec(columns, ("market_id",), bucket_key="market_id")
 
 
 # Other series may have any number of names, of any length, so they don't become folders.
@@ -80,14 +105,21 @@ _RESULTS = {
         series_id string not null, obs_value double, ingested_at timestamp_ntz not null""",
         ("market_id", "series_name"),
         _BY_SERIES,
+        "market_id",
     ),
     "series_marks": TableSpec(
-        "market_id bigint not null, series_name string not null, loaded_through date not null"
+        "market_id bigint not null, series_name string not null, loaded_through date not null",
+        ("market_id", "series_name"),
+        bucket_key="market_id",
+    ),
+    "backfills": TableSpec(
+        "market_id bigint not null, series_name string not null, pulled_at timestamp_ntz"
     ),
     "ingestion_log": TableSpec(
         """market_id bigint not null, run_id string not null, run_at timestamp_ntz not null,
         series_pulled int not null, rows_inserted int not null, min_date date, max_date date,
-        status string not null, error_message string"""
+        status string not null, error_message string""",
+        partition=_by_day("run_at"),
     ),
     "pulled_observations": TableSpec(
         """market_id bigint not null, series_name string not null, series_id string not null,
@@ -103,6 +135,7 @@ _RESULTS = {
         stress_composite double""",
         ("market_id", "obs_date"),
         _BY_YEAR,
+        "market_id",
     ),
     "feature_scalers": TableSpec(
         """market_id bigint not null,
@@ -111,15 +144,17 @@ _RESULTS = {
     "model_artifacts": TableSpec(
         f"""market_id bigint not null, model_name string not null, model_version bigint not null,
         created_at timestamp_ntz not null, params {MODEL_PARAMS} not null,
-        metadata string not null"""
+        metadata string not null""",
+        bucket_key="market_id",
     ),
-    "prediction_history": TableSpec(_PREDICTION, ("market_id",), _BY_YEAR),
+    "prediction_history": _replaced_by_market(_PREDICTION),
 }
 
 _REPORTS = {
     "rejected_lines": TableSpec(
         """series_id string not null, pulled_at timestamp_ntz, date_text string, value_text string,
-        reason string not null, file string, broken_record string"""
+        reason string not null, file string, broken_record string""",
+        partition=_by_day("pulled_at"),
     ),
     "late_days": TableSpec("market_id bigint not null, obs_date date"),
     "retrainings": TableSpec("finished_at timestamp_ntz not null, n_models bigint not null"),
@@ -134,11 +169,11 @@ _REPORTS = {
     "skipped_markets": TableSpec(
         "market_id bigint not null, reason string not null, run_at timestamp_ntz not null"
     ),
-    "current_regime": TableSpec(
+    "current_regime": _replaced_by_market(
         """market_id bigint not null, obs_date date not null, regime_label string not null,
         prob_compression double, prob_elevated double, prob_stress double, hy_oas double"""
     ),
-    "regime_alerts": TableSpec(
+    "regime_alerts": _replaced_by_market(
         """market_id bigint not null, obs_date date not null, previous_label string not null,
         regime_label string not null, confidence double not null, message string not null"""
     ),
@@ -150,47 +185,49 @@ _STREAMED = {
         obs_value double not null""",
         ("market_id", "series_name", "obs_date"),
         _BY_YEAR,
+        "market_id",
     ),
     "streamed_revisions": TableSpec(
         """market_id bigint not null, series_name string not null, obs_date date not null,
         obs_value double, ingested_at timestamp_ntz not null, supersedes boolean not null""",
         partition=_BY_YEAR,
+        bucket_key="market_id",
     ),
     "streamed_levels": TableSpec(
         f"""market_id bigint not null, obs_date date not null,
         hy_oas {_REVISION}, ig_oas {_REVISION}, vix {_REVISION}, yield_curve {_REVISION}""",
         partition=_BY_YEAR,
+        bucket_key="market_id",
     ),
     "streamed_spines": TableSpec(
         "market_id bigint not null, obs_date date not null, n_rows bigint not null",
         ("market_id", "obs_date"),
-        _BY_YEAR,
+        bucket_key="market_id",
     ),
     "streamed_quotes": TableSpec(
-        f"{_INPUTS['intraday_quotes'].columns}, obs_date date not null", partition=_BY_MONTH
+        f"{_INPUTS['intraday_quotes'].columns}, obs_date date not null",
+        partition=_BY_MONTH,
+        bucket_key="series_id",
     ),
     "daily_quotes": TableSpec(
         """series_id string not null, obs_date date not null, obs_value double,
         n_quotes bigint not null, n_values bigint not null""",
         ("series_id", "obs_date"),
         _BY_MONTH,
+        "series_id",
     ),
     "streamed_predictions": TableSpec(
-        f"{_PREDICTION}, previous_label string, is_shift boolean not null", partition=_BY_YEAR
+        f"{_PREDICTION}, previous_label string, is_shift boolean not null"
     ),
-    "streamed_days": _RESULTS["regime_feature_mart"],
-    "streamed_paths": TableSpec(
-        """market_id bigint not null, last_date date not null, model_version bigint,
-        last_label string, all_paths array<double>, best_paths array<double>""",
-        ("market_id",),
+    "serving_models": _replaced_by_market(
+        "market_id bigint not null, model_version bigint not null, rebuilt_on date not null"
     ),
-    "regime_standings": TableSpec(
+    "regime_standings": _replaced_by_market(
         """market_id bigint not null, obs_date date not null, regime_label string not null,
         confidence double not null, previous_label string, is_shift boolean not null,
         newest_days array<struct<
             obs_date: date, scored_at: timestamp_ntz, regime_label: string, confidence: double
-        >> not null""",
-        ("market_id",),
+        >> not null"""
     ),
 }
 

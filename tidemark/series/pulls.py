@@ -21,7 +21,7 @@ _DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 PASSED = "passed"
-BROKEN_RECORD, LATE = "broken_record", "late"
+BROKEN_RECORD, LATE, UNREADABLE_FILE = "broken_record", "late", "unreadable_file"
 
 # The columns that lines have only if they were read from landed files.
 _ORIGIN = ("file", "broken_record")
@@ -111,19 +111,20 @@ def pulled_days(tally: DataFrame, rules: PullRules = PullRules()) -> DataFrame:
 
 
 def delivery_faults(tally: DataFrame) -> DataFrame:
-    """A `complaint` for each run that may be incomplete, whatever its lines say.
+    """A `fault` and a `complaint` for each run that may be incomplete, whatever its lines say.
 
     That is a run with late lines, or with lines in a file that has a broken record.
     """
     reason, runs = F.col("rejected.reason"), tally.dropna(subset=RUN)
     late = F.lit("Lines arrived after the run was logged, and weren't loaded").alias("complaint")
-    faults = runs.where(reason == LATE).select(*RUN, late)
+    faults = runs.where(reason == LATE).select(*RUN, F.lit(LATE).alias("fault"), late)
     if "files" not in tally.columns:
         return faults
     broken = tally.where(reason == BROKEN_RECORD).select("rejected.file")
     sources = runs.select(*RUN, F.explode("files").alias("file")).distinct()
     complaint = F.concat(F.lit("A record is broken in "), "file")
-    return faults.union(sources.join(broken, "file", "left_semi").select(*RUN, complaint))
+    damaged = sources.join(broken, "file", "left_semi")
+    return faults.union(damaged.select(*RUN, F.lit(UNREADABLE_FILE), complaint))
 
 
 def observations(days: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -12,10 +12,14 @@ from tidemark.series.history import SERIES
 from tidemark.series.pulls import PASSED, RUN
 
 SUCCESS, FAILED = "success", "failed"
+GATE = "gate"
 
 
 def run_outcomes(verdicts: DataFrame, faults: DataFrame) -> DataFrame:
-    """The `status` and `error_message` of each run: one fault or failing pull fails all of it."""
+    """The `status` and `error_message` of each run: one fault or failing pull fails all of it.
+
+    `failure` is the kind of fault, or `gate` if it was only a pull's verdict.
+    """
     complaint = F.format_string(
         "%s: %s (%d malformed lines; of %d days %d missing and %d negative)",
         "series_name",
@@ -25,12 +29,14 @@ def run_outcomes(verdicts: DataFrame, faults: DataFrame) -> DataFrame:
         "n_missing",
         "n_negative",
     )
-    judged = verdicts.select(*RUN, F.when(F.col("verdict") != PASSED, complaint).alias("failure"))
+    judged = verdicts.select(*RUN, F.when(F.col("verdict") != PASSED, complaint).alias("finding"))
     findings = judged.unionByName(faults, allowMissingColumns=True)
-    message = F.coalesce(F.min("complaint"), F.min("failure"))
+    message = F.coalesce(F.min("complaint"), F.min("finding"))
+    fault = F.min_by("fault", "complaint")
     return findings.groupBy(RUN).agg(
         F.when(message.isNull(), SUCCESS).otherwise(FAILED).alias("status"),
         message.alias("error_message"),
+        F.when(message.isNotNull(), F.coalesce(fault, F.lit(GATE))).alias("failure"),
     )
 
 

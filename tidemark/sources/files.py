@@ -32,12 +32,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
     file_system, location = locate(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return _relative_paths(spark, entries, 1)
+
+
+def folders_with(spark: SparkSession, folder: str, depth: int, name: str) -> list[str]:
+    """The folders that lie `depth` levels below `folder` and hold `name`, each as "a/b/"."""
+    file_system, pattern = locate(spark, f"{folder}/{'*/' * depth}{name}")
+    paths = _relative_paths(spark, file_system.globStatus(pattern), depth + 1)
+    return [path.removesuffix(name) for path in paths]
+
+
+def _relative_paths(spark: SparkSession, entries, levels: int) -> list[str]:
+    """The last `levels` parts of the paths of some entries, which agree in all others."""
     if not entries:
         return []
     # Joined on the JVM's side, as "{a,b}", so that a long listing isn't several calls per entry.
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     joined = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    parent = paths[0].getParent().toString().rstrip("/")
+    parent = paths[0].toString().rsplit("/", levels)[0]
     return f",{joined[1:-1]}".split(f",{parent}/")[1:]
 
 

@@ -52,11 +52,12 @@ def write_landed(lines: DataFrame, folder: str, file_format: str) -> None:
 def load_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, file_format: str
 ) -> DataFrame:
-    """The lines in a folder, each with its `file` and, if it can't be parsed, its `broken_record`.
+    """The lines under a folder, each with its `file` and, if unparsable, its `broken_record`.
 
     CSV has no way to tell empty text from null; both read as null, and both mean "missing".
     """
     columns = f"{TABLES['landed_observations'].columns}, broken_record string"
+    reader = reader.option("recursiveFileLookup", True)
     lenient = reader.schema(columns).options(**format_options(file_format) | _LENIENT)
     lines = lenient.load(folder, file_format).withColumn("file", F.col("_metadata.file_path"))
     return lines.where(f"({_IS_HEADER}) is not true") if file_format == "csv" else lines

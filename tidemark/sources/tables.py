@@ -1,35 +1,35 @@
-"""Typed, partitioned Parquet tables whose writes are all or nothing, so every job can restart.
+"""Typed Parquet tables whose writes are all or nothing, so that every job can restart.
 
 A plain Parquet append or overwrite that stops midway leaves a table half written. Here each write
 goes to a folder of its own, and counts only once an empty marker file names it:
 
-    <table>/rows/commit=3/origin=added/part=x/   the rows that write 3 adds to partition x
-    <table>/rows/commit=3/origin=kept/part=x/    the earlier rows of a partition that it rewrites
-    <table>/rows/commit=3/_live.json             all folders that make up the table from then on
-    <table>/commits/3.replace.label              its marker: number, kind and the caller's label
+    <table>/rows/version=3/part=2024/bucket=5/         what write 3 put into one partition
+    <table>/rows/version=3/part=2024/bucket=5/_WHOLE   there if that is all of the partition
+    <table>/commits/3.replace.label                    the write's number, kind and caller's label
 
-A read is a plain scan of the live folders. Nothing is renamed, changed or deleted, and a table has
-one writer at a time.
+A read is one Parquet scan, from which Spark's partition filters drop the superseded folders.
+Nothing is renamed, changed or deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.joins import lookup
 from tidemark.schemas import OTHER_PART, TableSpec
 from tidemark.sources import files
 
 _log = logging.getLogger(__name__)
 
 APPEND, REPLACE, OVERWRITE = "append", "replace", "overwrite"
+_WHOLE = "_WHOLE"
 
 
 class Commit(NamedTuple):
@@ -38,21 +38,14 @@ class Commit(NamedTuple):
     label: str
 
 
-class _Live(NamedTuple):
-    """The folders to read, and the partitions of the base not to read; None for all of them."""
-
-    folders: list[str]
-    rewritten: list[str] | None
-
-
 class Table:
-    """A table at `path`, optionally on top of a `base`: another table, or plain Parquet data."""
+    """A table at `path`. Its version 0 is its `base`, if any: another table, or plain Parquet."""
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, base: Table | str | None = None
     ):
         self.spark, self.path, self.spec, self.base = spark, path, spec, base
-        self.schema = StructType.fromDDL(spec.columns)
+        self.schema, self._levels = StructType.fromDDL(spec.columns), spec.folder_levels()
         self._commits: list[Commit] = []
 
     def create(self) -> Table:
@@ -83,28 +76,21 @@ class Table:
         """A label that stays the same until a write uses it: the name of a job in progress."""
         return f"{prefix}-{sum(c.label.startswith(f'{prefix}-') for c in self.commits()) + 1}"
 
-    def read(self, parts: list[str] | None = None) -> DataFrame:
-        """The current rows, of some partitions or of all. A table that doesn't exist has none."""
-        return self._read(self._live(), parts)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; none if the table doesn't exist.
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which rows belong. The calendar or a fixed list bounds their number."""
-        return [part for (part,) in rows.selectExpr(self.spec.partition.value).distinct().collect()]
+        Given rows with the table's bucket key, its partition column or both, only the partitions
+        that are `near` those are read.
+        """
+        return self._current(near).where(self._is_near(near)).select(self.schema.names)
 
-    def written(self, label: str | None = None) -> DataFrame:
-        """The rows that writes with this label added, or all current rows outside the base."""
+    def written(self, label: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows that appends with this label added, or all current rows outside the base."""
         if label is None:
-            return self._scan(self._live().folders)
-        return self._added([commit for commit in self.commits() if commit.label == label])
-
-    def appended_since(self, follower: Table) -> DataFrame | None:
-        """The rows added since the version with which `follower` last labelled a write.
-
-        None if it never did, or if a later write may also have removed rows.
-        """
-        seen = [int(commit.label) for commit in follower.commits() if commit.label.isdigit()]
-        later = [commit for commit in self.commits() if seen and commit.number > seen[-1]]
-        return self._added(later) if seen and all(c.kind == APPEND for c in later) else None
+            rows = self._current(with_base=False)
+        else:
+            rows = self._scan([commit.number for commit in self.commits() if commit.label == label])
+        return rows.where(self._is_near(near)).select(self.schema.names)
 
     def append(self, rows: DataFrame, label: str = "unnamed") -> DataFrame:
         """Add rows, and return them as read back."""
@@ -124,106 +110,112 @@ class Table:
         """Swap the stored rows of some keys for `rows`, and return these as read back.
 
         The keys are those in `scope`, which may name keys that get no new row, or else the rows'.
-        Only the partitions that hold them are rewritten, or all if a key can lie in any.
+        Only the partitions that lose a row are written again.
         """
         if not self.spec.replace_key:
             raise ValueError(f"The table at {self.path} has no key to replace rows by")
         return self._write(REPLACE if self.base or self.version() else APPEND, label, rows, scope)
 
-    def _is_used(self, number: int) -> bool:
-        return files.exists(self.spark, f"{self.path}/rows/commit={number}")
-
-    def _live(self) -> _Live:
-        if not (version := self.version()):
-            return _Live([], [])
-        listing = files.read_text(self.spark, f"{self.path}/rows/commit={version}/_live.json")
-        return _Live(**json.loads(listing))
-
-    def _read(self, live: _Live, parts: list[str] | None = None) -> DataFrame:
-        chosen = [folder for folder in live.folders if parts is None or _part(folder) in parts]
-        if not self.base or live.rewritten is None:
-            return self._scan(chosen)
-        if isinstance(self.base, Table):
-            rows = self.base.read(parts)
-        else:
-            rows = self.spark.read.schema(self.schema).parquet(self.base)
-        if parts is not None:
-            rows = rows.where(F.expr(self.spec.partition.value).isin(parts))
-        if live.rewritten:
-            rows = rows.where(~F.expr(self.spec.partition.value).isin(live.rewritten))
-        return rows.union(self._scan(chosen)) if chosen else rows
-
-    def _added(self, commits: list[Commit]) -> DataFrame:
-        return self._scan([f"commit={commit.number}/origin=added" for commit in commits])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.read.schema(self.schema).parquet().where(F.lit(False))
-        reader = self.spark.read.schema(f"{self.spec.columns}, part string")
-        root = f"{self.path}/rows"
-        rows = reader.option("basePath", root).parquet(*(f"{root}/{each}" for each in folders))
-        if self.spec.partition.is_named_by_value:
-            # Told that the two are equal, Spark turns a filter on the column into one on folders.
-            own = rows.where(f"part = {self.spec.partition.column} and part != '{OTHER_PART}'")
-            rows = own.union(rows.where(f"part = '{OTHER_PART}'"))
-        return rows.select(self.schema.names)
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/rows/version={version}"
+
+    def _is_used(self, version: int) -> bool:
+        return files.exists(self.spark, self._folder(version))
+
+    def _current(self, near: DataFrame | None = None, with_base: bool = True) -> DataFrame:
+        """Each partition from the last version on that holds all of it."""
+        first = max((c.number for c in self.commits() if c.kind == OVERWRITE), default=0)
+        commits = [commit for commit in self.commits() if commit.number >= first]
+        rows = self._scan([commit.number for commit in commits])
+        if self.base and with_base and not first:
+            base = self.base.read(near) if isinstance(self.base, Table) else self._load([self.base])
+            base = self._placed(base).withColumn("version", F.lit(0))
+            rows = base.unionByName(rows) if commits else base
+        oldest = F.when(F.lit(False), 0)
+        for number in [commit.number for commit in reversed(commits) if commit.kind == REPLACE]:
+            whole = files.folders_with(self.spark, self._folder(number), len(self._levels), _WHOLE)
+            oldest = oldest.when(self._partition(self.schema.names).isin(whole), number)
+        return rows.where(F.col("version") >= oldest.otherwise(0))
+
+    def _load(self, paths: list[str], *folder_columns: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(", ".join([self.spec.columns, *folder_columns]))
+        rows = reader.options(**options).parquet(*paths).where(F.lit(bool(paths)))
+        return rows.fillna(0, self.spec.unstored) if self.spec.unstored else rows
+
+    def _scan(self, versions: list[int]) -> DataFrame:
+        columns = ["version int", *(f"{name} string" for name in self._levels)]
+        options = {"basePath": f"{self.path}/rows"} if versions else {}
+        rows = self._load(list(map(self._folder, versions)), *columns, **options)
+        if not (self.spec.partition and self.spec.partition.is_named_by_value):
+            return rows
+        # Told that the two are equal, Spark turns a filter on the column into one on folders.
+        own = rows.where(f"part = {self.spec.partition.column} and part != '{OTHER_PART}'")
+        return own.union(rows.where(f"part = '{OTHER_PART}'"))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the folder columns that follow from the rows' own."""
+        known = {name: own for name, own in self._levels.items() if own.column in rows.columns}
+        return rows.selectExpr("*", *(f"string({own.value}) as {n}" for n, own in known.items()))
+
+    def _partition(self, columns: list[str]) -> Column:
+        """A placed row's folder within a version, as far as these columns tell it."""
+        known = [name for name, level in self._levels.items() if level.column in columns]
+        return F.concat(*(F.expr(f"'{name}=' || {name} || '/'") for name in known))
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The buckets and the calendar bound their number."""
+        typed = rows.to(StructType([f for f in self.schema.toNullable() if f.name in rows.columns]))
+        folders = self._placed(typed).select(self._partition(rows.columns)).distinct()
+        return [folder for (folder,) in folders.collect()]
+
+    def _is_near(self, rows: DataFrame | None) -> Column:
+        if rows is None or not self.version():
+            return F.lit(True)
+        return self._partition(rows.columns).isin(self._partitions_of(rows))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's types. A null in a required column fails the write."""
         columns = []
-        for field in self.schema:
+        for field in (field for field in self.schema if field.name not in self.spec.unstored):
             value = f"cast({field.name} as {field.dataType.simpleString()})"
             if not field.nullable:
                 value = f"coalesce({value}, raise_error('Required column {field.name} is null'))"
             columns.append(f"{value} as {field.name}")
         return rows.selectExpr(*columns)
 
-    def _store(self, rows: DataFrame, folder: str) -> list[str]:
-        partition, path = self.spec.partition, f"{self.path}/rows/{folder}"
-        if partition.column:
-            placed = rows.withColumn("part", F.expr(partition.value))
-            ordered = placed.sortWithinPartitions("part", partition.column)
-            ordered.write.partitionBy("part").parquet(path)
-        else:
-            rows.write.parquet(f"{path}/part={OTHER_PART}")
-        return [f"{folder}/{n}" for n in files.names_in(self.spark, path) if n.startswith("part=")]
-
-    def _without(self, live: _Live, keys: DataFrame, folder: str) -> _Live:
-        """What is live once the partitions that hold `keys` are rewritten without their rows."""
-        key, partition = list(self.spec.replace_key), self.spec.partition
-        keys = keys.select(key).distinct()
-        if partition.column not in key:
-            return _Live(self._store(self._read(live).join(keys, key, "left_anti"), folder), None)
-        parts = self.parts_of(keys)
-        if not partition.is_named_by_value:
-            # Most dates that a stream brings are new, and then nothing has to be rewritten.
-            parts = self.parts_of(self._read(live, parts).join(keys, key, "left_semi"))
-        folders = [each for each in live.folders if _part(each) not in parts]
-        if parts:
-            folders += self._store(self._read(live, parts).join(keys, key, "left_anti"), folder)
-        return _Live(folders, None if live.rewritten is None else sorted({*live.rewritten, *parts}))
+    def _store(self, rows: DataFrame, version: int) -> None:
+        rows = self._placed(rows).drop(*self.spec.unstored)
+        if self._levels:
+            order = [*self._levels, *(level.column for level in self._levels.values())]
+            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(order)
+        rows.write.parquet(self._folder(version), "append", list(self._levels))
+
+    def _carry_over(self, scope: DataFrame, version: int) -> None:
+        """Complete the version of each partition that holds a key of `scope` with its other rows."""
+        key = list(self.spec.replace_key)
+        keys = scope.select(key).distinct()
+        stored = self.read(near=keys)
+        if not (losing := self._partitions_of(lookup(stored, keys, key, "left_semi"))):
+            return
+        rows = self._current().where(self._partition(self.schema.names).isin(losing))
+        self._store(lookup(rows.select(self.schema.names), keys, key, "left_anti"), version)
+        for partition in losing:
+            files.make_marker(self.spark, f"{self._folder(version)}/{partition}{_WHOLE}")
 
     def _write(
         self, kind: str, label: str, rows: DataFrame, scope: DataFrame | None = None
     ) -> DataFrame:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label holds letters, digits, '_' and '-' only, not {label!r}")
-        live = _Live([], None) if kind == OVERWRITE else self._live()
         # Writes that never completed have used up their numbers too.
         number = next(n for n in count(self.version() + 1) if not self._is_used(n))
-        commit, folder = Commit(number, kind, label), f"commit={number}"
-        new_folders = self._store(self._conform(rows), f"{folder}/origin=added")
-        added = self._scan(new_folders)
+        self._store(self._conform(rows), number)
+        # Its files are listed here, before those of any rows that are carried over.
+        added = self._scan([number]).select(self.schema.names)
         if kind == REPLACE:
-            live = self._without(live, added if scope is None else scope, f"{folder}/origin=kept")
-        listing = json.dumps({"folders": live.folders + new_folders, "rewritten": live.rewritten})
-        files.write_text(self.spark, f"{self.path}/rows/{folder}/_live.json", listing)
+            self._carry_over(added if scope is None else scope, number)
         files.make_marker(self.spark, f"{self.path}/commits/{number}.{kind}.{label}")
-        self._commits.append(commit)
+        self._commits.append(Commit(number, kind, label))
         if _log.isEnabledFor(logging.INFO):
             _log.info("%s: write %d, %s of %d rows", self.path, number, kind, added.count())
         return added
-
-
-def _part(folder: str) -> str:
-    return folder.rpartition("=")[2]

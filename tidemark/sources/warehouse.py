@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.schemas import TABLES
+from tidemark.operators.joins import lookup
+from tidemark.schemas import DEFAULT_BUCKETS, TABLES, TableSpec
 from tidemark.sources import files
 from tidemark.sources.scratch import scratch_path
 from tidemark.sources.tables import Table
@@ -16,8 +19,34 @@ from tidemark.sources.tables import Table
 _NO_BASE = "none"
 
 
-def _remembered_base(spark: SparkSession, root: str) -> str | None:
-    return next(map(unquote, files.names_in(spark, f"{root}/_base")), None)
+class Layout(NamedTuple):
+    """How many `buckets` the keyed tables have, and whether they are those of `one_market`.
+
+    A change to one market rewrites one bucket, so choose enough for a bucket to be cheap to write.
+    The files of a single market have no `market_id`. To the jobs, it is market 0.
+    """
+
+    buckets: int = DEFAULT_BUCKETS
+    one_market: bool = False
+
+    def of(self, name: str) -> TableSpec:
+        spec = TABLES[name]._replace(buckets=self.buckets)
+        has_id = "market_id" in spec.columns.split()
+        return spec._replace(unstored=("market_id",)) if self.one_market and has_id else spec
+
+
+def _remembered(spark: SparkSession, root: str, fact: str) -> str | None:
+    return next(map(unquote, files.names_in(spark, f"{root}/_{fact}")), None)
+
+
+def _remember(spark: SparkSession, root: str, fact: str, given: object, default: object) -> None:
+    """Note a fact when a warehouse starts. Giving another value later is an error."""
+    known = _remembered(spark, root, fact)
+    if known is None:
+        value = default if given is None else given
+        files.make_marker(spark, f"{root}/_{fact}/{quote(str(value), safe='')}")
+    elif given is not None and str(given) != known:
+        raise ValueError(f"The warehouse at {root} already has the {fact} {known}")
 
 
 def _require_folder(spark: SparkSession, folder: str) -> None:
@@ -25,6 +54,16 @@ def _require_folder(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"There is no folder {folder}")
 
 
+def _lacks_market_ids(spark: SparkSession, folder: str) -> bool | None:
+    """Whether a folder's plain tables are those of a single market; None if it has none."""
+    names = "series_catalog", "series_history", "model_artifacts", "prediction_history"
+    paths = [path for name in names if files.exists(spark, path := f"{folder}/{name}.parquet")]
+    lacking = {"market_id" not in spark.read.parquet(path).columns for path in paths}
+    if len(lacking) > 1:
+        raise ValueError(f"Only some of the tables in {folder} have a market_id")
+    return next(iter(lacking), None)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under `root`.
@@ -36,32 +75,65 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: Warehouse | str | None = None
+    layout: Layout = Layout()
     _tables: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Warehouse:
-        """The warehouse in an existing folder, on the base that it remembers."""
-        remembered = _remembered_base(spark, root)
+        """The warehouse in an existing folder, with the base and layout that it remembers."""
+        remembered, layout = _remembered(spark, root, "base"), Layout()
         base = None if remembered == _NO_BASE else remembered
         _require_folder(spark, base or root)
-        return cls(spark, root, base)
+        if remembered:
+            buckets, one_market = (_remembered(spark, root, fact) for fact in Layout._fields)
+            if buckets is None:
+                raise ValueError(f"The warehouse at {root} has an earlier layout, without buckets")
+            layout = Layout(int(buckets), one_market == str(True))
+        return cls(spark, root, base, layout)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
-        """Open or start a lasting warehouse. It keeps its first base, which its tables build on."""
+    def open(
+        cls,
+        spark: SparkSession,
+        root: str,
+        base: str | None = None,
+        buckets: int | None = None,
+        one_market: bool | None = None,
+    ) -> Warehouse:
+        """Open or start a lasting warehouse. It keeps its first base and `Layout`.
+
+        It is that of `one_market` if the tables that it starts from have no `market_id`.
+        """
         if base:
             _require_folder(spark, base)
-        remembered, given = _remembered_base(spark, root), base and files.full_uri(spark, base)
-        if remembered is None:
-            files.make_marker(spark, f"{root}/_base/{quote(given or _NO_BASE, safe='')}")
-        elif given and given != remembered:
-            raise ValueError(f"The warehouse at {root} already has the base {remembered}")
+        if buckets is not None and buckets < 1:
+            raise ValueError(f"buckets must be positive, unlike {buckets}")
+        if _remembered(spark, root, "base"):
+            cls.at(spark, root)
+        elif (found := _lacks_market_ids(spark, base or root)) is not None:
+            if one_market not in (None, found):
+                raise ValueError(f"The tables in {base or root} contradict one_market={one_market}")
+            one_market = found
+        _remember(spark, root, "buckets", buckets, DEFAULT_BUCKETS)
+        _remember(spark, root, "one_market", one_market, False)
+        _remember(spark, root, "base", files.full_uri(spark, base) if base else None, _NO_BASE)
         return cls.at(spark, root)
 
     @classmethod
     def working_copy(cls, spark: SparkSession, folder: str) -> Warehouse:
         """A writable copy of the tables in `folder`. Only changes take space, in scratch."""
-        return cls(spark, scratch_path(spark, "warehouse"), cls.at(spark, folder))
+        original = cls.at(spark, folder)
+        return cls(spark, scratch_path(spark, "warehouse"), original, original.layout)
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """Rows from outside as the jobs take them: those of a single market with the id 0."""
+        if not self.layout.one_market:
+            return rows
+        return rows.withColumn("market_id", F.lit(0).cast("bigint"))
+
+    def unkeyed(self, rows: DataFrame) -> DataFrame:
+        """A job's rows as they are stored: those of a single market without an id."""
+        return rows.drop("market_id") if self.layout.one_market else rows
 
     def table(self, name: str) -> Table:
         if isinstance(self.base, Warehouse):
@@ -71,7 +143,8 @@ class Warehouse:
             base = f"{self.base or self.root}/{name}.parquet"
             found = files.exists(self.spark, base)
         if name not in self._tables:
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", TABLES[name]))
+            table = Table(self.spark, f"{self.root}/{name}", self.layout.of(name))
+            self._tables.setdefault(name, table)
         self._tables[name].base = base if found else None
         return self._tables[name]
 
@@ -79,6 +152,11 @@ class Warehouse:
         """A table's current rows; none if it doesn't exist yet."""
         return self.table(name).read()
 
+    def rows_of(self, name: str, markets: DataFrame) -> DataFrame:
+        """A table's current rows of some markets, from their buckets alone."""
+        ids = markets.select("market_id").distinct()
+        return lookup(self.table(name).read(near=ids), ids, ["market_id"], "left_semi")
+
     def require(self, name: str) -> DataFrame:
         """The current rows of an input, whose absence is an error."""
         table = self.table(name)

@@ -1,16 +1,22 @@
-"""Streams that score days as they arrive, and that watch predictions for shifts."""
+"""Streams that score days as they arrive, and that watch predictions for shifts.
+
+Each batch looks up its own markets' models and predictions afresh, in those markets' buckets. So a
+stream that stays up sees what the batch jobs have written between two of its batches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
 from tidemark.regimes import inference, predictions, registry, sequences
+from tidemark.session import together
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
+from tidemark.streaming import memory
 from tidemark.streaming.batches import Schedule, for_each_batch
 
 _DAY = ["market_id", "obs_date"]
@@ -19,86 +25,99 @@ _DAY = ["market_id", "obs_date"]
 def score_arriving_days(
     warehouse: Warehouse, feature_rows: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """Append a prediction with a shift flag to `streamed_predictions` for every new day.
+    """Append a prediction for every new day to `prediction_history`, which the batch jobs share.
 
-    The stream must bring each market's mart from its first day on, in date order. Each day is
-    scored as if it were the newest, and those after the newest stored prediction come out. A day
+    The stream must bring each market's mart from its first day on, in date order. A day is new if
+    it follows its market's newest stored prediction, whoever wrote that. It is scored by the newest
+    model as if it were the last, and also listed with a shift flag in `streamed_predictions`. A day
     that turns up behind a later one isn't scored, but listed in `late_days`; copies are ignored.
 
-    Every batch uses the newest models. `streamed_paths` remembers a few numbers per market, and a
-    market whose model has changed gets them anew from its earlier days, kept in `streamed_days`.
+    What the stream remembers of a market is void after a backfill. From then on, the stored mart
+    takes its place as far as it reaches.
     """
-    table = warehouse.table("streamed_predictions").create()
-    paths = warehouse.table("streamed_paths").create()
-    stored = predictions.newest(warehouse.read("prediction_history")).selectExpr(
-        "market_id", "obs_date as scored_through", "regime_label as stored_label"
-    )
-    stored = materialize(stored, "newest-predictions")
+    stored = warehouse.table("prediction_history").create()
+    listed = warehouse.table("streamed_predictions").create()
 
     def advance(batch: DataFrame, label: str) -> None:
-        if paths.has_label(label):
+        # Even a batch whose writes are all done must be computed, for Spark to store its state.
+        days = materialize(batch, "days")
+        if stored.has_label(label):
             return
-        memory = paths.read()
-        days = _take_in(warehouse, batch, memory, label)
-        models = materialize(registry.scoring_models(warehouse.read("model_artifacts")), "models")
-        decoded = materialize(_decode(warehouse, days, memory, models, stored), "decoded")
-        new = decoded.where("is_new").select(*inference.prediction_columns(), "previous_label")
-        stamps = {"is_shift": predictions.is_shift(), "scored_at": moment_literal(utc_now())}
-        table.append_once(new.withColumns(stamps), label)
-
-        reached = days.groupBy("market_id").agg(F.max("obs_date").alias("obs_date"))
-        unscorable = reached.join(models, "market_id", "left_anti")
-        reports.report_skipped(warehouse, unscorable, reports.NO_USABLE_MODEL)
-        ends = reached.join(decoded, _DAY, "left").withColumn("last_label", inference.label_of())
-        paths.replace(ends.withColumnRenamed("obs_date", "last_date"), label=label)
-
-    return for_each_batch(feature_rows, advance, schedule)
-
-
-def _take_in(warehouse: Warehouse, batch: DataFrame, memory: DataFrame, label: str) -> DataFrame:
-    """Store and return the days that follow those of earlier batches, and report the late ones."""
-    seen = warehouse.table("streamed_days")
-    days = batch.dropDuplicates(_DAY).join(memory["market_id", "last_date"], "market_id", "left")
-    follows = F.expr("obs_date is not null and (last_date is null or obs_date > last_date)")
-    if parts := seen.parts_of(days.where(~follows)):
-        late = days.where(~follows).join(seen.read(parts), _DAY, "left_anti")
-        warehouse.table("late_days").append_once(late, label)
-    return seen.append_once(days.where(follows), label)
-
-
-def _decode(
-    warehouse: Warehouse, days: DataFrame, memory: DataFrame, models: DataFrame, stored: DataFrame
-) -> DataFrame:
-    """The decoded days that `is_new` marks as unscored, and each market's last one in any case."""
-    known = (
-        models.join(days.select("market_id").distinct(), "market_id", "left_semi")
-        .join(memory.withColumnRenamed("model_version", "used_version"), "market_id", "left")
-        .join(stored, "market_id", "left")
-    )
-    unchanged = F.col("model_version").eqNullSafe(F.col("used_version"))
-    retrained = known.where(F.isnotnull("last_date") & ~unchanged).select("market_id")
-    if not retrained.isEmpty():
-        whole = warehouse.read("streamed_days").join(retrained, "market_id", "left_semi")
-        days = days.join(retrained, "market_id", "left_anti").union(whole)
-    known = known.withColumns({n: F.when(unchanged, F.col(n)) for n in ("all_paths", "best_paths")})
-
-    packed = sequences.pack(days, F.max("obs_date").alias("end_date"))
-    paired = sequences.staying_put(packed).join(known, "market_id")
-    # The first new day follows whichever is later: the stream's last day or the stored prediction.
-    done = F.greatest("last_date", "scored_through")
-    dates = F.filter("days.obs_date", lambda date: done.isNull() | (date > done))
-    label = F.when(done == F.col("scored_through"), F.col("stored_label"))
-    first = {"first_new": F.array_min(dates), "label_before": F.coalesce(label, "last_label")}
-    decoded = inference.advance(paired.withColumns(first).drop("last_date", "last_label"))
-
-    day = F.col("obs_date")
-    previous = F.when(day == F.col("first_new"), F.col("label_before"))
-    return decoded.withColumns(
-        {
-            "is_new": day >= F.col("first_new"),
-            "previous_label": previous.otherwise(inference.label_of("state_before")),
-        }
-    ).where(F.col("is_new") | (day == F.col("end_date")))
+        spans = _arrived_spans(days)
+        models, newest = together(
+            warehouse.spark,
+            lambda: _scoring_models(warehouse, spans),
+            lambda: _newest_predictions(warehouse, spans),
+        )
+        known = _known_days(warehouse, days, spans)
+        scored = _scored(known, spans.join(newest, "market_id", "left"), models)
+        late = days.where("is_late").join(known, _DAY, "left_anti")
+        unscorable = spans.join(models, "market_id", "left_anti")
+        flagged, *_ = together(
+            warehouse.spark,
+            lambda: listed.append_once(_with_shifts(scored, newest), label),
+            lambda: warehouse.table("late_days").append_once(late, label),
+            lambda: reports.report_skipped(warehouse, unscorable, reports.NO_USABLE_MODEL, label),
+        )
+        # If the stream stopped here, a batch job may have stored some of these days since.
+        marked = flagged.join(newest, "market_id", "left")
+        stored.append(marked.where(predictions.is_unscored(F.col("obs_date"))), label)
+
+    return for_each_batch(memory.remembered_days(warehouse.keyed(feature_rows)), advance, schedule)
+
+
+def score_with_arriving_models(
+    warehouse: Warehouse, feature_rows: DataFrame, schedule: Schedule, model_rows: DataFrame
+) -> StreamingQuery:
+    """Keep all of a market's predictions those of one model, while days and models both arrive.
+
+    Arriving models are added to the store, and a market's is its highest version so far. When that
+    becomes a usable one, the market's days so far are scored again in place of all its predictions.
+    Each later day is appended as if it were the last. While the model is absent or unusable, the
+    market is listed in `skipped_markets` and its predictions stay as they are.
+
+    `serving_models` tells which version wrote a market's predictions. After each batch,
+    `current_regime` and `regime_alerts` follow from those for the batch's markets.
+    """
+    stored = warehouse.table("prediction_history").create()
+    store, serving = warehouse.table("model_artifacts"), warehouse.table("serving_models")
+    model_rows = warehouse.keyed(model_rows).where(F.col("model_name") == registry.SCORING_MODEL)
+    remembered = memory.days_under_models(warehouse.keyed(feature_rows), model_rows)
+
+    def advance(batch: DataFrame, label: str) -> None:
+        batch = materialize(batch, "days-and-models")
+        days = batch.where("model_name is null").select(remembered.columns)
+        spans = _arrived_spans(days, "model_version", "rebuilt_on", "ends_on")
+        rebuilt = spans.where("rebuilt_on is not null")
+        if not stored.has_label(label):
+            offered = batch.where("model_name is not null").dropDuplicates(registry.MODEL_KEY)
+            known = warehouse.rows_of("model_artifacts", spans)
+            added, newest = together(
+                warehouse.spark,
+                lambda: store.append_once(offered.join(known, registry.MODEL_KEY, "anti"), label),
+                lambda: _newest_predictions(warehouse, spans.where("rebuilt_on is null")),
+            )
+            chosen = known.union(added).join(spans, ["market_id", "model_version"], "left_semi")
+            terms = spans.join(newest, "market_id", "left").selectExpr(
+                "market_id",
+                "scored_through",
+                "if(rebuilt_on is null, first_arrived, null) as first_arrived",
+                "date_sub(ends_on, 1) as last_arrived",
+                "rebuilt_on as settled_before",
+            )
+            scored = _scored(days.where("not is_late"), terms, registry.scoring_models(chosen))
+            stored.replace(scored, rebuilt, label)
+        unscorable = spans.where("model_version is null or ends_on is not null")
+        together(
+            warehouse.spark,
+            lambda: serving.replace(rebuilt),
+            lambda: reports.report_standings(warehouse, spans),
+            lambda: warehouse.table("late_days").append_once(days.where("is_late and arrived"), label),
+            lambda: reports.report_skipped(warehouse, unscorable, reports.NO_USABLE_MODEL, label),
+        )
+
+    arrivals = remembered.unionByName(model_rows, allowMissingColumns=True)
+    return for_each_batch(arrivals, advance, schedule)
 
 
 def maintain_standings(
@@ -113,9 +132,61 @@ def maintain_standings(
     def upsert(batch: DataFrame, label: str) -> None:
         if table.has_label(label):
             return
-        touched = table.read().join(batch.select("market_id").distinct(), "market_id")
+        touched = warehouse.rows_of("regime_standings", batch)
         remembered = touched.select("market_id", F.inline("newest_days"))
         days = predictions.labelled_days(batch).unionByName(remembered)
         table.replace(predictions.standings(days), label=label)
 
-    return for_each_batch(scored_rows, upsert, schedule)
+    return for_each_batch(warehouse.keyed(scored_rows), upsert, schedule)
+
+
+def _arrived_spans(days: DataFrame, *facts: str) -> DataFrame:
+    """Each market of a batch, with the first and the last of the dates that have just arrived."""
+    day = F.when(F.col("arrived"), F.col("obs_date"))
+    ends = F.min(day).alias("first_arrived"), F.max(day).alias("last_arrived")
+    return materialize(days.groupBy("market_id", *facts).agg(*ends), "markets")
+
+
+def _scoring_models(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
+    own = warehouse.rows_of("model_artifacts", markets)
+    return materialize(registry.scoring_models(own), "models")
+
+
+def _newest_predictions(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
+    newest = predictions.newest(warehouse.rows_of("prediction_history", markets)).selectExpr(
+        "market_id", "obs_date as scored_through", "regime_label as stored_label"
+    )
+    return materialize(newest, "newest-predictions")
+
+
+def _known_days(warehouse: Warehouse, days: DataFrame, markets: DataFrame) -> DataFrame:
+    """The remembered days, but for a backfilled market those of the stored mart up to its end."""
+    remembered = days.where("not is_late").select("market_id", *sequences.DAY_FIELDS)
+    if not warehouse.table("backfills").exists():
+        return remembered
+    backfilled = warehouse.rows_of("backfills", markets)
+    mart = warehouse.rows_of("regime_feature_mart", backfilled).select(remembered.columns)
+    ends = mart.groupBy("market_id").agg(F.max("obs_date").alias("mart_end"))
+    later = remembered.join(ends, "market_id", "left").where("(obs_date > mart_end) is not false")
+    return mart.dropna(subset="obs_date").union(later.drop("mart_end"))
+
+
+def _scored(days: DataFrame, spans: DataFrame, models: DataFrame) -> DataFrame:
+    """Predictions for the days of each market's span that follow its `scored_through`.
+
+    A null leaves its end of the span open.
+    """
+    done = F.greatest("scored_through", F.date_sub("first_arrived", 1))
+    so_far = F.expr("filter(days, day -> (day.obs_date <= last_arrived) is not false)")
+    packed = sequences.staying_put(sequences.pack(days)).join(spans, "market_id")
+    packed = packed.withColumns({"days": so_far, "scored_through": done})
+    due = packed.where("size(days) > 0").where(predictions.is_unscored(F.array_max("days.obs_date")))
+    scored = inference.predict_as_known(due, models)
+    return scored.withColumn("scored_at", moment_literal(utc_now()))
+
+
+def _with_shifts(scored: DataFrame, newest: DataFrame) -> DataFrame:
+    before = F.lag("regime_label").over(Window.partitionBy("market_id").orderBy("obs_date"))
+    paired = scored.join(newest, "market_id", "left")
+    labelled = paired.withColumn("previous_label", F.coalesce(before, "stored_label"))
+    return labelled.withColumn("is_shift", predictions.is_shift())

@@ -1,16 +1,18 @@
 """Streams that keep the observation history, and the tables derived from it, up to date.
 
 Where no row is too late, what a stream must remember grows with the data. It is kept in a table
-partitioned and sorted by date, of which a batch reads only its own dates, not in a state store.
+bucketed by key and sorted by date, of which a batch reads only its own buckets and dates.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.joins import lookup
-from tidemark.plans.catch_up import catch_up_mart
+from tidemark.plans.catch_up import append_and_catch_up
 from tidemark.plans.ingest import ingest
 from tidemark.series import quotes, staging
 from tidemark.series.pulls import PullRules
@@ -48,11 +50,11 @@ def maintain_staged_series(
     def update(batch: DataFrame, label: str) -> None:
         if staged.has_label(label):
             return
-        known = winners.read(winners.parts_of(batch)).where(near_dates_of(batch))
+        known = winners.read(near=batch).where(near_dates_of(batch))
         changes = winners.append_once(staging.new_winners(batch, known), label)
         staged.replace(staging.observed(changes), changes.where("supersedes"), label)
 
-    return for_each_batch(observations, update, schedule)
+    return for_each_batch(warehouse.keyed(observations), update, schedule)
 
 
 def maintain_daily_means(
@@ -70,7 +72,7 @@ def maintain_daily_means(
             return
         latest = quotes.latest_quotes(batch).select("*", quotes.quote_day())
         arrived, day = stored.append_once(latest, label), ["series_id", "obs_date"]
-        nearby = stored.read(stored.parts_of(arrived)).where(near_dates_of(arrived))
+        nearby = stored.read(near=arrived).where(near_dates_of(arrived))
         touched = lookup(nearby, arrived.select(day).distinct(), day)
         daily.replace(quotes.daily_means(touched), label=label)
 
@@ -81,11 +83,7 @@ def maintain_feature_mart(
     warehouse: Warehouse, observations: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
     """Append arriving observations to the history, and keep the mart equal to a full rebuild."""
-    stored = warehouse.table("series_history").create()
+    warehouse.table("series_history").create()
     warehouse.table("regime_feature_mart").create()
-
-    def update(batch: DataFrame, label: str) -> None:
-        stored.append_once(batch, label)
-        catch_up_mart(warehouse)
-
-    return for_each_batch(observations, update, schedule)
+    update = partial(append_and_catch_up, warehouse)
+    return for_each_batch(warehouse.keyed(observations), update, schedule)
