@@ -103,3 +103,14 @@ def stopping(monkeypatch):
             yield
 
     return stop_at
+
+
+@pytest.fixture
+def lose_executor(spark):
+    """Makes Spark forget the shuffle outputs of its only executor, as if it had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose() -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    return lose
