@@ -87,6 +87,32 @@ def test_a_long_chain_is_compared_by_bucket_and_loses_no_link(frame, monkeypatch
     assert chosen[0].groupBy("group").count().agg({"count": "max"}).first()[0] <= 10
 
 
+def test_comparing_by_cluster_and_by_bucket_give_the_same_groups(frame, monkeypatch):
+    stream, choose = corpus.words(900, 4), near_duplicates.comparison_groups
+    rows = [(n, " ".join(stream[10 * n + 2 * (n // 20) :][:100])) for n in range(60)]
+    sizes = []
+    # The weight of a row decides which way a cluster goes, and here it decides nothing else.
+    for row_weight in (0, 1 << 30):
+
+        def forced(*given):
+            with monkeypatch.context() as patch:
+                patch.setattr(near_duplicates, "_ROW_WEIGHT", row_weight)
+                groups = choose(*given)
+            sizes.append(groups.count())
+            return groups
+
+        monkeypatch.setattr(near_duplicates, "comparison_groups", forced)
+        found = near_duplicate_components(frame(corpus.DOCUMENTS, rows), words=4)
+        assert_rows(found.drop("n_rows"), all_pairs(rows, 4))
+    assert sizes[0] == len(rows) < sizes[1]
+
+
+def test_an_empty_table_has_no_groups(frame):
+    docs = frame(corpus.DOCUMENTS, [])
+    found = near_duplicate_components(docs)
+    assert found.isEmpty() and keep_one_of_each(docs, found).isEmpty()
+
+
 def test_repeated_and_missing_ids(frame):
     rows = [(1, "a b"), (1, "a b"), (2, "c d"), (3, "a b"), (3, "c d"), (4, None), (4, None)]
     docs = corpus.with_clashing_columns(frame(corpus.DOCUMENTS, [*rows, (5, ""), (None, "a b")]))
