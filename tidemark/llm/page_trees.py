@@ -1,7 +1,8 @@
 """One web page as a tree of layout nodes, each with the blocks of text that lie directly in it.
 
 Paragraphs, headings and the like are a node's content, not nodes, unless a class or id sets them
-apart. A node's key is a hash of its site and its path, so equal places in a site's pages merge.
+apart. A node's key is a hash of its site and its path, so equal places in a site's pages merge. A
+step of a path is, say, "the second of three plain divs": with a fourth, all may mean other things.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ _SIDE_WORDS = set(
     subscribe toolbar topbar widget""".split()
 )
 
+# The words in a class or id by which a header is that of an article, and so holds its title.
+_ARTICLE_WORDS = set("article entry post story".split())
+
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"<(?:[/!?a-zA-Z][^>]*)?")
@@ -59,14 +63,16 @@ _CUT_OFF_TAG = re.compile(r"<(?:[/!?a-zA-Z][^>]*)?")
 class Node(NamedTuple):
     """`style` is a hash of the sequence of elements in the node, and `parent` is a place or -1.
 
-    The page's markup says of a node that it `is_aside`, or that it `is_article`, or neither.
+    The markup may say that a node `is_aside`. `article` is the place of the innermost `article` or
+    `main` element that holds it, or -1, and `prominence` is how likely that is the page's own.
     """
 
     key: int
     parent: int
     style: int
     is_aside: bool
-    is_article: bool
+    article: int
+    prominence: int
 
 
 class Block(NamedTuple):
@@ -84,12 +90,12 @@ def parse_page(html: str, site: str) -> tuple[list[Node], list[Block]]:
     last_tag = html.rfind("<")
     if last_tag >= 0 and _CUT_OFF_TAG.fullmatch(html, last_tag):
         html = html[:last_tag]
-    reader = _PageReader(site)
+    reader = _PageReader()
     # A marked section is a comment in HTML, but some versions of the parser refuse unknown ones.
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return _marked_nodes(reader.branches), reader.blocks
+    return _nodes(reader.branches, site), reader.blocks
 
 
 def fingerprint(text: str | bytes, seed: int = 0) -> int:
@@ -99,11 +105,12 @@ def fingerprint(text: str | bytes, seed: int = 0) -> int:
 
 @dataclass
 class _Branch:
-    key: int
     parent: int
+    look: str = ""
+    number: int = 1
+    article: int = -1
     by_element: bool = False
     by_name: bool = False
-    is_article: bool = False
     has_title: bool = False
     chars: int = 0
     style: list[str] = field(default_factory=list)
@@ -121,9 +128,9 @@ class _Open(NamedTuple):
 
 
 class _PageReader(HTMLParser):
-    def __init__(self, site: str):
+    def __init__(self):
         super().__init__()
-        self.branches, self.blocks = [_Branch(fingerprint(site), -1)], []
+        self.branches, self.blocks = [_Branch(-1)], []
         self._open, self._open_tags = [_Open("", 0, 0, False, False)], Counter()
         self._pieces, self._linked_chars = [], 0
 
@@ -184,15 +191,14 @@ class _PageReader(HTMLParser):
         words = sorted({word.lower() for word in _WORD.findall(names)})
         look = " ".join([tag, *words])
         parent.style.append(look)
-        if words or tag in _LAYOUT or tag in _LISTS_AND_TABLES and not parent.is_article:
+        in_article = parent.article >= 0
+        harmless = {"header"} if in_article or _ARTICLE_WORDS.intersection(words) else set()
+        by_name = tag == "form" or bool(_SIDE_WORDS.intersection(words) - harmless)
+        if by_name or tag in _LAYOUT or not in_article and (words or tag in _LISTS_AND_TABLES):
             parent.children[look] += 1
-            branch = _Branch(fingerprint(f"{look} {parent.children[look]}", parent.key), outer)
-            # The header of an article holds its title, unlike that of a page.
-            harmless = {"header"} if parent.is_article else set()
-            branch.by_element = tag in _SIDE_ELEMENTS - harmless
-            branch.by_name = tag == "form" or bool(_SIDE_WORDS.intersection(words) - harmless)
-            branch.is_article = parent.is_article or tag in ("article", "main")
-            self.branches.append(branch)
+            article = len(self.branches) if tag in ("article", "main") else parent.article
+            marks = article, tag in _SIDE_ELEMENTS - harmless, by_name
+            self.branches.append(_Branch(outer, look, parent.children[look], *marks))
             outer = len(self.branches) - 1
         self.branches[outer].has_title |= tag in ("h1", "main")
         return outer
@@ -202,16 +208,25 @@ def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _marked_nodes(branches: list[_Branch]) -> list[Node]:
-    """A name like `has-sidebar` sets nothing aside that wraps a title and most of the text."""
+def _nodes(branches: list[_Branch], site: str) -> list[Node]:
     for branch in reversed(branches[1:]):
         branches[branch.parent].chars += branch.chars
         branches[branch.parent].has_title |= branch.has_title
-    nodes: list[Node] = []
-    for branch in branches:
+    styles = [fingerprint(",".join(branch.style)) for branch in branches]
+    nodes = [Node(fingerprint(site), -1, styles[0], False, -1, 0)]
+    for branch, style in zip(branches[1:], styles[1:]):
+        above, alike = nodes[branch.parent], branches[branch.parent].children[branch.look]
+        key = fingerprint(f"{branch.look} {branch.number} of {alike}", above.key)
+        # A name like `has-sidebar` sets nothing aside that wraps a title and most of the text.
         wraps = branch.has_title and 2 * branch.chars > branches[0].chars
-        is_aside = branch.by_element or branch.by_name and not wraps
-        is_aside |= branch.parent >= 0 and nodes[branch.parent].is_aside
-        style = fingerprint(",".join(branch.style))
-        nodes.append(Node(branch.key, branch.parent, style, is_aside, branch.is_article))
+        is_aside = above.is_aside or branch.by_element or branch.by_name and not wraps
+        prominence = _prominence(branches[branch.article]) if branch.article >= 0 else 0
+        nodes.append(Node(key, branch.parent, style, is_aside, branch.article, prominence))
     return nodes
+
+
+def _prominence(article: _Branch) -> int:
+    """A `main` often holds more than the article, and an untitled `article` may be a teaser."""
+    if article.look.startswith("main"):
+        return 2
+    return 24 if article.has_title else 6

@@ -33,7 +33,8 @@ _HOST = re.compile(r"\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^]]*\]|[
 _PRESENTATION_WEIGHT = 0.25
 
 _PARSED = """layout long, digest long,
-    nodes array<struct<key: long, parent: int, style: long, is_aside: boolean, is_article: boolean>>,
+    nodes array<struct<
+        key: long, parent: int, style: long, is_aside: boolean, article: int, prominence: int>>,
     blocks array<struct<node: int, feature: long, chars: int, linked_chars: int>>,
     texts array<string>"""
 
@@ -57,7 +58,8 @@ def extract_main_text(
 
     Entropy can't expose what differs on every page, as reader comments do, or anything on a site of
     few pages. So with `trust_markup`, a branch that calls itself a menu, advert, form, comment or
-    the like has no importance, and the core is looked for in an `article` or `main` element first.
+    the like has no importance. Text in an `article` or `main` element is likelier to be the core,
+    and if it is, the branches beside that element go.
 
     Null or empty html, and a page without main text, give an empty text. A page without a host is a
     site of its own. Equal pages count once in the tree, and each gets its row. Of equally good
@@ -137,7 +139,7 @@ def _strings(values: pa.Array) -> list[str]:
 
 def _parsed(url: str, html: str) -> tuple:
     nodes, blocks = parse_page(html, _HOST.match(url.lower())[1] or html)
-    layout = fingerprint(repr([(node.key, node.is_aside) for node in nodes]))
+    layout = fingerprint(repr([(node.key, node.is_aside, node.prominence) for node in nodes]))
     counted = [block[:-1] for block in blocks]
     digest = fingerprint(repr([counted, [node.style for node in nodes]]), layout)
     return layout, digest, nodes, counted, [block.text for block in blocks]
@@ -147,12 +149,13 @@ def _judge_layouts(
     parsed: DataFrame, tree: DataFrame, threshold: float, trust_markup: bool
 ) -> DataFrame:
     """For each layout, whether each of its nodes `stays`. One page's nodes bound a layout's."""
-    marks = ["key", "parent", "is_aside", "is_article"]
+    marks = ["key", "parent", "is_aside", "article", "prominence"]
     layouts = parsed.select("layout", *(f"nodes.{name}" for name in marks)).distinct()
     nodes = layouts.select("layout", F.posexplode(F.arrays_zip(*marks)))
     rated = lookup(nodes.select("layout", "pos", "col.*"), tree, ["key"])
     if not trust_markup:
-        rated = rated.withColumns(dict.fromkeys(marks[2:], F.lit(False)))
+        unmarked = {"is_aside": F.lit(False), "article": F.lit(-1), "prominence": F.lit(0)}
+        rated = rated.withColumns(unmarked)
     node = F.struct("pos", *marks[1:], "presentation", "content", "chars")
     trees = rated.groupBy("layout").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
 
@@ -174,18 +177,21 @@ def _staying(nodes: list[dict], threshold: float) -> list[bool]:
     if not (with_text := [place for place, size in enumerate(chars) if size]):
         return [False] * len(nodes)
     own = [importance(node, node["content"]) for node in nodes]
-    core = max(with_text, key=lambda n: (nodes[n]["is_article"], own[n] * chars[n], chars[n]))
-    least = threshold * own[core]
+    claims = [1 + n["prominence"] * v if n["prominence"] else v for n, v in zip(nodes, own)]
+    core = max(with_text, key=lambda place: (claims[place] * chars[place], chars[place]))
+    least, article = threshold * own[core], nodes[core]["article"]
 
     weighted = [node["content"] * size for node, size in zip(nodes, chars)]
     important, around_core = [False] * len(nodes), {core}
     for place, node in reversed(list(enumerate(nodes))):
         composite = importance(node, weighted[place] / chars[place]) if chars[place] else 0
-        important[place] = place in around_core or chars[place] > 0 and composite >= least
+        belongs = chars[place] > 0 and article in (-1, node["article"])
+        important[place] = place in around_core or belongs and composite >= least
         if place:
             weighted[node["parent"]] += composite * chars[place]
             chars[node["parent"]] += chars[place]
             around_core |= {node["parent"]} if place in around_core else set()
     for place, node in enumerate(nodes[1:], 1):
         important[place] &= important[node["parent"]]
-    return [whole and value >= least for whole, value in zip(important, own)]
+    inside = [article < 0 or node["article"] >= 0 for node in nodes]
+    return [kept and within and v >= least for kept, within, v in zip(important, inside, own)]
