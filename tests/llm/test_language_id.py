@@ -80,7 +80,8 @@ def test_pooled_shares_equal_those_of_a_plain_network(frame):
             given = weights.inputs[:, byte + direction * (gru.PAD + 1)]
             recalled = found[-1] @ weights.recurrent[:, direction]
             update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
-            found.append(update * found[-1] + (1 - update) * np.tanh(given[2] + reset * recalled[2]))
+            candidate = np.tanh(given[2] + reset * recalled[2])
+            found.append(update * found[-1] + (1 - update) * candidate)
         return found[1:]
 
     def pooled(text: bytes) -> np.ndarray:
@@ -118,7 +119,8 @@ def invented_languages(count: int) -> list[tuple]:
 def junk(label: str) -> list[tuple]:
     """Made-up junk under negative ids: of random letters, base64, signs, and unknown scripts."""
     rng, base64 = random.Random(0), string.ascii_letters + string.digits + "+/"
-    alphabets = string.ascii_lowercase + "    ", base64, string.punctuation + "ab", "данные ", "数据语言"
+    letters, signs = string.ascii_lowercase + "    ", string.punctuation + "ab"
+    alphabets = letters, base64, signs, "данные ", "数据语言"
     texts = ["".join(rng.choices(alphabet, k=600)) for alphabet in alphabets]
     return [(-1 - number, text, None if number else label) for number, text in enumerate(texts)]
 
@@ -127,8 +129,8 @@ def junk(label: str) -> list[tuple]:
 def test_clean_texts_stay_and_junk_goes_with_any_number_of_languages(frame, count):
     docs = frame(LABELLED, invented_languages(count) + junk("l0"))
     model = train_language_model(docs)
-    judged = is_recognised("text", model).alias("stays"), identify_language("text", model).alias("guess")
-    found = docs.select("doc_id", "lang", *judged).collect()
+    judged = {"stays": is_recognised("text", model), "guess": identify_language("text", model)}
+    found = docs.withColumns(judged).drop("text").collect()
     clean = [row for row in found if row.doc_id >= 0]
     assert np.mean([row.stays for row in clean]) >= 0.99
     assert not any(row.stays for row in found if row.doc_id < 0)

@@ -166,7 +166,8 @@ def test_keys_inside_long_paths_are_found_and_masked(frame, encoding, before, af
     texts = [text.replace("#", key) for text, key in zip(around, keys)]
     others = [*paths, " ".join(corpus.words(20_000, 7))]
     docs = frame(corpus.DOCUMENTS, list(enumerate(texts + others)))
-    _, masked = zip(*sorted(docs.select("doc_id", redacted("text", fit_limits(docs), "#")).collect()))
+    cleaned = docs.select("doc_id", redacted("text", fit_limits(docs), "#"))
+    _, masked = zip(*sorted(cleaned.collect()))
     assert sum(map(str.__eq__, masked[:100], around)) >= 95 and list(masked[100:]) == others
 
 

@@ -15,7 +15,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def require_reachable(folder: str) -> None:
-    """Refuse, before any task starts, a folder that Spark reaches through Hadoop but Arrow doesn't."""
+    """Refuse, before any task starts, a folder that Hadoop's file systems reach but not Arrow's."""
     try:
         file_system, path = _locate(folder)
         file_system.get_file_info(path)

@@ -112,10 +112,8 @@ def link_recall(
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in np.intersect1d(batch["label"], sample["label"]):
-                left, right = (
-                    vectors.directions(vectors.matrix(t["vector"].filter(np.equal(t["label"], label))))
-                    for t in (sample, batch)
-                )
+                sides = (t["vector"].filter(np.equal(t["label"], label)) for t in (sample, batch))
+                left, right = (vectors.directions(vectors.matrix(side)) for side in sides)
                 blocks = vectors.row_blocks(len(left), len(right))
                 near = [np.count_nonzero(left[block] @ right.T >= threshold) for block in blocks]
                 yield pa.record_batch({"links": near})
@@ -164,7 +162,7 @@ def _fit_split(
 
 
 def _reach_of_links(points: np.ndarray, borders: np.ndarray, threshold: float) -> float:
-    """The reach at which nearly all the links among `points` meet. One stands for each point's."""
+    """The reach at which nearly all links among `points` meet, judged by each point's first."""
     needed, weights = [], []
     for block in vectors.row_blocks(len(points), len(points)):
         near = np.triu(points[block] @ points.T >= threshold, block.start + 1)

@@ -231,7 +231,9 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
 
 
-def _pooled(windows: np.ndarray, owners: np.ndarray, texts: int, weights: gru.Weights) -> np.ndarray:
+def _pooled(
+    windows: np.ndarray, owners: np.ndarray, texts: int, weights: gru.Weights
+) -> np.ndarray:
     totals = np.zeros((texts, len(weights.bias)))
     step = 1 + _VALUES_PER_STEP // (weights.inputs.shape[-1] + len(weights.bias))
     for start in range(0, len(owners), step):

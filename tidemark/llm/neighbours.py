@@ -103,15 +103,17 @@ def build_index(
     leaves, levels = cells.divide(distinct[usable.columns], most_rows, sampled, fit, _nearest_child)
 
     part = F.pmod("draw", F.coalesce(F.ceil(F.col("overflow") / most_rows), F.lit(1)))
-    dealt = leaves.select("vec_id", "vector", "length", "cell", cells.child_cell(part).alias("shard"))
+    shard = cells.child_cell(part).alias("shard")
+    dealt = leaves.select("vec_id", "vector", "length", "cell", shard)
     by_shard = dealt.repartition(task_count(dealt.sparkSession), "shard").groupBy("shard")
     posted = by_shard.applyInArrow(
-        lambda shard: _posted(shard, list_rows, replicas, boundary_ratio),
+        lambda own: _posted(own, list_rows, replicas, boundary_ratio),
         f"{dealt.schema.toDDL()}, lists array<long>, model binary, postings long",
     )
     posted = materialize(posted, "postings")
     shards = posted.where("postings is not null")["shard", "cell", "length", "model", "postings"]
-    return PostingIndex(posted.drop("cell", "model", "postings"), levels, shards, shard_values)
+    rows = posted.drop("cell", "model", "postings")
+    return PostingIndex(rows, levels, materialize(shards, "shards"), shard_values)
 
 
 def search(
@@ -256,7 +258,8 @@ def _routes(index: PostingIndex, asked: DataFrame, k: int, tuning: Tuning) -> Da
             "step", F.explode(F.arrays_zip("lists", "distances"))
         )
         ratio = F.greatest("cell_ratio", F.col("step.distances") / F.col("nearest"))
-        below = steps.withColumns({"cell": cells.child_cell(F.col("step.lists")), "cell_ratio": ratio})
+        child = cells.child_cell(F.col("step.lists"))
+        below = steps.withColumns({"cell": child, "cell_ratio": ratio})
         asked = lookup(asked, graphs.select("cell"), ["cell"], "left_anti").union(below[columns])
 
     at_shards = asked.join(index.shards["cell", "shard"], "cell").withColumn("cell", F.col("shard"))
@@ -301,10 +304,11 @@ def _searched(asked: DataFrame, graphs: DataFrame, ratio: float, k: int) -> Data
 
 
 def _needed_ratios(truth: DataFrame, routes: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Both ratios for each true neighbour that the routes reach, and the postings that they read."""
+    """Both ratios for each true neighbour that the routes reach, and the postings they read."""
     homes = truth.selectExpr("query_id as draw", "shard", "lists as homes")
-    holding = "zip_with(lists, list_ratios, (own, ratio) -> if(array_contains(homes, own), ratio, null))"
-    reached = routes.join(homes, ["draw", "shard"]).selectExpr("cell_ratio", f"array_min({holding}) as r")
+    holding = "filter(list_ratios, (ratio, place) -> array_contains(homes, lists[place]))"
+    paired = routes.join(homes, ["draw", "shard"])
+    reached = paired.selectExpr("cell_ratio", f"array_min({holding}) as list_ratio")
     postings = F.sum(F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
     ratios, (read,) = together(
         truth.sparkSession, reached.dropna().toArrow, routes.agg(postings).first
@@ -326,8 +330,7 @@ def _brute_force(index: PostingIndex, sample: pa.Table, k: int) -> DataFrame:
         for batch in batches:
             for length in np.intersect1d(batch["length"], sample["length"]):
                 asked, rows = (t.filter(np.equal(t["length"], length)) for t in (sample, batch))
-                sides = [(vectors.matrix(t["vector"]), t["vec_id"].to_numpy()) for t in (asked, rows)]
-                query, point, scores = lists.best_matches(*sides[0], *sides[1], k)
+                query, point, scores = lists.best_matches(*_unpacked(asked), *_unpacked(rows), k)
                 homes = {name: rows[name].take(point) for name in ("vec_id", "shard", "lists")}
                 found = {"query_id": asked["draw"].to_numpy()[query], "score": scores}
                 yield pa.record_batch(found | homes)
@@ -341,8 +344,7 @@ def _scan(askers: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     readers, members = _rows_by_list(askers), _rows_by_list(postings)
     if numbers := readers.keys() & members.keys():
-        queries, query_ids = vectors.matrix(askers["vector"]), askers["vec_id"].to_numpy()
-        points, ids = vectors.matrix(postings["vector"]), postings["vec_id"].to_numpy()
+        (queries, query_ids), (points, ids) = _unpacked(askers), _unpacked(postings)
     for number in numbers:
         asking, posted = readers[number], members[number]
         query, point, scores = lists.best_matches(
@@ -354,6 +356,10 @@ def _scan(askers: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     return pa.table(list(_merged(found, k)), names=["query_id", "vec_id", "score"])
 
 
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return vectors.matrix(rows["vector"]), rows["vec_id"].to_numpy()
+
+
 def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:
     own = rows["lists"].combine_chunks()
     number, row = own.flatten().to_numpy(), own.value_parent_indices().to_numpy()

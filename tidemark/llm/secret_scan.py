@@ -1,7 +1,7 @@
 """Finding secrets in texts: by known patterns, and as tokens that are too random to be words.
 
-A candidate is a run of 20 or more characters of the usual key encodings, or a segment of that length
-between a run's slashes or dashes, where a key in a path would be drowned by the words around it. Its
+A candidate is a run of 20 or more characters of the usual key encodings. So is each segment of that
+length between a run's slashes or dashes, since the words of a path would drown a key in it. Its
 *departure* from randomness is the sum of its squared scores in `randomness.battery`. A short word
 can depart little by chance, and a large corpus has many words, so the limit is set from the corpus:
 
