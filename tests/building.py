@@ -62,7 +62,8 @@ def random_params(rng: np.random.Generator, states: int, features: int = 6) -> d
 
 def make_unreadable(folder: Path | str, pattern: str, sparing: str | None = None) -> None:
     """Spoil the Parquet files under the matching folders, so that a job that reads one fails."""
-    found = [f for f in Path(folder).glob(f"{pattern}/**/*.parquet") if f"/{sparing}/" not in str(f)]
+    matching = Path(folder).glob(f"{pattern}/**/*.parquet")
+    found = [file for file in matching if sparing not in file.parts]
     assert found
     for file in found:
         file.write_text("Made unreadable by the test")

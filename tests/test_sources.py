@@ -1,6 +1,7 @@
 """Tables, landed files and scratch space."""
 
 import logging
+import re
 import threading
 from pathlib import Path
 from types import SimpleNamespace
@@ -90,6 +91,15 @@ def test_a_replacement_rewrites_only_the_partitions_that_hold_its_keys(spark, ro
     assert_rows(table.read(), [(2, 2.0), (4, 40.0)])
 
 
+def test_a_version_that_is_wholly_superseded_is_not_even_listed(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"), LAYOUTS["by value and bucket"])
+    for value in range(4):
+        table.replace(rows((1, value)))
+    current = Table(spark, table.path, table.spec).read()
+    assert_rows(current, [(1, 3.0)])
+    assert not [path for path in current.inputFiles() if re.search("/version=[23]/", path)]
+
+
 def test_markers_are_listed_again_only_after_another_writer(spark, table, rows, monkeypatch):
     table.append(rows((5, 5)))
     listed, names_in = [], files.names_in

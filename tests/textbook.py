@@ -249,7 +249,7 @@ def scored_around_a_backfill(data_dir: str, streamed: date, batched: date) -> li
 
 
 def rolled_over(store: list[dict], mart: dict) -> list[tuple]:
-    """The predictions, each with its model's version, that are left once all models have arrived."""
+    """The predictions, with their models' versions, that are left once all models have arrived."""
     rows, highest = {}, {}
     for stored in sorted(store, key=lambda row: (row["created_at"], row["model_version"])):
         model, since = StoredModel(stored), stored["created_at"].date()

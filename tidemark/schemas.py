@@ -35,12 +35,6 @@ class TableSpec(NamedTuple):
     buckets: int = DEFAULT_BUCKETS
     unstored: tuple[str, ...] = ()
 
-    def folder_levels(self) -> dict[str, Partition]:
-        levels = {"part": self.partition} if self.partition else {}
-        if (key := self.bucket_key) and key not in self.unstored:
-            levels["bucket"] = Partition(key, f"pmod(hash({key}), {self.buckets})")
-        return levels
-
 
 def _by_day(column: str) -> Partition:
     return Partition(column, f"coalesce(string(date({column})), '{OTHER_PART}')")

@@ -35,11 +35,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return _relative_paths(spark, entries, 1)
 
 
-def folders_with(spark: SparkSession, folder: str, depth: int, name: str) -> list[str]:
-    """The folders that lie `depth` levels below `folder` and hold `name`, each as "a/b/"."""
-    file_system, pattern = locate(spark, f"{folder}/{'*/' * depth}{name}")
-    paths = _relative_paths(spark, file_system.globStatus(pattern), depth + 1)
-    return [path.removesuffix(name) for path in paths]
+def folders_below(spark: SparkSession, folder: str, depth: int, holding: str = "") -> set[str]:
+    """The partitions `depth` levels below a folder, as "a=1/b=2/": all, or those with a file."""
+    pattern = ["*=*"] * depth + [holding] * bool(holding)
+    file_system, location = locate(spark, "/".join([folder, *pattern]))
+    paths = _relative_paths(spark, file_system.globStatus(location), len(pattern) + 1)
+    return {"".join(f"{name}/" for name in path.split("/")[1 : depth + 1]) for path in paths}
 
 
 def _relative_paths(spark: SparkSession, entries, levels: int) -> list[str]:

@@ -18,13 +18,13 @@ import re
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.operators.joins import lookup
 from tidemark.schemas import OTHER_PART, TableSpec
 from tidemark.sources import files
+from tidemark.sources.placement import Placement
 
 _log = logging.getLogger(__name__)
 
@@ -45,8 +45,10 @@ class Table:
         self, spark: SparkSession, path: str, spec: TableSpec, base: Table | str | None = None
     ):
         self.spark, self.path, self.spec, self.base = spark, path, spec, base
-        self.schema, self._levels = StructType.fromDDL(spec.columns), spec.folder_levels()
+        self._placement = Placement(spec)
+        self.schema, self._levels = self._placement.schema, list(self._placement.levels)
         self._commits: list[Commit] = []
+        self._superseded: set[int] = set()
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
@@ -82,15 +84,13 @@ class Table:
         Given rows with the table's bucket key, its partition column or both, only the partitions
         that are `near` those are read.
         """
-        return self._current(near).where(self._is_near(near)).select(self.schema.names)
+        return self._near(self._current(near), near)
 
     def written(self, label: str | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows that appends with this label added, or all current rows outside the base."""
         if label is None:
-            rows = self._current(with_base=False)
-        else:
-            rows = self._scan([commit.number for commit in self.commits() if commit.label == label])
-        return rows.where(self._is_near(near)).select(self.schema.names)
+            return self._near(self._current(with_base=False), near)
+        return self._near(self._scan([c.number for c in self.commits() if c.label == label]), near)
 
     def append(self, rows: DataFrame, label: str = "unnamed") -> DataFrame:
         """Add rows, and return them as read back."""
@@ -122,21 +122,33 @@ class Table:
     def _is_used(self, version: int) -> bool:
         return files.exists(self.spark, self._folder(version))
 
+    def _near(self, placed: DataFrame, near: DataFrame | None) -> DataFrame:
+        wanted = self._placement.is_near(near if self.version() else None)
+        return placed.where(wanted).select(self.schema.names)
+
     def _current(self, near: DataFrame | None = None, with_base: bool = True) -> DataFrame:
         """Each partition from the last version on that holds all of it."""
-        first = max((c.number for c in self.commits() if c.kind == OVERWRITE), default=0)
-        commits = [commit for commit in self.commits() if commit.number >= first]
-        rows = self._scan([commit.number for commit in commits])
-        if self.base and with_base and not first:
+        versions, covered, oldest = [], set(), F.when(F.lit(False), 0)
+        for number, kind, _ in reversed(self.commits()):
+            if kind == REPLACE and (number in self._superseded or self._held(number) <= covered):
+                self._superseded.add(number)
+                continue
+            versions.append(number)
+            if kind == OVERWRITE:
+                with_base = False
+                break
+            if kind == REPLACE and (whole := self._held(number, _WHOLE) - covered):
+                covered, oldest = covered | whole, oldest.when(self._placement.is_in(whole), number)
+        rows = self._scan(versions)
+        if self.base and with_base:
             base = self.base.read(near) if isinstance(self.base, Table) else self._load([self.base])
-            base = self._placed(base).withColumn("version", F.lit(0))
-            rows = base.unionByName(rows) if commits else base
-        oldest = F.when(F.lit(False), 0)
-        for number in [commit.number for commit in reversed(commits) if commit.kind == REPLACE]:
-            whole = files.folders_with(self.spark, self._folder(number), len(self._levels), _WHOLE)
-            oldest = oldest.when(self._partition(self.schema.names).isin(whole), number)
+            base = self._placement.placed(base).withColumn("version", F.lit(0))
+            rows = base.unionByName(rows) if versions else base
         return rows.where(F.col("version") >= oldest.otherwise(0))
 
+    def _held(self, version: int, marker: str = "") -> set[str]:
+        return files.folders_below(self.spark, self._folder(version), len(self._levels), marker)
+
     def _load(self, paths: list[str], *folder_columns: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(", ".join([self.spec.columns, *folder_columns]))
         rows = reader.options(**options).parquet(*paths).where(F.lit(bool(paths)))
@@ -152,55 +164,15 @@ class Table:
         own = rows.where(f"part = {self.spec.partition.column} and part != '{OTHER_PART}'")
         return own.union(rows.where(f"part = '{OTHER_PART}'"))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Add the folder columns that follow from the rows' own."""
-        known = {name: own for name, own in self._levels.items() if own.column in rows.columns}
-        return rows.selectExpr("*", *(f"string({own.value}) as {n}" for n, own in known.items()))
-
-    def _partition(self, columns: list[str]) -> Column:
-        """A placed row's folder within a version, as far as these columns tell it."""
-        known = [name for name, level in self._levels.items() if level.column in columns]
-        return F.concat(*(F.expr(f"'{name}=' || {name} || '/'") for name in known))
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The buckets and the calendar bound their number."""
-        typed = rows.to(StructType([f for f in self.schema.toNullable() if f.name in rows.columns]))
-        folders = self._placed(typed).select(self._partition(rows.columns)).distinct()
-        return [folder for (folder,) in folders.collect()]
-
-    def _is_near(self, rows: DataFrame | None) -> Column:
-        if rows is None or not self.version():
-            return F.lit(True)
-        return self._partition(rows.columns).isin(self._partitions_of(rows))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Cast to the table's types. A null in a required column fails the write."""
-        columns = []
-        for field in (field for field in self.schema if field.name not in self.spec.unstored):
-            value = f"cast({field.name} as {field.dataType.simpleString()})"
-            if not field.nullable:
-                value = f"coalesce({value}, raise_error('Required column {field.name} is null'))"
-            columns.append(f"{value} as {field.name}")
-        return rows.selectExpr(*columns)
-
-    def _store(self, rows: DataFrame, version: int) -> None:
-        rows = self._placed(rows).drop(*self.spec.unstored)
-        if self._levels:
-            order = [*self._levels, *(level.column for level in self._levels.values())]
-            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(order)
-        rows.write.parquet(self._folder(version), "append", list(self._levels))
-
-    def _carry_over(self, scope: DataFrame, version: int) -> None:
-        """Complete the version of each partition that holds a key of `scope` with its other rows."""
+    def _carry_over(self, scope: DataFrame, folder: str) -> None:
+        """Complete each partition that holds a key of `scope` with its rows of other keys."""
         key = list(self.spec.replace_key)
         keys = scope.select(key).distinct()
-        stored = self.read(near=keys)
-        if not (losing := self._partitions_of(lookup(stored, keys, key, "left_semi"))):
-            return
-        rows = self._current().where(self._partition(self.schema.names).isin(losing))
-        self._store(lookup(rows.select(self.schema.names), keys, key, "left_anti"), version)
+        if losing := self._placement.folders_of(lookup(self.read(keys), keys, key, "left_semi")):
+            rows = self._current().where(self._placement.is_in(losing)).select(self.schema.names)
+            self._placement.write(lookup(rows, keys, key, "left_anti"), folder)
         for partition in losing:
-            files.make_marker(self.spark, f"{self._folder(version)}/{partition}{_WHOLE}")
+            files.make_marker(self.spark, f"{folder}/{partition}{_WHOLE}")
 
     def _write(
         self, kind: str, label: str, rows: DataFrame, scope: DataFrame | None = None
@@ -209,11 +181,11 @@ class Table:
             raise ValueError(f"A label holds letters, digits, '_' and '-' only, not {label!r}")
         # Writes that never completed have used up their numbers too.
         number = next(n for n in count(self.version() + 1) if not self._is_used(n))
-        self._store(self._conform(rows), number)
+        self._placement.write(self._placement.conformed(rows), self._folder(number))
         # Its files are listed here, before those of any rows that are carried over.
         added = self._scan([number]).select(self.schema.names)
         if kind == REPLACE:
-            self._carry_over(added if scope is None else scope, number)
+            self._carry_over(added if scope is None else scope, self._folder(number))
         files.make_marker(self.spark, f"{self.path}/commits/{number}.{kind}.{label}")
         self._commits.append(Commit(number, kind, label))
         if _log.isEnabledFor(logging.INFO):

@@ -1,8 +1,8 @@
 """What the scoring streams remember of each market, in Spark's keyed state store.
 
 A market's state is its days so far, one per date, so the calendar bounds it: thirty years take half
-a megabyte. It holds nothing that depends on a model, and so outlives every retraining. A batch reads
-and writes the state of the markets in it and of no others, and gives out their days.
+a megabyte. The days don't depend on any model, and so outlive every retraining. A batch reads and
+writes the state of the markets in it and of no others, and gives out their days.
 """
 
 from __future__ import annotations
@@ -56,9 +56,10 @@ def days_under_models(feature_rows: DataFrame, models: DataFrame) -> DataFrame:
     events = events.fillna({"created": 0, "model_version": 0, "usable": False, "is_model": False})
     outputs = f"""{_DAYS}, arrived boolean, is_late boolean,
         serves boolean, model_version long, rebuilt_on int, ends_on int"""
-    state, dates = "days binary, version long, usable boolean", ["obs_date", "rebuilt_on", "ends_on"]
-    days = _by_market(events, _follow_models, outputs, state, dates)
-    return days.withColumn("model_version", F.expr("if(serves, model_version, null)")).drop("serves")
+    state = "days binary, version long, usable boolean"
+    days = _by_market(events, _follow_models, outputs, state, ["obs_date", "rebuilt_on", "ends_on"])
+    serving = F.when(F.col("serves"), F.col("model_version"))
+    return days.withColumn("model_version", serving).drop("serves")
 
 
 def _day_events(feature_rows: DataFrame) -> DataFrame:

@@ -107,12 +107,13 @@ def score_with_arriving_models(
             )
             scored = _scored(days.where("not is_late"), terms, registry.scoring_models(chosen))
             stored.replace(scored, rebuilt, label)
+        late = days.where("is_late and arrived")
         unscorable = spans.where("model_version is null or ends_on is not null")
         together(
             warehouse.spark,
             lambda: serving.replace(rebuilt),
             lambda: reports.report_standings(warehouse, spans),
-            lambda: warehouse.table("late_days").append_once(days.where("is_late and arrived"), label),
+            lambda: warehouse.table("late_days").append_once(late, label),
             lambda: reports.report_skipped(warehouse, unscorable, reports.NO_USABLE_MODEL, label),
         )
 
@@ -180,7 +181,8 @@ def _scored(days: DataFrame, spans: DataFrame, models: DataFrame) -> DataFrame:
     so_far = F.expr("filter(days, day -> (day.obs_date <= last_arrived) is not false)")
     packed = sequences.staying_put(sequences.pack(days)).join(spans, "market_id")
     packed = packed.withColumns({"days": so_far, "scored_through": done})
-    due = packed.where("size(days) > 0").where(predictions.is_unscored(F.array_max("days.obs_date")))
+    last_day = F.array_max("days.obs_date")
+    due = packed.where(last_day.isNotNull() & predictions.is_unscored(last_day))
     scored = inference.predict_as_known(due, models)
     return scored.withColumn("scored_at", moment_literal(utc_now()))
 
