@@ -50,7 +50,8 @@ def test_clusters_of_unequal_lengths_with_a_hot_vector_are_pruned_and_split(fram
     points[::3] = points[0]
     rows = frame(EMBEDDINGS, list(enumerate(points.tolist())))
     index = neighbours.build_index(rows, list_rows=32, shard_values=32 * 300, sample_rows=1500)
-    assert index.rows.count() == 3000 < index.shards.groupBy().sum("postings").first()[0]
+    assert index.rows.count() == 2001 < index.shards.groupBy().sum("postings").first()[0]
+    assert index.twins.count() == 1000
     assert index.rows.groupBy("shard").count().groupBy().max("count").first()[0] < 350
     asked = rows.where("vec_id % 10 = 0")
     tuning = neighbours.tune(index, asked, 10, sample_queries=100)
@@ -107,7 +108,7 @@ def test_every_length_is_indexed_and_can_be_searched_exactly(frame, shard_values
         expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
 
     index = neighbours.build_index(rows, list_rows=8, shard_values=shard_values)
-    assert index.rows.where("size(lists) > 0").count() == len(points) + 1
+    assert index.rows.where("size(lists) > 0").count() == len(points)
     found = neighbours.search(index, rows, 5, tuning=neighbours.Tuning()).collect()
     assert sorted(tuple(row) for row in found if row.query_id >= 200) == expected
     assert len(found) == 200 * 5 + len(expected)
@@ -116,6 +117,15 @@ def test_every_length_is_indexed_and_can_be_searched_exactly(frame, shard_values
     assert len(pruned) == len(expected) and len(hits) >= 0.97 * len(expected)
 
 
+def test_a_cell_that_cannot_be_split_is_dealt_into_shards(frame):
+    points = np.column_stack([np.ones(200), np.arange(200) * 1e-30])
+    rows = frame(EMBEDDINGS, list(enumerate(points.tolist())))
+    index = neighbours.build_index(rows, shard_values=32 * 50)
+    assert index.shards.count() == 4 and index.shards.select("cell").distinct().count() == 1
+    found = neighbours.search(index, rows.where("vec_id % 50 = 0"), 3)
+    assert recall(found, points, range(0, 200, 50), 3) == 1
+
+
 def test_a_few_rows_repeated_far_beyond_the_samples_are_searched_like_single_ones(frame):
     rows = frame(EMBEDDINGS, [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [-1.0, 1.0])] * 5000)
     index = neighbours.build_index(rows, sample_rows=8)
@@ -125,7 +135,7 @@ def test_a_few_rows_repeated_far_beyond_the_samples_are_searched_like_single_one
 
 
 def test_repeated_rows_do_not_crowd_the_others_out_of_the_sample(frame):
-    rows = frame(EMBEDDINGS, list(enumerate(clustered(400, 400, 0).tolist())) * 50)
+    rows = frame(EMBEDDINGS, list(enumerate(clustered(400, 400, 0.01).tolist())) * 50)
     (shard,) = neighbours.build_index(rows, list_rows=40, replicas=1).shards.collect()
     graph = cells.from_bytes(shard.model)
     assert len(np.unique(graph["centroids"], axis=0)) == 10

@@ -27,13 +27,12 @@ from tidemark.llm import posting_lists as lists
 from tidemark.llm.cells import to_bytes
 from tidemark.llm.frames import bounded_sample
 from tidemark.operators.joins import lookup
+from tidemark.operators.ranking import top_rows
 from tidemark.session import task_count, together
 from tidemark.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-_MATCHES = "query_id long, vec_id long, score double"
-
 # A cell's children are aimed at half a shard each, and this many vectors are sampled for one.
 _SAMPLED_PER_CHILD = 128
 
@@ -43,19 +42,23 @@ _LEAST_LENGTH = 32
 # How many queries meet one copy of a graph. Each takes a search, so they are few.
 _ROUTED_TOGETHER = 512
 
+_ID_ORDER = [("vec_id", "ascending"), ("draw", "ascending")]
+_POSTING = ["vec_id", "draw", "copies", "vector", "lists"]
 _ROUTES = """lists array<long>, sizes array<long>, distances array<double>,
     nearest double, nearest_full double"""
 
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """`rows` has each `vec_id` and `vector`, with its `shard` and its `lists` there.
+    """`rows` has each different `vector` with its smallest `vec_id`, its `shard` and its `lists`.
 
-    `levels` holds the graphs that lead down to the cells. `shards` has the graph of each shard's
-    lists as `model`, with its `cell`, its vectors' `length` and its number of `postings`.
+    `twins` has every `twin_id` of the vectors that are repeated. `levels` holds the graphs that
+    lead down to the cells. `shards` has the graph of each shard's lists as `model`, with its `cell`
+    and its number of `postings`.
     """
 
     rows: DataFrame
+    twins: DataFrame
     levels: list[DataFrame]
     shards: DataFrame
     shard_values: int
@@ -93,18 +96,22 @@ def build_index(
     within `boundary_ratio` of its nearest distance.
 
     Rows with a null id take no part, nor do vectors that are null, empty, zero or hold a null or
-    non-finite number. Repeated rows count once, also in the samples, and other columns are ignored.
+    non-finite number. Equal vectors are indexed and sampled once, and other columns are ignored.
     """
-    usable = _usable(embeddings, id_col, vector_col)
-    distinct = cells.collapsed(usable.withColumn("own_id", F.col("vec_id")))
+    hashes = {"draw": F.xxhash64("vector"), "check": F.xxhash64("length", "vector")}
+    usable = _usable(embeddings, id_col, vector_col).withColumns(hashes)
+    distinct = cells.collapsed(usable)
+    every_id = usable.selectExpr(*hashes, "vec_id as twin_id")
+    twins = lookup(every_id, distinct.where("copies > 1").select(*hashes, "vec_id"), list(hashes))
+
     most_rows = F.ceil(shard_values / F.greatest("length", F.lit(_LEAST_LENGTH)))
     sampled = F.least(F.lit(sample_rows), 2 * _SAMPLED_PER_CHILD * F.col("rows") / most_rows)
     fit = partial(_fit_split, shard_values=shard_values)
-    leaves, levels = cells.divide(distinct[usable.columns], most_rows, sampled, fit, _nearest_child)
+    leaves, levels = cells.divide(distinct.drop("check"), most_rows, sampled, fit, _nearest_child)
 
     part = F.pmod("draw", F.coalesce(F.ceil(F.col("overflow") / most_rows), F.lit(1)))
     shard = cells.child_cell(part).alias("shard")
-    dealt = leaves.select("vec_id", "vector", "length", "cell", shard)
+    dealt = leaves.select("vec_id", "draw", "copies", "vector", "length", "cell", shard)
     by_shard = dealt.repartition(task_count(dealt.sparkSession), "shard").groupBy("shard")
     posted = by_shard.applyInArrow(
         lambda own: _posted(own, list_rows, replicas, boundary_ratio),
@@ -112,8 +119,13 @@ def build_index(
     )
     posted = materialize(posted, "postings")
     shards = posted.where("postings is not null")["shard", "cell", "length", "model", "postings"]
+    twins, shards = together(
+        embeddings.sparkSession,
+        partial(materialize, twins.drop("check").distinct(), "twins"),
+        partial(materialize, shards, "shards"),
+    )
     rows = posted.drop("cell", "model", "postings")
-    return PostingIndex(rows, levels, materialize(shards, "shards"), shard_values)
+    return PostingIndex(rows, twins, levels, shards, shard_values)
 
 
 def search(
@@ -147,11 +159,17 @@ def search(
         "shard", "pmod(draw, parts) as part", "vec_id", "vector", "lists"
     )
     postings = lookup(index.rows, parts, ["shard"]).selectExpr(
-        "shard", "explode(sequence(0, parts - 1)) as part", "vec_id", "vector", "lists"
+        "shard", "explode(sequence(0, parts - 1)) as part", *_POSTING
     )
     tasks, keys = task_count(queries.sparkSession), ["shard", "part"]
     left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (askers, postings))
-    return _ranked(left.cogroup(right).applyInArrow(lambda q, p: _scan(q, p, k), _MATCHES), k)
+    schema = "query_id long, vec_id long, draw long, score double"
+    # A repeated vector's first id may be the query's own, so one more vector and id are kept.
+    matches = left.cogroup(right).applyInArrow(lambda q, p: _scan(q, p, k + 1), schema)
+    twins = top_rows(index.twins, ["vec_id", "draw"], [F.col("twin_id")], k + 1)
+    every_id = lookup(matches, twins["vec_id", "draw", "twin_id"], ["vec_id", "draw"], "left")
+    named = every_id.selectExpr("query_id", "coalesce(twin_id, vec_id) as vec_id", "score")
+    return _ranked(named.where("vec_id != query_id"), k)
 
 
 def tune(
@@ -232,7 +250,7 @@ def _nearest_child(points: np.ndarray, split: cells.Model) -> pa.Array:
 
 def _posted(shard: pa.Table, list_rows: int, replicas: int, boundary_ratio: float) -> pa.Table:
     """A shard's rows with their lists. The first also carries the lists' graph."""
-    shard = shard.sort_by("vec_id")
+    shard = shard.sort_by(_ID_ORDER)
     points, _ = _lifted(vectors.matrix(shard["vector"]))
     centroids = vectors.balanced_centroids(points, math.ceil(len(points) / list_rows))
     found, apart = lists.nearest(points, centroids, replicas)
@@ -330,7 +348,7 @@ def _brute_force(index: PostingIndex, sample: pa.Table, k: int) -> DataFrame:
         for batch in batches:
             for length in np.intersect1d(batch["length"], sample["length"]):
                 asked, rows = (t.filter(np.equal(t["length"], length)) for t in (sample, batch))
-                query, point, scores = lists.best_matches(*_unpacked(asked), *_unpacked(rows), k)
+                query, point, scores = lists.best_matches(*map(lists.Vectors.of, (asked, rows)), k)
                 homes = {name: rows[name].take(point) for name in ("vec_id", "shard", "lists")}
                 found = {"query_id": asked["draw"].to_numpy()[query], "score": scores}
                 yield pa.record_batch(found | homes)
@@ -342,22 +360,19 @@ def _brute_force(index: PostingIndex, sample: pa.Table, k: int) -> DataFrame:
 def _scan(askers: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     """Compare each list of a shard with the queries that read it, and keep their `k` best."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    postings = postings.sort_by(_ID_ORDER)
     readers, members = _rows_by_list(askers), _rows_by_list(postings)
     if numbers := readers.keys() & members.keys():
-        (queries, query_ids), (points, ids) = _unpacked(askers), _unpacked(postings)
+        queries, points = lists.Vectors.of(askers), lists.Vectors.of(postings)
     for number in numbers:
         asking, posted = readers[number], members[number]
-        query, point, scores = lists.best_matches(
-            queries[asking], query_ids[asking], points[posted], ids[posted], k
-        )
-        found.append((query_ids[asking[query]], ids[posted[point]], scores))
+        query, point, scores = lists.best_matches(queries.take(asking), points.take(posted), k)
+        found.append((queries.ids[asking[query]], posted[point], scores))
         if sum(len(scores) for *_, scores in found[1:]) > vectors.PRODUCTS_AT_ONCE:
             found = [_merged(found, k)]
-    return pa.table(list(_merged(found, k)), names=["query_id", "vec_id", "score"])
-
-
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return vectors.matrix(rows["vector"]), rows["vec_id"].to_numpy()
+    query_ids, places, scores = _merged(found, k)
+    best = {name: postings[name].take(places) for name in ("vec_id", "draw")}
+    return pa.table({"query_id": query_ids, **best, "score": scores})
 
 
 def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:

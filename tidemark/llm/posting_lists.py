@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tidemark.llm import arrays, vectors
 
@@ -75,18 +77,32 @@ class CentroidGraph:
         return found[apart <= reach], apart[apart <= reach]
 
 
-def best_matches(
-    queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query numbers, point numbers and scores of each query's `k` best points with another id.
+class Vectors(NamedTuple):
+    """Vectors with their ids, and whether each is `shared` with other rows."""
+
+    points: np.ndarray
+    ids: np.ndarray
+    shared: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Vectors:
+        copies = rows["copies"].to_numpy() if "copies" in rows.column_names else np.ones(len(rows))
+        return cls(vectors.matrix(rows["vector"]), rows["vec_id"].to_numpy(), copies > 1)
+
+    def take(self, places: np.ndarray) -> Vectors:
+        return self._make(values[places] for values in self)
+
+
+def best_matches(asked: Vectors, rows: Vectors, k: int) -> tuple[np.ndarray, ...]:
+    """Query numbers, row numbers and scores of each query's `k` best rows that aren't only its own.
 
     A matrix product rounds a pair differently from one block to the next, so it only shortlists.
     The scores are sums from the first dimension to the last: equal vectors get equal scores.
     """
-    found = []
+    (queries, query_ids, _), (points, ids, shared), found = asked, rows, []
     slack = 1e-12 * np.abs(points).max() * np.abs(queries).sum(axis=1)
     for block in vectors.row_blocks(len(queries), len(points)):
-        is_other = query_ids[block, None] != ids
+        is_other = (query_ids[block, None] != ids) | shared
         rough = np.where(is_other, queries[block] @ points.T, -np.inf)
         last = np.partition(rough, -min(k, len(points)), axis=1)[:, -min(k, len(points))]
         query, point = np.nonzero(is_other & (rough >= (last - slack[block])[:, None]))
