@@ -23,7 +23,7 @@ from tidemark.llm.near_duplicates import near_duplicate_components
 from tidemark.llm.sentence_pieces import encode_and_verify
 from tidemark.llm.style_tree import extract_main_text
 from tidemark.llm.tokenizing import vocabulary_path
-from tidemark.sources.scratch import scratch_path
+from tidemark.sources.scratch import materialize, scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -129,6 +129,7 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     points = embeddings.where(whitening.is_complete("embedding") & F.expr(on_grid)).selectExpr(
         "vec_id", "transform(embedding, c -> try_add(floor(64 * double(c)), 1000000)) as x"
     )
+    points = materialize(points, "grid-points")
     fitted = whitening.fit_whitening(points, 32, "x")
     white = points.withColumn("white", whitening.whitened(spark, "x", fitted))
 

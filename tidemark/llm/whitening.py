@@ -100,7 +100,9 @@ def whitened(spark: SparkSession, vector: ColumnOrName, fitted: Mapping[int, Whi
                 parts.append(arrays.list_array(points.ravel(), offsets))
         return pa.concat_arrays(parts).take(places)
 
-    return F.arrow_udf(project, "array<double>")(F.when(is_complete(vector), as_column(vector)))
+    # Marked so that the optimizer never copies the call into each expression that uses its result.
+    once = F.arrow_udf(project, "array<double>").asNondeterministic()
+    return once(F.when(is_complete(vector), as_column(vector)))
 
 
 def identity_error(rows: DataFrame, vector_col: str) -> float:
