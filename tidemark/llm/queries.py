@@ -181,8 +181,9 @@ with counted as materialized (
 ), lengths as (select number, sum(tf) as length from counted group by all),
 totals as (select count(*) as texts, sum(length) as terms from lengths),
 weights as (
-    select term, (2 * (select texts from totals) + 2) / (2 * count(*) + 1) as odds,
-        floor(1000 * ln(odds))::bigint as weight
+    select term, floor(
+        1000 * ln((2 * (select texts from totals) + 2) / (2 * count(*) + 1))
+    )::bigint as weight
     from counted group by term
 ), factors as (
     select number, 75 + 25 * length * (select texts from totals) // (select terms from totals) as m
