@@ -22,6 +22,7 @@ LAYOUTS = {
     "whole": SPEC,
     "by key": SPEC._replace(partition=Partition("key", "key % 2")),
     "by value": SPEC._replace(partition=BY_VALUE),
+    "bucketed": SPEC._replace(bucket_key="key", buckets=3),
     "by value and bucket": SPEC._replace(partition=BY_VALUE, bucket_key="key", buckets=3),
 }
 

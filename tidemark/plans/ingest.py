@@ -30,16 +30,30 @@ class Load:
     outcomes: DataFrame
 
 
-def current_marks(warehouse: Warehouse) -> DataFrame:
-    """`series_marks`, whose writes are labelled with the version of the history that they describe.
+def current_marks(warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
+    """The newest stored date of each series, or at least of those of the markets in `near`.
 
-    A load moves the marks of the series that it appends to, so the next needn't scan the history.
-    That happens only the first time, and after anything else has written to it.
+    Each load leaves them in `series_marks`, labelled with the history's version. So the history is
+    scanned only the first time, and after anything else has written to it.
     """
-    stored, marks = warehouse.table("series_history"), warehouse.table("series_marks")
-    if marks.has_label(version := str(stored.version())):
-        return marks.read()
-    return marks.overwrite(history.high_water_marks(stored.read()), version)
+    if _has_current_marks(warehouse):
+        return warehouse.table("series_marks").read(near)
+    return materialize(history.high_water_marks(warehouse.read("series_history")), "marks")
+
+
+def _has_current_marks(warehouse: Warehouse) -> bool:
+    version = warehouse.table("series_history").version()
+    return warehouse.table("series_marks").has_label(str(version))
+
+
+def _move_marks(warehouse: Warehouse, added: DataFrame, scanned: DataFrame | None) -> None:
+    """Store the marks of the series that were `added` to, or all if they had to be `scanned`."""
+    marks, label = warehouse.table("series_marks"), str(warehouse.table("series_history").version())
+    if scanned is None:
+        marks.replace(history.high_water_marks(added), label=label)
+    else:
+        earlier = scanned.withColumnRenamed("loaded_through", "obs_date")
+        marks.overwrite(history.high_water_marks(earlier.union(added[earlier.columns])), label)
 
 
 def ingest(
@@ -59,7 +73,7 @@ def ingest(
     catalog = warehouse.require("series_catalog")
     stored = warehouse.table("series_history").create()
     log = warehouse.table("ingestion_log").create()
-    label = batch or log.next_label("load")
+    label, had_marks = batch or log.next_label("load"), _has_current_marks(warehouse)
 
     def gate(tally: DataFrame) -> DataFrame:
         verdicts = pulls.verdicts(pulls.pulled_days(tally, rules), rules)
@@ -68,13 +82,12 @@ def ingest(
     try:
         logged = log.written(near=lines.selectExpr("pulled_at as run_at"))
         closed = logged.selectExpr("market_id", "run_at as pulled_at").distinct() if batch else None
-        marks, tally = together(
+        tally = materialize(pulls.tally_lines(lines, catalog, closed=closed), "pulled-days")
+        outcomes, marks, _ = together(
             warehouse.spark,
-            lambda: current_marks(warehouse),
-            lambda: materialize(pulls.tally_lines(lines, catalog, closed=closed), "pulled-days"),
-        )
-        outcomes, _ = together(
-            warehouse.spark, lambda: gate(tally), lambda: reports.report_rejected(warehouse, tally)
+            lambda: gate(tally),
+            lambda: current_marks(warehouse, near=tally),
+            lambda: reports.report_rejected(warehouse, tally),
         )
         pulled = pulls.observations(pulls.pulled_days(tally, rules))
         added = stored.append(runs.new_observations(pulled, outcomes, marks), label)
@@ -87,11 +100,10 @@ def ingest(
     if not batch:
         settled = logged.select("market_id", "run_at", "status", F.lit(0).alias("rows_inserted"))
         audit = audit.join(settled, settled.columns, "left_anti")
-    moved, version = history.high_water_marks(added), str(stored.version())
     audit, _ = together(
         warehouse.spark,
         lambda: log.append(audit, label),
-        lambda: warehouse.table("series_marks").replace(moved, label=version),
+        lambda: _move_marks(warehouse, added, None if had_marks else marks),
     )
     return Load(appended, audit, outcomes)
 

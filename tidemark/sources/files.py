@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +78,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     write_text(spark, path, "")
+
+
+def make_markers(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Create many empty files side by side, since each is mostly waiting."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(make_marker, spark), paths))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tidemark.schemas import Partition, TableSpec
@@ -32,17 +31,19 @@ class Placement:
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """Where rows belong, as "part=2024/bucket=5/". Buckets and the calendar bound the list."""
-        folders = self.placed(rows).select(_folder(self.levels_of(rows.columns))).distinct()
+        folders = self.placed(rows).selectExpr(_folder(self.levels_of(rows.columns))).distinct()
         return [folder for (folder,) in folders.collect()]
 
-    def is_in(self, folders: Iterable[str]) -> Column:
-        return _folder(list(self.levels)).isin(sorted(folders))
+    def is_in(self, folders: Iterable[str], levels: Sequence[str] = ()) -> str:
+        """The SQL condition that a placed row lies in one of some folders."""
+        listed = ", ".join(f"'{folder}'" for folder in sorted(folders))
+        return f"{_folder(levels or self.levels)} in ({listed})" if listed else "false"
 
-    def is_near(self, rows: DataFrame | None) -> Column:
-        """Whether a placed row shares its folder with one of `rows`, as far as they tell theirs."""
+    def is_near(self, rows: DataFrame | None) -> str:
+        """That a placed row shares its folder with one of `rows`, as far as they tell theirs."""
         if rows is None or not (known := self.levels_of(rows.columns)):
-            return F.lit(True)
-        return _folder(known).isin(self.folders_of(rows))
+            return "true"
+        return self.is_in(self.folders_of(rows), known)
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's types. A null in a required column is an error."""
@@ -63,5 +64,5 @@ class Placement:
         rows.write.parquet(folder, "append", list(self.levels))
 
 
-def _folder(levels: list[str]) -> Column:
-    return F.concat(*(F.expr(f"'{name}=' || {name} || '/'") for name in levels))
+def _folder(levels: Iterable[str]) -> str:
+    return "concat({})".format(", ".join(f"'{name}=', {name}, '/'" for name in levels))

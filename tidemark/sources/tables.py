@@ -110,7 +110,7 @@ class Table:
         """Swap the stored rows of some keys for `rows`, and return these as read back.
 
         The keys are those in `scope`, which may name keys that get no new row, or else the rows'.
-        Only the partitions that lose a row are written again.
+        Only the partitions that hold those keys are written again.
         """
         if not self.spec.replace_key:
             raise ValueError(f"The table at {self.path} has no key to replace rows by")
@@ -128,7 +128,7 @@ class Table:
 
     def _current(self, near: DataFrame | None = None, with_base: bool = True) -> DataFrame:
         """Each partition from the last version on that holds all of it."""
-        versions, covered, oldest = [], set(), F.when(F.lit(False), 0)
+        versions, covered, oldest = [], set(), "when false then 0"
         for number, kind, _ in reversed(self.commits()):
             if kind == REPLACE and (number in self._superseded or self._held(number) <= covered):
                 self._superseded.add(number)
@@ -138,13 +138,14 @@ class Table:
                 with_base = False
                 break
             if kind == REPLACE and (whole := self._held(number, _WHOLE) - covered):
-                covered, oldest = covered | whole, oldest.when(self._placement.is_in(whole), number)
+                oldest += f" when {self._placement.is_in(whole)} then {number}"
+                covered |= whole
         rows = self._scan(versions)
         if self.base and with_base:
             base = self.base.read(near) if isinstance(self.base, Table) else self._load([self.base])
             base = self._placement.placed(base).withColumn("version", F.lit(0))
             rows = base.unionByName(rows) if versions else base
-        return rows.where(F.col("version") >= oldest.otherwise(0))
+        return rows.where(f"version >= case {oldest} else 0 end")
 
     def _held(self, version: int, marker: str = "") -> set[str]:
         return files.folders_below(self.spark, self._folder(version), len(self._levels), marker)
@@ -166,13 +167,16 @@ class Table:
 
     def _carry_over(self, scope: DataFrame, folder: str) -> None:
         """Complete each partition that holds a key of `scope` with its rows of other keys."""
-        key = list(self.spec.replace_key)
-        keys = scope.select(key).distinct()
-        if losing := self._placement.folders_of(lookup(self.read(keys), keys, key, "left_semi")):
+        key, partition = list(self.spec.replace_key), self.spec.partition
+        leaving = keys = scope.select(key).distinct()
+        # Most dates that a stream brings are new, and then nothing has to be rewritten.
+        by_range = partition and not partition.is_named_by_value
+        if by_range or self._placement.levels_of(key) != self._levels:
+            leaving = lookup(self.read(near=keys), keys, key, "left_semi")
+        if losing := self._placement.folders_of(leaving):
             rows = self._current().where(self._placement.is_in(losing)).select(self.schema.names)
             self._placement.write(lookup(rows, keys, key, "left_anti"), folder)
-        for partition in losing:
-            files.make_marker(self.spark, f"{folder}/{partition}{_WHOLE}")
+            files.make_markers(self.spark, [f"{folder}/{each}{_WHOLE}" for each in losing])
 
     def _write(
         self, kind: str, label: str, rows: DataFrame, scope: DataFrame | None = None
