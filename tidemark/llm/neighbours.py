@@ -358,21 +358,29 @@ def _brute_force(index: PostingIndex, sample: pa.Table, k: int) -> DataFrame:
 
 
 def _scan(askers: pa.Table, postings: pa.Table, k: int) -> pa.Table:
-    """Compare each list of a shard with the queries that read it, and keep their `k` best."""
+    """Compare each list of a shard with the queries that read it, and keep their `k` best.
+
+    A query's `k`-th score so far is a floor, which spares the ranking of most later rows.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     postings = postings.sort_by(_ID_ORDER)
     readers, members = _rows_by_list(askers), _rows_by_list(postings)
     if numbers := readers.keys() & members.keys():
         queries, points = lists.Vectors.of(askers), lists.Vectors.of(postings)
-    for number in numbers:
+    floors = np.full(len(askers), -np.inf)
+    for turn, number in enumerate(numbers, 1):
         asking, posted = readers[number], members[number]
-        query, point, scores = lists.best_matches(queries.take(asking), points.take(posted), k)
-        found.append((queries.ids[asking[query]], posted[point], scores))
-        if sum(len(scores) for *_, scores in found[1:]) > vectors.PRODUCTS_AT_ONCE:
+        pair = queries.take(asking), points.take(posted)
+        query, point, scores = lists.best_matches(*pair, k, floors[asking])
+        found.append((asking[query], posted[point], scores))
+        waiting = sum(len(scores) for *_, scores in found[1:])
+        if turn.bit_count() == 1 or waiting > vectors.PRODUCTS_AT_ONCE:
             found = [_merged(found, k)]
-    query_ids, places, scores = _merged(found, k)
+            counts = np.bincount(found[0][0], minlength=len(floors))
+            floors[counts == k] = found[0][2][counts.cumsum()[counts == k] - 1]
+    query, places, scores = _merged(found, k)
     best = {name: postings[name].take(places) for name in ("vec_id", "draw")}
-    return pa.table({"query_id": query_ids, **best, "score": scores})
+    return pa.table({"query_id": askers["vec_id"].take(query), **best, "score": scores})
 
 
 def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:

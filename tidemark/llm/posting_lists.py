@@ -93,8 +93,12 @@ class Vectors(NamedTuple):
         return self._make(values[places] for values in self)
 
 
-def best_matches(asked: Vectors, rows: Vectors, k: int) -> tuple[np.ndarray, ...]:
-    """Query numbers, row numbers and scores of each query's `k` best rows that aren't only its own.
+def best_matches(
+    asked: Vectors, rows: Vectors, k: int, floors: np.ndarray | float = -np.inf
+) -> tuple[np.ndarray, ...]:
+    """Query numbers, row numbers and scores of each query's `k` best rows from its floor on.
+
+    A row that has the query's own id, and stands for no other, is left out.
 
     A matrix product rounds a pair differently from one block to the next, so it only shortlists.
     The scores are sums from the first dimension to the last: equal vectors get equal scores.
@@ -104,7 +108,9 @@ def best_matches(asked: Vectors, rows: Vectors, k: int) -> tuple[np.ndarray, ...
     for block in vectors.row_blocks(len(queries), len(points)):
         is_other = (query_ids[block, None] != ids) | shared
         rough = np.where(is_other, queries[block] @ points.T, -np.inf)
-        last = np.partition(rough, -min(k, len(points)), axis=1)[:, -min(k, len(points))]
+        last = np.broadcast_to(floors, len(queries))[block].copy()
+        if len(crowded := np.flatnonzero((rough >= last[:, None]).sum(axis=1) > k)):
+            last[crowded] = np.partition(rough[crowded], -k, axis=1)[:, -k]
         query, point = np.nonzero(is_other & (rough >= (last - slack[block])[:, None]))
         query, scores = query + block.start, np.empty(len(query))
         for pairs in vectors.row_blocks(len(query), points.shape[1]):
