@@ -55,6 +55,10 @@ _SIDE_WORDS = set(
 # The words in a class or id by which a header is that of an article, and so holds its title.
 _ARTICLE_WORDS = set("article entry post story".split())
 
+# More siblings that look alike than these, with a class or without, are the items of a list and not
+# parts of a layout. So are any within an article. Items share one key, whatever their number.
+_MOST_NAMED, _MOST_PLAIN = 3, 8
+
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"<(?:[/!?a-zA-Z][^>]*)?")
@@ -216,7 +220,9 @@ def _nodes(branches: list[_Branch], site: str) -> list[Node]:
     nodes = [Node(fingerprint(site), -1, styles[0], False, -1, 0)]
     for branch, style in zip(branches[1:], styles[1:]):
         above, alike = nodes[branch.parent], branches[branch.parent].children[branch.look]
-        key = fingerprint(f"{branch.look} {branch.number} of {alike}", above.key)
+        is_item = above.article >= 0 or alike > (_MOST_NAMED if " " in branch.look else _MOST_PLAIN)
+        step = branch.look if is_item else f"{branch.look} {branch.number} of {alike}"
+        key = fingerprint(step, above.key)
         # A name like `has-sidebar` sets nothing aside that wraps a title and most of the text.
         wraps = branch.has_title and 2 * branch.chars > branches[0].chars
         is_aside = above.is_aside or branch.by_element or branch.by_name and not wraps

@@ -11,7 +11,6 @@ hashes and counts are shuffled, unless the verdicts on the layouts are too large
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
@@ -32,6 +31,9 @@ _HOST = re.compile(r"\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^]]*\]|[
 # How far a varied presentation alone lifts the importance of a branch towards 1.
 _PRESENTATION_WEIGHT = 0.25
 
+# Entropies are scaled as for at least this many pages, since two that agree may just be copies.
+_FEWEST_PAGES = 4
+
 _PARSED = """layout long, digest long,
     nodes array<struct<
         key: long, parent: int, style: long, is_aside: boolean, article: int, prominence: int>>,
@@ -109,8 +111,8 @@ def style_tree(parsed: DataFrame, template_pages: int = 16) -> DataFrame:
     skeletons = materialize(skeletons, "skeletons")
 
     def scaled(entropy: Column, pages: Column) -> Column:
-        most = F.least(F.log(pages), F.lit(math.log(template_pages)))
-        return F.least(F.coalesce(F.try_divide(entropy, most), F.lit(0.0)), F.lit(1.0))
+        enough = F.least(F.greatest(pages, F.lit(_FEWEST_PAGES)), F.lit(template_pages))
+        return F.least(entropy / F.log(enough), F.lit(1.0))
 
     entropy = F.log(F.sum("count")) - F.sum(F.col("count") * F.log("count")) / F.sum("count")
     styles = skeletons.select(F.inline(F.arrays_zip("key", "style"))).groupBy("key", "style")
