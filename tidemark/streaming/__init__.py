@@ -1,4 +1,4 @@
-"""Structured Streaming forms of the jobs. Each ends with the same tables as its batch twin.
+"""Structured Streaming forms of the jobs. None depends on its batches or restarts.
 
 None uses a watermark: lateness is judged per series, or no row is too late at all.
 """
