@@ -171,6 +171,25 @@ def test_keys_inside_long_paths_are_found_and_masked(frame, encoding, before, af
     assert sum(map(str.__eq__, masked[:100], around)) >= 95 and list(masked[100:]) == others
 
 
+@pytest.mark.parametrize("encoding, sign", [("base64", "/"), ("base64url", "-")])
+def test_keys_that_their_own_signs_cut_short_are_found_inside_paths(frame, encoding, sign):
+    rng, folders = random.Random(11), slugs(3000, 24)
+    # Made up for the test. No piece of a key is long enough to be a candidate.
+    keys = ["".join(rng.choices(ALPHABETS[encoding], k=38)) for _ in range(100)]
+    keys = [sign.join([key[:17], key[17:20], key[20:]]) for key in keys]
+    paths = ["https://example.test/" + "/".join(rng.sample(folders, 3)) for _ in folders]
+    texts = [sign.join(parts) for parts in zip(paths, keys, folders)]
+    found = scan(frame, [*texts, *paths, " ".join(corpus.words(20_000, 7))])
+
+    def hidden(key: str, text: str, spans: list[tuple]) -> float:
+        places = range(text.index(key), text.index(key) + len(key))
+        return np.mean([any(start <= at < end for _, start, end in spans) for at in places])
+
+    assert sum(share >= 0.8 for share in map(hidden, keys, texts, found)) >= 95
+    assert all(one[2] <= other[1] for spans in found for one, other in pairwise(spans))
+    assert not any(found[len(keys) :])
+
+
 def test_a_few_keys_are_told_from_many_words_that_nearly_pass(frame):
     rng, words = random.Random(8), corpus.words(20_000, 8)
     # Made up for the test.

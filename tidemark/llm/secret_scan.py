@@ -1,7 +1,8 @@
 """Finding secrets in texts: by known patterns, and as tokens that are too random to be words.
 
 A candidate is a run of 20 or more characters of the usual key encodings. So is each segment of that
-length between a run's slashes or dashes, since the words of a path would drown a key in it. Its
+length between a run's slashes or dashes, since the words of a path would drown a key in it, and
+each stretch between such words, since a key may have slashes or dashes of its own. A candidate's
 *departure* from randomness is the sum of its squared scores in `randomness.battery`. A short word
 can depart little by chance, and a large corpus has many words, so the limit is set from the corpus:
 
@@ -17,7 +18,7 @@ Both passes are narrow. Only counts and the hashes of each task's different cand
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -52,6 +53,16 @@ _CANDIDATE = rf"([A-Za-z0-9+/_-]{{{_LENGTH_CLASSES[0]},}})={{0,2}}"
 # A run's segments: those between slashes, and those between any of its signs.
 _SEGMENTS = [re.compile(_CANDIDATE.replace("+/_-", signs)) for signs in ("+_-", "")]
 
+# A whole piece between signs that is no word, camel-case name or acronym, numbered or not.
+_JUMBLE = re.compile(
+    r"""(?<![A-Za-z0-9])
+    (?! (?: [a-z]* (?:[A-Z][a-z]{2,})* | [A-Z]+ ) [0-9]* (?![A-Za-z0-9]) )
+    [A-Za-z0-9]+""",
+    re.VERBOSE,
+)
+# Jumbles at most this far apart are one stretch, as a key's short pieces look like words by chance.
+_LONGEST_BRIDGE = 10
+
 # Departures are counted in steps up to a limit that one random token in 10,000 exceeds.
 _DEPARTURE_STEP, _DEPARTURE_STEPS = 0.25, 85
 _STRATA = len(ALPHABETS), len(_LENGTH_CLASSES)
@@ -111,9 +122,9 @@ def secret_spans(text: ColumnOrName, limits: np.ndarray) -> Column:
     """The secrets in a whole text, as an array of `kind`, `start` and `end`.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then
-    as in `KINDS`. Those of one kind never overlap, and a `random` one is left out if another holds
-    it. A null or empty text has none, and equal texts have equal spans. Being a column, the result
-    leaves the rows and their other columns as they are.
+    as in `KINDS`. Those of one kind never overlap: `random` ones are merged, and left out if
+    another span holds them. A null or empty text has none, and equal texts have equal spans. Being
+    a column, the result leaves the rows and their other columns as they are.
     """
     span_type = "array<struct<kind: string, start: int, end: int>>"
     return over_texts(text, lambda texts: pa.array(_spans(texts, limits), _SPANS), span_type)
@@ -159,7 +170,11 @@ def _spans(texts: pa.Array, limits: np.ndarray) -> list[list[tuple[str, int, int
                 found[row].append((kind, *match.span()))
     candidates = _candidates(texts)
     for index in np.flatnonzero(candidates.steps * _DEPARTURE_STEP < limits[candidates.strata]):
-        found[candidates.rows[index]].append((RANDOM, *candidates.matches[index].span()))
+        own, (start, end) = found[candidates.rows[index]], candidates.matches[index].span()
+        if own and own[-1][0] == RANDOM and start < own[-1][2]:
+            _, start, reached = own.pop()
+            end = max(end, reached)
+        own.append((RANDOM, start, end))
     return [list(_in_order(spans)) for spans in found]
 
 
@@ -171,12 +186,23 @@ def _in_order(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int
         covered = max(covered, end)
 
 
-def _with_segments(run: re.Match) -> Iterable[re.Match]:
-    """A run and its different segments. Of those that start together, the longer comes first."""
+def _jumbled_stretches(run: re.Match) -> list[tuple[int, int]]:
+    """Where a run's jumbles lie, those close to each other taken together."""
+    stretches: list[tuple[int, int]] = []
+    for piece in _JUMBLE.finditer(run.string, *run.span()):
+        is_close = stretches and piece.start() - stretches[-1][1] <= _LONGEST_BRIDGE
+        stretches.append((stretches.pop()[0] if is_close else piece.start(), piece.end()))
+    return stretches
+
+
+def _with_segments(run: re.Match) -> list[re.Match]:
+    """A run and its different segments and stretches, by their starts."""
     found = {run.span(): run}
     for pattern in _SEGMENTS:
         found |= {part.span(): part for part in pattern.finditer(run.string, *run.span())}
-    return found.values()
+    for stretch in _jumbled_stretches(run):
+        found |= {part.span(): part for part in run.re.finditer(run.string, *stretch)}
+    return sorted(found.values(), key=re.Match.start)
 
 
 def _candidates(texts: pa.Array) -> _Candidates:
