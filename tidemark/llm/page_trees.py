@@ -60,8 +60,12 @@ _ARTICLE_WORDS = set("article entry post story".split())
 _MOST_NAMED, _MOST_PLAIN = 3, 8
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name that tells what an element is about or comes with, and not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with)[-_]\S*", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"<(?:[/!?a-zA-Z][^>]*)?")
+# Python refuses to read thousands of digits, and eight are beyond every code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node(NamedTuple):
@@ -94,7 +98,7 @@ def parse_page(html: str, site: str) -> tuple[list[Node], list[Block]]:
     last_tag = html.rfind("<")
     if last_tag >= 0 and _CUT_OFF_TAG.fullmatch(html, last_tag):
         html = html[:last_tag]
-    reader = _PageReader()
+    html, reader = _LONG_REFERENCE.sub(r"&#\1", html), _PageReader()
     # A marked section is a comment in HTML, but some versions of the parser refuse unknown ones.
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     reader.close()
@@ -191,8 +195,7 @@ class _PageReader(HTMLParser):
     def _node_for(self, tag: str, attributes: dict, outer: int) -> int:
         """The node that holds a block element's text: a new one, or that around the element."""
         parent = self.branches[outer]
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = sorted({word.lower() for word in _WORD.findall(names)})
+        words = _naming_words(tag, attributes)
         look = " ".join([tag, *words])
         parent.style.append(look)
         in_article = parent.article >= 0
@@ -208,6 +211,13 @@ class _PageReader(HTMLParser):
         return outer
 
 
+def _naming_words(tag: str, attributes: dict) -> list[str]:
+    """The words by which an element says what it is. A heading's id only repeats its text."""
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = _DESCRIBING_NAME.sub("", " ".join(attributes.get(name) or "" for name in naming))
+    return sorted({word.lower() for word in _WORD.findall(names)})
+
+
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
@@ -223,7 +233,7 @@ def _nodes(branches: list[_Branch], site: str) -> list[Node]:
         is_item = above.article >= 0 or alike > (_MOST_NAMED if " " in branch.look else _MOST_PLAIN)
         step = branch.look if is_item else f"{branch.look} {branch.number} of {alike}"
         key = fingerprint(step, above.key)
-        # A name like `has-sidebar` sets nothing aside that wraps a title and most of the text.
+        # A name like `left-sidebar` sets nothing aside that wraps a title and most of the text.
         wraps = branch.has_title and 2 * branch.chars > branches[0].chars
         is_aside = above.is_aside or branch.by_element or branch.by_name and not wraps
         prominence = _prominence(branches[branch.article]) if branch.article >= 0 else 0
