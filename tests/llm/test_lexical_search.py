@@ -11,6 +11,7 @@ import pytest
 from tests.comparing import assert_rows, assert_same, run_sql
 from tests.llm import corpus
 from tidemark.llm import lexical_search, max_score, queries
+from tidemark.sources.scratch import short_lived
 
 QUERIES = "query_id long, text string"
 
@@ -99,3 +100,15 @@ def test_a_term_that_every_document_has_weighs_nothing(frame):
 def test_the_given_benchmark_equals_its_sql(spark, given_data):
     expected = run_sql(queries.BENCHMARK_MATCHES_SQL, given_data)
     assert_same(queries.benchmark_matches(spark, given_data), expected)
+
+
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_saved_index_outlives_its_scratch_space(spark, frame, tmp_path, count):
+    docs, asked = zipf_texts(count, 60, 3), zipf_texts(10, 12, 4)
+    with short_lived(spark):
+        built = lexical_search.build_index(frame(corpus.DOCUMENTS, docs))
+        lexical_search.save_index(built, str(tmp_path))
+    index = lexical_search.load_index(spark, str(tmp_path))
+    assert_rows(lexical_search.search(index, frame(QUERIES, asked), 5), brute_force(docs, asked, 5))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        lexical_search.save_index(index, str(tmp_path))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, max_score
@@ -92,6 +92,23 @@ def build_index(
     return LexicalIndex(materialize(texts.mapInArrow(index, _LISTS), "lists"), documents)
 
 
+def save_index(index: LexicalIndex, folder: str) -> None:
+    """Keep an index, which otherwise ends with its application, in a new folder.
+
+    The count of documents is written last, so an index that was only partly saved can't be loaded.
+    """
+    index.lists.write.parquet(f"{folder}/lists")
+    one_row = index.lists.sparkSession.range(1, numPartitions=1)
+    counted = one_row.select(F.lit(index.documents).cast("long").alias("documents"))
+    counted.write.parquet(f"{folder}/totals")
+
+
+def load_index(spark: SparkSession, folder: str) -> LexicalIndex:
+    """The index that `save_index` left in a folder. Searching it needs none of the texts."""
+    documents = spark.read.parquet(f"{folder}/totals").first().documents
+    return LexicalIndex(spark.read.schema(_LISTS).parquet(f"{folder}/lists"), documents)
+
+
 def search(
     index: LexicalIndex,
     queries: DataFrame,
