@@ -42,6 +42,15 @@ def test_an_empty_store_has_no_documents_and_is_not_overwritten(spark, frame, tm
         write(frame(corpus.DOCUMENTS, []), tmp_path)
 
 
+def test_ranges_grow_in_number_with_the_text_and_change_no_document(spark, frame, tmp_path):
+    docs = frame(corpus.DOCUMENTS, [(n, " ".join(corpus.words(40, n))[:100]) for n in range(400)])
+    write(docs, tmp_path / "few")
+    write(docs, tmp_path / "many", range_bytes=1000)
+    assert len(list(tmp_path.glob("many/*.tokens"))) >= 40
+    few, many = (read_token_store(spark, str(tmp_path / name)) for name in ("few", "many"))
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, frame, tmp_path):
     shared = " ".join(corpus.words(40, 0))
     docs = frame(corpus.DOCUMENTS, [(n, f"{shared} {corpus.words(1, n)[0]}") for n in range(600)])

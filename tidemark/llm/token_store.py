@@ -12,6 +12,7 @@ Only the files in the manifest count: those of a task that was lost and run agai
 from __future__ import annotations
 
 import hashlib
+import math
 import struct
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -57,6 +58,7 @@ def write_token_store(
     sample_documents: int = 1024,
     sample_tokens: int = 2048,
     dictionary_bytes: int = 64 << 10,
+    range_bytes: int = 128 << 20,
     file_tokens: int = 1 << 26,
     level: int = 3,
     id_col: str = "doc_id",
@@ -66,8 +68,8 @@ def write_token_store(
 
     The dictionary is trained on at most `sample_documents`, of which each gives `sample_tokens`
     ids from anywhere in its text. It stays empty if they are too few to learn from. One range
-    shuffle orders the documents, and each task then streams its own into files of about
-    `file_tokens`.
+    shuffle orders the documents, with a range for every `range_bytes` of text at least, and each
+    task then streams its own into files of about `file_tokens`.
 
     A null or empty text is the one id `end_id`. Null ids come first. Rows with one id are all
     kept, ordered by a hash of their texts. Other columns are ignored, and an empty table gives an
@@ -95,8 +97,9 @@ def write_token_store(
             cuts = [_training_slice(ids, id_bytes * sample_tokens) for ids in whole]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(cuts, pa.binary())})
 
+    documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).fillna(0).first()
     # Whole texts are thinned out and encoded where they lie, so only their slices are gathered.
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(texts.count(), 1)))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(documents, 1)))
     slices = texts.where(draw < 1.1 * sample_documents + 100).mapInArrow(cut, _SERIALIZED)
     samples = bounded_sample(slices, sample_documents, sample_documents).toArrow()["ids"]
     dictionary = _train_dictionary(samples.to_pylist(), dictionary_bytes)
@@ -106,12 +109,13 @@ def write_token_store(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = serialize(batches)
         for first in remaining:
-            documents = chain([first], remaining)
-            yield _write_file(folder, documents, dictionary, id_bytes, file_tokens, level)
+            unwritten = chain([first], remaining)
+            yield _write_file(folder, unwritten, dictionary, id_bytes, file_tokens, level)
 
     # The input partition, as a last key, lets even identical rows spread over several ranges.
     keyed = texts.select("*", F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("part"))
-    ranged = keyed.repartitionByRange(task_count(spark), "doc_id", "tie", "part")
+    ranges = max(task_count(spark), math.ceil(size / range_bytes))
+    ranged = keyed.repartitionByRange(ranges, "doc_id", "tie", "part")
     ordered = ranged.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
     written = ordered.mapInArrow(write, _FILES)
     listed = materialize(written.withColumn("place", F.monotonically_increasing_id()), "files")
