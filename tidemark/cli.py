@@ -73,8 +73,13 @@ def _ingest(warehouse: Warehouse, options: Options) -> None:
 def _backfill(warehouse: Warehouse, options: Options) -> None:
     """Replace the stored history of the two spreads with the pulls in archive_pulls."""
     archive = warehouse.require("archive_pulls")
+    if options.series:
+        archive = archive.where(archive["series_id"].isin(options.series))
     if options.rescore:
         _show("Days", refresh.backfill_and_rescore(warehouse, archive).groupBy("change").count())
+    elif options.rescore_pulled:
+        scored = refresh.backfill_markets(warehouse, archive).groupBy("market_id").count()
+        _show("Days scored", warehouse.unkeyed(scored))
     else:
         backfill(warehouse, archive)
     _show("Series coverage", warehouse.unkeyed(warehouse.read("series_coverage")))
@@ -198,9 +203,15 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, landing, search, rescoring)
     run.add_argument("--mode", choices=["daily", "retrain"], default="daily")
     command("ingest", _ingest, landing)
-    command("backfill", _backfill).add_argument(
+    backfilling = command("backfill", _backfill)
+    backfilling.add_argument("--series", nargs="+", metavar="series_id", help="only these pulls")
+    afterwards = backfilling.add_mutually_exclusive_group()
+    afterwards.add_argument(
         "--rescore", action="store_true", help="then rebuild the mart and all predictions"
     )
+    afterwards.add_argument(
+        "--rescore-pulled", action="store_true", help="the same for the pulled markets alone"
+    )
     command("build", _build)
     command("train", _train, search)
     command("score", _score).add_argument(

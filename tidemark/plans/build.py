@@ -36,6 +36,18 @@ def build_mart(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("regime_feature_mart").overwrite(vectors, "build")
 
 
+def rebuild_markets(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
+    """Replace some markets' rows of the stored mart, and return the new ones.
+
+    Only those markets' buckets of the history and the mart are read or written. A market whose
+    history has become too short loses all its rows.
+    """
+    ids = markets.select("market_id")
+    warehouse.require("regime_feature_mart")
+    vectors = features.feature_mart(warehouse.rows_of("series_history", ids))
+    return warehouse.table("regime_feature_mart").replace(vectors, ids, "build")
+
+
 def build_and_check(warehouse: Warehouse) -> Build:
     """`build_mart`, then grade every check for every market and rewrite `check_results`.
 

@@ -30,30 +30,36 @@ class Load:
     outcomes: DataFrame
 
 
-def current_marks(warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
-    """The newest stored date of each series, or at least of those of the markets in `near`.
+def current_coverage(warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
+    """The date span and row count of each stored series, or at least of the markets in `near`.
 
-    Each load leaves them in `series_marks`, labelled with the history's version. So the history is
-    scanned only the first time, and after anything else has written to it.
+    Each load and backfill leaves them in `series_coverage`, labelled with the history's version.
+    So the history is scanned only the first time, and after anything else has written to it.
     """
-    if _has_current_marks(warehouse):
-        return warehouse.table("series_marks").read(near)
-    return materialize(history.high_water_marks(warehouse.read("series_history")), "marks")
+    if _is_covered(warehouse):
+        return warehouse.table("series_coverage").read(near)
+    return materialize(history.coverage(warehouse.read("series_history")), "coverage")
 
 
-def _has_current_marks(warehouse: Warehouse) -> bool:
-    version = warehouse.table("series_history").version()
-    return warehouse.table("series_marks").has_label(str(version))
+def _history_version(warehouse: Warehouse) -> str:
+    return str(warehouse.table("series_history").version())
 
 
-def _move_marks(warehouse: Warehouse, added: DataFrame, scanned: DataFrame | None) -> None:
-    """Store the marks of the series that were `added` to, or all if they had to be `scanned`."""
-    marks, label = warehouse.table("series_marks"), str(warehouse.table("series_history").version())
-    if scanned is None:
-        marks.replace(history.high_water_marks(added), label=label)
+def _is_covered(warehouse: Warehouse) -> bool:
+    return warehouse.table("series_coverage").has_label(_history_version(warehouse))
+
+
+def _extend_coverage(
+    warehouse: Warehouse, added: DataFrame, earlier: DataFrame, was_stored: bool
+) -> None:
+    """Store the coverage of the series that were `added` to, or of all if it had to be scanned."""
+    table, label = warehouse.table("series_coverage"), _history_version(warehouse)
+    gained = history.coverage(added)
+    if was_stored:
+        touched = earlier.join(gained, history.SERIES, "left_semi")
+        table.replace(history.merged_coverage(touched, gained), label=label)
     else:
-        earlier = scanned.withColumnRenamed("loaded_through", "obs_date")
-        marks.overwrite(history.high_water_marks(earlier.union(added[earlier.columns])), label)
+        table.overwrite(history.merged_coverage(earlier, gained), label)
 
 
 def ingest(
@@ -73,7 +79,7 @@ def ingest(
     catalog = warehouse.require("series_catalog")
     stored = warehouse.table("series_history").create()
     log = warehouse.table("ingestion_log").create()
-    label, had_marks = batch or log.next_label("load"), _has_current_marks(warehouse)
+    label, was_covered = batch or log.next_label("load"), _is_covered(warehouse)
 
     def gate(tally: DataFrame) -> DataFrame:
         verdicts = pulls.verdicts(pulls.pulled_days(tally, rules), rules)
@@ -83,14 +89,15 @@ def ingest(
         logged = log.written(near=lines.selectExpr("pulled_at as run_at"))
         closed = logged.selectExpr("market_id", "run_at as pulled_at").distinct() if batch else None
         tally = materialize(pulls.tally_lines(lines, catalog, closed=closed), "pulled-days")
-        outcomes, marks, _ = together(
+        outcomes, covered, _ = together(
             warehouse.spark,
             lambda: gate(tally),
-            lambda: current_marks(warehouse, near=tally),
+            lambda: current_coverage(warehouse, near=tally),
             lambda: reports.report_rejected(warehouse, tally),
         )
         pulled = pulls.observations(pulls.pulled_days(tally, rules))
-        added = stored.append(runs.new_observations(pulled, outcomes, marks), label)
+        new = runs.new_observations(pulled, outcomes, history.marks_of(covered))
+        added = stored.append(new, label)
     except Exception as error:
         log.append(runs.audit_rows(_died(catalog, error), stored.read().limit(0), catalog), "died")
         raise
@@ -103,7 +110,7 @@ def ingest(
     audit, _ = together(
         warehouse.spark,
         lambda: log.append(audit, label),
-        lambda: _move_marks(warehouse, added, None if had_marks else marks),
+        lambda: _extend_coverage(warehouse, added, covered, was_covered),
     )
     return Load(appended, audit, outcomes)
 
@@ -147,13 +154,18 @@ def backfill(
     """Replace the whole history of the pulled series, and return the coverage that results.
 
     The old rows go and the new ones come in a single write, which copies no more than the other
-    rows of those series' buckets. The series are listed in `backfills`, for the scoring stream.
+    rows of those series' buckets. Nor is any more read, if `series_coverage` was current before.
+    The series are listed in `backfills`, for the scoring stream.
     """
     kept = history.backfill_pulls(archive, warehouse.require("series_catalog"), series_names)
-    stored = warehouse.table("series_history").create()
-    together(
+    stored, was_covered = warehouse.table("series_history").create(), _is_covered(warehouse)
+    written, _ = together(
         warehouse.spark,
         lambda: stored.replace(history.backfill_rows(kept, start), scope=kept, label="backfill"),
         lambda: warehouse.table("backfills").append(kept),
     )
-    return reports.report_coverage(warehouse)
+    covered, label = warehouse.table("series_coverage"), _history_version(warehouse)
+    if not was_covered:
+        return covered.overwrite(history.coverage(stored.read()), label)
+    covered.replace(history.coverage(written), kept, label)
+    return covered.read()

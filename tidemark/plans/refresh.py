@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.arithmetic import zero_if_null
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
-from tidemark.plans.build import build_and_check
+from tidemark.plans.build import build_and_check, rebuild_markets
 from tidemark.plans.ingest import backfill, ingest
-from tidemark.plans.score import build_and_score, score, starting_point
+from tidemark.plans.score import build_and_score, rescore_markets, score, starting_point
 from tidemark.plans.train import train, untrained_markets
 from tidemark.regimes import diagnostics, inference, registry, sequences
 from tidemark.regimes.training import TrainingRules
@@ -81,6 +81,21 @@ def daily_refresh(warehouse: Warehouse, lines: DataFrame) -> DailyRefresh:
     return DailyRefresh(scored.written, scored.alerts, stopped)
 
 
+def backfill_markets(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Carry a backfill through the mart, predictions and alerts of the pulled markets alone.
+
+    Returns their new predictions. The job costs those markets' buckets, whatever the warehouse's
+    size, and a `score` stream goes on from the rebuilt days. It needs a mart to start from. Each
+    step replaces what it writes, so after a stop the job is simply run again.
+    """
+    warehouse.require("regime_feature_mart")
+    pulled = history.backfill_pulls(archive, warehouse.require("series_catalog"))
+    markets = materialize(pulled.select("market_id").distinct(), "markets")
+    backfill(warehouse, archive)
+    rebuild_markets(warehouse, markets)
+    return rescore_markets(warehouse, markets)
+
+
 def backfill_and_rescore(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Carry a backfill through the mart and the predictions, whatever the checks would say.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.operators.unions import union_all
 from tidemark.regimes import predictions
-from tidemark.series import history, pulls
+from tidemark.series import pulls
 from tidemark.session import together
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
@@ -45,15 +45,9 @@ def report_rejected(warehouse: Warehouse, tally: DataFrame) -> None:
     table.append(new.join(known, "line", "left_anti").select("line.*"))
 
 
-def report_coverage(warehouse: Warehouse) -> DataFrame:
-    """Rewrite `series_coverage` from the stored history."""
-    spans = history.coverage(warehouse.read("series_history"))
-    return warehouse.table("series_coverage").overwrite(spans)
-
-
 def known_markets(warehouse: Warehouse, *others: DataFrame) -> DataFrame:
     """The markets, maybe repeated, of `others` and of every table with a few rows per market."""
-    names = "markets", "series_catalog", "series_marks", "model_artifacts"
+    names = "markets", "series_catalog", "series_coverage", "model_artifacts"
     listed = [table.read() for table in map(warehouse.table, names) if table.exists()]
     return union_all([rows.select("market_id") for rows in [*listed, *others]])
 

@@ -53,6 +53,14 @@ def backfill_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.backfill_and_rescore(warehouse, warehouse.require("archive_pulls"))
 
 
+def backfill_pulled_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, then rebuild and rescore only the pulled markets; return their new predictions."""
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    if not warehouse.table("regime_feature_mart").exists():
+        build_mart(warehouse)
+    return refresh.backfill_markets(warehouse, warehouse.require("archive_pulls")).drop("scored_at")
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job; return its new predictions, with `shift_from` on those that alert."""
     warehouse = Warehouse.working_copy(spark, data_dir)

@@ -101,8 +101,9 @@ _RESULTS = {
         _BY_SERIES,
         "market_id",
     ),
-    "series_marks": TableSpec(
-        "market_id bigint not null, series_name string not null, loaded_through date not null",
+    "series_coverage": TableSpec(
+        """market_id bigint not null, series_name string not null,
+        first_date date not null, last_date date not null, n_rows bigint not null""",
         ("market_id", "series_name"),
         bucket_key="market_id",
     ),
@@ -152,10 +153,6 @@ _REPORTS = {
     ),
     "late_days": TableSpec("market_id bigint not null, obs_date date"),
     "retrainings": TableSpec("finished_at timestamp_ntz not null, n_models bigint not null"),
-    "series_coverage": TableSpec(
-        """market_id bigint not null, series_name string not null,
-        first_date date not null, last_date date not null, n_rows bigint not null"""
-    ),
     "check_results": TableSpec(
         """market_id bigint not null, relation_name string not null, column_name string not null,
         check_name string not null, failures bigint not null, status string not null"""

@@ -32,6 +32,17 @@ def coverage(history: DataFrame) -> DataFrame:
     )
 
 
+def merged_coverage(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The `coverage` of two sets of rows together, from that of each."""
+    spans = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    return one.unionByName(other).groupBy(SERIES).agg(*spans, F.sum("n_rows").alias("n_rows"))
+
+
+def marks_of(covered: DataFrame) -> DataFrame:
+    """The `high_water_marks` that a `coverage` implies."""
+    return covered.select(*SERIES, F.col("last_date").alias("loaded_through"))
+
+
 def backfill_pulls(
     archive: DataFrame, catalog: DataFrame, series_names: Sequence[str] = SPREADS
 ) -> DataFrame:

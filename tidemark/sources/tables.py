@@ -110,6 +110,7 @@ class Table:
         """Swap the stored rows of some keys for `rows`, and return these as read back.
 
         The keys are those in `scope`, which may name keys that get no new row, or else the rows'.
+        A scope with just the key's first column, such as the market, names all keys under that.
         Only the partitions that hold those keys are written again.
         """
         if not self.spec.replace_key:
@@ -168,6 +169,7 @@ class Table:
     def _carry_over(self, scope: DataFrame, folder: str) -> None:
         """Complete each partition that holds a key of `scope` with its rows of other keys."""
         key, partition = list(self.spec.replace_key), self.spec.partition
+        key = key[:1] if scope.columns == key[:1] else key
         leaving = keys = scope.select(key).distinct()
         # Most dates that a stream brings are new, and then nothing has to be rewritten.
         by_range = partition and not partition.is_named_by_value
