@@ -106,3 +106,12 @@ def test_impossible_rules_are_refused():
         TrainingRules(selection_restarts=60)
     with pytest.raises(ValueError, match="min_rows"):
         TrainingRules(state_counts=(2, 5))
+
+
+def test_only_the_winners_bring_their_parameters_out_of_the_tasks(frame):
+    mart, rules = frame(SCHEMA, _planted(1, 90) + _planted(2, 4)), TrainingRules((2, 3), 3, 6)
+    full, lean = (training.fit_restarts(mart, rules, all_params) for all_params in (True, False))
+    assert_rows(lean.agg(F.count("log_likelihood"), F.count("params")), [(24, 4)])
+    assert sorted(training.choose_models(lean, rules).collect()) == sorted(
+        training.choose_models(full, rules).collect()
+    )
