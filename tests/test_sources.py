@@ -6,13 +6,14 @@ import threading
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import at, columns_of, folders_of_last_write, make_unreadable
 from tests.comparing import assert_rows
 from tidemark.schemas import Partition, TableSpec
 from tidemark.session import together
-from tidemark.sources import files, landing, scratch
+from tidemark.sources import files, landing, placement, scratch
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import Warehouse, read_table
 
@@ -207,3 +208,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_rows_that_compress_well_are_still_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(placement, "ROWS_PER_FILE", 400)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("1 as key", "1.0 as value")
+    Table(spark, str(tmp_path), LAYOUTS["bucketed"]).append(rows)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sorted(sizes) == [200, 400, 400]
