@@ -2,6 +2,9 @@
 
 Each batch looks up its own markets' models and predictions afresh, in those markets' buckets. So a
 stream that stays up sees what the batch jobs have written between two of its batches.
+
+Spark turns adaptive execution off in the session of a stream with state, which fixes the number of
+tasks. A batch is therefore scored in the warehouse's session, where tasks follow its size.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def score_arriving_days(
 
     def advance(batch: DataFrame, label: str) -> None:
         # Even a batch whose writes are all done must be computed, for Spark to store its state.
-        days = materialize(batch, "days")
+        days = materialize(batch, "days", warehouse.spark)
         if stored.has_label(label):
             return
         spans = _arrived_spans(days)
@@ -85,7 +88,7 @@ def score_with_arriving_models(
     remembered = memory.days_under_models(warehouse.keyed(feature_rows), model_rows)
 
     def advance(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch, "days-and-models")
+        batch = materialize(batch, "days-and-models", warehouse.spark)
         days = batch.where("model_name is null").select(remembered.columns)
         spans = _arrived_spans(days, "model_version", "rebuilt_on", "ends_on")
         rebuilt = spans.where("rebuilt_on is not null")
