@@ -76,19 +76,36 @@ def _by_market(
     return rows.withColumns({n: F.date_from_unix_date(F.nullif(n, F.lit(_NO_DAY))) for n in dates})
 
 
-def _take_in(stored: bytes, frames: Iterable[pd.DataFrame]) -> tuple[bytes, pd.DataFrame]:
-    """The days to remember from now on, and the rows to give out. Copies go a frame at a time."""
+def _days_in(frame: pd.DataFrame) -> np.ndarray:
+    days = np.empty(len(frame), _DAY)
+    for name in _DAY.names:
+        days[name] = frame[name].to_numpy()
+    return days
+
+
+def _take_in(
+    stored: bytes, arrivals: Iterable[np.ndarray], undated: int = 0
+) -> tuple[bytes, dict[str, np.ndarray]]:
+    """The days to remember from now on, and the columns to give out. Copies go a frame at a time.
+
+    The columns begin with `undated` late rows. This runs for each market of each batch, and a
+    pandas operation costs more than a market's rows do, so it keeps to arrays.
+    """
     earlier, arrived = np.frombuffer(stored, _DAY), np.empty(0, _DAY)
-    for frame in frames:
-        rows = frame[list(_DAY.names)].to_records(index=False).astype(_DAY)
-        rows = np.sort(np.concatenate([arrived, rows]))
+    for rows in arrivals:
+        rows = np.concatenate([arrived, rows])
+        rows = rows[np.lexsort([rows[name] for name in reversed(_DAY.names)])]
         arrived = rows[np.unique(rows["obs_date"], return_index=True)[1]]
     follows = arrived["obs_date"] > _last_day(stored)
     days = np.concatenate([earlier, arrived[follows]])
     late = arrived[~np.isin(arrived["obs_date"], days["obs_date"])]
-    rows = pd.DataFrame(np.concatenate([days, late]))
-    flags = {"arrived": rows.obs_date.isin(arrived["obs_date"]), "is_late": rows.index >= len(days)}
-    return days.tobytes(), rows.assign(**flags)
+    rows = np.concatenate([np.full(undated, _NO_DAY, _DAY), days, late])
+    place = np.arange(len(rows)) - undated
+    return days.tobytes(), {
+        **{name: rows[name] for name in _DAY.names},
+        "arrived": np.isin(rows["obs_date"], arrived["obs_date"]) & (place >= 0),
+        "is_late": (place < 0) | (place >= len(days)),
+    }
 
 
 def _last_day(stored: bytes) -> int:
@@ -98,9 +115,9 @@ def _last_day(stored: bytes) -> int:
 def _remember(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    days, rows = _take_in(state.get[0] if state.exists else b"", frames)
+    days, rows = _take_in(state.get[0] if state.exists else b"", map(_days_in, frames))
     state.update((days,))
-    yield rows.assign(market_id=key[0])
+    yield pd.DataFrame({**rows, "market_id": key[0]})
 
 
 def _follow_models(
@@ -109,12 +126,13 @@ def _follow_models(
     stored, version, usable = state.get if state.exists else (b"", None, False)
     offers = set()
 
-    def days_only(frame: pd.DataFrame) -> pd.DataFrame:
-        models = frame.loc[frame.is_model, ["created", "model_version", "obs_date", "usable"]]
-        offers.update(models.itertuples(index=False, name=None))
-        return frame[~frame.is_model]
+    def days_only(frame: pd.DataFrame) -> np.ndarray:
+        is_model = frame["is_model"].to_numpy()
+        facts = "created", "model_version", "obs_date", "usable"
+        offers.update(zip(*(frame[name].to_numpy()[is_model].tolist() for name in facts)))
+        return _days_in(frame)[~is_model]
 
-    days, rows = _take_in(stored, map(days_only, frames))
+    days, rows = _take_in(stored, map(days_only, frames), undated=1)
     term = dict(serves=usable, model_version=version or 0, rebuilt_on=_NO_DAY, ends_on=_NO_DAY)
     for _, offered, created_on, can_score in sorted(offers):
         if version is None or offered > version:
@@ -125,5 +143,4 @@ def _follow_models(
                 term.update(ends_on=since)
             version, usable = offered, can_score
     state.update((days, version, usable))
-    undated = pd.DataFrame(np.full(1, _NO_DAY, _DAY)).assign(arrived=False, is_late=True)
-    yield pd.concat([undated, rows], ignore_index=True).assign(market_id=key[0], **term)
+    yield pd.DataFrame({**rows, "market_id": key[0], **term})
