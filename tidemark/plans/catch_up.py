@@ -44,8 +44,9 @@ def append_and_catch_up(warehouse: Warehouse, observations: DataFrame, batch: st
     arrived = levels.append_once(_winners(appended), version)
     aligned = materialize(stretches_to_rebuild(arrived, levels, spines), "stretches")
     months = _spine_counts(aligned.where("obs_date >= trunc(since, 'month')"))
-    touched = aligned.where("obs_date >= since").select("market_id", "obs_date")
-    rebuilt = features.complete_vectors(aligned).join(touched, touched.columns, "left_semi")
+    marked = aligned.withColumn("is_touched", F.expr("obs_date >= since"))
+    touched = marked.where("is_touched").select("market_id", "obs_date")
+    rebuilt = features.complete_vectors(marked, "is_touched")
     together(
         warehouse.spark,
         lambda: spines.replace(months, label=version),
