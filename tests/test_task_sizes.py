@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.queries import features, quotes
 from tidemark.queries._inputs import mart_rows
 from tidemark.sources.warehouse import read_table
+from tidemark.streaming.batches import read_arrivals
 
 TABLES = {
     "series_history": [
@@ -71,3 +72,8 @@ def test_small_input_and_smaller_settings_are_left_alone(session, tmp_path):
     assert session.conf.getAll == before
     read_table(session, large, "series_history")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64k"
+
+
+def test_arrivals_are_bounded_before_their_size_is_known(session, tmp_path):
+    read_arrivals(session, str(tmp_path), "series_history")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(128 * 1024)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import TABLES
+from tidemark.session import bound_tasks
 from tidemark.sources import scratch
 from tidemark.sources.landing import format_options, load_lines
 
@@ -35,6 +36,7 @@ def read_arrivals(
 
     A batch takes all files that have arrived, so those that land together are never parted.
     """
+    bound_tasks(spark)
     reader = spark.readStream.option("recursiveFileLookup", True)
     if table == "landed_observations":
         return load_lines(reader, folder, file_format)
