@@ -115,3 +115,16 @@ def test_only_the_winners_bring_their_parameters_out_of_the_tasks(frame):
     assert sorted(training.choose_models(lean, rules).collect()) == sorted(
         training.choose_models(full, rules).collect()
     )
+
+
+@pytest.mark.parametrize(("criterion", "sizes"), [("bic_scaled", [3, 3]), ("bic", [3, 2])])
+def test_only_a_size_that_has_lost_goes_without_its_later_restarts(frame, criterion, sizes):
+    mart = frame(SCHEMA, _planted(1, 480) + _planted(2, 80))
+    rules = TrainingRules((2, 3), 3, 6, criterion)
+    full, lean = (training.fit_restarts(mart, rules, all_restarts=each) for each in (True, False))
+    expected = [(m, k, 6 if k >= won else 3) for m, won in zip((1, 2), sizes) for k in (2, 3)]
+    assert_rows(lean.groupBy("market_id", "n_components").count(), expected)
+    columns = ["market_id", "n_components", "log_likelihood", "params.means[0][0] as mean"]
+    columns += [f"bic_scores[{size}] as bic_{size}" for size in (2, 3)]
+    found, wanted = (training.choose_models(x, rules).selectExpr(columns) for x in (lean, full))
+    assert_same(found, wanted.toArrow())

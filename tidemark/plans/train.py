@@ -38,7 +38,7 @@ def train(
     Returns the chosen models with their `model_version`. Markets that are too short, or whose
     restarts all fail, keep their models and are reported in `skipped_markets`.
     """
-    fits = training.fit_restarts(mart, rules, all_params=False)
+    fits = training.fit_restarts(mart, rules, all_params=False, all_restarts=False)
     chosen = materialize(training.choose_models(fits, rules), "chosen-models")
     reports.report_skipped(warehouse, untrained_markets(mart, chosen, rules))
     stored = _register(warehouse, chosen, label)
