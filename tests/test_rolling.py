@@ -101,3 +101,18 @@ def test_numbering_has_no_gaps_across_partitions(spark, configure):
     numbered = ordered.number_rows(spark.range(5000).repartition(7), [F.desc("id")])
     assert numbered.count == 5000 and len(numbered.rows.inputFiles()) > 1
     assert numbered.rows.where(F.col(ordered.POSITION) != 4999 - F.col("id")).isEmpty()
+
+
+@pytest.mark.parametrize(("lengths", "sorts"), [((33, 66, 132), 3), ((3, 40, 50, 120), 5)])
+def test_windows_whose_lengths_divide_each_other_share_their_sorts(frame, capsys, lengths, sorts):
+    kinds = (rolling.momentum, rolling.mean, rolling.volatility, rolling.zscore)
+    features = {f"{kind.__name__}_{n}": kind("value", n) for n in lengths for kind in kinds}
+    rolled = rolling.with_rolling(_table(frame, "date", day), ["key"], "place", features)
+    rolled.explain()
+    assert capsys.readouterr().out.count("Sort [") == sorts
+    expected = [
+        (key, day(3 * i), value, *(x for n in lengths for x in _statistics(values, i, n)))
+        for key, values in _sequences().items()
+        for i, value in enumerate(values)
+    ]
+    assert_rows(rolled, expected)
