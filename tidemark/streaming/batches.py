@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import TABLES
-from tidemark.session import bound_tasks
+from tidemark.session import bound_tasks, shuffle_partitions
 from tidemark.sources import scratch
 from tidemark.sources.landing import format_options, load_lines
 
@@ -45,12 +45,17 @@ def read_arrivals(
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], schedule: Schedule
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    schedule: Schedule,
+    state_partitions: int = 1,
 ) -> StreamingQuery:
     """Start calling `apply(batch, label)`.
 
     Spark replays a batch that a stop interrupted. It then has the same label, by which `apply`
     can tell the writes that were completed, while no batch of another stream ever has it.
+
+    Any state gets at least `state_partitions`. Spark fixes their number at the first start.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -59,12 +64,13 @@ def for_each_batch(
             apply(batch, f"stream-{stream_id}-{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", schedule.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with shuffle_partitions(stream.sparkSession, at_least=state_partitions):
+        return (
+            stream.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", schedule.checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def near_dates_of(rows: DataFrame) -> Column:

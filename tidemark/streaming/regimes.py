@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.dates import moment_literal, utc_now
 from tidemark.plans import reports
 from tidemark.regimes import inference, predictions, registry, sequences
-from tidemark.session import together
+from tidemark.session import task_bytes, together
+from tidemark.sources import files
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming import memory
@@ -24,6 +25,9 @@ from tidemark.streaming.batches import Schedule, for_each_batch
 
 _DAY = ["market_id", "obs_date"]
 
+# Features hardly compress, so a task can take this many times as many stored bytes as of series.
+_FEATURE_BYTES_FACTOR = 8
+
 
 def score_arriving_days(
     warehouse: Warehouse, feature_rows: DataFrame, schedule: Schedule
@@ -66,7 +70,8 @@ def score_arriving_days(
         marked = flagged.join(newest, "market_id", "left")
         stored.append(marked.where(predictions.is_unscored(F.col("obs_date"))), label)
 
-    return for_each_batch(memory.remembered_days(warehouse.keyed(feature_rows)), advance, schedule)
+    remembered = memory.remembered_days(warehouse.keyed(feature_rows))
+    return for_each_batch(remembered, advance, schedule, _state_partitions(warehouse))
 
 
 def score_with_arriving_models(
@@ -121,7 +126,7 @@ def score_with_arriving_models(
         )
 
     arrivals = remembered.unionByName(model_rows, allowMissingColumns=True)
-    return for_each_batch(arrivals, advance, schedule)
+    return for_each_batch(arrivals, advance, schedule, _state_partitions(warehouse))
 
 
 def maintain_standings(
@@ -144,6 +149,12 @@ def maintain_standings(
     return for_each_batch(warehouse.keyed(scored_rows), upsert, schedule)
 
 
+def _state_partitions(warehouse: Warehouse) -> int:
+    """Enough for a task's share of the state to stay bounded once the stored mart has arrived."""
+    stored = files.scanned_bytes(warehouse.read("regime_feature_mart"))
+    return stored // (_FEATURE_BYTES_FACTOR * task_bytes(warehouse.spark)) + 1
+
+
 def _arrived_spans(days: DataFrame, *facts: str) -> DataFrame:
     """Each market of a batch, with the first and the last of the dates that have just arrived."""
     day = F.when(F.col("arrived"), F.col("obs_date"))
