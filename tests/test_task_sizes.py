@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.plans import build
 from tidemark.queries import features, quotes
 from tidemark.queries._inputs import mart_rows
-from tidemark.sources.warehouse import read_table
+from tidemark.sources.warehouse import Warehouse, read_table
 from tidemark.streaming.batches import read_arrivals
 
 TABLES = {
@@ -77,3 +78,18 @@ def test_small_input_and_smaller_settings_are_left_alone(session, tmp_path):
 def test_arrivals_are_bounded_before_their_size_is_known(session, tmp_path):
     read_arrivals(session, str(tmp_path), "series_history")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(128 * 1024)
+
+
+def test_a_checked_build_sizes_its_tasks_by_its_own_history(session, tmp_path, monkeypatch):
+    partitions, run_checks = [], build.report.run_checks
+
+    def watched(relations, *others):
+        partitions.append(relations["series_history"].rdd.getNumPartitions())
+        return run_checks(relations, *others)
+
+    monkeypatch.setattr(build.report, "run_checks", watched)
+    for files in (30, 1):
+        folder = _write(session, tmp_path / str(files), "series_history", files)
+        build.build_and_check(Warehouse.working_copy(session, folder))
+    large, small = partitions
+    assert large > 4 and small == 1
