@@ -93,3 +93,14 @@ def test_a_checked_build_sizes_its_tasks_by_its_own_history(session, tmp_path, m
         build.build_and_check(Warehouse.working_copy(session, folder))
     large, small = partitions
     assert large > 4 and small == 1
+
+
+def test_no_task_takes_all_rows_of_a_hot_market_among_the_chosen(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = ["if(id % 3 = 0, id div 1200, 0) as market_id", *TABLES["series_history"][1:]]
+    history = session.range(0, 72_000, 1, 30).selectExpr(*columns)
+    history.write.parquet(f"{tmp_path}/series_history.parquet")
+    chosen = session.range(30).toDF("market_id")
+    rows = Warehouse.at(session, str(tmp_path)).rows_of("series_history", chosen)
+    assert rows.count() == 48_000 + 30 * 400
+    assert _largest_task(rows) <= 15_000
